@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from scoreloom.functions.columns import column
+from scoreloom.functions.columns import column, once
 from scoreloom.session import shuffle_partitions
 
 SEGMENT_ROWS_SETTING = "spark.scoreloom.maxSegmentRows"
@@ -179,6 +179,7 @@ def _assign_segments(
         further = segment + (1 << bit)
         reached = F.get(bounds, further - 1) <= key
         rows = rows.withColumn("_segment", F.when(reached, further).otherwise(segment))
+    rows = rows.withColumn("_segment", once(segment))
 
     def in_own_group(cut: Column) -> Column:
         same = cut.isNotNull()

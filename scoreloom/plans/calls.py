@@ -12,7 +12,8 @@ from scoreloom.operators.filters import filter_present, filter_threshold
 from scoreloom.operators.inference import Pacing
 from scoreloom.operators.ordering import previous, running_count, with_ordered_columns
 from scoreloom.operators.quantiles import describe_groups
-from scoreloom.plans.replies import ANSWERED_CALLS_SQL, DECODED_CALLS_SQL, call_results
+from scoreloom.plans.inputs import decoded_calls
+from scoreloom.plans.replies import ANSWERED_CALLS_SQL, DECODED_CALLS_SQL
 from scoreloom.sources.storage import materialize
 from scoreloom.sources.tables import read_table
 
@@ -90,7 +91,7 @@ FROM (
 
 def token_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's tokens per day and so far, and how many successes reported none."""
-    calls = call_results(spark, data_dir, "model", "sent_at", "status", "tokens")
+    calls = decoded_calls(spark, data_dir, "model", "sent_at", "status", "tokens")
     dated = calls.withColumn("call_date", F.col("sent_at").cast("date"))
     days = groups(dated, ["model", "call_date"]).agg(
         F.count("*").alias("calls"),

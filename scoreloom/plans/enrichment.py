@@ -7,7 +7,7 @@ from scoreloom.functions.numbers import total
 from scoreloom.operators.filters import filter_present
 from scoreloom.operators.joins import join_inner, join_left, join_matched
 from scoreloom.operators.summaries import union_rows
-from scoreloom.plans.selection import SCORED_ANSWERS_SQL, scored_answers
+from scoreloom.plans.inputs import SCORED_ANSWERS_SQL, scored_answers
 from scoreloom.schemas import TABLES
 from scoreloom.sources.literals import from_columns, from_records
 from scoreloom.sources.tables import read_table

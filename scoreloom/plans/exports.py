@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import total
 from scoreloom.operators.aggregates import group_mean
-from scoreloom.plans.selection import scored_answers
+from scoreloom.plans.inputs import scored_answers
 from scoreloom.schemas import DOUBLE, SCORES, TEXT, schema_of
 from scoreloom.sources.csv_files import scan_exported_csv, sink_csv
 from scoreloom.sources.tables import read_table

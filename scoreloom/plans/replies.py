@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators import decoding
+from scoreloom.plans.inputs import decoded_calls, stored_replies
 from scoreloom.schemas import RESULTS
-from scoreloom.sources.tables import read_table, spread
 from scoreloom.sources.versions import output_location, publish_table
 
 ANSWERED_CALLS_SQL = """
@@ -47,18 +47,6 @@ CASE WHEN count(chunk_no) = 0 THEN 0
      WHEN decodable THEN arg_max_null(booked_tokens, chunk_no) END AS tokens
 """
 
-
-def stored_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reply table, shared among all task slots for decoding."""
-    return spread(read_table(spark, data_dir, "responses"), "call_id")
-
-
-def call_results(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """One row per distinct call, with ``call_id`` and the named stored or result columns."""
-    results = decoding.normalize_responses(stored_replies(spark, data_dir))
-    return results.select("call_id", *columns).distinct()
-
-
 PARSE_COMPLETIONS_SQL = f"""
 SELECT call_id,
        coalesce(usage_ok AND content_type IN ('VARCHAR', 'NULL'), false) AS decodable,
@@ -154,7 +142,7 @@ SELECT call_id, question, answer, tokens, stream, status, http_status FROM ({DEC
 
 def normalize_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write plain replies, streamed replies and failures as one table with a result per call."""
-    results = call_results(spark, data_dir, *RESULTS.names)
+    results = decoded_calls(spark, data_dir, *RESULTS.names)
     return publish_table(results, output_location(spark, output, "normalize_responses"))
 
 

@@ -9,19 +9,11 @@ from scoreloom.functions.columns import column
 from scoreloom.functions.text import replace_text
 from scoreloom.operators import aggregates, filters, ordering
 from scoreloom.operators.filters import HIGH_SCORE
+from scoreloom.plans.inputs import SCORED_ANSWERS_SQL, scored_answers
 from scoreloom.schemas import SCORES
 from scoreloom.sources.storage import save_table
-from scoreloom.sources.tables import read_table
 from scoreloom.sources.versions import output_location, publish
 
-SCORED_ANSWERS_SQL = "SELECT row_id, model, category, score, passed, tokens FROM evals"
-
-
-def scored_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five columns of a score file, with the ``row_id`` that keeps their input order."""
-    return filters.select_columns(read_table(spark, data_dir, "evals"), ["row_id", *SCORES.names])
-
-
 FLAG_HIGH_SCORES_SQL = """
 SELECT row_id, model, score, coalesce(score >= 80, false) AS is_high,
        coalesce(contains(model, 'deep'), false) AS is_deep

@@ -7,7 +7,7 @@ from scoreloom.functions.numbers import total
 from scoreloom.functions.text import is_blank
 from scoreloom.operators import aggregates, quantiles
 from scoreloom.operators.filters import HIGH_SCORE
-from scoreloom.plans.selection import scored_answers
+from scoreloom.plans.inputs import scored_answers
 from scoreloom.sources.tables import table_path
 
 PROFILE_COLUMNS_SQL = """

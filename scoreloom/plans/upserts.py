@@ -14,7 +14,8 @@ from scoreloom.functions.results import is_success
 from scoreloom.operators.decoding import normalize_responses
 from scoreloom.operators.filters import filter_present
 from scoreloom.operators.inference import CALL_KEY
-from scoreloom.plans.replies import DECODED_CALLS_SQL, stored_replies
+from scoreloom.plans.inputs import stored_replies
+from scoreloom.plans.replies import DECODED_CALLS_SQL
 from scoreloom.schemas import INT, LONG, TABLES, TEXT, TIME, schema_of
 from scoreloom.sources.keyed_table import KeyedTable
 from scoreloom.sources.tables import read_table, split_by_range

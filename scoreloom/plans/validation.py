@@ -12,7 +12,8 @@ from scoreloom.functions.results import broken_rules, is_success
 from scoreloom.operators import checks
 from scoreloom.operators.checks import Check, Expectations
 from scoreloom.operators.decoding import normalize_responses
-from scoreloom.plans.replies import DECODED_CALLS_SQL, stored_replies
+from scoreloom.plans.inputs import stored_replies
+from scoreloom.plans.replies import DECODED_CALLS_SQL
 from scoreloom.schemas import RESULTS
 from scoreloom.session import run_together
 from scoreloom.sources import workbook_scan
@@ -220,15 +221,11 @@ def run_acceptance(
         F.when(is_bad, F.col("question")).alias("question"),
     )
     outcomes = materialize(decoded.distinct(), "outcomes")
-    verdicts = _judge_runs(
-        read_table(spark, data_dir, "runs"),
-        read_table(spark, data_dir, "prompts"),
-        outcomes,
-        minimum_success_rate,
-    )
-    bad_successes = outcomes.filter("is_bad").select("run_id", "call_id", "question", "tokens")
+    runs, prompts = read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "prompts")
+    verdicts = _judge_runs(runs, prompts, outcomes, minimum_success_rate)
+    bad = outcomes.filter("is_bad").select("run_id", "call_id", "question", "tokens")
     with publish(spark, output_location(spark, output, "run_acceptance")) as folder:
-        bad_successes.write.parquet(f"{folder}/bad_successes")
+        bad.join(runs, "run_id", "left_semi").write.parquet(f"{folder}/bad_successes")
         return save_table(verdicts, f"{folder}/verdicts")
 
 
