@@ -14,6 +14,7 @@ from scoreloom import learning, plans, streaming
 from scoreloom.operators.checks import Expectations, RowCount
 from scoreloom.operators.inference import Pacing
 from scoreloom.operators.summaries import result_totals
+from scoreloom.plans import inputs
 from scoreloom.plans.inference import batch_infer
 from scoreloom.plans.reports import write_eval_report
 from scoreloom.plans.validation import validate_workbook_folder
@@ -39,15 +40,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes a session and a data folder, by name."""
-    jobs = {}
-    for package in (plans, streaming, learning):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, value in vars(importlib.import_module(found.name)).items():
-                if inspect.isfunction(value) and value.__module__ == found.name:
-                    leading = list(inspect.signature(value).parameters)[:2]
-                    if leading == ["spark", "data_dir"] and not name.startswith("_"):
-                        jobs[name] = value
-    return jobs
+    modules = [
+        importlib.import_module(found.name)
+        for package in (plans, streaming, learning)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+        if found.name != inputs.__name__
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> int:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.columns import column
+from scoreloom.operators.salting import join_lookup
 from scoreloom.sources import storage
 
 _LEVELS = "level long, rows long, sum double, factor int"
@@ -36,11 +37,16 @@ class EffectModel:
 
     @classmethod
     def fit(
-        cls, training: DataFrame, factors: Sequence[str], target: Column, binary: bool, folder: str
+        cls,
+        training: DataFrame,
+        factors: Sequence[str],
+        target: Column,
+        folder: str,
+        binary: bool = False,
     ) -> "EffectModel":
-        """Fit and save a model. Null is a level like any other."""
+        """Fit and save a model. Null is a level like any other. Put the largest factor last."""
         spark = training.sparkSession
-        rows = training.select(*map(column, factors), target.cast("double").alias("_target"))
+        rows = training.withColumn("_target", target.cast("double"))
         keys = F.array(*map(_level, factors))
         levels = (
             rows.select(F.posexplode(keys).alias("factor", "level"), "_target")
@@ -78,14 +84,16 @@ class EffectModel:
     def _link(self, mean: Column) -> Column:
         return F.log(mean / (1 - mean)) if self.binary else mean
 
-    def _effects(self, rows: DataFrame, own: Column | None = None) -> tuple[DataFrame, list[Column]]:
+    def _effects(
+        self, rows: DataFrame, own: Column | None = None
+    ) -> tuple[DataFrame, list[Column]]:
         """Join each factor's levels. ``own`` is a row's target, to leave out of its own effects."""
         levels = rows.sparkSession.read.schema(_LEVELS).parquet(f"{self.folder}/levels")
         effects = []
         for i, factor in enumerate(self.factors):
             level, count, total = f"_level{i}", f"_rows{i}", f"_sum{i}"
             known = levels.filter(F.col("factor") == i).drop("factor").toDF(level, count, total)
-            rows = rows.join(known, _level(factor) == F.col(level), "left")
+            rows = join_lookup(rows.withColumn(level, _level(factor)), known, level)
             others = F.zeroifnull(count) - (0 if own is None else 1)
             their_sum = F.zeroifnull(total) - (0 if own is None else own)
             smoothed = (their_sum + _SMOOTHING_ROWS * self.mean) / (others + _SMOOTHING_ROWS)
@@ -96,15 +104,16 @@ class EffectModel:
         joined, effects = self._effects(rows, own=F.col("_target"))
         names = [f"effect{i}" for i in range(len(effects))]
         encoded = joined.select(*effects, "_target", self._link(F.lit(self.mean)))
-        examples = storage.materialize(encoded.toDF(*names, "label", "offset"), "examples")
         regression = GeneralizedLinearRegression(
             family="binomial" if self.binary else "gaussian",
             offsetCol="offset",
             regParam=1 / count,
             tol=1e-3,
         )
-        features = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
-        fitted = regression.fit(features)
+        assembler = VectorAssembler(inputCols=names, outputCol="features")
+        with storage.scratch_tables(rows.sparkSession) as store:
+            examples = store(encoded.toDF(*names, "label", "offset"))
+            fitted = regression.fit(assembler.transform(examples))
         return replace(self, weights=fitted.coefficients.tolist(), intercept=fitted.intercept)
 
 

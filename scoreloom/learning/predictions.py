@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.columns import column
 from scoreloom.learning.effects import EffectModel
+from scoreloom.operators.salting import join_lookup
 from scoreloom.sources import storage
 from scoreloom.sources.tables import read_table, spread
 from scoreloom.sources.versions import output_location, publish
@@ -27,6 +28,10 @@ def _mark_held_out(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("held_out", F.col(key) % 5 == 0)
 
 
+def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _mark_held_out(read_table(spark, data_dir, "evals").drop("score", "scored_at"), "row_id")
+
+
 def _report(
     predictions: DataFrame, folder: str, metric: str, model: Column, baseline: Column
 ) -> DataFrame:
@@ -54,7 +59,7 @@ def score_pass(answers: DataFrame, model_folder: str) -> DataFrame:
 
 def predict_pass(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chance that an answer passes, known before it is scored, to steer the review effort."""
-    answers = _mark_held_out(read_table(spark, data_dir, "evals").drop("score"), "row_id")
+    answers = _answers(spark, data_dir)
     training = _with_token_band(answers).filter("NOT held_out AND passed IS NOT NULL")
     factors = ["model", "category", "token_band", "prompt_id"]
 
@@ -62,7 +67,7 @@ def predict_pass(spark: SparkSession, data_dir: str, output: str | None = None)
         return -F.log(F.when(F.col("passed"), chance).when(~F.col("passed"), 1 - chance))
 
     with publish(spark, output_location(spark, output, "predict_pass")) as folder:
-        model = EffectModel.fit(training, factors, F.col("passed"), True, f"{folder}/model")
+        model = EffectModel.fit(training, factors, F.col("passed"), f"{folder}/model", binary=True)
         scored = score_pass(answers, model.folder)
         predictions = scored.select("row_id", "held_out", "passed", "pass_probability")
         losses = log_loss(F.col("pass_probability")), log_loss(F.lit(model.mean))
@@ -76,7 +81,7 @@ def _with_question_traits(calls: DataFrame, prompts: DataFrame) -> DataFrame:
         F.floor(3 * F.log2(F.length("question"))).alias("length_band"),
         F.xxhash64("question").alias("wording"),
     )
-    return calls.join(traits, "prompt_id", "left")
+    return join_lookup(calls, traits, "prompt_id")
 
 
 def score_tokens(calls: DataFrame, prompts: DataFrame, model_folder: str) -> DataFrame:
@@ -88,20 +93,21 @@ def score_tokens(calls: DataFrame, prompts: DataFrame, model_folder: str) -> Dat
 
 def predict_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The tokens that a model typically uses on a question, to budget a run before sending it."""
-    answers = _mark_held_out(read_table(spark, data_dir, "evals"), "row_id")
-    prompts = read_table(spark, data_dir, "prompts")
-    metered = answers.filter("NOT held_out AND tokens > 0")
-    training = _with_question_traits(metered, prompts)
+    answers, prompts = _answers(spark, data_dir), read_table(spark, data_dir, "prompts")
     factors = ["model", "category", "length_band", "wording"]
-    median = metered.agg(F.percentile_approx("tokens", 0.5)).first()[0] or 1
 
     def log_error(prediction: Column) -> Column:
         return F.abs(F.log(prediction) - F.log("tokens"))
 
-    with publish(spark, output_location(spark, output, "predict_tokens")) as folder:
-        model = EffectModel.fit(training, factors, F.log("tokens"), False, f"{folder}/model")
-        scored = score_tokens(answers, prompts, model.folder)
-        predictions = scored.select("row_id", "held_out", "tokens", "predicted_tokens")
+    output = output_location(spark, output, "predict_tokens")
+    with storage.scratch_tables(spark) as store, publish(spark, output) as folder:
+        described = store(_with_question_traits(answers.drop("passed"), prompts))
+        training = described.filter("NOT held_out AND tokens > 0")
+        median = training.agg(F.percentile_approx("tokens", 0.5)).first()[0] or 1
+        model = EffectModel.fit(training, factors, F.log("tokens"), f"{folder}/model")
+        predictions = model.predict(described, "log_tokens").select(
+            "row_id", "held_out", "tokens", F.exp("log_tokens").alias("predicted_tokens")
+        )
         errors = log_error(F.col("predicted_tokens")), log_error(F.lit(median))
         return _report(predictions, folder, "absolute_log_error", *errors)
 
@@ -126,8 +132,9 @@ def score_tiers(prompts: DataFrame, model_folder: str) -> DataFrame:
 
 
 def predict_prompt_tier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A tier for every prompt, learned by naive Bayes from the wording of the hand-labelled ones."""
-    prompts = _mark_held_out(spread(read_table(spark, data_dir, "prompts"), "prompt_id"), "prompt_id")
+    """A tier for every prompt, learned by naive Bayes from the wording of the labelled ones."""
+    stored = spread(read_table(spark, data_dir, "prompts"), "prompt_id")
+    prompts = _mark_held_out(stored, "prompt_id")
     labelled = F.col("tier").isin(*TIERS)
     training = prompts.filter(labelled & ~F.col("held_out"))
     counts = training.groupBy("tier").count().orderBy(F.desc("count"), "tier").head(len(TIERS))

@@ -112,7 +112,8 @@ def ability_and_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cells(batch: pa.RecordBatch) -> list[np.ndarray]:
     """Per cell: the row of its prompt in the batch, its model, its verdicts and its passes."""
     cells = batch["cells"]
-    return [array.to_numpy() for array in (cells.value_parent_indices(), *cells.flatten().flatten())]
+    fields = cells.flatten().flatten()
+    return [array.to_numpy() for array in (cells.value_parent_indices(), *fields)]
 
 
 def _difficulties(batch: pa.RecordBatch, abilities: np.ndarray) -> np.ndarray:

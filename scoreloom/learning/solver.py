@@ -79,7 +79,8 @@ def _step(terms: Terms, history: deque) -> np.ndarray:
         direction = direction - weights[-1] * turned
     # Solve (diag(curvature) - c c' / sum(c)) x = direction, with c the coupling.
     pull = terms.coupling / terms.curvature
-    direction = direction / terms.curvature + pull * (pull @ direction) / (terms.coupling @ (1 - pull))
+    common_shift = (pull @ direction) / (terms.coupling @ (1 - pull))
+    direction = direction / terms.curvature + pull * common_shift
     for (moved, turned), weight in zip(history, reversed(weights)):
         direction = direction + moved * (weight - turned @ direction / (moved @ turned))
     return direction

@@ -54,7 +54,7 @@ def sse_chunks(responses: DataFrame) -> DataFrame:
 
 
 def sse_answers(responses: DataFrame) -> DataFrame:
-    """The answered streamed calls, with ``decodable``, ``answer`` and the last chunk's ``tokens``."""
+    """The answered streamed calls, with ``decodable``, ``answer`` and the final ``tokens``."""
     reply = replies.streamed_reply(replies.body_chunks(F.col("body")))
     return _with_reply(answered_calls(responses, True), reply)
 

@@ -1,4 +1,4 @@
-"""Joins of facts to hand-kept lookup tables, and the many-to-many join of runs to prompts.
+"""Joins of facts to hand-kept lookup tables.
 
 No lookup table is forced into a broadcast. Spark broadcasts one whose files are below its size
 threshold, and otherwise shuffles both sides and splits the skewed partitions.
@@ -12,15 +12,12 @@ from pyspark.sql.types import StructType
 
 from scoreloom.functions.columns import column
 from scoreloom.operators.filters import filter_present
-from scoreloom.session import shuffle_partitions
 from scoreloom.sources import storage
 from scoreloom.sources.csv_files import scan_csv
 from scoreloom.sources.tables import is_table
 
 log = logging.getLogger(__name__)
 
-_SALTED_KEYS = 4096
-
 
 def _join(
     df: DataFrame, lookup: DataFrame, on: str, how: str, only: Column | None = None
@@ -68,40 +65,3 @@ def enrich_optional(df: DataFrame, location: str | None, on: str) -> DataFrame:
     if on not in lookup.columns:
         raise ValueError(f"the metadata at {location} has no column {on!r}")
     return join_left(df, lookup, on)
-
-
-def join_many_to_many(
-    left: DataFrame, right: DataFrame, on: str, rows_per_piece: int = 1024
-) -> DataFrame:
-    """An inner join in which a key may have many rows on either side, or on both.
-
-    Spark judges skew by the bytes that go into a join, so it misses a key with a modest input and
-    a huge output. Here each side of the keys with the largest outputs is salted into pieces, and
-    every pair of pieces is joined apart. All other keys are joined as usual.
-    """
-    most_pieces = shuffle_partitions(left.sparkSession)
-    sides = left.select(on, F.lit(True).alias("_left")).union(right.select(on, F.lit(False)))
-    sizes = sides.groupBy(on).agg(
-        F.count_if("_left").alias("left"), F.count_if(~F.col("_left")).alias("right")
-    )
-    heavy = (
-        sizes.filter(F.greatest("left", "right") > rows_per_piece)
-        .orderBy(F.desc(F.col("left").cast("double") * F.col("right")), on)
-        .limit(_SALTED_KEYS)
-        .select(on, F.struct("left", "right").alias("_rows"))
-    )
-
-    def pieces(side: str):
-        needed = F.ceil(F.col("_rows")[side] / rows_per_piece)
-        return F.least(F.greatest(needed, F.lit(1)), F.lit(most_pieces))
-
-    def salt(df: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            df.join(F.broadcast(heavy), on, "left")
-            .withColumn(f"_{own}", F.pmod(F.xxhash64(*map(column, df.columns)), pieces(own)))
-            .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), pieces(other) - 1)))
-            .drop("_rows")
-        )
-
-    joined = salt(left, "left", "right").join(salt(right, "right", "left"), [on, "_left", "_right"])
-    return joined.drop("_left", "_right")

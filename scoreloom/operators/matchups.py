@@ -21,22 +21,25 @@ _TALLY = (
 )
 
 
+def prompt_results(scores: DataFrame) -> DataFrame:
+    """Each model's ``result`` on each prompt: its mean score there, repeats included."""
+    scored = filter_present(scores, "model", "prompt_id", "score")
+    return scored.groupBy("prompt_id", "model").agg(F.avg("score").alias("result"))
+
+
 def head_to_head(
     scores: DataFrame, models_per_block: int = 256, prompts_per_bucket: int = 20_000
 ) -> DataFrame:
     """One row per two models with a shared prompt: wins, ties and mean results on those prompts.
 
-    A model's result on a prompt is its mean score there. Prompts are hashed into buckets and
-    models into blocks, and one matrix covers a bucket and two blocks. While there are few models
-    they form one block, and no result is shuffled twice.
+    Prompts are hashed into buckets and models into blocks, and one matrix covers a bucket and
+    two blocks. While there are few models they form one block, and no result is copied.
     """
-    scored = filter_present(scores, "model", "prompt_id", "score")
-    models, prompts = scored.agg(*map(F.approx_count_distinct, ["model", "prompt_id"])).first()
+    models, prompts = scores.agg(*map(F.approx_count_distinct, ["model", "prompt_id"])).first()
     blocks = max(1, math.ceil(models / models_per_block))
     buckets = max(4 * task_slots(scores.sparkSession), math.ceil(prompts / prompts_per_bucket))
     results = (
-        scored.groupBy("prompt_id", "model")
-        .agg(F.avg("score").alias("result"))
+        prompt_results(scores)
         .withColumn("bucket", F.pmod(F.xxhash64("prompt_id"), F.lit(buckets)))
         .withColumn("block", F.pmod(F.xxhash64("model"), F.lit(blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))

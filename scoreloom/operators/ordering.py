@@ -169,7 +169,7 @@ def _choose_cuts(df: DataFrame, sort_key: Column, groups: list[Column]) -> list[
 def _assign_segments(
     df: DataFrame, sort_key: Column, group_width: int, cuts: list[str]
 ) -> DataFrame:
-    """Add ``_segment``, the number of cuts at or before a row, and whether its group ``_is_cut``."""
+    """Add ``_segment``, the number of cuts up to a row, and whether its group ``_is_cut``."""
     rows = df.withColumns({"_key": sort_key, "_segment": F.lit(0)})
     key_list = ArrayType(rows.schema["_key"].dataType)
     bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), key_list, _EXACT_TIMES))

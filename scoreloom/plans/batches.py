@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from scoreloom.functions.numbers import format_percent, safe_ratio
 from scoreloom.functions.results import SUCCESS, is_summary_row, summary_text
 from scoreloom.operators.checks import Expectations
-from scoreloom.operators.filters import filter_equals, filter_present
+from scoreloom.operators.filters import filter_equals, filter_not_equals, filter_present
 from scoreloom.operators.ordering import number_rows
 from scoreloom.operators.summaries import data_rows, result_totals, summary_rows, union_rows
 from scoreloom.schemas import RESULTS
 from scoreloom.sources.tables import read_table
 
 MARKED_RESULTS_SQL = """
-SELECT *, question IS NOT DISTINCT FROM '【统计】' AND status IS NULL AS is_summary FROM call_results
+SELECT *, question IS NOT DISTINCT FROM '【统计】' AND status IS NULL AS is_summary
+FROM call_results
 """
 
 SUCCESS_RATE_REPORT_SQL = f"""
@@ -37,6 +38,18 @@ def success_rate_report(
     )
 
 
+UNSUCCESSFUL_CALLS_SQL = f"""
+SELECT * EXCLUDE (is_summary) FROM ({MARKED_RESULTS_SQL})
+WHERE NOT is_summary AND status IS DISTINCT FROM 'success'
+"""
+
+
+def unsuccessful_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls to ask again: errors, and also those with a missing or misspelled status."""
+    calls = data_rows(read_table(spark, data_dir, "call_results"))
+    return filter_not_equals(calls, "status", SUCCESS)
+
+
 APPEND_SUMMARY_SQL = f"""
 WITH calls AS (SELECT * FROM ({MARKED_RESULTS_SQL}) WHERE NOT is_summary)
 SELECT row_number() OVER (ORDER BY row_id) - 1 AS position,
@@ -66,7 +79,8 @@ SELECT batch_id, count(*) FILTER (is_summary) AS summary_rows,
        arg_max_null(tokens, row_id) FILTER (is_summary) - total_tokens AS token_gap,
        CASE WHEN summary_rows = 0 THEN 'missing'
             WHEN token_gap = 0 AND arg_max_null(answer, row_id) FILTER (is_summary)
-                = concat('共', calls, '条, 成功', successes, '条, 总Token: ', total_tokens) THEN 'ok'
+                = concat('共', calls, '条, 成功', successes, '条, 总Token: ', total_tokens)
+                THEN 'ok'
             ELSE 'stale' END AS verdict
 FROM ({MARKED_RESULTS_SQL}) GROUP BY batch_id
 """

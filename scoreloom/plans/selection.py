@@ -79,6 +79,14 @@ def filter_by_pattern(
     return filters.match_conditions(scored_answers(spark, data_dir), searches, "pattern_no")
 
 
+UNCATEGORISED_ANSWERS_SQL = f"{SCORED_ANSWERS_SQL} WHERE coalesce(category, '') = ''"
+
+
+def uncategorised_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers whose category is null or empty, which someone still has to label."""
+    return filters.filter_blank(scored_answers(spark, data_dir), "category")
+
+
 RENAME_MODELS_SQL = f"""
 SELECT * REPLACE (replace(model, 'brenvo', 'Brenvo') AS model) FROM ({SCORED_ANSWERS_SQL})
 """

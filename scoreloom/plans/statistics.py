@@ -1,5 +1,7 @@
 """Descriptive statistics of the scored answers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from scoreloom.functions.text import is_blank
 from scoreloom.operators import aggregates, quantiles
 from scoreloom.operators.filters import HIGH_SCORE
 from scoreloom.plans.inputs import scored_answers
-from scoreloom.sources.tables import table_path
+from scoreloom.sources.tables import read_table, table_path
 
 PROFILE_COLUMNS_SQL = """
 SELECT column_name, position, kind, non_null,
@@ -95,6 +97,20 @@ def model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.model_stats(scored_answers(spark, data_dir))
 
 
+GROUP_STATS_SQL = """
+SELECT category, avg(score) AS score_mean, max(score) AS score_max, min(score) AS score_min,
+       count(score) AS score_count
+FROM evals WHERE category IS NOT NULL GROUP BY category
+"""
+
+
+def group_stats(
+    spark: SparkSession, data_dir: str, by: Sequence[str] = ("category",), measure: str = "score"
+) -> DataFrame:
+    """Mean, maximum, minimum and count of any measure of the answers, by any of their columns."""
+    return aggregates.group_stats(read_table(spark, data_dir, "evals"), by, measure)
+
+
 SCORE_ROLLUP_SQL = """
 SELECT ['model_category', 'model', 'category', 'all'][grouping(model, category) + 1] AS level,
        model, category, count(score) AS score_count, avg(score) AS score_mean,

@@ -56,26 +56,27 @@ SELECT hardest.*, question FROM (
 def hardest_prompts(
     spark: SparkSession, data_dir: str, places: int = 20, min_answers: int = 5
 ) -> DataFrame:
-    """The lowest-scoring prompts of each category, among those answered often enough to tell."""
+    """The lowest-scoring prompts of each category, among those answered often enough to tell.
+
+    Models are counted and questions fetched for the listed prompts only, in a second scan, which
+    costs less than carrying them through the shuffle of all prompts.
+    """
+    key = ["category", "prompt_id"]
     scored = filter_present(read_table(spark, data_dir, "evals"), "score")
-    means = groups(scored, ["category", "prompt_id"]).agg(
-        F.count("*").alias("answers"),
-        F.count_distinct("model").alias("models"),
-        F.avg("score").alias("score_mean"),
+    means = groups(scored, key).agg(
+        F.count("*").alias("answers"), F.avg("score").alias("score_mean")
     )
     # Spark applies this limit on the rank in every task, before shuffling by category.
     place = F.row_number().over(Window.partitionBy("category").orderBy("score_mean", "prompt_id"))
     ranked = filter_threshold(means, "answers", min_answers).withColumn("place", place)
     hardest = materialize(ranked.filter(F.col("place") <= places), "hardest_prompts")
+    their_answers = scored.join(hardest, key, "left_semi")
+    models = their_answers.groupBy(*key).agg(F.count_distinct("model").alias("models"))
     questions = read_table(spark, data_dir, "prompts").join(hardest, "prompt_id", "left_semi")
-    return hardest.join(questions, "prompt_id", "left").select(
-        "category",
-        "prompt_id",
-        F.col("place").cast("long"),
-        "answers",
-        "models",
-        "score_mean",
-        "question",
+    return (
+        hardest.join(models, key)
+        .join(questions, "prompt_id", "left")
+        .select(*key, F.col("place").cast("long"), "answers", "models", "score_mean", "question")
     )
 
 

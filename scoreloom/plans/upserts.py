@@ -104,7 +104,7 @@ FROM ({DECODED_CALLS_SQL}) ORDER BY status = 'success' DESC, sent_at DESC, call_
 def merge_retried_calls(
     spark: SparkSession, data_dir: str, loads: int = 2, output: str | None = None
 ) -> DataFrame:
-    """Merge the stored calls, with their retries and restarts, into one result per prompt of a run."""
+    """Merge the stored calls, retries and restarts included, into a result per run and prompt."""
     table = FinalResults(spark, output_location(spark, output, "final_results"))
     for load in split_by_range(stored_replies(spark, data_dir), "call_id", loads):
         table.merge(load)

@@ -12,12 +12,13 @@ from scoreloom.functions.results import broken_rules, is_success
 from scoreloom.operators import checks
 from scoreloom.operators.checks import Check, Expectations
 from scoreloom.operators.decoding import normalize_responses
+from scoreloom.operators.salting import join_lookup
 from scoreloom.plans.inputs import stored_replies
 from scoreloom.plans.replies import DECODED_CALLS_SQL
 from scoreloom.schemas import RESULTS
 from scoreloom.session import run_together
 from scoreloom.sources import workbook_scan
-from scoreloom.sources.storage import materialize, save_table
+from scoreloom.sources.storage import save_table, scratch_tables
 from scoreloom.sources.tables import read_table, table_path
 from scoreloom.sources.versions import output_location, publish, publish_table
 
@@ -142,21 +143,21 @@ def validate_workbook_folder(
     ``offenders`` and ``overall``. A location without any workbook does not pass.
     """
     files = workbook_scan.read_workbooks(spark, workbooks)
-    opened = materialize(workbook_scan.open_workbooks(files, RESULTS), "sheets")
     missing, extra = checks.header_faults(F.col("header"), RESULTS.names)
     suite = [
         Check("readable", F.count("header"), 1, essential=True),
         Check("columns", F.max(F.array_size(missing) + F.array_size(extra)), 0),
         *checks.standard_checks(expectations),
     ]
-    checked = checks.run_checks(opened, suite, ["workbook_id"], workbook_scan.is_header())
-    broken = checks.rule_violations(opened)
-    listed = broken.select("workbook_id", "check_name", "row_index", "question", "http_status")
-    with publish(spark, output) as folder:
+    listed = ["workbook_id", "check_name", "row_index", "question", "http_status"]
+    with scratch_tables(spark) as store, publish(spark, output) as folder:
+        opened = store(workbook_scan.open_workbooks(files, RESULTS))
+        checked = checks.run_checks(opened, suite, ["workbook_id"], workbook_scan.is_header())
+        broken = checks.rule_violations(opened).select(*listed)
         verdicts, offenders = run_together(
             spark,
             lambda: save_table(checked, f"{folder}/verdicts"),
-            lambda: save_table(listed, f"{folder}/offenders"),
+            lambda: save_table(broken, f"{folder}/offenders"),
         )
         tally = verdicts.agg(
             F.count_if(F.col("check_name") == "readable").alias("workbooks"),
@@ -220,21 +221,23 @@ def run_acceptance(
         is_bad.alias("is_bad"),
         F.when(is_bad, F.col("question")).alias("question"),
     )
-    outcomes = materialize(decoded.distinct(), "outcomes")
-    runs, prompts = read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "prompts")
-    verdicts = _judge_runs(runs, prompts, outcomes, minimum_success_rate)
-    bad = outcomes.filter("is_bad").select("run_id", "call_id", "question", "tokens")
-    with publish(spark, output_location(spark, output, "run_acceptance")) as folder:
+    runs = read_table(spark, data_dir, "runs").select("run_id", "suite_id")
+    suites = (
+        read_table(spark, data_dir, "prompts")
+        .groupBy("suite_id")
+        .agg(F.count("*").alias("expected_calls"), F.count_if("stream").alias("expected_streamed"))
+    )
+    output = output_location(spark, output, "run_acceptance")
+    with scratch_tables(spark) as store, publish(spark, output) as folder:
+        outcomes = store(decoded.distinct())
+        bad = outcomes.filter("is_bad").select("run_id", "call_id", "question", "tokens")
         bad.join(runs, "run_id", "left_semi").write.parquet(f"{folder}/bad_successes")
+        planned = join_lookup(runs, suites, "suite_id")
+        verdicts = _judge_runs(planned, outcomes, minimum_success_rate)
         return save_table(verdicts, f"{folder}/verdicts")
 
 
-def _judge_runs(
-    runs: DataFrame, prompts: DataFrame, outcomes: DataFrame, minimum_success_rate: float
-) -> DataFrame:
-    expected = prompts.groupBy("suite_id").agg(
-        F.count("*").alias("expected_calls"), F.count_if("stream").alias("expected_streamed")
-    )
+def _judge_runs(planned: DataFrame, outcomes: DataFrame, minimum_success_rate: float) -> DataFrame:
     observed = outcomes.groupBy("run_id").agg(
         F.count("*").alias("calls"),
         F.count_if("stream").alias("streamed"),
@@ -242,7 +245,7 @@ def _judge_runs(
         F.count_if("is_bad").alias("bad_successes"),
         total("tokens").alias("total_tokens"),
     )
-    counts = runs.join(expected, "suite_id", "left").join(observed, "run_id", "left").fillna(0)
+    counts = planned.join(observed, "run_id", "left").fillna(0)
     counts_ok = (F.col("calls") == F.col("expected_calls")) & (
         F.col("streamed") == F.col("expected_streamed")
     )

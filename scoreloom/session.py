@@ -1,11 +1,11 @@
-"""A Spark session with the settings that these jobs run best under."""
+"""The Spark session: recommended settings, and what the jobs need to know about it."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -43,6 +43,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate, which for a stored table is the size of its files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, and return their results once all have ended.
 

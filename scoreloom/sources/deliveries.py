@@ -2,7 +2,7 @@
 
 Spark's CSV reader applies one layout to all files and cannot say what was wrong with a record.
 These functions take a table of whole files instead, with ``file_id`` and ``content``, and parse
-it with built-in expressions and no shuffle. The table may also be a stream.
+it with built-in expressions. The table may also be a stream.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,9 @@ from scoreloom.sources.tables import read_files
 WRONG_WIDTH = "wrong_width"
 BAD_VALUE = "bad_value"
 
+_LARGE_FILE_BYTES = 1024 * 1024
+_RECORDS_PER_STRETCH = 4096
+
 
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """The CSV files in a folder, or in a Parquet table of files."""
@@ -25,7 +28,19 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _records(files: DataFrame) -> DataFrame:
-    """One row per record, the header being number 0. A file without records keeps a null row."""
+    """One row per record, the header being number 0. A file without records keeps a null row.
+
+    One task has to find a file's record ends, but that is the cheap part. The records of a large
+    file are then shared out, so that it cannot hold up the job.
+    """
+    is_large = is_true(F.octet_length("content") > _LARGE_FILE_BYTES)
+    stretch = F.floor(F.col("record_no") / _RECORDS_PER_STRETCH)
+    shared_out = _cut(files.filter(is_large)).repartition("file_id", stretch)
+    records = _cut(files.filter(~is_large)).union(shared_out)
+    return records.withColumn("fields", csv_text.split_fields(F.col("record")))
+
+
+def _cut(files: DataFrame) -> DataFrame:
     content = F.col("content")
     split = files.select(
         "file_id",
@@ -33,10 +48,9 @@ def _records(files: DataFrame) -> DataFrame:
         csv_text.split_records(content).alias("records"),
     )
     headed = split.withColumn("header", csv_text.split_fields(F.get("records", 0)))
-    records = headed.select(
+    return headed.select(
         "file_id", "has_bom", "header", F.posexplode_outer("records").alias("record_no", "record")
     )
-    return records.withColumn("fields", csv_text.split_fields(F.col("record")))
 
 
 def _judge(records: DataFrame, schema: StructType) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
 from contextlib import closing
 from typing import NamedTuple
@@ -17,6 +18,10 @@ except ImportError:
 URL_VARIABLE = "SCORELOOM_BASE_URL"
 KEY_VARIABLE = "SCORELOOM_API_KEY"
 
+# Servers without authentication take a placeholder such as "none". Masking it would garble answers.
+_SHORTEST_SECRET = 8
+_END_LINE = re.compile(rb"(?<![^\r\n])data: [ \t]*\[DONE\][ \t]*[\r\n]")
+
 
 class Reply(NamedTuple):
     """What came of one call. A broken stream has a code, part of a body and an error."""
@@ -82,7 +87,11 @@ class HttpEndpoint(Endpoint):
             with closing(response):
                 status = response.status_code
                 for block in response.iter_content(chunk_size=None):
+                    recent = max(len(received) - 64, 0)
                     received += block
+                    # A service may leave the connection open after the end marker.
+                    if streamed and _END_LINE.search(received, recent):
+                        break
         except requests.Timeout as error:
             kind, detail = "timeout", str(error)
         except requests.ConnectionError as error:
@@ -93,7 +102,9 @@ class HttpEndpoint(Endpoint):
         return Reply(status, self._mask(body), kind, self._mask(detail))
 
     def _mask(self, text: str | None) -> str | None:
-        return text and text.replace(self._key, "***")
+        if text is None or len(self._key) < _SHORTEST_SECRET:
+            return text
+        return text.replace(self._key, "***")
 
 
 class EchoEndpoint(Endpoint):

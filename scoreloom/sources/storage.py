@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,16 +25,24 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def _matches(spark: SparkSession, pattern: str):
+    files, location = _locate(spark, pattern)
+    return files.globStatus(location) or ()
+
+
 def count_files(spark: SparkSession, pattern: str) -> int:
     """The number of files that match a glob pattern."""
-    files, location = _locate(spark, pattern)
-    return len(files.globStatus(location) or ())
+    return len(_matches(spark, pattern))
+
+
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the files and folders that match a glob pattern."""
+    return [match.getPath().getName() for match in _matches(spark, pattern)]
 
 
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name that sorts last among the files matching a glob pattern."""
-    files, location = _locate(spark, pattern)
-    matches = files.globStatus(location)
+    matches = _matches(spark, pattern)
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
@@ -66,6 +76,10 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
+    return f"{_work_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def _work_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -73,7 +87,7 @@ def work_folder(spark: SparkSession, name: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="scoreloom-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/scoreloom/{name}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/scoreloom"
 
 
 def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -86,6 +100,26 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Compute a table once, into a work folder.
 
     Unlike a cache, the files outlive any executor. They also give the optimizer a true size, by
-    which it decides whether the table is small enough to broadcast.
+    which it decides whether the table is small enough to broadcast. They stay for as long as the
+    checkpoint folder does, since a lazy result may need them; otherwise use ``scratch_tables``.
     """
     return save_table(df, work_folder(df.sparkSession, name))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a hidden folder of a new name inside ``parent``, and remove just that one afterwards."""
+    folder = f"{parent}/_scratch-{uuid.uuid4().hex}"
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        files.delete(location, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like ``materialize`` whose tables last only until the block ends."""
+    with scratch_folder(spark, _work_root(spark)) as folder:
+        yield lambda df: save_table(df, f"{folder}/{uuid.uuid4().hex}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.schemas import TABLES
-from scoreloom.session import task_slots
+from scoreloom.session import estimated_bytes, task_slots
 from scoreloom.sources import storage
 
 _SMALL_BYTES_PER_SLOT = 16 * 1024 * 1024
@@ -25,11 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stored_bytes(table: DataFrame) -> int:
-    """The size of the files behind a table."""
-    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-
-
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Share a small table among all task slots ahead of costly parsing.
 
@@ -37,13 +32,13 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     is large enough to fill the cluster by itself is left as it is, without a shuffle.
     """
     slots = task_slots(table.sparkSession)
-    if stored_bytes(table) < slots * _SMALL_BYTES_PER_SLOT:
+    if estimated_bytes(table) < slots * _SMALL_BYTES_PER_SLOT:
         return table.repartition(slots, key)
     return table
 
 
 def split_by_range(table: DataFrame, key: str, parts: int) -> list[DataFrame]:
-    """Cut a table into consecutive ranges of a non-null integer key. Together they are all of it."""
+    """Cut a whole table into consecutive ranges of a non-null integer key."""
     lowest, highest = table.agg(F.min(key), F.max(key)).first()
     if lowest is None:
         return [table]

@@ -56,6 +56,14 @@ def current_folder(spark: SparkSession, location: str) -> str:
     return folders[-1]
 
 
+def superseded_folders(spark: SparkSession, location: str) -> list[str]:
+    """The folders of replaced or failed runs, for a retention job; never a running job's."""
+    number, current = _latest(spark, location)
+    names = storage.list_names(spark, f"{location}/v{'[0-9]' * 8}-*")
+    stale = [name for name in names if name not in current and name < f"v{number + 1:08d}"]
+    return [f"{location}/{name}" for name in stale]
+
+
 def publish_table(df: DataFrame, location: str) -> DataFrame:
     """Replace the Parquet table at a location and return the stored rows."""
     with publish(df.sparkSession, location) as folder:

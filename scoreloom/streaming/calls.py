@@ -12,7 +12,7 @@ from scoreloom.operators.decoding import normalize_responses
 from scoreloom.operators.filters import filter_present
 from scoreloom.plans.replies import DECODED_CALLS_SQL
 from scoreloom.schemas import BOOLEAN, DOUBLE, LONG, RESULTS, TEXT, TIME, schema_of
-from scoreloom.sources.storage import materialize
+from scoreloom.sources.storage import scratch_tables
 from scoreloom.streaming.job import StreamJob, on_changes
 
 
@@ -137,7 +137,11 @@ class ErrorBurstStream(StreamJob):
         return slot_number(time, self.gap_seconds)
 
     def _apply(self, batch: DataFrame) -> None:
-        spans = materialize(self._touched_spans(self.failures.upsert(batch.distinct())), "spans")
+        arrived = self.failures.upsert(batch.distinct())
+        with scratch_tables(self.spark) as store:
+            self._recount(store(self._touched_spans(arrived)))
+
+    def _recount(self, spans: DataFrame) -> None:
         slots = spans.select(
             F.explode(F.sequence(self._slot("first"), self._slot("last"))).alias("slot"),
             "model",
@@ -158,7 +162,7 @@ class ErrorBurstStream(StreamJob):
         self.bursts.upsert(recounted, delete=absorbed.withColumnRenamed("first", "first_sent_at"))
 
     def _touched_spans(self, arrived: DataFrame) -> DataFrame:
-        """The new slots and the known bursts that they reach, each with its merged burst's start."""
+        """The new slots and the known bursts that they reach, each with its merged start."""
         new = arrived.groupBy("model", "slot").agg(
             F.min("sent_at").alias("first"), F.max("sent_at").alias("last")
         )

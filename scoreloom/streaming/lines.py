@@ -25,7 +25,8 @@ def _piece(place: Column, done: Column, chunks: Column, chunk: Column) -> Column
 
 def _line_piece(line_no: Column, payload: Column) -> Column:
     done = replies.is_end_marker(payload)
-    piece = bind(replies.parse_chunk(payload), lambda it: _piece(line_no, done, it.isNotNull(), it))
+    parsed = F.when(~done, replies.parse_chunk(payload))
+    piece = bind(parsed, lambda chunk: _piece(line_no, done, chunk.isNotNull(), chunk))
     return F.when(payload.isNotNull(), piece)
 
 
@@ -90,14 +91,16 @@ class AnswerStream(StreamJob):
             .agg(F.collect_list("piece").alias("pieces"))
             .withColumn("whole", once(_join_pieces(F.lit(0), F.col("pieces"))))
             .withColumn("reply", replies.streamed_reply(chunks))
-            .select("stream_id", "whole.*", F.col("reply").isNotNull().alias("decodable"), "reply.*")
+            .withColumn("decodable", F.col("reply").isNotNull())
+            .select("stream_id", "whole.done", "whole.chunks", "decodable", "reply.*")
         )
         self.answers.upsert(answers)
 
 
 STREAM_ASSEMBLE_ANSWERS_SQL = rf"""
 WITH ends AS (
-    SELECT stream_id, min(line_no) FILTER (regexp_full_match(line, 'data: \s*\[DONE\]\s*')) AS end_no
+    SELECT stream_id,
+           min(line_no) FILTER (regexp_full_match(line, 'data: \s*\[DONE\]\s*')) AS end_no
     FROM stream_lines GROUP BY stream_id
 ), chunks AS (
     SELECT DISTINCT stream_id, line_no AS chunk_no, line[7:] AS doc, {CHUNK_FACTS_SQL}

@@ -136,7 +136,8 @@ STREAM_TOKEN_USAGE_SQL = """
 SELECT model, window_start, count(*) AS answers, coalesce(sum(tokens), 0)::BIGINT AS token_sum
 FROM (
     SELECT model, tokens,
-           time_bucket(INTERVAL 6 HOUR, scored_at) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+           time_bucket(INTERVAL 6 HOUR, scored_at) - to_hours(unnest([0, 6, 12, 18]))
+               AS window_start
     FROM evals WHERE model IS NOT NULL AND scored_at IS NOT NULL
 )
 GROUP BY model, window_start

@@ -99,7 +99,8 @@ def accepted_scores(content: str | None) -> list[tuple]:
         try:
             fields = dict(reversed(list(zip(header, record, strict=True))))
             texts = [(fields.get(name, ""), parse) for name, parse in types.items()]
-            accepted.append(tuple(None if text in MISSING else parse(text) for text, parse in texts))
+            values = [None if text in MISSING else parse(text) for text, parse in texts]
+            accepted.append(tuple(values))
         except ValueError:
             pass
     return accepted

@@ -14,7 +14,16 @@ from tests.workbook_files import build_workbook
 
 MODELS = ["brenvo-chat", "deepolm-chat", "BRENVO", " brenvo-7b ", "砾舟-3", "Ｑ", "🙂", "", None]
 CATEGORIES = ["安全", "安全 ", "时事", "NA", "=1+1", 'a,"b"\r\nc', "../..", "", None]
-TEXTS = ["何为 {x} %s $1 \\n？", "NA", " ", "", None, 'a,"b"\r\n\x01_x0041_', "𠮷" * 230, "【统计】"]
+TEXTS = [
+    "何为 {x} %s $1 \\n？",
+    "NA",
+    " ",
+    "",
+    None,
+    'a,"b"\r\n\x01_x0041_',
+    "𠮷" * 230,
+    "【统计】",
+]
 ODD_JSON = [None, 0, 7, -3, 1.0, 2**63, True, "", "5", "text", [], [None], {}, {"0": {}}]
 
 # The night on which clocks in North America skipped from two to three.
@@ -28,7 +37,7 @@ def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
         "evals": _evals(random),
         "eval_files": [
             {"file_id": i, "file_name": "scores.csv", "content": content}
-            for i, content in enumerate([None, "", "\n\r\n", *(csv_file(random) for _ in range(40))])
+            for i, content in enumerate([None, "", "\n\r\n", *map(csv_file, [random] * 40)])
         ],
         "model_meta": [
             {
@@ -195,7 +204,8 @@ def _stream_lines(random: Random) -> list[dict]:
     lines = []
     for stream_id in range(60):
         now = START
-        for line_no, line in enumerate(event_lines(random, random.randrange(5) if stream_id else 80)):
+        chunks = random.randrange(5) if stream_id else 80
+        for line_no, line in enumerate(event_lines(random, chunks)):
             now += random.choice(gaps)
             if random.random() < 0.95:
                 lines.append(
@@ -226,7 +236,8 @@ def _call_results(random: Random) -> list[dict]:
 def _workbooks(random: Random) -> list[dict]:
     contents = [None, b"", b"question,answer", build_workbook([]), build_workbook([["a"]])[:-40]]
     for _ in range(25):
-        names = [*_result(random), *random.sample(["tokens", "Status", "", None], random.randrange(3))]
+        names = list(_result(random))
+        names += random.sample(["tokens", "Status", "", None], random.randrange(3))
         header = random.sample(names, len(names) - random.randrange(2))
         sheet = [header]
         for _ in range(random.randrange(15)):

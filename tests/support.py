@@ -28,7 +28,8 @@ def sample_tables(name: str) -> str:
 def frame(spark: SparkSession, schema: str, values: Iterable[Sequence]) -> DataFrame:
     """A small table from tuples."""
     struct = StructType.fromDDL(schema)
-    return from_records(spark, [dict(zip(struct.names, row, strict=True)) for row in values], struct)
+    records = [dict(zip(struct.names, row, strict=True)) for row in values]
+    return from_records(spark, records, struct)
 
 
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:

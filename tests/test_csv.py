@@ -60,7 +60,7 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
 @pytest.mark.parametrize("multiline", [False, True])
 def test_scan_infers_wide_types_and_missing_values(spark, tmp_path, multiline):
     path = tmp_path / "scores.csv"
-    path.write_text(f'{BOM}模型,n,x,ok,none\r\n" a,""b""",1,1.5,True,NA\r\nn/a,,2,FALSE,\r\n', "utf-8")
+    path.write_bytes(f'{BOM}模型,n,x,ok,none\r\n" a,""b""",1,1.5,True,NA\r\nn/a,,2,FALSE,'.encode())
     table = scan_csv(spark, str(path), multiline=multiline)
     assert [kind for _, kind in table.dtypes] == ["string", "bigint", "double", "boolean", "string"]
     assert table.columns[0] == "模型"

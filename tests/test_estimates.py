@@ -25,7 +25,8 @@ def test_quantiles_are_own_values_near_their_rank(spark, data_dir):
     for model, count, *quantiles in found:
         assert quantiles == sorted(quantiles)
         for share, value in zip(estimates.TOKEN_QUANTILES.values(), quantiles):
-            first, last = bisect_left(expected[model], value) + 1, bisect_right(expected[model], value)
+            first = bisect_left(expected[model], value) + 1
+            last = bisect_right(expected[model], value)
             slack = 0.005 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack
 
@@ -45,7 +46,7 @@ def test_prompt_coverage_is_within_five_percent(spark, data_dir):
 
 def test_sketches_of_separate_loads_merge(spark, odd_dir):
     evals = read_table(spark, odd_dir, "evals")
-    halves = [estimates.prompt_sketches(evals.filter(half)) for half in ("row_id < 0", "row_id >= 0")]
+    halves = [estimates.prompt_sketches(evals.filter(it)) for it in ("row_id < 0", "row_id >= 0")]
     merged = estimates.coverage_from_sketches(halves[0].union(halves[1]))
     assert_same_rows(merged, rows(estimates.approx_prompt_coverage(spark, odd_dir)))
 
@@ -85,7 +86,8 @@ def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, data_dir
         assert scores.min() <= low <= high <= scores.max()
         if answers >= 100:
             error = scores.std() / np.sqrt(answers)
-            assert (low, high) == pytest.approx((mean - 1.96 * error, mean + 1.96 * error), abs=error)
+            normal = (mean - 1.96 * error, mean + 1.96 * error)
+            assert (low, high) == pytest.approx(normal, abs=error)
 
 
 def test_bootstrap_depends_on_the_seed_and_not_on_the_layout(spark, odd_dir):

@@ -32,7 +32,8 @@ def score_folder(tmp_path) -> str:
     folder.mkdir()
     (folder / "2.csv").write_text("tokens,model,score,passed\n7,甲,70,True\n", "utf-8")
     (folder / "1.csv").write_text(
-        "model,category,score,passed,tokens\nz,安全,90,True,5\nz,安全,九十,True,5\n甲,安全,80,False,\n",
+        "model,category,score,passed,tokens\n"
+        "z,安全,90,True,5\nz,安全,九十,True,5\n甲,安全,80,False,\n",
         "utf-8-sig",
     )
     return str(folder)
@@ -40,7 +41,8 @@ def score_folder(tmp_path) -> str:
 
 def test_the_report_from_files_to_files(spark, score_folder, tmp_path):
     (tmp_path / "meta.csv").write_text("model,provider,max_tokens\n甲,p,10\n甲,q,\n", "utf-8")
-    report = reports.write_eval_report(spark, score_folder, f"{tmp_path}/out", f"{tmp_path}/meta.csv")
+    output, metadata = f"{tmp_path}/out", f"{tmp_path}/meta.csv"
+    report = reports.write_eval_report(spark, score_folder, output, metadata)
 
     header = [*SCORES.names, "provider", "max_tokens"]
     expected = [

@@ -32,6 +32,10 @@ def test_a_rerun_replaces_the_output_and_deletes_nothing(spark, tmp_path):
     versions.publish_table(spark.range(1), location)
     assert rows(versions.read_published(spark, location, "id long")) == [(0,)]
     assert first.count() == 3 and (tmp_path / "notes.txt").exists()
+    with versions.publish(spark, location) as running:
+        Path(running).mkdir()
+        (superseded,) = versions.superseded_folders(spark, location)
+    assert spark.read.parquet(superseded).count() == 3
 
 
 def test_the_later_of_two_concurrent_writers_fails(spark, tmp_path):
@@ -43,7 +47,8 @@ def test_the_later_of_two_concurrent_writers_fails(spark, tmp_path):
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path), schema_of(id=LONG, value=TEXT), ["id"], max_change_sets=3)
+    schema = schema_of(id=LONG, value=TEXT)
+    return KeyedTable(spark, str(tmp_path), schema, ["id"], max_change_sets=3)
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, table):

@@ -5,19 +5,22 @@ from xml.dom import minidom
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from scoreloom.functions.sheet_cells import CELL_LIMIT
 from scoreloom.plans import exports, ingest
 from scoreloom.schemas import LONG, RESULTS, TEXT, schema_of
+from scoreloom.sources import workbook_sink
 from scoreloom.sources.versions import current_folder
 from scoreloom.sources.workbook_scan import scan_workbooks
 from scoreloom.sources.workbook_sink import read_back, sink_keyed_workbooks, sink_workbooks
+from scoreloom.sources.xlsx import write_workbook
 from tests.brute_force import result_sheet
 from tests.support import assert_same_rows, frame, rows, stored_records
 from tests.workbook_files import read_sheet, zip_workbook
 
 AWKWARD = st.lists(
-    st.sampled_from([*'a 答🙂&<>"\r\n\t\x00\x1f_', "_x0041_", "_x005F", "]]>", chr(0xFFFF), "=1+1"]),
+    st.sampled_from([*'a 答🙂&<>"=\r\n\t\x00\x1f_', "_x0041_", "_x005F", "]]>", chr(0xFFFF)]),
     max_size=5,
 ).map("".join)
 
@@ -149,3 +152,18 @@ def test_control_totals_cover_all_of_a_models_workbooks(spark, odd_dir, tmp_path
     assert_same_rows(split.drop("workbooks"), rows(whole.drop("workbooks")))
     files = list(Path(current_folder(spark, str(tmp_path))).glob("*.xlsx"))
     assert len(files) == sum(count for (count,) in rows(split.select("workbooks"))) > 30
+
+
+def test_a_task_that_dies_while_writing_leaves_no_partial_file(spark, tmp_path, monkeypatch):
+    def die_on_first_attempt(target, *arguments):
+        if TaskContext.get().attemptNumber() == 0:
+            target.write(b"half a workbook")
+            raise OSError("executor lost")
+        write_workbook(target, *arguments)
+
+    monkeypatch.setattr(workbook_sink, "write_workbook", die_on_first_attempt)
+    table = frame(spark, "name string, id long", [("a", 1), ("b", 2)])
+    manifest = rows(sink_workbooks(table, f"{tmp_path}/out", ["id"], ["id"], ["name"]))
+    left = sorted(path for path in (tmp_path / "out").iterdir() if path.name != "manifest")
+    assert [path.name for path in left] == sorted(entry[2] for entry in manifest)
+    assert [read_sheet(path.read_bytes()) for path in left] == [[["id"], [1]], [["id"], [2]]]
