@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from scoreloom.functions.columns import column
 from scoreloom.functions.numbers import total
 from scoreloom.operators.filters import filter_present
-from scoreloom.operators.ordering import number_rows
+from scoreloom.operators.ordering import rows_before_segment, running_count, with_ordered_columns
 from scoreloom.sources.storage import materialize
 
 _KINDS = {
@@ -86,15 +86,19 @@ def distinct_values(df: DataFrame, name: str, order: str) -> DataFrame:
 
 
 def group_rows(df: DataFrame, by: str, order: str) -> DataFrame:
-    """Lay a table out group after group, with ``group_no`` and ``position`` counted from 1.
+    """Bring each group's rows together in order, with ``group_no`` and ``position`` from 1.
 
-    ``by`` is a label such as a category. Rows stay rows, so one group may span many tasks.
+    ``by`` is a label such as a category. A large group is spread over several tasks in
+    consecutive stretches, and ``after`` is the position that a row's stretch follows.
     """
     rows = filter_present(df, by)
     group_no = F.row_number().over(Window.orderBy(column(by))).cast("long")
     labels = rows.select(column(by)).distinct().withColumn("group_no", group_no)
-    placed = number_rows(rows, [order], [by], start=1)
-    return placed.join(materialize(labels, "groups"), by).orderBy("group_no", "position")
+    placed = with_ordered_columns(
+        rows, [order], [by], position=running_count(), after=rows_before_segment()
+    )
+    numbered = placed.join(materialize(labels, "groups"), by)
+    return numbered.sortWithinPartitions("group_no", "after", "position")
 
 
 def profile_columns(df: DataFrame) -> DataFrame:

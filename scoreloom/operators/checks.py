@@ -71,6 +71,15 @@ def check_row_counts(row_counts: Sequence[RowCount]) -> list[Check]:
     ]
 
 
+def check_columns(header: Column, required: Sequence[str]) -> Check:
+    """A header has every required name once and no other, in any order.
+
+    ``header`` is an array of names; for a table's own, pass ``F.lit(df.columns)``.
+    """
+    missing, extra = header_faults(header, required)
+    return Check("columns", F.max(F.array_size(missing) + F.array_size(extra)), 0)
+
+
 def _check_rule(name: str) -> Check:
     return Check(name, F.count_if(broken_rules()[name]), 0)
 
@@ -142,12 +151,11 @@ def run_checks(
     return filter_present(measured.select(*by, F.inline(F.array(*verdicts))), "check_name")
 
 
-def check_columns(df: DataFrame, required: Sequence[str], allowed: Sequence[str] = ()) -> None:
-    """Raise ``ValueError`` unless the table has the required columns and only allowed others."""
+def require_columns(df: DataFrame, required: Sequence[str]) -> None:
+    """Raise ``ValueError`` if the table lacks a column that the checks depend on."""
     missing = [name for name in required if name not in df.columns]
-    extra = [name for name in df.columns if name not in (*required, *allowed)]
-    if missing or extra:
-        raise ValueError(f"missing columns: {missing}; unexpected columns: {extra}")
+    if missing:
+        raise ValueError(f"missing columns: {missing}; the table has {df.columns}")
 
 
 def header_faults(header: Column, required: Sequence[str]) -> tuple[Column, Column]:

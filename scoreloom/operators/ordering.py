@@ -10,7 +10,7 @@ costly to compute or not deterministic.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ SEGMENT_ROWS_SETTING = "spark.scoreloom.maxSegmentRows"
 
 _DEFAULT_SEGMENT_ROWS = 4_000_000
 _MAX_SEGMENTS = 32_768
+_MAX_CUT_BYTES = 4 * 1024 * 1024
 _SAMPLES_PER_SEGMENT = 24
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -64,6 +65,11 @@ def running_count(condition: Column | None = None) -> OrderedColumn:
     return running_sum(F.lit(1) if condition is None else F.when(condition, 1))
 
 
+def rows_before_segment() -> OrderedColumn:
+    """How many of a group's rows precede each row's segment, whose rows all lie in one task."""
+    return replace(running_count(), within=lambda _: F.lit(0).cast("long"))
+
+
 def group_sum(value: str | Column) -> OrderedColumn:
     """The sum over each row's whole group."""
     return OrderedColumn(
@@ -159,7 +165,10 @@ def _choose_cuts(df: DataFrame, sort_key: Column, groups: list[Column]) -> list[
     segment_rows = max(min(fair_share, largest), row_count // _MAX_SEGMENTS + 1)
     step = min(_SAMPLES_PER_SEGMENT, segment_rows)
     sample = df.select(*groups, sort_key.alias("_key")).sample(step / segment_rows, seed=0)
-    # The whole sample holds about _MAX_SEGMENTS * _SAMPLES_PER_SEGMENT keys at most.
+    # Long keys are thinned out further. That holds the cuts to about _MAX_CUT_BYTES, and the
+    # sample to _SAMPLES_PER_SEGMENT times as much, whatever the size of the table.
+    bytes_per_cut = _MAX_CUT_BYTES * segment_rows / max(row_count, 1)
+    sample = sample.filter(F.rand(1) * F.octet_length(F.to_json("_key")) <= bytes_per_cut)
     sampled = sample.groupBy(*groups).agg(F.sort_array(F.collect_list("_key")).alias("_keys"))
     chosen = F.filter("_keys", lambda _, place: (place > 0) & (place % step == 0))
     cuts = sampled.select(F.explode(chosen).alias("_key"))

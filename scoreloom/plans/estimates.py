@@ -1,23 +1,18 @@
 """Estimates with a known error, from one scan and summaries of bounded size."""
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreloom.operators.aggregates import groups
 from scoreloom.operators.bootstrap import bootstrap_means
 from scoreloom.operators.filters import filter_present
 from scoreloom.operators.summaries import data_rows
-from scoreloom.session import shuffle_partitions
+from scoreloom.session import task_slots
 from scoreloom.sources.tables import read_table
 from scoreloom.sources.versions import output_location, publish_table
 
 TOKEN_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
-# Spark keeps at most 128 sketches in a task's hash table before it falls back to sorting.
-_MAX_QUESTION_SHARDS = 64
-
 
 def approx_token_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 2_000) -> DataFrame:
     """Quartiles and tail of each model's token use, at most ``1 / accuracy`` off in rank."""
@@ -54,34 +49,27 @@ def approx_prompt_coverage(
     return coverage_from_sketches(stored)
 
 
-def frequent_questions(
-    spark: SparkSession, data_dir: str, share: float = 0.005, error: float = 0.001
-) -> DataFrame:
+FREQUENT_QUESTIONS_SQL = """
+SELECT question, count(*) AS calls_estimate, (sum(count(*)) OVER ())::BIGINT AS total_calls
+FROM call_results WHERE question <> '【统计】' OR (question IS NOT NULL AND status IS NOT NULL)
+GROUP BY question QUALIFY 200 * calls_estimate >= total_calls
+"""
+
+
+def frequent_questions(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     """The questions that make up at least ``share`` of all calls, and so are worth caching.
 
-    Counts are off by at most ``error`` of all calls, and no question below ``share - error`` is
-    reported. Only frequent-item sketches are shuffled, never the long tail of rare questions.
-    Each question belongs to one shard, so the shards' sketches need no final merge.
+    A frequent-items summary of ``1 / share`` entries is sure to hold them all. A second scan
+    counts just those candidates, exactly, so the long tail of rare questions is never shuffled.
     """
-    if not 0 < error < share / 2:
-        raise ValueError("the error must be positive and less than half the share")
     calls = filter_present(data_rows(read_table(spark, data_dir, "call_results")), "question")
-    shards = min(shuffle_partitions(spark), _MAX_QUESTION_SHARDS)
-    # A sketch that tracks m items overcounts by less than 3.5 / m of its rows.
-    top = F.call_function(
-        "approx_top_k",
-        F.col("question"),
-        F.lit(math.ceil(1 / (share - error))),
-        F.lit(math.ceil(3.5 / error)),
-    )
-    sketched = calls.groupBy(F.pmod(F.xxhash64("question"), F.lit(shards))).agg(
-        top.alias("top"), F.count("*").alias("calls")
-    )
-    merged = sketched.agg(
-        F.flatten(F.collect_list("top")).alias("top"), F.sum("calls").alias("total_calls")
-    )
-    candidates = merged.select(F.inline("top").alias("question", "calls_estimate"), "total_calls")
-    return candidates.filter(F.col("calls_estimate") / F.col("total_calls") >= share)
+    # Fewer and longer tasks leave fewer summaries to merge.
+    summary = calls.coalesce(4 * task_slots(spark)).freqItems(["question"], share)
+    candidate = F.when(F.col("question").isin(summary.first()[0]), F.col("question"))
+    counts = calls.groupBy(candidate.alias("question")).agg(F.count("*").alias("calls_estimate"))
+    total_calls = F.sum("calls_estimate").over(Window.partitionBy())
+    counted = filter_present(counts.withColumn("total_calls", total_calls), "question")
+    return counted.filter(F.col("calls_estimate") / F.col("total_calls") >= share)
 
 
 def bootstrap_score_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

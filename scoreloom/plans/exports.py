@@ -8,6 +8,7 @@ from scoreloom.operators.aggregates import group_mean
 from scoreloom.plans.inputs import scored_answers
 from scoreloom.schemas import DOUBLE, SCORES, TEXT, schema_of
 from scoreloom.sources.csv_files import scan_exported_csv, sink_csv
+from scoreloom.sources.storage import scratch_tables
 from scoreloom.sources.tables import read_table
 from scoreloom.sources.versions import output_location, publish
 from scoreloom.sources.workbook_sink import (
@@ -75,8 +76,9 @@ def export_category_workbooks(
 ) -> DataFrame:
     """Write one workbook per category that lists every model's mean score in it."""
     means = group_mean(scored_answers(spark, data_dir), ["category", "model"], "score")
-    sheets = means.withColumnRenamed("score_mean", "score")
-    with publish(spark, output_location(spark, output, "export_category_workbooks")) as folder:
+    output = output_location(spark, output, "export_category_workbooks")
+    with scratch_tables(spark) as store, publish(spark, output) as folder:
+        sheets = store(means.withColumnRenamed("score_mean", "score"))
         manifest = sink_keyed_workbooks(sheets, folder, keys=["model"], by=["category"])
     written = read_back(spark, folder, schema_of(model=TEXT, score=DOUBLE))
     return written.join(manifest, "file_name").select(

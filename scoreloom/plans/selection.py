@@ -148,8 +148,11 @@ FROM evals WHERE category IS NOT NULL
 
 
 def group_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write one folder per category, with its answers in input order, and return them all."""
+    """Write one folder per category, with its answers in input order, and return them all.
+
+    Inside a category's folder, ``after=N`` holds the answers that follow position N.
+    """
     grouped = aggregates.group_rows(scored_answers(spark, data_dir), "category", "row_id")
     with publish(spark, output_location(spark, output, "group_rows")) as folder:
-        stored = save_table(grouped, folder, partition_by="group_no")
+        stored = save_table(grouped, folder, partition_by=["group_no", "after"])
     return stored.select("row_id", "group_no", "position", *SCORES.names)

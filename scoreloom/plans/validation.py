@@ -65,7 +65,7 @@ def validate_results(
     """Hold every batch of the result history to the expectations, and store the verdicts."""
     # A declared schema would turn an absent column into nulls and hide it from the check.
     results = spark.read.parquet(table_path(data_dir, "call_results"))
-    checks.check_columns(results, ["batch_id", *RESULTS.names], allowed=["row_id"])
+    checks.require_columns(results, RESULTS.names)
     verdicts = checks.run_checks(results, checks.standard_checks(expectations), ["batch_id"])
     return publish_table(verdicts, output_location(spark, output, "validate_results"))
 
@@ -143,10 +143,9 @@ def validate_workbook_folder(
     ``offenders`` and ``overall``. A location without any workbook does not pass.
     """
     files = workbook_scan.read_workbooks(spark, workbooks)
-    missing, extra = checks.header_faults(F.col("header"), RESULTS.names)
     suite = [
         Check("readable", F.count("header"), 1, essential=True),
-        Check("columns", F.max(F.array_size(missing) + F.array_size(extra)), 0),
+        checks.check_columns(F.col("header"), RESULTS.names),
         *checks.standard_checks(expectations),
     ]
     listed = ["workbook_id", "check_name", "row_index", "question", "http_status"]

@@ -93,7 +93,7 @@ def ingest_deliveries(files: DataFrame, schema: StructType, folder: str) -> Data
 
     The partition ``accepted=true`` is the typed table and ``accepted=false`` the quarantine.
     """
-    stored = save_table(parse_deliveries(files, schema), folder, partition_by="accepted")
+    stored = save_table(parse_deliveries(files, schema), folder, partition_by=["accepted"])
     return stored.filter("accepted").select("file_id", "record_no", *map(column, schema.names))
 
 

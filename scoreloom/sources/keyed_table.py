@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreloom.schemas import BOOLEAN, INT, schema_of
-from scoreloom.sources.storage import save_table
+from scoreloom.sources.storage import read_folders
+from scoreloom.sources.tables import extremes
 from scoreloom.sources.versions import publish, published_folders
 
 
@@ -48,7 +49,8 @@ class KeyedTable:
         if change_no >= self.max_change_sets:
             self.compact()
             change_no = 1
-        changes = rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
+        declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        changes = rows.select(*declared, F.lit(False).alias("_deleted"))
         if delete is not None:
             removals = delete.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
@@ -56,24 +58,23 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Replace all change sets with a single one that holds the current rows."""
-        self._write(self.read().withColumn("_deleted", F.lit(False)), change_no=0)
+        current = self.read().repartitionByRange(*self.keys)
+        self._write(current.withColumn("_deleted", F.lit(False)), change_no=0)
 
     def _write(self, changes: DataFrame, change_no: int) -> DataFrame:
         numbered = changes.withColumn("_change_no", F.lit(change_no))
         with publish(self.spark, self.location, append=change_no > 0) as folder:
-            save_table(numbered.sortWithinPartitions(*self.keys), folder)
+            numbered.sortWithinPartitions(*self.keys).write.parquet(folder)
         return self._scan([folder])
 
     def _scan(self, folders: list[str]) -> DataFrame:
         marks = schema_of(_deleted=BOOLEAN, _change_no=INT)
-        return self.spark.read.schema(StructType([*self.schema, *marks])).parquet(*folders)
+        return read_folders(self.spark, folders, StructType([*self.schema, *marks]))
 
     def _current(self, folders: list[str], wanted: DataFrame | None = None) -> DataFrame:
         changes = self._scan(folders)
         if wanted is not None and folders:
-            lead = self.keys[0]
-            lowest, highest = wanted.agg(F.min(lead), F.max(lead)).first()
-            in_range = changes.filter(F.col(lead).between(lowest, highest))
+            in_range = changes.filter(F.col(self.keys[0]).between(*extremes(wanted, self.keys[0])))
             changes = in_range.join(wanted.distinct(), wanted.columns, "left_semi")
         if len(folders) > 1:
             history = Window.partitionBy(*self.keys).orderBy(F.desc("_change_no"), "_deleted")

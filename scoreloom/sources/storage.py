@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from scoreloom.sources.literals import from_records
 
 
 def _locate(spark: SparkSession, path: str):
@@ -90,9 +93,16 @@ def _work_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/scoreloom"
 
 
-def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The Parquet rows in any number of folders, none included."""
+    if not folders:
+        return from_records(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back from its files."""
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.parquet(path, partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

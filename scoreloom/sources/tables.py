@@ -1,6 +1,6 @@
 """The stored Parquet tables, and collections of whole files seen as tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.schemas import TABLES
@@ -37,6 +37,14 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     return table
 
 
+def extremes(table: DataFrame, name: str) -> tuple[Column, Column]:
+    """A column's minimum and maximum as constants, by which another scan can skip row groups."""
+    # As text, a zone-less time comes back unshifted.
+    texts = table.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    lowest, highest = (F.lit(text).cast(table.schema[name].dataType) for text in texts)
+    return lowest, highest
+
+
 def split_by_range(table: DataFrame, key: str, parts: int) -> list[DataFrame]:
     """Cut a whole table into consecutive ranges of a non-null integer key."""
     lowest, highest = table.agg(F.min(key), F.max(key)).first()

@@ -70,6 +70,6 @@ def publish_table(df: DataFrame, location: str) -> DataFrame:
         return storage.save_table(df, folder)
 
 
-def read_published(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
+def read_published(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The Parquet rows published at a location; empty before the first run."""
-    return spark.read.schema(schema).parquet(*published_folders(spark, location))
+    return storage.read_folders(spark, published_folders(spark, location), schema)

@@ -1,5 +1,7 @@
 """Streams of stored calls: decoded results, hourly success rates and incidents."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,6 +15,7 @@ from scoreloom.operators.filters import filter_present
 from scoreloom.plans.replies import DECODED_CALLS_SQL
 from scoreloom.schemas import BOOLEAN, DOUBLE, LONG, RESULTS, TEXT, TIME, schema_of
 from scoreloom.sources.storage import scratch_tables
+from scoreloom.sources.tables import extremes
 from scoreloom.streaming.job import StreamJob, on_changes
 
 
@@ -122,7 +125,7 @@ class ErrorBurstStream(StreamJob):
             runs=LONG,
         )
         self.failures = self.keyed_table("failures", failure, ["slot", "model", "call_id"])
-        self.bursts = self.keyed_table("bursts", burst, ["model", "first_sent_at"])
+        self.bursts = self.keyed_table("bursts", burst, ["last_sent_at", "model"])
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         failed = filter_present(rows, "model").filter(call_failed())
@@ -158,15 +161,18 @@ class ErrorBurstStream(StreamJob):
                 F.count_distinct("run_id").alias("runs"),
             )
         )
-        absorbed = spans.filter(~F.col("is_new") & (F.col("first") != F.col("burst_start")))
-        self.bursts.upsert(recounted, delete=absorbed.withColumnRenamed("first", "first_sent_at"))
+        replaced = spans.filter(~F.col("is_new")).withColumnRenamed("last", "last_sent_at")
+        self.bursts.upsert(recounted, delete=replaced)
 
     def _touched_spans(self, arrived: DataFrame) -> DataFrame:
         """The new slots and the known bursts that they reach, each with its merged start."""
         new = arrived.groupBy("model", "slot").agg(
             F.min("sent_at").alias("first"), F.max("sent_at").alias("last")
         )
-        known = self.bursts.read().select("model", "first_sent_at", "last_sent_at", F.lit(False))
+        earliest, _ = extremes(arrived, "sent_at")
+        in_reach = F.col("last_sent_at") >= earliest - F.lit(timedelta(seconds=self.gap_seconds))
+        bursts = self.bursts.read().filter(in_reach)
+        known = bursts.select("model", "first_sent_at", "last_sent_at", F.lit(False))
         spans = new.select("model", "first", "last", F.lit(True).alias("is_new")).union(known)
         timeline = Window.partitionBy("model").orderBy("first")
         reach = F.max("last").over(timeline.rowsBetween(Window.unboundedPreceding, -1))

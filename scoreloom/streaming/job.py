@@ -15,6 +15,8 @@ from scoreloom.sources.keyed_table import KeyedTable
 from scoreloom.sources.tables import read_table, table_path
 from scoreloom.sources.versions import current_folder, output_location, publish, published_folders
 
+MAX_FILES_PER_BATCH = 1000
+
 
 def on_changes(rows: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
     """A sink that hands each batch's new or changed rows to an idempotent function."""
@@ -42,7 +44,7 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def watch(self, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    def watch(self, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
         """The Parquet files that arrive in a folder, as a stream with the declared schema."""
         reader = self.spark.readStream.schema(TABLES[self.source_table])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -59,7 +61,8 @@ class StreamJob(ABC):
         if storage.count_files(self.spark, f"{folder}/[^_.]*") < batches:
             folder = self._split_copy(data_dir, batches)
         files = storage.count_files(self.spark, f"{folder}/[^_.]*")
-        query = self.start(self.watch(folder, math.ceil(files / batches)))
+        files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH)
+        query = self.start(self.watch(folder, files_per_batch))
         try:
             query.awaitTermination()
         finally:

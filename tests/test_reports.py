@@ -121,7 +121,7 @@ def test_each_category_is_written_together_in_input_order(spark, odd_dir, tmp_pa
     folders = list(Path(current_folder(spark, str(tmp_path))).glob("group_no=*"))
     assert len(folders) == 8
     for folder in folders:
-        files = sorted(folder.glob("*.parquet"))
+        files = sorted(folder.glob("*/*.parquet"), key=lambda p: int(p.parent.name.split("=")[1]))
         stored = [row for path in files for row in pq.read_table(path).to_pylist()]
         assert len({row["category"] for row in stored}) == 1
         assert [row["position"] for row in stored] == list(range(1, len(stored) + 1))

@@ -30,7 +30,7 @@ def test_a_rerun_replaces_the_output_and_deletes_nothing(spark, tmp_path):
         versions.current_folder(spark, location)
     first = versions.publish_table(spark.range(3), location)
     versions.publish_table(spark.range(1), location)
-    assert rows(versions.read_published(spark, location, "id long")) == [(0,)]
+    assert rows(versions.read_published(spark, location, first.schema)) == [(0,)]
     assert first.count() == 3 and (tmp_path / "notes.txt").exists()
     with versions.publish(spark, location) as running:
         Path(running).mkdir()
