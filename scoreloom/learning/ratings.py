@@ -4,15 +4,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreloom.learning.solver import Terms, fit_ratings
 from scoreloom.operators.aggregates import groups
 from scoreloom.operators.filters import filter_present
 from scoreloom.operators.matchups import head_to_head
-from scoreloom.sources.storage import materialize
+from scoreloom.sources.storage import scratch_tables
 from scoreloom.sources.tables import read_table
+from scoreloom.sources.versions import output_location, publish_table
 
 
 def _chance(log_odds: np.ndarray) -> np.ndarray:
@@ -20,24 +21,21 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _numbered(models: DataFrame) -> DataFrame:
-    """Store a table of one row per model, with ``model_no`` from 0."""
-    model_no = F.row_number().over(Window.orderBy("model")) - 1
-    return materialize(models.withColumn("model_no", model_no), "models")
+    return models.withColumn("model_no", F.row_number().over(Window.orderBy("model")) - 1)
 
 
-def _odds_factor(ratings: np.ndarray):
+def _odds_factor(ratings: np.ndarray) -> Column:
     return F.get(F.lit(np.exp(ratings)), F.col("model_no"))
 
 
-def pairwise_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def pairwise_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each model's Bradley-Terry strength, from one game per pair of models and shared prompt.
 
     The higher mean score wins a game and a tie is half a win each. A model with twice another's
     strength is expected to beat it two times in three.
     """
-    pairs = head_to_head(read_table(spark, data_dir, "evals"))
 
-    def side(own: str, other: str):
+    def side(own: str, other: str) -> Column:
         return F.struct(
             F.col(f"model_{own}").alias("model"),
             F.col(f"model_{other}").alias("rival"),
@@ -45,15 +43,17 @@ def pairwise_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col(f"wins_{own}") + F.col("ties") / 2).alias("wins"),
         )
 
-    records = materialize(pairs.select(F.inline(F.array(side("a", "b"), side("b", "a")))), "pairs")
-    models = _numbered(
-        records.groupBy("model").agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
-    )
-    numbers = models.select("model", "model_no")
-    contests = records.join(numbers, "model").join(numbers.toDF("rival", "rival_no"), "rival")
-    stored = materialize(contests.drop("model", "rival"), "contests")
-    ratings = fit_ratings(stored, _contest_terms, models.count())
-    return models.select("model", "games", "wins", _odds_factor(ratings).alias("strength"))
+    pairs = head_to_head(read_table(spark, data_dir, "evals"))
+    totals = F.sum("games").alias("games"), F.sum("wins").alias("wins")
+    with scratch_tables(spark) as store:
+        records = store(pairs.select(F.inline(F.array(side("a", "b"), side("b", "a")))))
+        models = store(_numbered(records.groupBy("model").agg(*totals)))
+        numbers = models.select("model", "model_no")
+        contests = records.join(numbers, "model").join(numbers.toDF("rival", "rival_no"), "rival")
+        by_number = store(contests.drop("model", "rival"))
+        ratings = fit_ratings(by_number, _contest_terms, models.count())
+        rated = models.select("model", "games", "wins", _odds_factor(ratings).alias("strength"))
+        return publish_table(rated, output_location(spark, output, "pairwise_ratings"))
 
 
 def _contest_terms(batch: pa.RecordBatch, ratings: np.ndarray) -> Terms:
@@ -67,46 +67,47 @@ def _contest_terms(batch: pa.RecordBatch, ratings: np.ndarray) -> Terms:
     return Terms(*(np.bincount(model, part, len(ratings)) for part in parts))
 
 
-def ability_and_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+def ability_and_difficulty(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every model's ability and every prompt's difficulty under the Rasch model, as odds factors.
 
     An answer's odds of passing are its model's factor over its prompt's. Given the abilities,
     each difficulty depends on that prompt's verdicts alone. Tasks therefore solve for the
     difficulties where the verdicts lie, and only the abilities travel between passes.
     """
-    judged = filter_present(read_table(spark, data_dir, "evals"), "passed")
-    tallies = groups(judged, ["prompt_id", "model"]).agg(
-        F.count("*").alias("verdicts"), F.count_if("passed").alias("passes")
-    )
-    cells = materialize(tallies, "verdicts")
+    judged = filter_present(read_table(spark, data_dir, "evals"), "prompt_id", "passed")
+    counts = F.count("*").alias("verdicts"), F.count_if("passed").alias("passes")
+    tallies = groups(judged, ["prompt_id", "model"]).agg(*counts)
     totals = F.sum("verdicts").alias("verdicts"), F.sum("passes").alias("passes")
-    models = _numbered(cells.groupBy("model").agg(*totals))
     # A prompt's row holds one cell per model, however often the prompt was answered.
-    packed = (
-        cells.join(models.select("model", "model_no"), "model")
-        .groupBy("prompt_id")
-        .agg(*totals, F.collect_list(F.struct("model_no", "verdicts", "passes")).alias("cells"))
-    )
-    prompts = materialize(packed, "prompts")
-    abilities = fit_ratings(prompts.select("cells"), _verdict_terms, models.count())
+    packed = F.collect_list(F.struct("model_no", "verdicts", "passes")).alias("cells")
+    with scratch_tables(spark) as store:
+        models = store(_numbered(groups(judged, ["model"]).agg(*counts)))
+        cells = tallies.join(models.select("model", "model_no"), "model")
+        prompts = store(cells.groupBy("prompt_id").agg(*totals, packed))
+        abilities = fit_ratings(prompts.select("cells"), _verdict_terms, models.count())
+        rated_models = models.withColumn("odds_factor", _odds_factor(abilities))
+        rated_prompts = _with_difficulty(prompts, abilities)
+        rated = _listed(rated_models, "model", "model").union(
+            _listed(rated_prompts, "prompt", "prompt_id")
+        )
+        return publish_table(rated, output_location(spark, output, "ability_and_difficulty"))
 
-    def with_difficulty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _listed(rated: DataFrame, kind: str, key: str) -> DataFrame:
+    name = F.col(key).cast("string").alias("name")
+    return rated.select(F.lit(kind).alias("kind"), name, "verdicts", "passes", "odds_factor")
+
+
+def _with_difficulty(prompts: DataFrame, abilities: np.ndarray) -> DataFrame:
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             odds = np.exp(_difficulties(batch, abilities))
             yield batch.drop_columns("cells").append_column("odds_factor", pa.array(odds))
 
-    rated = prompts.mapInArrow(
-        with_difficulty, "prompt_id long, verdicts long, passes long, odds_factor double"
-    )
-    model_rows = models.select(
-        F.lit("model").alias("kind"),
-        F.col("model").alias("name"),
-        "verdicts",
-        "passes",
-        _odds_factor(abilities).alias("odds_factor"),
-    )
-    prompt_rows = rated.withColumns({"kind": F.lit("prompt"), "name": F.expr("string(prompt_id)")})
-    return model_rows.unionByName(prompt_rows.drop("prompt_id"))
+    schema = "prompt_id long, verdicts long, passes long, odds_factor double"
+    return prompts.mapInArrow(solve, schema)
 
 
 def _cells(batch: pa.RecordBatch) -> list[np.ndarray]:

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from scoreloom.functions.columns import column, once
-from scoreloom.session import shuffle_partitions
+from scoreloom.session import shuffle_partitions, task_slots
 
 SEGMENT_ROWS_SETTING = "spark.scoreloom.maxSegmentRows"
 
 _DEFAULT_SEGMENT_ROWS = 4_000_000
+_MIN_TASK_ROWS = 20_000
 _MAX_SEGMENTS = 32_768
 _MAX_CUT_BYTES = 4 * 1024 * 1024
 _SAMPLES_PER_SEGMENT = 24
@@ -102,7 +103,8 @@ def with_ordered_columns(
     """
     sort_key = F.struct(*[column(name).alias(f"k{i}") for i, name in enumerate([*by, *order])])
     groups = [column(name) for name in by]
-    cuts = _choose_cuts(df, sort_key, groups)
+    spark, row_count = df.sparkSession, df.count()
+    cuts = _choose_cuts(df, row_count, sort_key, groups)
     if not cuts:
         whole = Window.partitionBy(*groups).orderBy(*map(column, order))
         return df.withColumns(
@@ -126,13 +128,14 @@ def with_ordered_columns(
             ).alias("_carried"),
         )
     )
-    segment = Window.partitionBy(*groups, "_segment").orderBy(*map(column, order))
-    local = rows.withColumns({name: how.within(segment) for name, how in added.items()})
+    tasks = max(task_slots(spark), row_count // _MIN_TASK_ROWS)
+    dealt, segment = deal_out(rows, by, "_segment", order, tasks)
+    local = dealt.withColumns({name: how.within(segment) for name, how in added.items()})
     # There are at most two carried rows per cut, and about _MAX_SEGMENTS cuts at most.
     joined = local.join(F.broadcast(carried), group_key == F.col("_group"), "left")
     return joined.withColumns(
         {name: how.combine(column(name), F.col("_carried")[name]) for name, how in added.items()}
-    ).drop("_segment", "_is_cut", "_group", "_carried")
+    ).drop("_task", "_segment", "_is_cut", "_group", "_carried")
 
 
 def number_rows(
@@ -157,9 +160,24 @@ def order_groups(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summary.orderBy(*map(column, keys))
 
 
-def _choose_cuts(df: DataFrame, sort_key: Column, groups: list[Column]) -> list[str]:
+def deal_out(
+    df: DataFrame, by: Sequence[str], piece: str, order: Sequence[str], max_tasks: int
+) -> tuple[DataFrame, WindowSpec]:
+    """Send the numbered pieces of each group to consecutive tasks, and give a window on a piece.
+
+    Hashing so few and so large pieces would hand some tasks three of them and others none.
+    """
+    tasks = max(1, min(max_tasks, shuffle_partitions(df.sparkSession)))
+    task = F.pmod(F.hash(F.lit(0), *map(column, by)) + column(piece).cast("long"), F.lit(tasks))
+    dealt = df.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task")
+    return dealt, Window.partitionBy("_task", *map(column, by), piece).orderBy(*map(column, order))
+
+
+def _choose_cuts(
+    df: DataFrame, row_count: int, sort_key: Column, groups: list[Column]
+) -> list[str]:
     """Sort keys, as JSON, at which the large groups are cut into segments of similar size."""
-    spark, row_count = df.sparkSession, df.count()
+    spark = df.sparkSession
     largest = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(_DEFAULT_SEGMENT_ROWS)))
     fair_share = max(row_count // (2 * shuffle_partitions(spark)), _SAMPLES_PER_SEGMENT)
     segment_rows = max(min(fair_share, largest), row_count // _MAX_SEGMENTS + 1)

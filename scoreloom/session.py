@@ -15,6 +15,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A reply that repeats a JSON member keeps the last value instead of counting as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM never compiles a longer method, which makes parsing wide files many times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams and fits repeat the same plans, whose compiled code should stay cached and shared.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # The streams accept rows however late, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,7 +45,8 @@ def task_slots(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def estimated_bytes(df: DataFrame) -> int:

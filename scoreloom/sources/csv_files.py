@@ -35,15 +35,16 @@ def scan_csv(
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}")
     names = text.columns if schema is None or infer_others else schema.names
-    values = {name: csv_text.unless_missing(column(name)) for name in names}
+    fields = text.select(*[csv_text.unless_missing(column(name)).alias(name) for name in names])
     undeclared = [name for name in names if name not in types]
     if undeclared:
-        found = text.agg(*[csv_text.inferred_type(values[name]) for name in undeclared]).first()
+        found = fields.agg(*[csv_text.inferred_type(column(name)) for name in undeclared]).first()
         types |= {n: T.DataType.fromDDL(kind or "string") for n, kind in zip(undeclared, found)}
-    return text.select(*[_typed(values[name], name, types[name]) for name in names])
+    return fields.select(*[_typed(name, types[name]) for name in names])
 
 
-def _typed(field: Column, name: str, kind: T.DataType) -> Column:
+def _typed(name: str, kind: T.DataType) -> Column:
+    field = column(name)
     complaint = F.concat(F.lit(f"{name} must be {kind.simpleString()}, not "), field)
     value = F.coalesce(csv_text.parse_field(field, kind), F.raise_error(complaint))
     return F.when(field.isNotNull(), value).alias(name)

@@ -7,7 +7,8 @@ from scoreloom.schemas import TABLES
 from scoreloom.session import estimated_bytes, task_slots
 from scoreloom.sources import storage
 
-_SMALL_BYTES_PER_SLOT = 16 * 1024 * 1024
+# A scan task gets at least 4 MiB, so below this size half of the task slots would stay idle.
+_SMALL_BYTES_PER_SLOT = 2 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -1,6 +1,6 @@
 """Collections of XLSX workbooks as typed tables. Each task opens its own share of the files."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -42,38 +42,44 @@ def open_workbooks(files: DataFrame, schema: T.StructType, verbatim: bool = Fals
     arrow_schema = to_arrow_schema(opened)
 
     def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (workbook_id, *row)
-            for batch in batches
-            for workbook_id, content in zip(batch[0].to_pylist(), batch[1])
-            for row in _sheet_rows(content.as_py(), names, verbatim)
-        )
-        for chunk in batched(rows, _ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+        for batch in batches:
+            for workbook_id, content in zip(batch[0].to_pylist(), batch[1]):
+                rows = _sheet_rows(content.as_py() or b"", names, verbatim)
+                yield from _all_or_problem(workbook_id, rows, arrow_schema)
 
     cells = files.select("workbook_id", "content").mapInArrow(open_files, opened)
     values = [cell_value(F.get("cells", i), f.dataType).alias(f.name) for i, f in enumerate(schema)]
     return cells.select("workbook_id", "row_index", *values, "header", "problem")
 
 
-def _sheet_rows(content: bytes | None, names: Sequence[str], verbatim: bool) -> list[tuple]:
-    """One file's rows. They are held back until its end, as a fault there voids them all."""
-    header, places, rows = {}, [None] * len(names), []
+def _sheet_rows(content: bytes, names: Sequence[str], verbatim: bool) -> Iterator[tuple]:
+    """``(row_index, problem, header, cells)`` for one file's rows, and then for its header."""
+    header, places = {}, [None] * len(names)
+    for number, cells in first_sheet_rows(content):
+        if number == 1 or not verbatim:
+            cells = {place: cell for place, cell in cells.items() if cell != TEXT_MARK}
+        if number == 1:
+            header = {place: cell[1:] for place, cell in sorted(cells.items())}
+            first_place = {name: place for place, name in reversed(header.items())}
+            places = [first_place.get(name) for name in names]
+        elif cells or verbatim:
+            yield number - 2, None, None, [cells.get(place) for place in places]
+    yield _HEADER_INDEX, None, list(header.values()), None
+
+
+def _all_or_problem(workbook_id, rows: Iterable[tuple], schema: pa.Schema) -> list[pa.RecordBatch]:
+    """A file's rows, held back in compact form until its end, as a fault there voids them all."""
+
+    def pack(chunk: Sequence[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([[workbook_id] * len(chunk), *zip(*chunk)], schema=schema)
+
     try:
-        for number, cells in first_sheet_rows(content or b""):
-            if number == 1 or not verbatim:
-                cells = {place: cell for place, cell in cells.items() if cell != TEXT_MARK}
-            if number == 1:
-                header = {place: cell[1:] for place, cell in sorted(cells.items())}
-                first_place = {name: place for place, name in reversed(header.items())}
-                places = [first_place.get(name) for name in names]
-            elif cells or verbatim:
-                rows.append((number - 2, None, None, [cells.get(place) for place in places]))
+        return [pack(chunk) for chunk in batched(rows, _ROWS_PER_BATCH)]
     except MemoryError:
         raise
     except Exception as error:
-        return [(_HEADER_INDEX, f"{type(error).__name__}: {error}", None, None)]
-    return [(_HEADER_INDEX, None, list(header.values()), None), *rows]
+        # Damage shows up as any of a dozen ZIP, XML, lookup and number errors.
+        return [pack([(_HEADER_INDEX, f"{type(error).__name__}: {error}", None, None)])]
 
 
 def sheet_rows(opened: DataFrame) -> DataFrame:

@@ -78,6 +78,7 @@ class StreamJob(ABC):
         inbox = f"{self.location}/inbox"
         if not published_folders(self.spark, inbox):
             table = read_table(self.spark, data_dir, self.source_table)
+            rows_per_file = math.ceil(table.count() / (batches * task_slots(self.spark)))
             with publish(self.spark, inbox) as folder:
-                table.repartition(batches * task_slots(self.spark)).write.parquet(folder)
+                table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         return current_folder(self.spark, inbox)

@@ -29,6 +29,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # The tables span this zone's daylight-saving gap, which must not shift any result.
             "spark.sql.session.timeZone": "America/Los_Angeles",
