@@ -6,6 +6,7 @@ import inspect
 import json
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("scoreloom").setLevel(logging.INFO)
-    return args.run(spark or build_session(), args)
+    try:
+        return args.run(spark or build_session(), args)
+    except (FileNotFoundError, ValueError) as error:
+        print(f"scoreloom: {error}", file=sys.stderr)
+        return 2
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -66,12 +71,13 @@ def _infer(spark: SparkSession, args: argparse.Namespace) -> int:
         prompts = spark.read.parquet(args.prompts)
     else:
         schema = schema_of(prompt_id=LONG, question=TEXT, stream=BOOLEAN)
-        prompts = scan_csv(spark, args.prompts, schema, multiline=True)
+        prompts = scan_csv(spark, args.prompts, schema, multiline=True, missing=[""])
     # Echoes are kept apart, or a later real run would take them for replies and send nothing.
     output = f"{args.output}/dry_run" if args.dry_run else args.output
     endpoint = EchoEndpoint() if args.dry_run else None
     pacing = Pacing(args.parallelism, 0 if args.dry_run else args.pause)
-    result_totals(batch_infer(prompts, args.model, output, endpoint, pacing)).show()
+    results = batch_infer(prompts, args.model, output, endpoint, pacing, args.retry_failed)
+    result_totals(results).show()
     print(current_folder(spark, f"{output}/report"))
     return 0
 
@@ -119,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     infer.add_argument("--parallelism", type=int, default=Pacing.parallelism)
     infer.add_argument("--pause", type=float, default=Pacing.pause, help="seconds after a call")
     infer.add_argument("--dry-run", action="store_true", help="echo the prompts, send nothing")
+    infer.add_argument("--retry-failed", action="store_true", help="resend earlier failures")
     infer.set_defaults(run=_infer)
 
     validate = commands.add_parser("validate", help="check result workbooks; exit 1 if any fails")

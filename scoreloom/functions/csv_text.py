@@ -1,5 +1,7 @@
 """Expressions that cut CSV text into records and fields, and give fields their types."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,9 +40,9 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def unless_missing(field: Column) -> Column:
+def unless_missing(field: Column, spellings: Sequence[str] = MISSING_VALUES) -> Column:
     """The field, or null if it spells a missing value."""
-    return F.when(~field.isin(*MISSING_VALUES), field)
+    return F.when(~field.isin(*spellings), field)
 
 
 def parse_field(field: Column, kind: T.DataType) -> Column:

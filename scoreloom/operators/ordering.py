@@ -155,6 +155,12 @@ def head_rows(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     return df.orderBy(*map(column, order)).limit(n)
 
 
+def best_per_key(df: DataFrame, keys: Sequence[str], merit: Sequence[str | Column]) -> DataFrame:
+    """Each key's row of greatest merit, nulls least. A task shuffles only its own best per key."""
+    contest = Window.partitionBy(*map(column, keys)).orderBy(*[column(m).desc() for m in merit])
+    return df.withColumn("_rank", F.row_number().over(contest)).filter("_rank = 1").drop("_rank")
+
+
 def order_groups(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort a grouped result by its keys, text in code point order, as reports show it."""
     return summary.orderBy(*map(column, keys))

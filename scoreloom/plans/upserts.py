@@ -4,9 +4,7 @@ Each load reads and writes only the keys that it touches. The winner of a key is
 loads may come in any order, overlap or be applied twice, and the table ends up the same.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +12,7 @@ from scoreloom.functions.results import is_success
 from scoreloom.operators.decoding import normalize_responses
 from scoreloom.operators.filters import filter_present
 from scoreloom.operators.inference import CALL_KEY
+from scoreloom.operators.ordering import best_per_key
 from scoreloom.plans.inputs import stored_replies
 from scoreloom.plans.replies import DECODED_CALLS_SQL
 from scoreloom.schemas import INT, LONG, TABLES, TEXT, TIME, schema_of
@@ -22,12 +21,6 @@ from scoreloom.sources.tables import read_table, split_by_range
 from scoreloom.sources.versions import output_location
 
 
-def _best_per_key(rows: DataFrame, keys: Sequence[str], merit: Sequence[str | Column]) -> DataFrame:
-    """The row of greatest merit, nulls least. Each task shuffles only its own best per key."""
-    contest = Window.partitionBy(*keys).orderBy(*map(F.desc, merit))
-    return rows.withColumn("_rank", F.row_number().over(contest)).filter("_rank = 1").drop("_rank")
-
-
 class LatestScores:
     """The current score per model and prompt, and a quarantine of the rows that lack either."""
 
@@ -45,7 +38,7 @@ class LatestScores:
         self.quarantine.upsert(load.filter("model IS NULL OR prompt_id IS NULL").distinct())
         keyed = filter_present(load, *self._KEY).select(*self.scores.schema.names)
         known = self.scores.read_matching(keyed.select(*self._KEY))
-        self.scores.upsert(_best_per_key(keyed.union(known), self._KEY, ["scored_at", "row_id"]))
+        self.scores.upsert(best_per_key(keyed.union(known), self._KEY, ["scored_at", "row_id"]))
 
 
 UPSERT_LATEST_SCORES_SQL = """
@@ -89,7 +82,7 @@ class FinalResults:
         attempts = seen.agg(F.count("*").alias("attempts"))
         known = self.results.read_matching(touched).drop("attempts")
         candidates = normalize_responses(load).select(*known.columns).union(known)
-        kept = _best_per_key(candidates, CALL_KEY, [is_success(), "sent_at", "call_id"])
+        kept = best_per_key(candidates, CALL_KEY, [is_success(), "sent_at", "call_id"])
         self.results.upsert(kept.join(attempts, CALL_KEY))
 
 

@@ -3,6 +3,8 @@
 Collections of files whose headers differ are read by ``scoreloom.sources.deliveries``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,8 +22,9 @@ def scan_csv(
     schema: T.StructType | None = None,
     infer_others: bool = False,
     multiline: bool = False,
+    missing: Sequence[str] = csv_text.MISSING_VALUES,
 ) -> DataFrame:
-    """Read CSV files with a header and an optional byte-order mark; ``NA`` and its kin are null.
+    """Read CSV files with a header and an optional byte-order mark; ``missing`` fields are null.
 
     Declared columns are found by name, and a value that does not fit its type fails the job.
     Without a schema, or with ``infer_others``, one more pass infers the undeclared columns.
@@ -35,7 +38,7 @@ def scan_csv(
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}")
     names = text.columns if schema is None or infer_others else schema.names
-    fields = text.select(*[csv_text.unless_missing(column(name)).alias(name) for name in names])
+    fields = text.select(*[csv_text.unless_missing(column(n), missing).alias(n) for n in names])
     undeclared = [name for name in names if name not in types]
     if undeclared:
         found = fields.agg(*[csv_text.inferred_type(column(name)) for name in undeclared]).first()

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scoreloom.operators.ordering import best_per_key
 from scoreloom.schemas import BOOLEAN, INT, schema_of
 from scoreloom.sources.storage import read_folders
 from scoreloom.sources.tables import extremes
@@ -77,8 +78,7 @@ class KeyedTable:
             in_range = changes.filter(F.col(self.keys[0]).between(*extremes(wanted, self.keys[0])))
             changes = in_range.join(wanted.distinct(), wanted.columns, "left_semi")
         if len(folders) > 1:
-            history = Window.partitionBy(*self.keys).orderBy(F.desc("_change_no"), "_deleted")
-            changes = changes.withColumn("_age", F.row_number().over(history)).filter("_age = 1")
+            changes = best_per_key(changes, self.keys, ["_change_no", ~F.col("_deleted")])
         return self._without_removals(changes)
 
     def _without_removals(self, changes: DataFrame) -> DataFrame:

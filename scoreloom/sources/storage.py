@@ -43,6 +43,12 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().getName() for match in _matches(spark, pattern)]
 
 
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files of no bytes that match a glob pattern."""
+    empty = (match for match in _matches(spark, pattern) if not match.getLen() and match.isFile())
+    return [match.getPath().toString() for match in empty]
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name that sorts last among the files matching a glob pattern."""
     matches = _matches(spark, pattern)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scoreloom.schemas import TABLES
 from scoreloom.session import estimated_bytes, task_slots
 from scoreloom.sources import storage
+from scoreloom.sources.literals import from_columns
 
 # A scan task gets at least 4 MiB, so below this size half of the task slots would stay idle.
 _SMALL_BYTES_PER_SLOT = 2 * 1024 * 1024
@@ -68,5 +69,11 @@ def read_files(spark: SparkSession, location: str, key: str, extension: str) ->
         raise FileNotFoundError(f"no input at {location}")
     if is_table(location):
         return spread(spark.read.parquet(location), key).select(key, "content")
-    files = spark.read.load(location, format="binaryFile", pathGlobFilter=f"*.{extension}")
-    return files.select(F.col("path").alias(key), "content")
+    names = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+    scanned = spark.read.load(location, format="binaryFile", pathGlobFilter=names)
+    files = scanned.select(F.col("path").alias(key), "content")
+    # Spark's scan passes over files of no bytes, but they are deliveries that went wrong.
+    if storage.count_files(spark, f"{location}/{names}") > files.count():
+        paths = storage.empty_files(spark, f"{location}/{names}")
+        return files.union(from_columns(spark, {key: paths}, files.schema))
+    return files

@@ -4,7 +4,7 @@ from tests.support import rows
 
 
 def test_a_dry_run_produces_workbooks_that_pass_validation(spark, tmp_path, capsys):
-    lines = [f"{i},question {i},{i >= 15}" for i in range(20)]
+    lines = [f"{i},None,{i >= 15}" for i in range(20)]
     (tmp_path / "prompts.csv").write_text("\n".join(["prompt_id,question,stream", *lines]))
     infer = ["infer", f"{tmp_path}/prompts.csv", f"{tmp_path}/run", "--model", "m", "--dry-run"]
     assert main(infer, spark) == 0
@@ -27,6 +27,11 @@ def test_any_job_runs_by_name_with_parameters(spark, odd_dir, tmp_path):
     assert spark.read.parquet(current_folder(spark, str(tmp_path))).count() == 2
 
 
+def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
+    assert main(["report", f"{tmp_path}/absent", f"{tmp_path}/out"], spark) == 2
+    assert capsys.readouterr().err == f"scoreloom: no input at {tmp_path}/absent\n"
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["jobs"]) == 0
     assert "model_stats: What each model achieves" in capsys.readouterr().out
