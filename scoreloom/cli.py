@@ -8,7 +8,9 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom import learning, plans, streaming
@@ -38,8 +40,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("scoreloom").setLevel(logging.INFO)
     try:
         return args.run(spark or build_session(), args)
-    except (FileNotFoundError, ValueError) as error:
-        print(f"scoreloom: {error}", file=sys.stderr)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        print("scoreloom:", str(error).partition("\n")[0], file=sys.stderr)
         return 2
 
 
@@ -71,7 +73,7 @@ def _infer(spark: SparkSession, args: argparse.Namespace) -> int:
         prompts = spark.read.parquet(args.prompts)
     else:
         schema = schema_of(prompt_id=LONG, question=TEXT, stream=BOOLEAN)
-        prompts = scan_csv(spark, args.prompts, schema, multiline=True, missing=[""])
+        prompts = scan_csv(spark, args.prompts, schema, multiline=True, verbatim=["question"])
     # Echoes are kept apart, or a later real run would take them for replies and send nothing.
     output = f"{args.output}/dry_run" if args.dry_run else args.output
     endpoint = EchoEndpoint() if args.dry_run else None
@@ -93,19 +95,28 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    result = find_jobs()[args.job](spark, args.data_dir, **dict(args.set))
+    job = find_jobs()[args.job]
+    result = job(spark, args.data_dir, **dict(_argument(job, setting) for setting in args.set))
     if args.save:
         result = publish_table(result, args.save)
     result.show()
     return 0
 
 
-def _setting(text: str) -> tuple[str, object]:
-    name, value = text.split("=", 1)
-    try:
-        return name, json.loads(value)
-    except ValueError:
-        return name, value
+def _argument(job: Callable[..., DataFrame], setting: str) -> tuple[str, object]:
+    """Read NAME=VALUE in the type of that parameter's default. Lists and records are JSON."""
+    name, _, text = setting.partition("=")
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in parameters}
+    if name not in defaults:
+        raise ValueError(f"{job.__name__} has no parameter {name!r}; it takes {list(defaults)}")
+    default = defaults[name]
+    if default is None or isinstance(default, str):
+        return name, text
+    if isinstance(default, tuple) and not text.startswith("["):
+        text = f"[{json.dumps(text) if isinstance(default[0], str) else text}]"
+    value = json.loads(text)
+    return name, replace(default, **value) if is_dataclass(default) else value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -146,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job on a folder of Parquet tables")
     run.add_argument("job", choices=sorted(find_jobs()), metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     run.add_argument("--save", help="where to publish the returned rows as Parquet")
     run.set_defaults(run=_run)
 

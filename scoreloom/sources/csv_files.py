@@ -22,13 +22,14 @@ def scan_csv(
     schema: T.StructType | None = None,
     infer_others: bool = False,
     multiline: bool = False,
-    missing: Sequence[str] = csv_text.MISSING_VALUES,
+    verbatim: Sequence[str] = (),
 ) -> DataFrame:
-    """Read CSV files with a header and an optional byte-order mark; ``missing`` fields are null.
+    """Read CSV files with a header and an optional byte-order mark; ``NA`` and its kin are null.
 
     Declared columns are found by name, and a value that does not fit its type fails the job.
     Without a schema, or with ``infer_others``, one more pass infers the undeclared columns.
     Fields may span lines only with ``multiline``, which keeps Spark from splitting large files.
+    In ``verbatim`` columns, such as free text, only an empty field is null.
     """
     text = spark.read.csv(
         path, multiLine=multiline, enforceSchema=False, mode="FAILFAST", **_DIALECT
@@ -38,7 +39,8 @@ def scan_csv(
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}")
     names = text.columns if schema is None or infer_others else schema.names
-    fields = text.select(*[csv_text.unless_missing(column(n), missing).alias(n) for n in names])
+    cleaned = {n: csv_text.unless_missing(column(n)) for n in names if n not in verbatim}
+    fields = text.withColumns(cleaned)
     undeclared = [name for name in names if name not in types]
     if undeclared:
         found = fields.agg(*[csv_text.inferred_type(column(name)) for name in undeclared]).first()

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from scoreloom.operators.ordering import best_per_key
 from scoreloom.schemas import BOOLEAN, INT, schema_of
 from scoreloom.sources.storage import read_folders
-from scoreloom.sources.tables import extremes
+from scoreloom.sources.tables import conform, extremes
 from scoreloom.sources.versions import publish, published_folders
 
 
@@ -50,8 +50,8 @@ class KeyedTable:
         if change_no >= self.max_change_sets:
             self.compact()
             change_no = 1
-        declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        changes = rows.select(*declared, F.lit(False).alias("_deleted"))
+        typed = conform(rows, self.schema)
+        changes = typed.select(*self.schema.names, F.lit(False).alias("_deleted"))
         if delete is not None:
             removals = delete.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)

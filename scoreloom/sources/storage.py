@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,10 +44,13 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().getName() for match in _matches(spark, pattern)]
 
 
-def empty_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths of the files of no bytes that match a glob pattern."""
-    empty = (match for match in _matches(spark, pattern) if not match.getLen() and match.isFile())
-    return [match.getPath().toString() for match in empty]
+def empty_files(scan: DataFrame) -> list[str]:
+    """The paths of the files of no bytes that a ``binaryFile`` scan lists but gives no row for."""
+    spark, listed = scan.sparkSession, scan._jdf.inputFiles()
+    if len(listed) == scan.count():
+        return []
+    located = (_locate(spark, unquote(uri)) for uri in listed)
+    return [path.toString() for files, path in located if not files.getFileStatus(path).getLen()]
 
 
 def last_name(spark: SparkSession, pattern: str) -> str | None:

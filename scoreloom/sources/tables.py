@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from scoreloom.functions.columns import column
 from scoreloom.schemas import TABLES
 from scoreloom.session import estimated_bytes, task_slots
 from scoreloom.sources import storage
@@ -27,6 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """The table with each of its columns that the schema declares cast to the declared type."""
+    declared = [field for field in schema if field.name in df.columns]
+    return df.withColumns({f.name: column(f.name).cast(f.dataType) for f in declared})
+
+
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Share a small table among all task slots ahead of costly parsing.
 
@@ -63,7 +71,8 @@ def read_files(spark: SparkSession, location: str, key: str, extension: str) ->
     """One row per file, with ``key`` and ``content``. A missing location is an error.
 
     The location is either a Parquet table with those two columns, or a folder of files with
-    the given extension, in which case the key is each file's path.
+    the given extension, in which case the key is each file's path. As everywhere in Spark, names
+    that start with a dot or an underscore are hidden.
     """
     if not storage.exists(spark, location):
         raise FileNotFoundError(f"no input at {location}")
@@ -73,7 +82,6 @@ def read_files(spark: SparkSession, location: str, key: str, extension: str) ->
     scanned = spark.read.load(location, format="binaryFile", pathGlobFilter=names)
     files = scanned.select(F.col("path").alias(key), "content")
     # Spark's scan passes over files of no bytes, but they are deliveries that went wrong.
-    if storage.count_files(spark, f"{location}/{names}") > files.count():
-        paths = storage.empty_files(spark, f"{location}/{names}")
+    if paths := storage.empty_files(scanned):
         return files.union(from_columns(spark, {key: paths}, files.schema))
     return files

@@ -27,7 +27,7 @@ class ResultStream(StreamJob):
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         results = normalize_responses(rows).select(*self._SCHEMA.names).dropDuplicates(["call_id"])
-        return results.writeStream.option("path", f"{self.location}/results")
+        return results.writeStream.format("parquet").option("path", f"{self.location}/results")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._SCHEMA).parquet(f"{self.location}/results")

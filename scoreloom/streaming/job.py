@@ -13,7 +13,7 @@ from scoreloom.session import task_slots
 from scoreloom.sources import storage
 from scoreloom.sources.keyed_table import KeyedTable
 from scoreloom.sources.tables import read_table, table_path
-from scoreloom.sources.versions import current_folder, output_location, publish, published_folders
+from scoreloom.sources.versions import output_location
 
 MAX_FILES_PER_BATCH = 1000
 
@@ -56,29 +56,45 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", f"{self.location}/checkpoint").start()
 
     def backfill(self, data_dir: str, batches: int = 3) -> DataFrame:
-        """Stream the whole stored source table through the job, and return the result."""
+        """Stream the stored source table through the job, and return the result.
+
+        Running it again on the same location takes in just the files added to the table since.
+        """
         folder = table_path(data_dir, self.source_table)
-        if storage.count_files(self.spark, f"{folder}/[^_.]*") < batches:
-            folder = self._split_copy(data_dir, batches)
-        files = storage.count_files(self.spark, f"{folder}/[^_.]*")
-        files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH)
-        query = self.start(self.watch(folder, files_per_batch))
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        if self._reads_a_copy(folder, batches):
+            folder = self._split_into_inbox(data_dir, batches * task_slots(self.spark))
+        files_per_batch = min(math.ceil(self._count_files(folder) / batches), MAX_FILES_PER_BATCH)
+        _finish(self.start(self.watch(folder, max(files_per_batch, 1))))
         return self.read()
 
     def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
         """One of the job's own tables."""
         return KeyedTable(self.spark, f"{self.location}/{name}", schema, keys)
 
-    def _split_copy(self, data_dir: str, batches: int) -> str:
-        """A batch is made of whole files, so a table of too few is copied once into more."""
+    def _count_files(self, folder: str) -> int:
+        return storage.count_files(self.spark, f"{folder}/[^_.]*")
+
+    def _reads_a_copy(self, folder: str, batches: int) -> bool:
+        """Batches are made of whole files, so a table of too few is split. The choice lasts."""
+        if storage.exists(self.spark, f"{self.location}/inbox"):
+            return True
+        has_run = storage.exists(self.spark, f"{self.location}/checkpoint")
+        return not has_run and self._count_files(folder) < batches
+
+    def _split_into_inbox(self, data_dir: str, files: int) -> str:
         inbox = f"{self.location}/inbox"
-        if not published_folders(self.spark, inbox):
-            table = read_table(self.spark, data_dir, self.source_table)
-            rows_per_file = math.ceil(table.count() / (batches * task_slots(self.spark)))
-            with publish(self.spark, inbox) as folder:
-                table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        return current_folder(self.spark, inbox)
+        row_count = read_table(self.spark, data_dir, self.source_table).count()
+        # As a glob pattern, the table may be a single file as well as a folder.
+        rows = self.watch(table_path(data_dir, f"{{{self.source_table}}}"))
+        writer = rows.writeStream.trigger(availableNow=True).options(
+            checkpointLocation=f"{inbox}_checkpoint", maxRecordsPerFile=math.ceil(row_count / files)
+        )
+        _finish(writer.start(inbox, "parquet"))
+        return inbox
+
+
+def _finish(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -32,7 +32,8 @@ class EvalReportStream(StreamJob):
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         records = parse_deliveries(rows, SCORES)
         enriched = join_left(records, self.metadata, "model", only=F.col("accepted"))
-        return enriched.writeStream.partitionBy("accepted").option("path", self._folder())
+        sink = enriched.writeStream.format("parquet").partitionBy("accepted")
+        return sink.option("path", self._folder())
 
     def read(self) -> DataFrame:
         accepted = self._records().filter("accepted")

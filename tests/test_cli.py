@@ -1,3 +1,5 @@
+import pytest
+
 from scoreloom.cli import main
 from scoreloom.sources.versions import current_folder
 from tests.support import rows
@@ -32,6 +34,22 @@ def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
     assert capsys.readouterr().err == f"scoreloom: no input at {tmp_path}/absent\n"
 
 
+@pytest.mark.parametrize(
+    ("job", "setting", "exit_code"),
+    [
+        ("group_stats", "by=model", 0),
+        ("pass_at_k", "tries=3", 0),
+        ("safety_report", "category=2024", 0),
+        ("validate_results", 'expectations={"minimum_success_rate": 0.5}', 0),
+        ("validate_results", 'expectations={"row_counts": [["n", 5, "streem"]]}', 2),
+        ("safety_report", "categry=x", 2),
+        ("safety_report", "output=run[1]", 2),
+    ],
+)
+def test_parameters_take_the_type_that_the_job_expects(spark, odd_dir, job, setting, exit_code):
+    assert main(["run", job, odd_dir, "--set", setting], spark) == exit_code
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["jobs"]) == 0
     assert "model_stats: What each model achieves" in capsys.readouterr().out

@@ -87,6 +87,18 @@ def test_unreadable_metadata_fails_and_leaves_the_earlier_report(spark, score_fo
     assert current_folder(spark, output) == earlier.folder
 
 
+def test_metadata_columns_that_clash_get_suffixes(spark, score_folder, tmp_path):
+    (tmp_path / "meta.csv").write_text("file_id,model,tokens\n4,z,10\n")
+    report = reports.write_eval_report(spark, score_folder, str(tmp_path), f"{tmp_path}/meta.csv")
+    ((header, first, *_),) = sheets(f"{report.folder}/report_xlsx")
+    assert (header[4:], first[4:]) == (["tokens_x", "file_id_y", "tokens_y"], [5, 4, 10])
+
+
+def test_a_folder_without_score_files_publishes_nothing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no CSV files"):
+        reports.write_eval_report(spark, str(tmp_path), f"{tmp_path}/out")
+
+
 def test_a_rerun_replaces_the_safety_workbook(spark, tmp_path):
     scores = [("b", "安全", 1), ("a", "安全", None), ("b", "安全", 2), ("c", "other", 9)]
     evals = [dict(zip(["model", "category", "score"], row)) for row in scores]

@@ -89,3 +89,14 @@ def test_a_backfill_streams_a_table_of_many_files_in_place_and_only_once(spark,
         assert_matches_sql(job.backfill(str(tmp_path)), odd_dir, scores.STREAM_MODEL_STATS_SQL)
     assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == 3
     assert not (tmp_path / "job" / "inbox").exists()
+
+
+def test_a_repeated_backfill_takes_in_just_the_new_files(spark, odd_dir, tmp_path):
+    (tmp_path / "evals.parquet").mkdir()
+    job = scores.ModelStatsStream(spark, f"{tmp_path}/job")
+    records = stored_records(odd_dir, "evals")
+    for part in range(3):
+        write_rows(tmp_path / "evals.parquet" / f"{part}.parquet", "evals", records[part::3])
+        totals = job.backfill(str(tmp_path))
+    assert_matches_sql(totals, odd_dir, scores.STREAM_MODEL_STATS_SQL)
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) > 3
