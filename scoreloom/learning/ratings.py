@@ -4,13 +4,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.learning.solver import Terms, fit_ratings
 from scoreloom.operators.aggregates import groups
 from scoreloom.operators.filters import filter_present
 from scoreloom.operators.matchups import head_to_head
+from scoreloom.operators.ordering import list_position
 from scoreloom.sources.storage import scratch_tables
 from scoreloom.sources.tables import read_table
 from scoreloom.sources.versions import output_location, publish_table
@@ -21,7 +22,7 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _numbered(models: DataFrame) -> DataFrame:
-    return models.withColumn("model_no", F.row_number().over(Window.orderBy("model")) - 1)
+    return models.withColumn("model_no", list_position("model").cast("int") - 1)
 
 
 def _odds_factor(ratings: np.ndarray) -> Column:

@@ -2,14 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreloom.functions.columns import column
 from scoreloom.functions.numbers import total
 from scoreloom.operators.filters import filter_present
-from scoreloom.operators.ordering import rows_before_segment, running_count, with_ordered_columns
+from scoreloom.operators.ordering import (
+    list_position,
+    rows_before_segment,
+    running_count,
+    with_ordered_columns,
+)
 from scoreloom.sources.storage import materialize
 
 _KINDS = {
@@ -92,8 +97,7 @@ def group_rows(df: DataFrame, by: str, order: str) -> DataFrame:
     consecutive stretches, and ``after`` is the position that a row's stretch follows.
     """
     rows = filter_present(df, by)
-    group_no = F.row_number().over(Window.orderBy(column(by))).cast("long")
-    labels = rows.select(column(by)).distinct().withColumn("group_no", group_no)
+    labels = rows.select(column(by)).distinct().withColumn("group_no", list_position(by))
     placed = with_ordered_columns(
         rows, [order], [by], position=running_count(), after=rows_before_segment()
     )

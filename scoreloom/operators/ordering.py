@@ -150,6 +150,14 @@ def number_rows(
     return counted.withColumn(name, F.col("_count") + (start - 1)).drop("_count")
 
 
+def list_position(*order: str | Column) -> Column:
+    """Positions from 1 in a short list, such as one row per model or category, sorted in one task.
+
+    For a table that grows with the answers or calls, use ``number_rows``.
+    """
+    return F.row_number().over(Window.orderBy(*map(column, order))).cast("long")
+
+
 def head_rows(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows. Each task keeps only its own first ``n``; nothing is sorted whole."""
     return df.orderBy(*map(column, order)).limit(n)

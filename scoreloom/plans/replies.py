@@ -1,7 +1,7 @@
 """Stored chat replies, decoded without calling any model again.
 
-A call may be stored more than once. Each job decodes first and drops the copies afterwards, so
-that only its own few columns are shuffled.
+A call may be stored more than once. The jobs decode first and drop the copies afterwards, so that
+only their own few columns are shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.columns import column
@@ -110,7 +110,7 @@ FROM evals ORDER BY row_id LIMIT 5
 def head_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """A preview: the first answers in input order, however the table is stored."""
     first = ordering.head_rows(scored_answers(spark, data_dir), ["row_id"], n)
-    position = F.row_number().over(Window.orderBy("row_id")).cast("long") - 1
+    position = ordering.list_position("row_id") - 1
     return first.select("row_id", position.alias("position"), *SCORES.names)
 
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import total
 from scoreloom.functions.text import is_blank
 from scoreloom.operators import aggregates, quantiles
 from scoreloom.operators.filters import HIGH_SCORE
+from scoreloom.operators.ordering import list_position
 from scoreloom.plans.inputs import scored_answers
 from scoreloom.sources.tables import read_table, table_path
 
@@ -168,8 +169,7 @@ FROM evals WHERE category IS NOT NULL GROUP BY category
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the answers are spread over the categories, most frequent first."""
     counts = aggregates.value_counts(scored_answers(spark, data_dir), "category")
-    position = F.row_number().over(Window.orderBy(F.desc("row_count"), "category"))
-    return counts.withColumn("position", position.cast("long"))
+    return counts.withColumn("position", list_position(F.desc("row_count"), "category"))
 
 
 DISTINCT_MODELS_SQL = """
@@ -181,5 +181,5 @@ FROM evals GROUP BY model
 def distinct_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a model, null included, in the order of first appearance."""
     models = aggregates.distinct_values(scored_answers(spark, data_dir), "model", "row_id")
-    position = F.row_number().over(Window.orderBy("first_row_id")).cast("long") - 1
+    position = list_position("first_row_id") - 1
     return models.select(position.alias("position"), "model", "first_row_id")

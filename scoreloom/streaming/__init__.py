@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep a stored table current.
 
-Rows can be weeks late and must still count, so no job sets a watermark. Each one's table is the
-same for any arrival order, any split into batches and any restart.
+Rows can be weeks late and must still count, so by default no job sets a watermark. Each one's
+table is the same for any arrival order, any split into batches and any restart.
 """

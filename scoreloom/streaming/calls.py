@@ -19,14 +19,33 @@ from scoreloom.sources.tables import extremes
 from scoreloom.streaming.job import StreamJob, on_changes
 
 
+def first_deliveries(calls: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Each call of a stream once. The state holds the id of every call ever seen.
+
+    Where no call can be later than a known ``horizon``, such as ``"60 days"``, passing it bounds
+    the state. A call that is later after all is then lost.
+    """
+    if horizon is None:
+        return calls.dropDuplicates(["call_id"])
+    timed = calls.withColumn("_sent", F.col("sent_at").cast("timestamp"))
+    return timed.withWatermark("_sent", horizon).dropDuplicates(["call_id", "_sent"]).drop("_sent")
+
+
 class ResultStream(StreamJob):
-    """Appends one decoded result per call, however often it is delivered. Its state is the ids."""
+    """Appends one decoded result per call, however often it is delivered."""
 
     source_table = "responses"
     _SCHEMA = StructType([*schema_of(call_id=LONG, run_id=LONG), *RESULTS])
 
+    def __init__(
+        self, spark: SparkSession, location: str | None = None, horizon: str | None = None
+    ):
+        super().__init__(spark, location)
+        self.horizon = horizon
+
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        results = normalize_responses(rows).select(*self._SCHEMA.names).dropDuplicates(["call_id"])
+        decoded = normalize_responses(rows).select(*self._SCHEMA.names, "sent_at")
+        results = first_deliveries(decoded, self.horizon).drop("sent_at")
         return results.writeStream.format("parquet").option("path", f"{self.location}/results")
 
     def read(self) -> DataFrame:
@@ -56,9 +75,10 @@ class SuccessRateStream(StreamJob):
         spark: SparkSession,
         location: str | None = None,
         minimum: float = Expectations.minimum_success_rate,
+        horizon: str | None = None,
     ):
         super().__init__(spark, location)
-        self.minimum = minimum
+        self.minimum, self.horizon = minimum, horizon
         schema = schema_of(
             model=TEXT,
             hour_start=TIME,
@@ -74,7 +94,7 @@ class SuccessRateStream(StreamJob):
         hours = (
             normalize_responses(filter_present(rows, "model"))
             .select("call_id", "model", "sent_at", is_success().alias("succeeded"))
-            .dropDuplicates(["call_id"])
+            .transform(first_deliveries, self.horizon)
             .groupBy("model", F.window("sent_at", "1 hour"))
             .agg(F.count("*").alias("calls"), F.count_if("succeeded").alias("successes"))
             .withColumn("hour_start", F.col("window.start"))

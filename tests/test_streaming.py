@@ -7,7 +7,7 @@ import pytest
 from scoreloom.sources.tables import read_table
 from scoreloom.streaming import calls, lines, scores
 from scoreloom.streaming.job import StreamJob
-from tests.support import assert_matches_sql, rows, stored_records, write_rows
+from tests.support import assert_matches_sql, frame, rows, stored_records, write_rows
 
 NOON = datetime(2025, 3, 3, 12)
 
@@ -50,6 +50,27 @@ def test_a_stop_after_writing_but_before_committing_doubles_nothing(spark, odd_d
     assert_matches_sql(restarted.read(), odd_dir, JOBS[kind])
 
 
+@pytest.mark.parametrize("kind", [calls.ResultStream, calls.SuccessRateStream])
+def test_a_horizon_bounds_the_state_and_still_drops_repeats(spark, tmp_path, kind):
+    def call(day: int) -> dict:
+        return {"call_id": day, "model": "m", "sent_at": NOON + timedelta(days=day)}
+
+    job = kind(spark, str(tmp_path), horizon="10 days")
+    assert len(deliver(job, [call(0), call(30)], [call(25), call(30)])) == 3
+    write_rows(tmp_path / "arrivals" / "again.parquet", "responses", [call(0), call(25)])
+    query = job.start(job.watch(f"{tmp_path}/arrivals"))
+    query.awaitTermination()
+    remembered = {it.operatorName: it.numRowsTotal for it in query.lastProgress.stateOperators}
+    assert (job.read().count(), remembered["dedupe"]) == (3, 2)
+
+
+def test_the_report_stream_quarantines_each_malformed_record_once(spark, tmp_path):
+    metadata = frame(spark, "model string, provider string", [(None, "a"), (None, "b")])
+    job = scores.EvalReportStream(spark, metadata, str(tmp_path))
+    assert len(deliver(job, [{"file_id": 1, "content": "model,score\n,1\nm,x\n"}])) == 2
+    assert rows(job.quarantine()) == [(1, 2, "bad_value", "m,x")]
+
+
 def test_a_late_failure_joins_two_bursts(spark, tmp_path):
     def failure(minute: int) -> dict:
         sent_at = NOON + timedelta(minutes=minute)
