@@ -18,14 +18,11 @@ from scoreloom.operators.checks import Expectations, RowCount
 from scoreloom.operators.inference import Pacing
 from scoreloom.operators.summaries import result_totals
 from scoreloom.plans import inputs
-from scoreloom.plans.inference import batch_infer
+from scoreloom.plans.inference import batch_infer, read_prompts
 from scoreloom.plans.reports import write_eval_report
 from scoreloom.plans.validation import validate_workbook_folder
-from scoreloom.schemas import BOOLEAN, LONG, TEXT, schema_of
 from scoreloom.session import build_session
-from scoreloom.sources.csv_files import scan_csv
 from scoreloom.sources.endpoint import EchoEndpoint
-from scoreloom.sources.tables import is_table
 from scoreloom.sources.versions import current_folder, publish_table
 
 
@@ -69,11 +66,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _infer(spark: SparkSession, args: argparse.Namespace) -> int:
-    if is_table(args.prompts):
-        prompts = spark.read.parquet(args.prompts)
-    else:
-        schema = schema_of(prompt_id=LONG, question=TEXT, stream=BOOLEAN)
-        prompts = scan_csv(spark, args.prompts, schema, multiline=True, verbatim=["question"])
+    prompts = read_prompts(spark, args.prompts)
     # Echoes are kept apart, or a later real run would take them for replies and send nothing.
     output = f"{args.output}/dry_run" if args.dry_run else args.output
     endpoint = EchoEndpoint() if args.dry_run else None

@@ -2,7 +2,8 @@
 
 One-hot coefficients for that many levels would not fit on one machine. Each level gets its
 smoothed mean target instead, kept in a table and joined to the rows, and MLlib learns one weight
-per factor on top of those.
+per factor on top of those. The weights are learned on a tuning fifth of the rows from the means
+of the other rows, so that no row's own target leaks into its inputs.
 """
 
 import json
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.columns import column
 from scoreloom.operators.salting import join_lookup
+from scoreloom.schemas import DOUBLE, INT, LONG, schema_of
 from scoreloom.sources import storage
 
-_LEVELS = "level long, rows long, sum double, factor int"
+_TALLY = schema_of(rows=LONG, sum=DOUBLE)
+_LEVELS = schema_of(level=LONG, all_rows=_TALLY, without_tuning=_TALLY, factor=INT)
 
 # A level's mean is pulled towards the overall mean as if by this many further rows.
 _SMOOTHING_ROWS = 5
@@ -46,22 +49,27 @@ class EffectModel:
     ) -> "EffectModel":
         """Fit and save a model. Null is a level like any other. Put the largest factor last."""
         spark = training.sparkSession
-        rows = training.withColumn("_target", target.cast("double"))
+        is_tuning = F.pmod(F.xxhash64(*map(column, training.columns)), F.lit(5)) == 0
+        rows = training.withColumns({"_target": target.cast("double"), "_tuning": is_tuning})
         keys = F.array(*map(_level, factors))
         levels = (
-            rows.select(F.posexplode(keys).alias("factor", "level"), "_target")
+            rows.select(F.posexplode(keys).alias("factor", "level"), "_target", "_tuning")
             .groupBy("factor", "level")
-            .agg(F.count("*").alias("rows"), F.sum("_target").alias("sum"))
+            .agg(
+                _tally(F.col("_target")).alias("all_rows"),
+                _tally(F.when(~F.col("_tuning"), F.col("_target"))).alias("without_tuning"),
+            )
         )
         levels.write.partitionBy("factor").parquet(f"{folder}/levels")
-        count, mean, varies = rows.agg(
-            F.count("*"), F.zeroifnull(F.avg("_target")), F.min("_target") < F.max("_target")
+        tuned = F.when(F.col("_tuning"), F.col("_target"))
+        count, mean, tuning_count, varies = rows.agg(
+            F.count("*"), F.zeroifnull(F.avg("_target")), F.count(tuned), F.var_pop(tuned) > 0
         ).first()
         if binary:
             mean = (mean * count + 1) / (count + 2)
-        model = cls(folder, list(factors), binary, mean, weights=[0.0] * len(factors))
+        model = cls(folder, list(factors), binary, mean, weights=[1.0] * len(factors))
         if varies:
-            model = model._with_fitted_weights(rows, count)
+            model = model._with_fitted_weights(rows.filter("_tuning"), tuning_count)
         settings = {name: value for name, value in asdict(model).items() if name != "folder"}
         storage.create_text(spark, f"{folder}/model.json", json.dumps(settings))
         return model
@@ -73,7 +81,7 @@ class EffectModel:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the expected target. An unseen level has no effect, and no chance is 0 or 1."""
-        joined, effects = self._effects(rows)
+        joined, effects = self._effects(rows, "all_rows")
         linear = self._link(F.lit(self.mean)) + self.intercept
         for weight, effect in zip(self.weights, effects):
             linear += weight * effect
@@ -84,24 +92,21 @@ class EffectModel:
     def _link(self, mean: Column) -> Column:
         return F.log(mean / (1 - mean)) if self.binary else mean
 
-    def _effects(
-        self, rows: DataFrame, own: Column | None = None
-    ) -> tuple[DataFrame, list[Column]]:
-        """Join each factor's levels. ``own`` is a row's target, to leave out of its own effects."""
+    def _effects(self, rows: DataFrame, tally: str) -> tuple[DataFrame, list[Column]]:
+        """Join one of the two tallies of each factor's levels, and give each factor's effect."""
         levels = rows.sparkSession.read.schema(_LEVELS).parquet(f"{self.folder}/levels")
         effects = []
         for i, factor in enumerate(self.factors):
-            level, count, total = f"_level{i}", f"_rows{i}", f"_sum{i}"
-            known = levels.filter(F.col("factor") == i).drop("factor").toDF(level, count, total)
+            level, seen = f"_level{i}", f"_seen{i}"
+            known = levels.filter(F.col("factor") == i).select("level", tally).toDF(level, seen)
             rows = join_lookup(rows.withColumn(level, _level(factor)), known, level)
-            others = F.zeroifnull(count) - (0 if own is None else 1)
-            their_sum = F.zeroifnull(total) - (0 if own is None else own)
-            smoothed = (their_sum + _SMOOTHING_ROWS * self.mean) / (others + _SMOOTHING_ROWS)
+            count, total = F.zeroifnull(f"{seen}.rows"), F.zeroifnull(f"{seen}.sum")
+            smoothed = (total + _SMOOTHING_ROWS * self.mean) / (count + _SMOOTHING_ROWS)
             effects.append(self._link(smoothed) - self._link(F.lit(self.mean)))
         return rows, effects
 
     def _with_fitted_weights(self, rows: DataFrame, count: int) -> "EffectModel":
-        joined, effects = self._effects(rows, own=F.col("_target"))
+        joined, effects = self._effects(rows, "without_tuning")
         names = [f"effect{i}" for i in range(len(effects))]
         encoded = joined.select(*effects, "_target", self._link(F.lit(self.mean)))
         regression = GeneralizedLinearRegression(
@@ -117,5 +122,9 @@ class EffectModel:
         return replace(self, weights=fitted.coefficients.tolist(), intercept=fitted.intercept)
 
 
+def _tally(target: Column) -> Column:
+    return F.struct(F.count(target).alias("rows"), F.sum(target).alias("sum"))
+
+
 def _level(factor: str) -> Column:
     return F.xxhash64(column(factor).cast("string"))

@@ -132,9 +132,10 @@ def run_checks(
 
     ``not_calls`` marks any rows that, like summary rows, are not calls.
     """
-    is_call = ~is_summary_row() if not_calls is None else ~(is_summary_row() | not_calls)
+    is_call = ~is_summary_row() & ~is_true(F.lit(not_calls))
+    marked = results.withColumns({_IS_CALL: is_call, "status": F.when(is_call, F.col("status"))})
     observed = F.array(*[check.observed.cast("double") for check in checks]).alias("_observed")
-    measured = results.withColumn(_IS_CALL, is_call).groupBy(*by).agg(observed)
+    measured = marked.groupBy(*by).agg(observed)
     verdicts, applies = [], F.lit(True)
     for i, check in enumerate(checks):
         value, expected = F.col("_observed")[i], F.lit(float(check.expected))

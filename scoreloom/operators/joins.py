@@ -22,9 +22,13 @@ log = logging.getLogger(__name__)
 def _join(
     df: DataFrame, lookup: DataFrame, on: str, how: str, only: Column | None = None
 ) -> DataFrame:
-    clashing = set(df.columns) & set(lookup.columns) - {on}
-    left = df.withColumnsRenamed({name: f"{name}_x" for name in clashing})
-    right = lookup.withColumnsRenamed({on: "_key", **{name: f"{name}_y" for name in clashing}})
+    # To Spark, names that differ only in case are the same.
+    clashing = set(map(str.lower, df.drop(on).columns)) & set(map(str.lower, lookup.columns))
+
+    def suffixed(side: DataFrame, suffix: str) -> DataFrame:
+        return side.toDF(*[n + suffix if n.lower() in clashing else n for n in side.columns])
+
+    left, right = suffixed(df, "_x"), suffixed(lookup, "_y").withColumnRenamed(on, "_key")
     matches = column(on).eqNullSafe(F.col("_key"))
     return left.join(right, matches if only is None else matches & only, how).drop("_key")
 

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from scoreloom.functions.columns import column, once
-from scoreloom.session import shuffle_partitions, task_slots
+from scoreloom.session import shuffle_partitions
 
 SEGMENT_ROWS_SETTING = "spark.scoreloom.maxSegmentRows"
 
 _DEFAULT_SEGMENT_ROWS = 4_000_000
-_MIN_TASK_ROWS = 20_000
 _MAX_SEGMENTS = 32_768
 _MAX_CUT_BYTES = 4 * 1024 * 1024
 _SAMPLES_PER_SEGMENT = 24
@@ -103,8 +102,7 @@ def with_ordered_columns(
     """
     sort_key = F.struct(*[column(name).alias(f"k{i}") for i, name in enumerate([*by, *order])])
     groups = [column(name) for name in by]
-    spark, row_count = df.sparkSession, df.count()
-    cuts = _choose_cuts(df, row_count, sort_key, groups)
+    cuts = _choose_cuts(df, sort_key, groups)
     if not cuts:
         whole = Window.partitionBy(*groups).orderBy(*map(column, order))
         return df.withColumns(
@@ -112,27 +110,11 @@ def with_ordered_columns(
         )
 
     rows = _assign_segments(df, sort_key, len(by), cuts)
-    group_key = F.struct(*groups, "_segment")
-    segments = Window.partitionBy("_is_cut", *groups).orderBy("_segment")
-    carried = (
-        rows.filter("_is_cut")
-        .groupBy("_is_cut", *groups, "_segment")
-        .agg(*[how.summary(sort_key).alias(f"_{i}") for i, how in enumerate(added.values())])
-        .select(
-            group_key.alias("_group"),
-            F.struct(
-                *[
-                    how.across(F.col(f"_{i}"), segments).alias(name)
-                    for i, (name, how) in enumerate(added.items())
-                ]
-            ).alias("_carried"),
-        )
-    )
-    tasks = max(task_slots(spark), row_count // _MIN_TASK_ROWS)
-    dealt, segment = deal_out(rows, by, "_segment", order, tasks)
+    dealt, segment = deal_out(rows, by, "_segment", order, shuffle_partitions(df.sparkSession))
     local = dealt.withColumns({name: how.within(segment) for name, how in added.items()})
     # There are at most two carried rows per cut, and about _MAX_SEGMENTS cuts at most.
-    joined = local.join(F.broadcast(carried), group_key == F.col("_group"), "left")
+    carried = F.broadcast(_carry_across_cuts(rows, sort_key, groups, added))
+    joined = local.join(carried, F.struct(*groups, "_segment") == F.col("_group"), "left")
     return joined.withColumns(
         {name: how.combine(column(name), F.col("_carried")[name]) for name, how in added.items()}
     ).drop("_task", "_segment", "_is_cut", "_group", "_carried")
@@ -175,28 +157,26 @@ def order_groups(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def deal_out(
-    df: DataFrame, by: Sequence[str], piece: str, order: Sequence[str], max_tasks: int
+    df: DataFrame, by: Sequence[str], piece: str, order: Sequence[str], tasks: int
 ) -> tuple[DataFrame, WindowSpec]:
     """Send the numbered pieces of each group to consecutive tasks, and give a window on a piece.
 
     Hashing so few and so large pieces would hand some tasks three of them and others none.
     """
-    tasks = max(1, min(max_tasks, shuffle_partitions(df.sparkSession)))
     task = F.pmod(F.hash(F.lit(0), *map(column, by)) + column(piece).cast("long"), F.lit(tasks))
     dealt = df.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task")
     return dealt, Window.partitionBy("_task", *map(column, by), piece).orderBy(*map(column, order))
 
 
-def _choose_cuts(
-    df: DataFrame, row_count: int, sort_key: Column, groups: list[Column]
-) -> list[str]:
+def _choose_cuts(df: DataFrame, sort_key: Column, groups: list[Column]) -> list[str]:
     """Sort keys, as JSON, at which the large groups are cut into segments of similar size."""
-    spark = df.sparkSession
+    spark, row_count = df.sparkSession, df.count()
     largest = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(_DEFAULT_SEGMENT_ROWS)))
     fair_share = max(row_count // (2 * shuffle_partitions(spark)), _SAMPLES_PER_SEGMENT)
     segment_rows = max(min(fair_share, largest), row_count // _MAX_SEGMENTS + 1)
     step = min(_SAMPLES_PER_SEGMENT, segment_rows)
-    sample = df.select(*groups, sort_key.alias("_key")).sample(step / segment_rows, seed=0)
+    keys = df.select(*groups, sort_key.alias("_key"))
+    sample = keys.sample(fraction=step / segment_rows, seed=0)
     # Long keys are thinned out further. That holds the cuts to about _MAX_CUT_BYTES, and the
     # sample to _SAMPLES_PER_SEGMENT times as much, whatever the size of the table.
     bytes_per_cut = _MAX_CUT_BYTES * segment_rows / max(row_count, 1)
@@ -230,3 +210,16 @@ def _assign_segments(
 
     is_cut = in_own_group(F.get(bounds, segment - 1)) | in_own_group(F.get(bounds, segment))
     return rows.withColumn("_is_cut", is_cut).drop("_key")
+
+
+def _carry_across_cuts(
+    rows: DataFrame, sort_key: Column, groups: list[Column], added: dict[str, OrderedColumn]
+) -> DataFrame:
+    """For each segment of a cut group, what its columns need from the group's other segments."""
+    summary = F.struct(*[how.summary(sort_key).alias(name) for name, how in added.items()])
+    summaries = rows.filter("_is_cut").groupBy("_is_cut", *groups, "_segment")
+    segments = Window.partitionBy("_is_cut", *groups).orderBy("_segment")
+    needs = [how.across(F.col("_own")[name], segments).alias(name) for name, how in added.items()]
+    return summaries.agg(summary.alias("_own")).select(
+        F.struct(*groups, "_segment").alias("_group"), F.struct(*needs).alias("_carried")
+    )

@@ -1,10 +1,9 @@
-"""CSV files of one layout and any size, through Spark's own reader and writer.
+"""Well-formed UTF-8 CSV files of one layout and any size, through Spark's own reader and writer.
 
-Collections of files whose headers differ are read by ``scoreloom.sources.deliveries``.
+Collections of files whose headers differ, or that may be faulty, are read by
+``scoreloom.sources.deliveries``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,14 +21,12 @@ def scan_csv(
     schema: T.StructType | None = None,
     infer_others: bool = False,
     multiline: bool = False,
-    verbatim: Sequence[str] = (),
 ) -> DataFrame:
     """Read CSV files with a header and an optional byte-order mark; ``NA`` and its kin are null.
 
     Declared columns are found by name, and a value that does not fit its type fails the job.
     Without a schema, or with ``infer_others``, one more pass infers the undeclared columns.
     Fields may span lines only with ``multiline``, which keeps Spark from splitting large files.
-    In ``verbatim`` columns, such as free text, only an empty field is null.
     """
     text = spark.read.csv(
         path, multiLine=multiline, enforceSchema=False, mode="FAILFAST", **_DIALECT
@@ -39,8 +36,7 @@ def scan_csv(
     if absent:
         raise ValueError(f"{path} lacks the columns {absent}")
     names = text.columns if schema is None or infer_others else schema.names
-    cleaned = {n: csv_text.unless_missing(column(n)) for n in names if n not in verbatim}
-    fields = text.withColumns(cleaned)
+    fields = text.withColumns({name: csv_text.unless_missing(column(name)) for name in names})
     undeclared = [name for name in names if name not in types]
     if undeclared:
         found = fields.agg(*[csv_text.inferred_type(column(name)) for name in undeclared]).first()

@@ -5,25 +5,30 @@ These functions take a table of whole files instead, with ``file_id`` and ``cont
 it with built-in expressions. The table may also be a stream.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreloom.functions import csv_text
 from scoreloom.functions.columns import column, is_true, once
 from scoreloom.sources.storage import save_table
-from scoreloom.sources.tables import read_files
+from scoreloom.sources.tables import is_table, read_files
 
 WRONG_WIDTH = "wrong_width"
 BAD_VALUE = "bad_value"
+NOT_UTF8 = "not_utf8"
 
 _LARGE_FILE_BYTES = 1024 * 1024
 _RECORDS_PER_STRETCH = 4096
 
 
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
-    """The CSV files in a folder, or in a Parquet table of files."""
+    """The CSV files in a Parquet table of files, or in a folder, which must hold at least one."""
     files = read_files(spark, location, "file_id", "csv")
+    if not is_table(location) and files.isEmpty():
+        raise FileNotFoundError(f"no CSV files at {location}")
     return files.withColumn("content", F.col("content").cast("string"))
 
 
@@ -45,20 +50,20 @@ def _cut(files: DataFrame) -> DataFrame:
     split = files.select(
         "file_id",
         is_true(content.startswith(csv_text.BYTE_ORDER_MARK)).alias("has_bom"),
+        F.is_valid_utf8(content).alias("is_utf8"),
         csv_text.split_records(content).alias("records"),
     )
     headed = split.withColumn("header", csv_text.split_fields(F.get("records", 0)))
-    return headed.select(
-        "file_id", "has_bom", "header", F.posexplode_outer("records").alias("record_no", "record")
-    )
+    numbered = F.posexplode_outer("records").alias("record_no", "record")
+    return headed.select("file_id", "has_bom", "is_utf8", "header", numbered)
 
 
-def _judge(records: DataFrame, schema: StructType) -> DataFrame:
+def _judge(records: DataFrame, schema: StructType, verbatim: Sequence[str] = ()) -> DataFrame:
     """Add each record's typed ``values`` and the ``reason`` to reject it, if there is one."""
 
-    def text_of(name: str):
-        place = F.array_position("header", name).cast("int") - 1
-        return csv_text.unless_missing(F.get("fields", place)).alias(name)
+    def text_of(name: str) -> Column:
+        field = F.get("fields", F.array_position("header", name).cast("int") - 1)
+        return (field if name in verbatim else csv_text.unless_missing(field)).alias(name)
 
     texts, values = F.col("texts"), F.col("values")
     typed = records.withColumn("texts", F.struct(*map(text_of, schema.names))).withColumn(
@@ -66,19 +71,23 @@ def _judge(records: DataFrame, schema: StructType) -> DataFrame:
         F.struct(*[csv_text.parse_field(texts[f.name], f.dataType).alias(f.name) for f in schema]),
     )
     reason = F.when(F.size("fields") != F.size("header"), WRONG_WIDTH)
+    reason = reason.when(~F.col("is_utf8"), NOT_UTF8)
     for name in schema.names:
         reason = reason.when(texts[name].isNotNull() & values[name].isNull(), BAD_VALUE)
     return typed.withColumn("reason", once(reason))
 
 
-def parse_deliveries(files: DataFrame, schema: StructType) -> DataFrame:
+def parse_deliveries(
+    files: DataFrame, schema: StructType, verbatim: Sequence[str] = ()
+) -> DataFrame:
     """Every record after the header, typed by the schema and marked ``accepted`` or not.
 
-    Columns are found by name, and absent ones are null. A record of the wrong width, or with a
-    value that does not fit its type, carries the ``reason`` and its raw ``record`` text.
+    Columns are found by name. Absent ones are null, and so are ``NA`` and its kin outside the
+    ``verbatim`` columns. A record of the wrong width or encoding, or with a value that does not
+    fit its type, carries the ``reason`` and its raw ``record`` text.
     """
     accepted = F.col("reason").isNull()
-    return _judge(_records(files).filter(F.col("record_no") > 0), schema).select(
+    return _judge(_records(files).filter(F.col("record_no") > 0), schema, verbatim).select(
         "file_id",
         "record_no",
         *[F.when(accepted, F.col("values")[name]).alias(name) for name in schema.names],
@@ -109,7 +118,7 @@ def audit_deliveries(files: DataFrame, schema: StructType) -> DataFrame:
             F.max(F.when(~is_true(is_record), lacking)).alias("missing_columns"),
             F.count_if(is_record).alias("records"),
             F.count_if(is_record & (reason == WRONG_WIDTH)).alias("wrong_width"),
-            F.count_if(is_record & (reason == BAD_VALUE)).alias("bad_values"),
+            F.count_if(is_record & reason.isin(BAD_VALUE, NOT_UTF8)).alias("bad_values"),
             F.count_if(is_record & reason.isNull()).alias("accepted"),
         )
     )

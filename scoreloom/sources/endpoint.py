@@ -18,8 +18,8 @@ except ImportError:
 URL_VARIABLE = "SCORELOOM_BASE_URL"
 KEY_VARIABLE = "SCORELOOM_API_KEY"
 
-# Servers without authentication take a placeholder such as "none". Masking it would garble answers.
-_SHORTEST_SECRET = 8
+# A shorter key is a placeholder such as "anything", and masking it in answers would garble them.
+_SHORTEST_SECRET = 14
 _END_LINE = re.compile(rb"(?<![^\r\n])data: [ \t]*\[DONE\][ \t]*[\r\n]")
 
 
@@ -86,7 +86,7 @@ class HttpEndpoint(Endpoint):
             )
             with closing(response):
                 status = response.status_code
-                for block in response.iter_content(chunk_size=None):
+                for block in response.iter_content(chunk_size=1024):
                     recent = max(len(received) - 64, 0)
                     received += block
                     # A service may leave the connection open after the end marker.
@@ -99,12 +99,12 @@ class HttpEndpoint(Endpoint):
         except Exception as error:
             kind, detail = "unknown", str(error)
         body = None if status is None else received.decode(errors="replace")
-        return Reply(status, self._mask(body), kind, self._mask(detail))
+        if status != HTTP_OK or len(self._key) >= _SHORTEST_SECRET:
+            body = self._mask(body)
+        return Reply(status, body, kind, self._mask(detail))
 
     def _mask(self, text: str | None) -> str | None:
-        if text is None or len(self._key) < _SHORTEST_SECRET:
-            return text
-        return text.replace(self._key, "***")
+        return text and text.replace(self._key, "***")
 
 
 class EchoEndpoint(Endpoint):

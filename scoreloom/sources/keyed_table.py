@@ -50,8 +50,7 @@ class KeyedTable:
         if change_no >= self.max_change_sets:
             self.compact()
             change_no = 1
-        typed = conform(rows, self.schema)
-        changes = typed.select(*self.schema.names, F.lit(False).alias("_deleted"))
+        changes = rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
         if delete is not None:
             removals = delete.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
@@ -63,7 +62,7 @@ class KeyedTable:
         self._write(current.withColumn("_deleted", F.lit(False)), change_no=0)
 
     def _write(self, changes: DataFrame, change_no: int) -> DataFrame:
-        numbered = changes.withColumn("_change_no", F.lit(change_no))
+        numbered = conform(changes, self.schema).withColumn("_change_no", F.lit(change_no))
         with publish(self.spark, self.location, append=change_no > 0) as folder:
             numbered.sortWithinPartitions(*self.keys).write.parquet(folder)
         return self._scan([folder])

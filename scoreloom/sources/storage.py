@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def require_literal(path: str) -> None:
+    """Refuse a path that would be written as it is but read as a glob pattern."""
+    if set(path) & set("*?[]{}\\"):
+        raise ValueError(f"Spark would read {path!r} as a glob pattern")
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, as it can be opened from any machine."""
     files, location = _locate(spark, path)

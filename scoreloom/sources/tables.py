@@ -70,16 +70,18 @@ def split_by_range(table: DataFrame, key: str, parts: int) -> list[DataFrame]:
 def read_files(spark: SparkSession, location: str, key: str, extension: str) -> DataFrame:
     """One row per file, with ``key`` and ``content``. A missing location is an error.
 
-    The location is either a Parquet table with those two columns, or a folder of files with
-    the given extension, in which case the key is each file's path. As everywhere in Spark, names
-    that start with a dot or an underscore are hidden.
+    The location is either a Parquet table with those two columns, or a folder. That is searched
+    in depth for the extension, and the key is each file's path. As everywhere in Spark, names that
+    start with a dot or an underscore are hidden.
     """
+    storage.require_literal(location)
     if not storage.exists(spark, location):
         raise FileNotFoundError(f"no input at {location}")
     if is_table(location):
         return spread(spark.read.parquet(location), key).select(key, "content")
     names = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
-    scanned = spark.read.load(location, format="binaryFile", pathGlobFilter=names)
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True)
+    scanned = reader.load(location)
     files = scanned.select(F.col("path").alias(key), "content")
     # Spark's scan passes over files of no bytes, but they are deliveries that went wrong.
     if paths := storage.empty_files(scanned):

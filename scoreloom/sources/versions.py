@@ -22,8 +22,7 @@ def output_location(spark: SparkSession, output: str | None, job: str) -> str:
 
 
 def _latest(spark: SparkSession, location: str) -> tuple[int, list[str]]:
-    if set(location) & set("*?[]{}\\"):
-        raise ValueError(f"Spark would read the output location {location!r} as a glob pattern")
+    storage.require_literal(location)
     number = storage.last_name(spark, f"{location}/_versions/[0-9]*")
     if number is None:
         return 0, []

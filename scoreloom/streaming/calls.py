@@ -132,6 +132,7 @@ class ErrorBurstStream(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str | None = None, gap_seconds: int = 300):
         super().__init__(spark, location)
+        self.pin(gap_seconds=gap_seconds)
         self.gap_seconds = gap_seconds
         failure = schema_of(
             slot=LONG, model=TEXT, call_id=LONG, run_id=LONG, sent_at=TIME, timed_out=BOOLEAN

@@ -1,5 +1,6 @@
 """What all stream jobs share: their file source, checkpoint, trigger and backfill."""
 
+import json
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -47,7 +48,9 @@ class StreamJob(ABC):
     def watch(self, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
         """The Parquet files that arrive in a folder, as a stream with the declared schema."""
         reader = self.spark.readStream.schema(TABLES[self.source_table])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        # By default Spark ignores a file that is moved in more than a week after it was written.
+        reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return reader.parquet(folder)
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process the stream at an interval such as ``"1 minute"``, or else just what is there."""
@@ -71,6 +74,14 @@ class StreamJob(ABC):
         """One of the job's own tables."""
         return KeyedTable(self.spark, f"{self.location}/{name}", schema, keys)
 
+    def pin(self, **settings: int) -> None:
+        """Record the settings that shape the stored tables, and refuse to go on under others."""
+        path, wanted = f"{self.location}/settings.json", json.dumps(settings)
+        if not storage.exists(self.spark, path):
+            storage.create_text(self.spark, path, wanted)
+        elif (pinned := storage.read_text(self.spark, path)) != wanted:
+            raise ValueError(f"{self.location} was built with {pinned}, not {wanted}")
+
     def _count_files(self, folder: str) -> int:
         return storage.count_files(self.spark, f"{folder}/[^_.]*")
 
@@ -84,8 +95,10 @@ class StreamJob(ABC):
     def _split_into_inbox(self, data_dir: str, files: int) -> str:
         inbox = f"{self.location}/inbox"
         row_count = read_table(self.spark, data_dir, self.source_table).count()
-        # As a glob pattern, the table may be a single file as well as a folder.
-        rows = self.watch(table_path(data_dir, f"{{{self.source_table}}}"))
+        folder = table_path(data_dir, self.source_table)
+        # A file stream takes a table that is a single file only as a glob pattern.
+        pattern = table_path(data_dir, f"{{{self.source_table}}}")
+        rows = self.watch(folder if self._count_files(folder) else pattern)
         writer = rows.writeStream.trigger(availableNow=True).options(
             checkpointLocation=f"{inbox}_checkpoint", maxRecordsPerFile=math.ceil(row_count / files)
         )

@@ -60,6 +60,7 @@ class AnswerStream(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str | None = None, block_lines: int = 1024):
         super().__init__(spark, location)
+        self.pin(block_lines=block_lines)
         self.block_lines = block_lines
         piece = schema_of(place=LONG, done=BOOLEAN, chunks=LONG, chunk=replies.CHUNK)
         block = schema_of(stream_id=LONG, block=LONG, piece=piece)
@@ -136,6 +137,7 @@ class StallStream(StreamJob):
         timeout_seconds: int = STREAM_TIMEOUT_SECONDS,
     ):
         super().__init__(spark, location)
+        self.pin(timeout_seconds=timeout_seconds)
         self.timeout_seconds = timeout_seconds
         first = schema_of(received_at=TIME, line_no=INT)
         schema = schema_of(stream_id=LONG, slot=LONG, first=first, last=TIME, silent_since=TIME)

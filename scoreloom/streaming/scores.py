@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from scoreloom.functions.numbers import total
 from scoreloom.operators.aggregates import groups, spread_of
 from scoreloom.operators.filters import filter_present
 from scoreloom.operators.joins import join_left
 from scoreloom.plans.reports import EVAL_REPORT_SQL
-from scoreloom.schemas import BOOLEAN, DOUBLE, INT, LONG, SCORES, TEXT, TIME, schema_of
+from scoreloom.schemas import DOUBLE, LONG, SCORES, TABLES, TEXT, TIME, schema_of
 from scoreloom.sources.deliveries import parse_deliveries
+from scoreloom.sources.literals import from_records
 from scoreloom.sources.tables import read_table
 from scoreloom.streaming.job import StreamJob, on_changes
 
@@ -27,30 +27,26 @@ class EvalReportStream(StreamJob):
     def __init__(self, spark: SparkSession, metadata: DataFrame, location: str | None = None):
         super().__init__(spark, location)
         self.metadata = metadata
-        self._added = metadata.drop("model").schema
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        records = parse_deliveries(rows, SCORES)
-        enriched = join_left(records, self.metadata, "model", only=F.col("accepted"))
-        sink = enriched.writeStream.format("parquet").partitionBy("accepted")
-        return sink.option("path", self._folder())
+        sink = self._enrich(rows).writeStream.format("parquet").partitionBy("accepted")
+        return sink.option("path", f"{self.location}/records")
 
     def read(self) -> DataFrame:
-        accepted = self._records().filter("accepted")
-        return accepted.select("file_id", *SCORES.names, *self._added.names)
+        return self._stored().filter("accepted").drop("record_no", "reason", "record", "accepted")
 
     def quarantine(self) -> DataFrame:
         """The malformed records so far, with their file and the reason."""
-        rejected = self._records().filter("NOT accepted")
+        rejected = self._stored().filter("NOT accepted")
         return rejected.select("file_id", "record_no", "reason", "record")
 
-    def _folder(self) -> str:
-        return f"{self.location}/records"
+    def _enrich(self, files: DataFrame) -> DataFrame:
+        records = parse_deliveries(files, SCORES)
+        return join_left(records, self.metadata, "model", only=F.col("accepted"))
 
-    def _records(self) -> DataFrame:
-        origin = schema_of(file_id=LONG, record_no=INT, reason=TEXT, record=TEXT, accepted=BOOLEAN)
-        schema = StructType([*SCORES, *self._added, *origin])
-        return self.spark.read.schema(schema).parquet(self._folder())
+    def _stored(self) -> DataFrame:
+        schema = self._enrich(from_records(self.spark, [], TABLES[self.source_table])).schema
+        return self.spark.read.schema(schema).parquet(f"{self.location}/records")
 
 
 STREAM_EVAL_REPORT_SQL = EVAL_REPORT_SQL

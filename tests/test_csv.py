@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from scoreloom.plans import ingest
 from scoreloom.schemas import LONG, SCORES, TEXT, schema_of
@@ -52,6 +53,23 @@ def test_stray_quotes_and_huge_fields_lose_no_record(spark):
     ]
 
 
+def test_subfolders_are_read_and_another_encoding_is_quarantined(spark, tmp_path):
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "day=1" / "a.csv").write_bytes("category\n推理\n".encode())
+    (tmp_path / "b.csv").write_bytes("category\n推理\n".encode("gbk"))
+    records = deliveries.parse_deliveries(deliveries.read_deliveries(spark, str(tmp_path)), SCORES)
+    assert_same_rows(records.select("category", "reason"), [("推理", None), (None, "not_utf8")])
+
+
+def test_the_records_of_a_large_file_are_shared_among_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    content = "model,score\n" + "".join(f"some model,{i}\n" for i in range(1, 100_001))
+    files = frame(spark, "file_id long, content string", [(1, content)])
+    records = deliveries.parse_deliveries(files, SCORES).filter("score = record_no")
+    sizes = [size for _, size in rows(records.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 100_000 and max(sizes) < 40_000
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         deliveries.read_deliveries(spark, f"{tmp_path}/absent")

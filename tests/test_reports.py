@@ -95,8 +95,14 @@ def test_metadata_columns_that_clash_get_suffixes(spark, score_folder, tmp_path)
 
 
 def test_a_folder_without_score_files_publishes_nothing(spark, tmp_path):
+    (tmp_path / "scores").mkdir()
     with pytest.raises(FileNotFoundError, match="no CSV files"):
-        reports.write_eval_report(spark, str(tmp_path), f"{tmp_path}/out")
+        reports.write_eval_report(spark, f"{tmp_path}/scores", f"{tmp_path}/out")
+
+
+def test_an_output_inside_the_score_folder_is_refused(spark, score_folder):
+    with pytest.raises(ValueError, match="inside the score folder"):
+        reports.write_eval_report(spark, score_folder, f"{score_folder}/out")
 
 
 def test_a_rerun_replaces_the_safety_workbook(spark, tmp_path):

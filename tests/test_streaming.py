@@ -1,4 +1,5 @@
 import json
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -121,3 +122,25 @@ def test_a_repeated_backfill_takes_in_just_the_new_files(spark, odd_dir, tmp_pat
         totals = job.backfill(str(tmp_path))
     assert_matches_sql(totals, odd_dir, scores.STREAM_MODEL_STATS_SQL)
     assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) > 3
+
+
+def test_a_partitioned_table_can_be_backfilled(spark, odd_dir, tmp_path):
+    evals = read_table(spark, odd_dir, "evals").selectExpr("*", "pmod(row_id, 2) AS day")
+    evals.write.partitionBy("day").parquet(f"{tmp_path}/evals.parquet")
+    totals = scores.stream_model_stats(spark, str(tmp_path))
+    assert_matches_sql(totals, odd_dir, scores.STREAM_MODEL_STATS_SQL)
+
+
+def test_a_file_written_long_ago_still_counts(spark, tmp_path):
+    job = lines.StallStream(spark, str(tmp_path))
+    deliver(job, [line(0)])
+    write_rows(tmp_path / "old.parquet", "stream_lines", [line(1, second=61)])
+    os.utime(tmp_path / "old.parquet", (10**9, 10**9))
+    (tmp_path / "old.parquet").rename(tmp_path / "arrivals" / "old.parquet")
+    assert len(deliver(job)) == 1
+
+
+def test_a_restart_under_other_settings_is_refused(spark, tmp_path):
+    calls.ErrorBurstStream(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="gap_seconds"):
+        calls.ErrorBurstStream(spark, str(tmp_path), gap_seconds=600)

@@ -129,6 +129,7 @@ def test_an_overlong_text_is_continued_on_a_second_sheet(spark, tmp_path, text):
     assert fitting == "答" * CELL_LIMIT
     assert "".join(pieces) == text and {address for address, _ in rest} == {"B3"}
     assert all(len(piece.encode("utf-16-le")) <= 2 * CELL_LIMIT for piece in pieces)
+    assert rows(scan_workbooks(spark, f"{tmp_path}/out", table.schema))[1][-1] == text
 
 
 def test_odd_groups_get_distinct_files_that_continue_at_the_row_limit(spark, tmp_path, configure):
