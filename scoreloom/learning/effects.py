@@ -7,36 +7,47 @@ of the other rows, so that no row's own target leaks into its inputs.
 """
 
 import json
+import logging
+import math
+import operator
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.columns import column
 from scoreloom.operators.salting import join_lookup
-from scoreloom.schemas import DOUBLE, INT, LONG, schema_of
+from scoreloom.schemas import DOUBLE, LONG, schema_of
 from scoreloom.sources import storage
 
+log = logging.getLogger(__name__)
+
 _TALLY = schema_of(rows=LONG, sum=DOUBLE)
-_LEVELS = schema_of(level=LONG, all_rows=_TALLY, without_tuning=_TALLY, factor=INT)
+_LEVELS = schema_of(level=LONG, all_rows=_TALLY, without_tuning=_TALLY)
 
 # A level's mean is pulled towards the overall mean as if by this many further rows.
 _SMOOTHING_ROWS = 5
+_MAX_LOG_ODDS = 20.0
 
 
 @dataclass(frozen=True)
 class EffectModel:
-    """A fitted model and the folder that holds it. ``binary`` targets are 0 or 1."""
+    """A fitted model and the folder that holds it. ``binary`` targets are 0 or 1.
+
+    ``limits`` bound the linear predictor, for other targets to the range seen in training.
+    """
 
     folder: str
     factors: Sequence[str]
     binary: bool
     mean: float
+    limits: Sequence[float]
     weights: Sequence[float]
-    intercept: float = 0.0
+    intercept: float
 
     @classmethod
     def fit(
@@ -48,30 +59,27 @@ class EffectModel:
         binary: bool = False,
     ) -> "EffectModel":
         """Fit and save a model. Null is a level like any other. Put the largest factor last."""
-        spark = training.sparkSession
         is_tuning = F.pmod(F.xxhash64(*map(column, training.columns)), F.lit(5)) == 0
         rows = training.withColumns({"_target": target.cast("double"), "_tuning": is_tuning})
-        keys = F.array(*map(_level, factors))
-        levels = (
-            rows.select(F.posexplode(keys).alias("factor", "level"), "_target", "_tuning")
-            .groupBy("factor", "level")
-            .agg(
-                _tally(F.col("_target")).alias("all_rows"),
-                _tally(F.when(~F.col("_tuning"), F.col("_target"))).alias("without_tuning"),
-            )
-        )
-        levels.write.partitionBy("factor").parquet(f"{folder}/levels")
+        _tally_levels(rows, factors).write.partitionBy("factor").parquet(f"{folder}/levels")
         tuned = F.when(F.col("_tuning"), F.col("_target"))
-        count, mean, tuning_count, varies = rows.agg(
-            F.count("*"), F.zeroifnull(F.avg("_target")), F.count(tuned), F.var_pop(tuned) > 0
+        seen = rows.agg(
+            F.count("*").alias("rows"),
+            F.zeroifnull(F.avg("_target")).alias("mean"),
+            F.array(F.zeroifnull(F.min("_target")), F.zeroifnull(F.max("_target"))).alias("range"),
+            F.when(F.min(tuned) < F.max(tuned), F.count(tuned)).alias("tuning_rows"),
         ).first()
+        mean, centre, limits = seen.mean, seen.mean, seen.range
         if binary:
-            mean = (mean * count + 1) / (count + 2)
-        model = cls(folder, list(factors), binary, mean, weights=[1.0] * len(factors))
-        if varies:
-            model = model._with_fitted_weights(rows.filter("_tuning"), tuning_count)
+            mean = (seen.mean * seen.rows + 1) / (seen.rows + 2)
+            centre, limits = math.log(mean / (1 - mean)), [-_MAX_LOG_ODDS, _MAX_LOG_ODDS]
+        model = cls(folder, list(factors), binary, mean, limits, [1.0] * len(factors), centre)
+        if seen.tuning_rows:
+            model = model._with_fitted_weights(rows.filter("_tuning"), seen.tuning_rows)
+        else:
+            log.warning("%d training rows are too few or too alike to fit weights", seen.rows)
         settings = {name: value for name, value in asdict(model).items() if name != "folder"}
-        storage.create_text(spark, f"{folder}/model.json", json.dumps(settings))
+        storage.create_text(training.sparkSession, f"{folder}/model.json", json.dumps(settings))
         return model
 
     @classmethod
@@ -82,24 +90,25 @@ class EffectModel:
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the expected target. An unseen level has no effect, and no chance is 0 or 1."""
         joined, effects = self._effects(rows, "all_rows")
-        linear = self._link(F.lit(self.mean)) + self.intercept
-        for weight, effect in zip(self.weights, effects):
-            linear += weight * effect
-        if self.binary:
-            linear = 1 / (1 + F.exp(-F.least(F.greatest(linear, F.lit(-20)), F.lit(20))))
-        return joined.select(*map(column, rows.columns), linear.alias(name))
+        linear = sum(map(operator.mul, effects, self.weights), F.lit(self.intercept))
+        lowest, highest = map(F.lit, self.limits)
+        bounded = F.least(F.greatest(linear, lowest), highest)
+        expected = 1 / (1 + F.exp(-bounded)) if self.binary else bounded
+        return joined.select(*map(column, rows.columns), expected.alias(name))
 
     def _link(self, mean: Column) -> Column:
         return F.log(mean / (1 - mean)) if self.binary else mean
 
     def _effects(self, rows: DataFrame, tally: str) -> tuple[DataFrame, list[Column]]:
         """Join one of the two tallies of each factor's levels, and give each factor's effect."""
-        levels = rows.sparkSession.read.schema(_LEVELS).parquet(f"{self.folder}/levels")
-        effects = []
+        spark, effects = rows.sparkSession, []
         for i, factor in enumerate(self.factors):
-            level, seen = f"_level{i}", f"_seen{i}"
-            known = levels.filter(F.col("factor") == i).select("level", tally).toDF(level, seen)
-            rows = join_lookup(rows.withColumn(level, _level(factor)), known, level)
+            # Read by its own folder, a small factor is known to be small and gets broadcast.
+            folder, level, seen = f"{self.folder}/levels/factor={i}", f"_level{i}", f"_seen{i}"
+            stored = [folder] if storage.exists(spark, folder) else []
+            known = storage.read_folders(spark, stored, _LEVELS).select("level", tally)
+            keyed = rows.withColumn(level, _level(factor))
+            rows = join_lookup(keyed, known.toDF(level, seen), level)
             count, total = F.zeroifnull(f"{seen}.rows"), F.zeroifnull(f"{seen}.sum")
             smoothed = (total + _SMOOTHING_ROWS * self.mean) / (count + _SMOOTHING_ROWS)
             effects.append(self._link(smoothed) - self._link(F.lit(self.mean)))
@@ -108,22 +117,30 @@ class EffectModel:
     def _with_fitted_weights(self, rows: DataFrame, count: int) -> "EffectModel":
         joined, effects = self._effects(rows, "without_tuning")
         names = [f"effect{i}" for i in range(len(effects))]
-        encoded = joined.select(*effects, "_target", self._link(F.lit(self.mean)))
-        regression = GeneralizedLinearRegression(
-            family="binomial" if self.binary else "gaussian",
-            offsetCol="offset",
-            regParam=1 / count,
-            tol=1e-3,
-        )
         assembler = VectorAssembler(inputCols=names, outputCol="features")
+        # Standardising would let an effect that barely varies take a huge weight unpenalised.
+        estimator = LogisticRegression if self.binary else LinearRegression
+        regression = estimator(regParam=1 / count, standardization=False, tol=1e-5)
         with storage.scratch_tables(rows.sparkSession) as store:
-            examples = store(encoded.toDF(*names, "label", "offset"))
+            examples = store(joined.select(*effects, "_target").toDF(*names, "label"))
             fitted = regression.fit(assembler.transform(examples))
-        return replace(self, weights=fitted.coefficients.tolist(), intercept=fitted.intercept)
+        weights = fitted.coefficients.toArray().tolist()
+        return replace(self, weights=weights, intercept=fitted.intercept)
+
 
+def _tally_levels(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
+    def tally(target: Column) -> Column:
+        return F.struct(F.count(target).alias("rows"), F.sum(target).alias("sum"))
 
-def _tally(target: Column) -> Column:
-    return F.struct(F.count(target).alias("rows"), F.sum(target).alias("sum"))
+    levels = F.posexplode(F.array(*map(_level, factors))).alias("factor", "level")
+    return (
+        rows.select(levels, "_target", "_tuning")
+        .groupBy("factor", "level")
+        .agg(
+            tally(F.col("_target")).alias("all_rows"),
+            tally(F.when(~F.col("_tuning"), F.col("_target"))).alias("without_tuning"),
+        )
+    )
 
 
 def _level(factor: str) -> Column:

@@ -27,13 +27,13 @@ def join_many_to_many(
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: str, rows_per_piece: int = 100_000
+    facts: DataFrame, lookup: DataFrame, on: str, how: str = "left", rows_per_piece: int = 100_000
 ) -> DataFrame:
-    """A left join to a table with one row per key: broadcast if it is small, or else salted."""
+    """A left or semi join to a table with one row per key: broadcast if small, else salted."""
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), on, "left")
+        return facts.join(F.broadcast(lookup), on, how)
     sizes = facts.groupBy(on).agg(F.count("*").alias("left"), F.lit(1).alias("right"))
-    return _join_salted(facts, lookup, on, "left", sizes, rows_per_piece)
+    return _join_salted(facts, lookup, on, how, sizes, rows_per_piece)
 
 
 def _join_salted(

@@ -15,7 +15,7 @@ from scoreloom.operators.decoding import normalize_responses
 from scoreloom.operators.salting import join_lookup
 from scoreloom.plans.inputs import stored_replies
 from scoreloom.plans.replies import DECODED_CALLS_SQL
-from scoreloom.schemas import RESULTS
+from scoreloom.schemas import RESULTS, schema_of
 from scoreloom.session import run_together
 from scoreloom.sources import workbook_scan
 from scoreloom.sources.storage import save_table, scratch_tables
@@ -114,7 +114,7 @@ def offender_lists(spark: SparkSession, data_dir: str, limit: int = 10) -> DataF
 def check_workbook_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved workbook has exactly the result columns, and what is missing or extra."""
     files = workbook_scan.read_workbooks(spark, table_path(data_dir, "result_workbooks"))
-    headers = workbook_scan.open_workbooks(files, RESULTS).filter(workbook_scan.is_header())
+    headers = workbook_scan.open_workbooks(files, schema_of()).filter(workbook_scan.is_header())
     missing, extra = checks.header_faults(F.col("header"), RESULTS.names)
     return headers.select(
         "workbook_id",

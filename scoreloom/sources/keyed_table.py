@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreloom.operators.ordering import best_per_key
+from scoreloom.operators.salting import join_lookup
 from scoreloom.schemas import BOOLEAN, INT, schema_of
 from scoreloom.sources.storage import read_folders
 from scoreloom.sources.tables import conform, extremes
@@ -74,11 +75,19 @@ class KeyedTable:
     def _current(self, folders: list[str], wanted: DataFrame | None = None) -> DataFrame:
         changes = self._scan(folders)
         if wanted is not None and folders:
-            in_range = changes.filter(F.col(self.keys[0]).between(*extremes(wanted, self.keys[0])))
-            changes = in_range.join(wanted.distinct(), wanted.columns, "left_semi")
+            changes = self._matching(changes, wanted)
         if len(folders) > 1:
             changes = best_per_key(changes, self.keys, ["_change_no", ~F.col("_deleted")])
         return self._without_removals(changes)
 
+    def _matching(self, changes: DataFrame, wanted: DataFrame) -> DataFrame:
+        in_range = changes.filter(F.col(self.keys[0]).between(*extremes(wanted, self.keys[0])))
+        if len(wanted.columns) == len(self.keys):
+            return in_range.join(wanted.distinct(), wanted.columns, "left_semi")
+        # Any number of rows may share a part of the key.
+        prefix = F.struct(*wanted.columns).alias("_prefix")
+        rows, prefixes = in_range.select("*", prefix), wanted.distinct().select(prefix)
+        return join_lookup(rows, prefixes, "_prefix", "left_semi")
+
     def _without_removals(self, changes: DataFrame) -> DataFrame:
         return changes.filter(~F.col("_deleted")).select(*self.schema.names)

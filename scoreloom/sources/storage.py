@@ -133,15 +133,32 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a hidden folder of a new name inside ``parent``, and remove just that one afterwards."""
-    folder = f"{parent}/_scratch-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, parent: str, prefix: str, keep: bool) -> Iterator[str]:
+    """Yield a path inside ``parent`` that nothing has used, for the block to write to.
+
+    What the block wrote there is removed if it fails, and unless ``keep`` is set in any case.
+    This is the only place where the library deletes anything.
+    """
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex[:12]}"
     files, location = _locate(spark, folder)
-    files.mkdirs(location)
+    if files.exists(location):
+        raise FileExistsError(folder)
+    succeeded = False
     try:
         yield folder
+        succeeded = True
     finally:
-        files.delete(location, True)
+        if not (keep and succeeded):
+            files.delete(location, True)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield an empty, hidden folder inside ``parent`` that lasts until the block ends."""
+    with new_folder(spark, parent, "_scratch", keep=False) as folder:
+        files, location = _locate(spark, folder)
+        files.mkdirs(location)
+        yield folder
 
 
 @contextmanager

@@ -9,6 +9,7 @@ from scoreloom.schemas import TABLES
 from scoreloom.session import estimated_bytes, task_slots
 from scoreloom.sources import storage
 from scoreloom.sources.literals import from_columns
+from scoreloom.sources.versions import published_folders
 
 # A scan task gets at least 4 MiB, so below this size half of the task slots would stay idle.
 _SMALL_BYTES_PER_SLOT = 2 * 1024 * 1024
@@ -72,7 +73,7 @@ def read_files(spark: SparkSession, location: str, key: str, extension: str) ->
 
     The location is either a Parquet table with those two columns, or a folder. That is searched
     in depth for the extension, and the key is each file's path. As everywhere in Spark, names that
-    start with a dot or an underscore are hidden.
+    start with a dot or an underscore are hidden. Of a job's output, only the current files count.
     """
     storage.require_literal(location)
     if not storage.exists(spark, location):
@@ -81,7 +82,7 @@ def read_files(spark: SparkSession, location: str, key: str, extension: str) ->
         return spread(spark.read.parquet(location), key).select(key, "content")
     names = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
     reader = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True)
-    scanned = reader.load(location)
+    scanned = reader.load(published_folders(spark, location) or location)
     files = scanned.select(F.col("path").alias(key), "content")
     # Spark's scan passes over files of no bytes, but they are deliveries that went wrong.
     if paths := storage.empty_files(scanned):

@@ -6,7 +6,6 @@ step, and a run that stops midway changes nothing. No file of an earlier run is
 superseded subfolders are left to the retention policy of the storage.
 """
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -38,8 +37,9 @@ def publish(spark: SparkSession, location: str, append: bool = False) -> Iterato
     """
     number, earlier = _latest(spark, location)
     version = f"{number + 1:08d}"
-    name = f"v{version}-{uuid.uuid4().hex[:8]}"
-    yield f"{location}/{name}"
+    with storage.new_folder(spark, location, f"v{version}", keep=True) as folder:
+        yield folder
+    name = folder.rpartition("/")[2]
     names = [*earlier, name] if append else [name]
     storage.create_text(spark, f"{location}/_versions/{version}", "\n".join(names) + "\n")
 
@@ -58,7 +58,7 @@ def current_folder(spark: SparkSession, location: str) -> str:
 
 
 def superseded_folders(spark: SparkSession, location: str) -> list[str]:
-    """The folders of replaced or failed runs, for a retention job; never a running job's."""
+    """The folders of replaced or killed runs, for a retention job; never a running job's."""
     number, current = _latest(spark, location)
     names = storage.list_names(spark, f"{location}/v{'[0-9]' * 8}-*")
     stale = [name for name in names if name not in current and name < f"v{number + 1:08d}"]

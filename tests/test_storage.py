@@ -71,6 +71,16 @@ def test_a_failed_upsert_leaves_the_earlier_table(spark, table):
     with pytest.raises(Exception, match="stopped"):
         table.upsert(spark.range(100).withColumn("value", value))
     assert rows(table.read()) == [(1, "old")]
+    assert len(list(Path(table.location).glob("v*"))) == 1
+
+
+def test_rows_that_share_part_of_a_key_are_matched_by_many_tasks(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    ledger = KeyedTable(spark, str(tmp_path), schema_of(run=LONG, id=LONG), ["run", "id"])
+    ledger.upsert(spark.range(800_001).withColumn("run", F.least("id", F.lit(1))))
+    matched = ledger.read_matching(frame(spark, "run long", [(1,)]))
+    sizes = [size for _, size in rows(matched.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 800_000 and max(sizes) < 400_000
 
 
 @pytest.mark.parametrize("ids", [[], [5], [1, 2, 3, 4], [-(2**63), 0, 2**63 - 1]])
