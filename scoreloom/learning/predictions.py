@@ -84,11 +84,15 @@ def _with_question_traits(calls: DataFrame, prompts: DataFrame) -> DataFrame:
     return join_lookup(calls, traits, "prompt_id")
 
 
+def _with_predicted_tokens(described: DataFrame, model: EffectModel) -> DataFrame:
+    return model.predict(described, "_log").withColumn("predicted_tokens", F.exp("_log"))
+
+
 def score_tokens(calls: DataFrame, prompts: DataFrame, model_folder: str) -> DataFrame:
     """Add ``predicted_tokens`` to rows with a model, category and prompt_id."""
     model = EffectModel.load(calls.sparkSession, model_folder)
-    scored = model.predict(_with_question_traits(calls, prompts), "log_tokens")
-    return scored.select(*map(column, calls.columns), F.exp("log_tokens").alias("predicted_tokens"))
+    scored = _with_predicted_tokens(_with_question_traits(calls, prompts), model)
+    return scored.select(*map(column, calls.columns), "predicted_tokens")
 
 
 def predict_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -105,9 +109,8 @@ def predict_tokens(spark: SparkSession, data_dir: str, output: str | None = None
         training = described.filter("NOT held_out AND tokens > 0")
         median = training.agg(F.percentile_approx("tokens", 0.5)).first()[0] or 1
         model = EffectModel.fit(training, factors, F.log("tokens"), f"{folder}/model")
-        predictions = model.predict(described, "log_tokens").select(
-            "row_id", "held_out", "tokens", F.exp("log_tokens").alias("predicted_tokens")
-        )
+        scored = _with_predicted_tokens(described, model)
+        predictions = scored.select("row_id", "held_out", "tokens", "predicted_tokens")
         errors = log_error(F.col("predicted_tokens")), log_error(F.lit(median))
         return _report(predictions, folder, "absolute_log_error", *errors)
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreloom.functions.columns import column
 from scoreloom.operators.aggregates import groups
 from scoreloom.schemas import DOUBLE, LONG, schema_of
 
@@ -30,22 +29,6 @@ def bootstrap_means(
 
     The draws depend only on the seed and the group's values, not on how the rows are stored.
     """
-
-    def draw(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by("value")
-        counts, values = cells["count"].to_numpy(), cells["value"].to_numpy().astype(float)
-        random = np.random.default_rng(cells["seed"][0].as_py() % 2**64)
-        # Resample 0 is the data itself.
-        weights = np.vstack([counts, random.poisson(counts, (resamples, len(counts)))])
-        return pa.table(
-            {
-                "group": pa.repeat(cells["group"][0], len(weights)),
-                "resample": np.arange(len(weights)),
-                "weight": weights.sum(axis=1),
-                "sum": weights @ values,
-            }
-        )
-
     histogram = groups(df, [by, name]).count().toDF("group", "value", "count")
     seeded = histogram.withColumn(
         "seed", F.xxhash64("group", F.shiftright("value", _BAND_BITS), F.lit(seed))
@@ -54,15 +37,31 @@ def bootstrap_means(
     exact_sum = F.sum(F.col("sum").cast("decimal(38,0)")).cast("double")
     means = (
         seeded.groupBy("group", "seed")
-        .applyInArrow(draw, drawn)
+        .applyInArrow(lambda cells: _draw(cells, resamples), drawn)
         .groupBy("group", "resample")
         .agg(F.sum("weight").alias("n"), F.try_divide(exact_sum, F.sum("weight")).alias("mean"))
     )
     is_data, tail = F.col("resample") == 0, (1 - confidence) / 2
     bounds = F.percentile(F.when(~is_data, F.col("mean")), [tail, 1 - tail])
-    return means.groupBy(column("group").alias(by)).agg(
+    return means.groupBy(F.col("group").alias(by)).agg(
         F.max(F.when(is_data, F.col("n"))).alias("value_count"),
         F.max(F.when(is_data, F.col("mean"))).alias("mean"),
         bounds[0].alias("ci_low"),
         bounds[1].alias("ci_high"),
     )
+
+
+def _draw(cells: pa.Table, resamples: int) -> pa.Table:
+    """The weight and weighted sum of one band of values in each resample. Number 0 is the data."""
+    cells = cells.sort_by("value")
+    counts, values = cells["count"].to_numpy(), cells["value"].to_numpy().astype(float)
+    random = np.random.default_rng(cells["seed"][0].as_py() % 2**64)
+    weights = np.vstack([counts, random.poisson(counts, (resamples, len(counts)))])
+    return pa.table(
+        {
+            "group": pa.repeat(cells["group"][0], len(weights)),
+            "resample": np.arange(len(weights)),
+            "weight": weights.sum(axis=1),
+            "sum": weights @ values,
+        }
+    )

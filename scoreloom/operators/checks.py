@@ -101,7 +101,8 @@ def check_success_tokens() -> Check:
 
 def check_total_tokens() -> Check:
     """The calls used some tokens."""
-    return Check("total_tokens", total(F.when(F.col(_IS_CALL), F.col("tokens"))), 0, operator.gt)
+    tokens = F.when(F.col(_IS_CALL), F.col("tokens").cast("double"))
+    return Check("total_tokens", total(tokens), 0, operator.gt)
 
 
 def check_success_rate(minimum: float = Expectations.minimum_success_rate) -> Check:
@@ -161,7 +162,7 @@ def require_columns(df: DataFrame, required: Sequence[str]) -> None:
 
 def header_faults(header: Column, required: Sequence[str]) -> tuple[Column, Column]:
     """The required names that a header lacks, and its unknown names and second copies."""
-    wanted = F.array(*map(F.lit, required))
+    wanted = F.lit(list(required))
 
     def is_extra(name: Column, place: Column) -> Column:
         return ~F.array_contains(wanted, name) | (F.array_position(header, name) <= place)

@@ -4,7 +4,7 @@ Each job first reduces the answers to a row per model, or per model and category
 that follow see only those few rows, whose number does not grow with the answers.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.columns import column
@@ -162,7 +162,7 @@ def score_token_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     score, cost = F.col("score_mean"), F.col("token_mean")
     rivals = F.collect_list(F.struct(score, cost)).over(Window.partitionBy("category"))
 
-    def beats(rival):
+    def beats(rival: Column) -> Column:
         no_worse = (rival.score_mean >= score) & (rival.token_mean <= cost)
         return no_worse & ((rival.score_mean > score) | (rival.token_mean < cost))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import total
@@ -139,9 +139,9 @@ def score_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A cube of no rows has no grand total, so a cell of nulls is always there.
     blank = spark.range(0, 1, numPartitions=1).select()
-    levels = F.array(*map(F.lit, ["model_category", "model", "category", "all"]))
+    levels = F.lit(["model_category", "model", "category", "all"])
 
-    def is_known(key: str):
+    def is_known(key: str) -> Column:
         return (F.grouping(key) == 1) | F.col(key).isNotNull()
 
     cube = cells.unionByName(blank, allowMissingColumns=True).cube("model", "category")

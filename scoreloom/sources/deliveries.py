@@ -108,7 +108,7 @@ def ingest_deliveries(files: DataFrame, schema: StructType, folder: str) -> Data
 
 def audit_deliveries(files: DataFrame, schema: StructType) -> DataFrame:
     """Per file: its byte-order mark, how many columns it lacks and what became of its records."""
-    wanted = F.array(*map(F.lit, schema.names))
+    wanted = F.lit(schema.names)
     lacking = F.size(F.coalesce(F.array_except(wanted, F.col("header")), wanted))
     is_record, reason = F.col("record_no") > 0, F.col("reason")
     return (

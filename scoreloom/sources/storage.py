@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,11 +68,8 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     files, location = _locate(spark, path)
-    stream = files.open(location)
-    try:
+    with closing(files.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
@@ -81,11 +78,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     if files.exists(location):
         raise FileExistsError(path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
-    stream = files.create(draft, False)
-    try:
+    with closing(files.create(draft, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     if not files.rename(draft, location):
         raise OSError(f"could not create {path}")
 
@@ -136,8 +130,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 def new_folder(spark: SparkSession, parent: str, prefix: str, keep: bool) -> Iterator[str]:
     """Yield a path inside ``parent`` that nothing has used, for the block to write to.
 
-    What the block wrote there is removed if it fails, and unless ``keep`` is set in any case.
-    This is the only place where the library deletes anything.
+    The folder is removed again unless ``keep`` is set and the block succeeds. This is the only
+    place where the library deletes anything.
     """
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex[:12]}"
     files, location = _locate(spark, folder)

@@ -87,6 +87,12 @@ def test_unreadable_metadata_fails_and_leaves_the_earlier_report(spark, score_fo
     assert current_folder(spark, output) == earlier.folder
 
 
+def test_absurd_token_counts_do_not_stop_the_report(spark, tmp_path):
+    (tmp_path / "scores.csv").write_text("model,tokens\n" + f"m,{2**63 - 1}\n" * 2)
+    report = reports.write_eval_report(spark, f"{tmp_path}/scores.csv", f"{tmp_path}/out")
+    assert rows(spark.read.parquet(f"{report.folder}/model_stats")) == [("m", None, 2**64 - 2)]
+
+
 def test_metadata_columns_that_clash_get_suffixes(spark, score_folder, tmp_path):
     (tmp_path / "meta.csv").write_text("file_id,model,tokens\n4,z,10\n")
     report = reports.write_eval_report(spark, score_folder, str(tmp_path), f"{tmp_path}/meta.csv")
