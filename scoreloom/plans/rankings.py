@@ -152,7 +152,10 @@ SELECT *, beaten_by = 0 AS on_frontier FROM (
 
 
 def score_token_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category, the models worth their cost: no other is both as good and as frugal."""
+    """Per category, the models worth their cost: no other is both as good and as frugal.
+
+    Each model is compared with its category's list of means, which has one entry per model.
+    """
     metered = filter_present(_with_score(spark, data_dir), "tokens")
     means = groups(metered, ["category", "model"]).agg(
         F.count("*").alias("answers"),

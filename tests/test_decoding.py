@@ -1,8 +1,11 @@
 """All reply bodies here, sound or corrupted, are made up for the tests."""
 
+import json
 from random import Random
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from scoreloom.operators import decoding
 from scoreloom.schemas import TABLES
@@ -97,6 +100,20 @@ def test_damaged_bodies_decode_as_in_plain_python(spark, streamed, make_body, de
     assert_same_rows(decoded.select("call_id", "decodable", "answer", "tokens"), expected)
 
 
+@given(
+    replies=st.lists(st.lists(st.text(max_size=8), max_size=6), min_size=30, max_size=60),
+    escaped=st.booleans(),
+)
+def test_any_chunking_of_any_text_reassembles_to_it(spark, replies, escaped):
+    def event(piece: str) -> str:
+        chunk = {"choices": [{"delta": {"content": piece}}]}
+        return f"data: {json.dumps(chunk, ensure_ascii=escaped)}\n\n"
+
+    calls = [{"stream": True, "body": "".join(map(event, pieces))} for pieces in replies]
+    answers = decoding.sse_answers(responses(spark, calls)).select("answer")
+    assert rows(answers) == [("".join(pieces),) for pieces in replies]
+
+
 def test_payloads_can_be_listed_past_the_end_marker(spark):
     calls = responses(spark, [{"stream": True, "body": "data: a \ndata: [DONE]\ndata: "}])
     assert rows(decoding.sse_payloads(calls).select("payload")) == [("a ",)]
