@@ -12,9 +12,9 @@ costly to compute or not deterministic.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from scoreloom.functions.columns import column, once
 from scoreloom.session import shuffle_partitions
@@ -25,10 +25,6 @@ _DEFAULT_SEGMENT_ROWS = 4_000_000
 _MAX_SEGMENTS = 32_768
 _MAX_CUT_BYTES = 4 * 1024 * 1024
 _SAMPLES_PER_SEGMENT = 24
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 @dataclass(frozen=True)
@@ -103,7 +99,7 @@ def with_ordered_columns(
     sort_key = F.struct(*[column(name).alias(f"k{i}") for i, name in enumerate([*by, *order])])
     groups = [column(name) for name in by]
     cuts = _choose_cuts(df, sort_key, groups)
-    if not cuts:
+    if not len(cuts):
         whole = Window.partitionBy(*groups).orderBy(*map(column, order))
         return df.withColumns(
             {name: how.combine(how.within(whole), F.lit(None)) for name, how in added.items()}
@@ -168,8 +164,8 @@ def deal_out(
     return dealt, Window.partitionBy("_task", *map(column, by), piece).orderBy(*map(column, order))
 
 
-def _choose_cuts(df: DataFrame, sort_key: Column, groups: list[Column]) -> list[str]:
-    """Sort keys, as JSON, at which the large groups are cut into segments of similar size."""
+def _choose_cuts(df: DataFrame, sort_key: Column, groups: list[Column]) -> pa.Array:
+    """The sort keys, in order, at which the large groups are cut into segments of similar size."""
     spark, row_count = df.sparkSession, df.count()
     largest = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(_DEFAULT_SEGMENT_ROWS)))
     fair_share = max(row_count // (2 * shuffle_partitions(spark)), _SAMPLES_PER_SEGMENT)
@@ -184,16 +180,19 @@ def _choose_cuts(df: DataFrame, sort_key: Column, groups: list[Column]) -> list[
     sampled = sample.groupBy(*groups).agg(F.sort_array(F.collect_list("_key")).alias("_keys"))
     chosen = F.filter("_keys", lambda _, place: (place > 0) & (place % step == 0))
     cuts = sampled.select(F.explode(chosen).alias("_key"))
-    return [cut for (cut,) in cuts.select(F.to_json("_key", _EXACT_TIMES)).collect()]
+    return cuts.agg(F.sort_array(F.collect_list("_key")).alias("cuts")).toArrow()["cuts"][0].values
 
 
-def _assign_segments(
-    df: DataFrame, sort_key: Column, group_width: int, cuts: list[str]
-) -> DataFrame:
-    """Add ``_segment``, the number of cuts up to a row, and whether its group ``_is_cut``."""
+def _assign_segments(df: DataFrame, sort_key: Column, width: int, cuts: pa.Array) -> DataFrame:
+    """Add ``_segment``, the number of cuts up to a row, and whether its group ``_is_cut``.
+
+    The first ``width`` fields of a sort key name its group.
+    """
     rows = df.withColumns({"_key": sort_key, "_segment": F.lit(0)})
-    key_list = ArrayType(rows.schema["_key"].dataType)
-    bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), key_list, _EXACT_TIMES))
+    # As a subquery the cuts travel in packed form; as a literal they would swell the plan.
+    one_row = pa.table({"cuts": pa.ListArray.from_arrays([0, len(cuts)], cuts)})
+    key_list = rows.select(F.array("_key").alias("cuts")).schema
+    bounds = df.sparkSession.createDataFrame(one_row, key_list).scalar()
     key, segment = F.col("_key"), F.col("_segment")
     # A binary search, unrolled so that it stays in generated code.
     for bit in reversed(range(len(cuts).bit_length())):
@@ -204,7 +203,7 @@ def _assign_segments(
 
     def in_own_group(cut: Column) -> Column:
         same = cut.isNotNull()
-        for i in range(group_width):
+        for i in range(width):
             same &= cut[f"k{i}"].eqNullSafe(key[f"k{i}"])
         return same
 

@@ -45,12 +45,12 @@ def _join_salted(
         .orderBy(F.desc(F.col("left").cast("double") * F.col("right")))
         .limit(_MAX_SALTED_KEYS)
         .select(column(on).alias("_key"), F.struct("left", "right").alias("_rows"))
-        .toArrow()
     )
-    if not heaviest.num_rows:
+    found = heaviest.toArrow()
+    if not found.num_rows:
         return left.join(right, on, how)
-    heavy, partitions = F.broadcast(spark.createDataFrame(heaviest)), shuffle_partitions(spark)
-    salted_key = [on, "_left", "_right"]
+    heavy = F.broadcast(spark.createDataFrame(found, heaviest.schema))
+    partitions, salted_key = shuffle_partitions(spark), [on, "_left", "_right"]
 
     def pieces(side: str) -> Column:
         needed = F.ceil(F.col("_rows")[side] / rows_per_piece)

@@ -1,17 +1,18 @@
 from collections.abc import Callable, Iterator
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from scoreloom.session import build_session
 from tests.odd_tables import odd_rows
 from tests.support import sample_tables, write_tables
 
-# Every example is a Spark job, so tests draw a few examples of many rows each.
+# Every example is a Spark job, so tests draw a few examples of many rows each and shrink none.
 settings.register_profile(
     "spark",
     max_examples=8,
+    phases=[Phase.explicit, Phase.generate],
     deadline=None,
     database=None,
     derandomize=True,
