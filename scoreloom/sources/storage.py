@@ -9,8 +9,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from scoreloom.session import temporary_settings
 from scoreloom.sources.literals import from_records
 
+Store = Callable[[DataFrame], DataFrame]
+
+_LOCAL_WORK_SETTING = "spark.scoreloom.localWorkDir"
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -23,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, is there."""
+    files, location = _locate(spark, path)
+    return files.isFile(location)
+
+
 def require_literal(path: str) -> None:
     """Refuse a path that would be written as it is but read as a glob pattern."""
     if set(path) & set("*?[]{}\\"):
@@ -95,12 +107,13 @@ def work_folder(spark: SparkSession, name: str) -> str:
 def _work_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="scoreloom-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/scoreloom"
+    if root:
+        return f"{root.rstrip('/')}/scoreloom"
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if not spark.conf.get(_LOCAL_WORK_SETTING, None):
+        spark.conf.set(_LOCAL_WORK_SETTING, tempfile.mkdtemp(prefix="scoreloom-"))
+    return spark.conf.get(_LOCAL_WORK_SETTING)
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -156,7 +169,15 @@ def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function like ``materialize`` whose tables last only until the block ends."""
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like ``materialize`` whose tables last only until the block ends.
+
+    Once a table is stored nothing reads the shuffle files behind it, so Spark drops them then.
+    """
     with scratch_folder(spark, _work_root(spark)) as folder:
-        yield lambda df: save_table(df, f"{folder}/{uuid.uuid4().hex}")
+
+        def store(df: DataFrame) -> DataFrame:
+            with temporary_settings(df.sparkSession, _DROP_SHUFFLE_FILES):
+                return save_table(df, f"{folder}/{uuid.uuid4().hex}")
+
+        yield store

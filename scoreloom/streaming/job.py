@@ -13,11 +13,10 @@ from scoreloom.schemas import TABLES
 from scoreloom.session import task_slots
 from scoreloom.sources import storage
 from scoreloom.sources.keyed_table import KeyedTable
+from scoreloom.sources.streams import MAX_FILES_PER_BATCH, finish, start_stream, watch_table
 from scoreloom.sources.tables import read_table, table_path
 from scoreloom.sources.versions import output_location
 
-MAX_FILES_PER_BATCH = 1000
-
 
 def on_changes(rows: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
     """A sink that hands each batch's new or changed rows to an idempotent function."""
@@ -47,16 +46,11 @@ class StreamJob(ABC):
 
     def watch(self, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
         """The Parquet files that arrive in a folder, as a stream with the declared schema."""
-        reader = self.spark.readStream.schema(TABLES[self.source_table])
-        # By default Spark ignores a file that is moved in more than a week after it was written.
-        reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        return reader.parquet(folder)
+        return watch_table(self.spark, folder, TABLES[self.source_table], files_per_batch)
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process the stream at an interval such as ``"1 minute"``, or else just what is there."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(rows).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.location}/checkpoint").start()
+        return start_stream(self.spark, self.writer(rows), f"{self.location}/checkpoint", every)
 
     def backfill(self, data_dir: str, batches: int = 3) -> DataFrame:
         """Stream the stored source table through the job, and return the result.
@@ -67,7 +61,7 @@ class StreamJob(ABC):
         if self._reads_a_copy(folder, batches):
             folder = self._split_into_inbox(data_dir, batches * task_slots(self.spark))
         files_per_batch = min(math.ceil(self._count_files(folder) / batches), MAX_FILES_PER_BATCH)
-        _finish(self.start(self.watch(folder, max(files_per_batch, 1))))
+        finish(self.start(self.watch(folder, max(files_per_batch, 1))))
         return self.read()
 
     def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
@@ -83,7 +77,9 @@ class StreamJob(ABC):
             raise ValueError(f"{self.location} was built with {pinned}, not {wanted}")
 
     def _count_files(self, folder: str) -> int:
-        return storage.count_files(self.spark, f"{folder}/[^_.]*")
+        """The number of a table's data files, in all of its partition folders."""
+        table = self.spark.read.schema(TABLES[self.source_table]).parquet(folder)
+        return len(table._jdf.inputFiles())
 
     def _reads_a_copy(self, folder: str, batches: int) -> bool:
         """Batches are made of whole files, so a table of too few is split. The choice lasts."""
@@ -95,19 +91,8 @@ class StreamJob(ABC):
     def _split_into_inbox(self, data_dir: str, files: int) -> str:
         inbox = f"{self.location}/inbox"
         row_count = read_table(self.spark, data_dir, self.source_table).count()
-        folder = table_path(data_dir, self.source_table)
-        # A file stream takes a table that is a single file only as a glob pattern.
-        pattern = table_path(data_dir, f"{{{self.source_table}}}")
-        rows = self.watch(folder if self._count_files(folder) else pattern)
-        writer = rows.writeStream.trigger(availableNow=True).options(
-            checkpointLocation=f"{inbox}_checkpoint", maxRecordsPerFile=math.ceil(row_count / files)
-        )
-        _finish(writer.start(inbox, "parquet"))
+        rows = self.watch(table_path(data_dir, self.source_table))
+        writer = rows.writeStream.format("parquet")
+        writer.options(path=inbox, maxRecordsPerFile=math.ceil(row_count / files))
+        finish(start_stream(self.spark, writer, f"{inbox}_checkpoint"))
         return inbox
-
-
-def _finish(query: StreamingQuery) -> None:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
