@@ -53,10 +53,9 @@ def stored_records(data_dir: str, table: str) -> list[dict]:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
