@@ -2,8 +2,11 @@
 
 Only documents longer than a sequence are cut (Ding et al., 2024). The pieces are placed longest
 first, each into the fullest sequence that has room for it and holds nothing of its source or its
-cluster of duplicates. They are dealt by hash into shards of bounded size that are packed apart, so
-a hot source or cluster is spread over all tasks. Only lengths are shuffled, never texts.
+cluster of duplicates. Those of a hot source or cluster go ahead of the rest: each needs a sequence
+of its own, which others can then fill up.
+
+Pieces are dealt by hash into shards of bounded size that are packed apart, so a hot source or
+cluster is spread over all tasks. Only lengths are shuffled, never texts.
 """
 
 import bisect
@@ -22,6 +25,8 @@ from scoreloom.sources import storage
 
 PLAN_COLUMNS = ("doc_id", "source", "cluster", "token_start", "n_tokens", "sequence_id", "offset")
 
+_HOT_SHARE = 0.1
+
 
 @dataclass(slots=True)
 class _Bin:
@@ -78,10 +83,13 @@ def fill_sequences(plan: DataFrame, encoded: DataFrame) -> DataFrame:
 
 def _pack(shard: pa.Table, capacity: int) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "token_start", "source", "cluster")]
-    shard = shard.sort_by([("n_tokens", "descending"), *ties])
+    heat = _heat(shard["source"]) + _heat(shard["cluster"])
+    order = [("heat", "descending"), ("n_tokens", "descending"), *ties]
+    shard = shard.append_column("heat", [heat]).sort_by(order).drop_columns("heat")
     sizes = shard["n_tokens"].to_numpy()
     empty = sizes == 0
-    pieces = zip(sizes[~empty].tolist(), _bits(shard["source"]), _bits(shard["cluster"]))
+    sources, clusters = (_bits(shard[name].filter(~empty)) for name in ("source", "cluster"))
+    pieces = zip(sizes[~empty].tolist(), sources, clusters)
     places = np.zeros((len(sizes), 2), np.int64)
     places[~empty] = np.fromiter(best_fit(pieces, capacity), (np.int64, 2))
     sequence_ids = shard["shard"].to_numpy() << 32 | places[:, 0]
@@ -89,9 +97,19 @@ def _pack(shard: pa.Table, capacity: int) -> pa.Table:
     return shard.append_column("offset", pa.array(places[:, 1], mask=empty))
 
 
+def _codes(values: pa.ChunkedArray) -> np.ndarray:
+    """Distinct values numbered from 1, and null as 0."""
+    return values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1
+
+
+def _heat(values: pa.ChunkedArray) -> np.ndarray:
+    codes = _codes(values)
+    sizes = np.bincount(codes)[codes]
+    return sizes * ((codes > 0) & (sizes > max(_HOT_SHARE * len(codes), 1)))
+
+
 def _bits(values: pa.ChunkedArray) -> list[int]:
-    codes = values.combine_chunks().dictionary_encode().indices.to_pylist()
-    return [0 if code is None else 1 << code for code in codes]
+    return [1 << code >> 1 for code in _codes(values).tolist()]
 
 
 def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[tuple[int, int]]:
