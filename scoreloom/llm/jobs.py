@@ -125,6 +125,19 @@ def url_verdicts(
     return judge_urls(pages, listed, mined)
 
 
+LISTED_URL_VERDICTS_SQL = f"""
+    WITH parts AS (
+        SELECT page_id, lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+               regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        FROM pages
+    )
+    SELECT DISTINCT ON (page_id) parts.*, site || prefix AS rule, verdict
+    FROM parts LEFT JOIN (VALUES {", ".join(map(str, URL_RULES))}) rules (site, prefix, verdict)
+        ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+    ORDER BY length(rule) DESC
+"""
+
+
 def _longest_line(lines: Column) -> Column:
     """A hash of the longest line, by which a page is matched with the document that it shows."""
     measured = F.transform(lines, lambda it: F.struct(F.octet_length(it), F.xxhash64(it).alias("hash")))

@@ -27,7 +27,7 @@ import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from scoreloom.functions.columns import column
 from scoreloom.llm import ragged
@@ -119,7 +119,9 @@ def _cut(docs: DataFrame, settings: SuffixDedup) -> DataFrame:
     )
     replies = parcels.groupBy("shard").applyInArrow(match, from_arrow_schema(_REPLIES))
     schema = from_arrow_schema(_CUTS).add(rows.schema["row"])
-    return blocks.map_with(replies, lambda block, own: _cut_block(block, own, width), schema)
+    # Times arrive in the session's zone, but must go back in UTC.
+    returned = to_arrow_schema(schema)
+    return blocks.map_with(replies, lambda *both: _cut_block(*both, width).cast(returned), schema)
 
 
 def _mounted_work_folder(spark: SparkSession) -> str | None:
