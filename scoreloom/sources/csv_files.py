@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 from scoreloom.functions import csv_text
 from scoreloom.functions.columns import column
+from scoreloom.sources.storage import is_pattern
+from scoreloom.sources.versions import published_folders
 
 # RFC 4180: a quote inside a field is doubled, and nothing else is an escape.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -27,9 +29,11 @@ def scan_csv(
     Declared columns are found by name, and a value that does not fit its type fails the job.
     Without a schema, or with ``infer_others``, one more pass infers the undeclared columns.
     Fields may span lines only with ``multiline``, which keeps Spark from splitting large files.
+    Of a job's output, only the current files count.
     """
+    current = [] if is_pattern(path) else published_folders(spark, path)
     text = spark.read.csv(
-        path, multiLine=multiline, enforceSchema=False, mode="FAILFAST", **_DIALECT
+        current or path, multiLine=multiline, enforceSchema=False, mode="FAILFAST", **_DIALECT
     )
     types = {field.name: field.dataType for field in schema or ()}
     absent = [name for name in types if name not in text.columns]

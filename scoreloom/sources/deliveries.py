@@ -35,13 +35,17 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
 def _records(files: DataFrame) -> DataFrame:
     """One row per record, the header being number 0. A file without records keeps a null row.
 
-    One task has to find a file's record ends, but that is the cheap part. The records of a large
-    file are then shared out, so that it cannot hold up the job.
+    One task has to find a file's record ends, but that is the cheap part. Where files come with
+    their ``length``, by which a scan skips them unread, the records of a large one are then shared
+    out, so that it cannot hold up the job. Either way each file is read once.
     """
-    is_large = is_true(F.octet_length("content") > _LARGE_FILE_BYTES)
-    stretch = F.floor(F.col("record_no") / _RECORDS_PER_STRETCH)
-    shared_out = _cut(files.filter(is_large)).repartition("file_id", stretch)
-    records = _cut(files.filter(~is_large)).union(shared_out)
+    if "length" in files.columns:
+        is_large = F.col("length") > _LARGE_FILE_BYTES
+        stretch = F.floor(F.col("record_no") / _RECORDS_PER_STRETCH)
+        shared_out = _cut(files.filter(is_large)).repartition("file_id", stretch)
+        records = _cut(files.filter(~is_large)).union(shared_out)
+    else:
+        records = _cut(files)
     return records.withColumn("fields", csv_text.split_fields(F.col("record")))
 
 

@@ -1,16 +1,20 @@
 """Small operations on the cluster's shared file system, and work folders on it."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scoreloom.schemas import TEXT, schema_of
 from scoreloom.session import temporary_settings
-from scoreloom.sources.literals import from_records
+from scoreloom.sources.literals import from_columns, from_records
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -35,9 +39,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def is_pattern(path: str) -> bool:
+    """Whether Spark reads a path as a glob pattern."""
+    return bool(set(path) & set("*?[]{}\\"))
+
+
 def require_literal(path: str) -> None:
     """Refuse a path that would be written as it is but read as a glob pattern."""
-    if set(path) & set("*?[]{}\\"):
+    if is_pattern(path):
         raise ValueError(f"Spark would read {path!r} as a glob pattern")
 
 
@@ -47,28 +56,30 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def open_file_system(uri: str) -> tuple[FileSystem, str]:
+    """For use inside a task: the file system of a ``full_uri``, and the path on it."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 def _matches(spark: SparkSession, pattern: str):
     files, location = _locate(spark, pattern)
     return files.globStatus(location) or ()
 
 
-def count_files(spark: SparkSession, pattern: str) -> int:
-    """The number of files that match a glob pattern."""
-    return len(_matches(spark, pattern))
-
-
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match a glob pattern."""
     return [match.getPath().getName() for match in _matches(spark, pattern)]
 
 
-def empty_files(scan: DataFrame) -> list[str]:
-    """The paths of the files of no bytes that a ``binaryFile`` scan lists but gives no row for."""
+def empty_files(scan: DataFrame) -> DataFrame | None:
+    """The ``path`` of each file of no bytes, which a ``binaryFile`` scan lists but has no row for."""
     spark, listed = scan.sparkSession, scan._jdf.inputFiles()
     if len(listed) == scan.count():
-        return []
-    located = (_locate(spark, unquote(uri)) for uri in listed)
-    return [path.toString() for files, path in located if not files.getFileStatus(path).getLen()]
+        return None
+    uris = spark._jvm.scala.Predef.genericWrapArray(listed).mkString(" ").split(" ")
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in uris]
+    every = from_columns(spark, {"uri": uris, "path": paths}, schema_of(uri=TEXT, path=TEXT))
+    return every.join(scan.select(F.input_file_name().alias("uri")), "uri", "anti").drop("uri")
 
 
 def last_name(spark: SparkSession, pattern: str) -> str | None:

@@ -8,7 +8,6 @@ from scoreloom.functions.columns import column
 from scoreloom.schemas import TABLES
 from scoreloom.session import estimated_bytes, task_slots
 from scoreloom.sources import storage
-from scoreloom.sources.literals import from_columns
 from scoreloom.sources.versions import published_folders
 
 # A scan task gets at least 4 MiB, so below this size half of the task slots would stay idle.
@@ -72,8 +71,9 @@ def read_files(spark: SparkSession, location: str, key: str, extension: str) ->
     """One row per file, with ``key`` and ``content``. A missing location is an error.
 
     The location is either a Parquet table with those two columns, or a folder. That is searched
-    in depth for the extension, and the key is each file's path. As everywhere in Spark, names that
-    start with a dot or an underscore are hidden. Of a job's output, only the current files count.
+    in depth for the extension; the key is then each file's path, and its ``length`` comes too. As
+    everywhere in Spark, names that start with a dot or an underscore are hidden. Of a job's output,
+    only the current files count.
     """
     storage.require_literal(location)
     if not storage.exists(spark, location):
@@ -83,8 +83,8 @@ def read_files(spark: SparkSession, location: str, key: str, extension: str) ->
     names = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
     reader = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True)
     scanned = reader.load(published_folders(spark, location) or location)
-    files = scanned.select(F.col("path").alias(key), "content")
+    files = scanned.select(F.col("path").alias(key), "content", "length")
     # Spark's scan passes over files of no bytes, but they are deliveries that went wrong.
-    if paths := storage.empty_files(scanned):
-        return files.union(from_columns(spark, {key: paths}, files.schema))
+    if (empty := storage.empty_files(scanned)) is not None:
+        return files.union(empty.select("path", F.lit(None), F.lit(0)))
     return files

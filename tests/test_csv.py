@@ -11,7 +11,7 @@ from scoreloom.plans import ingest
 from scoreloom.schemas import LONG, SCORES, TEXT, schema_of
 from scoreloom.sources import deliveries
 from scoreloom.sources.csv_files import scan_csv, scan_exported_csv, sink_csv
-from scoreloom.sources.versions import current_folder
+from scoreloom.sources.versions import current_folder, publish
 from tests.brute_force import accepted_scores
 from tests.support import assert_same_rows, frame, rows, stored_records, write_tables
 
@@ -61,10 +61,11 @@ def test_subfolders_are_read_and_another_encoding_is_quarantined(spark, tmp_path
     assert_same_rows(records.select("category", "reason"), [("推理", None), (None, "not_utf8")])
 
 
-def test_the_records_of_a_large_file_are_shared_among_tasks(spark, configure):
+def test_the_records_of_a_large_file_are_shared_among_tasks(spark, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     content = "model,score\n" + "".join(f"some model,{i}\n" for i in range(1, 100_001))
-    files = frame(spark, "file_id long, content string", [(1, content)])
+    (tmp_path / "large.csv").write_text(content)
+    files = deliveries.read_deliveries(spark, str(tmp_path))
     records = deliveries.parse_deliveries(files, SCORES).filter("score = record_no")
     sizes = [size for _, size in rows(records.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 100_000 and max(sizes) < 40_000
@@ -110,3 +111,20 @@ def test_exported_text_survives_any_reader(spark, tmp_path_factory, texts):
     assert written == [[text or "", str(i), str(even), text or ""] for text, i, even, _ in records]
     expected = [(text or None, i, even, text or None) for text, i, even, _ in records]
     assert_same_rows(scan_exported_csv(spark, str(folder), table.schema), expected)
+
+
+def test_scan_reads_only_the_current_version_of_an_output(spark, tmp_path):
+    for size in (3, 1):
+        with publish(spark, str(tmp_path)) as folder:
+            sink_csv(spark.range(size), folder)
+    assert rows(scan_csv(spark, str(tmp_path))) == [(0,)]
+    assert scan_csv(spark, f"{tmp_path}/v*").count() == 4
+
+
+def test_empty_files_are_named_like_the_others(spark, tmp_path):
+    sizes = {f"{tmp_path}/{name}{size}.csv": size for name in ("a b", "分%41+") for size in (0, 1)}
+    for path, size in sizes.items():
+        Path(path).write_text("model\nm\n" * size)
+    audit = deliveries.audit_deliveries(deliveries.read_deliveries(spark, str(tmp_path)), SCORES)
+    expected = [(f"file:{path}", size) for path, size in sizes.items()]
+    assert_same_rows(audit.select("file_id", "records"), expected)

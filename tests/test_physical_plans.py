@@ -37,7 +37,14 @@ def test_only_the_needed_columns_are_read(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [statistics.score_rollup, statistics.count_conditions, rankings.model_leaderboard]
+    "job",
+    [
+        statistics.score_rollup,
+        statistics.count_conditions,
+        rankings.model_leaderboard,
+        ingest.csv_ingest_audit,
+        ingest.infer_csv_types,
+    ],
 )
 def test_several_statistics_share_one_scan(spark, sample_dir, job):
     assert physical_plan(job(spark, sample_dir)).count("FileScan") == 1
