@@ -6,7 +6,7 @@ bodies are parsed as variants, which tell the three apart.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.columns import bind
@@ -21,7 +21,14 @@ CHUNK = schema_of(
 
 _PAYLOAD = rf"(?<![^\r\n]){DATA_PREFIX}([^\r\n]*)"
 _END_MARKER = r"(?U)\A[\s\x1c-\x1f]*\[DONE\][\s\x1c-\x1f]*\z"
-_GUARD = "5be1c0a7e9"
+
+
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Make the expressions below keep the last value of a repeated member, as JSON readers do.
+
+    Spark offers this only as a session setting, which has to outlast the lazy plans that need it.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 class _Json:
@@ -62,13 +69,15 @@ def _parse(text: Column, read: Callable[[_Json], Column]) -> Column:
     """What ``read`` takes from a JSON text; null unless the text is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as
-    the first item of a list, whose second item must come out as the guard put behind it.
+    the first item of a list, whose second item must come out as the guard put behind it. The
+    guard is the text's own hash, so that the text cannot hold it.
     """
-    guarded = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_GUARD}"]')))
+    guard = F.xxhash64(text).cast("string")
+    guarded = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), guard, F.lit('"]')))
     return bind(
         guarded,
         lambda items: F.when(
-            F.try_variant_get(items, "$[1]", "string") == _GUARD, read(_Json(items))
+            F.try_variant_get(items, "$[1]", "string") == guard, read(_Json(items))
         ),
     )
 

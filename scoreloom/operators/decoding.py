@@ -17,6 +17,7 @@ INVALID_BODY = "invalid body"
 
 def answered_calls(responses: DataFrame, streamed: bool) -> DataFrame:
     """The calls of one mode that got code 200 and did not raise. A null ``stream`` is plain."""
+    replies.accept_repeated_members(responses.sparkSession)
     answered = F.col("error_kind").isNull() & (F.col("http_status") == results.HTTP_OK)
     return responses.filter(answered & (is_true("stream") == streamed))
 
@@ -82,6 +83,7 @@ def normalize_responses(responses: DataFrame) -> DataFrame:
     A success needs code 200, no exception and a decodable body. Anything else is an error with 0
     tokens and a message for an answer; it keeps its code only if the code was the fault.
     """
+    replies.accept_repeated_members(responses.sparkSession)
     body, code, kind = F.col("body"), F.col("http_status"), F.col("error_kind")
     reply = (
         F.when(results.call_failed(), None)

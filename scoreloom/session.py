@@ -14,8 +14,6 @@ RECOMMENDED_SETTINGS = {
     # One model or prompt can hold a third of a table, which is worth an extra shuffle to split.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A reply that repeats a JSON member keeps the last value instead of counting as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM never compiles a longer method, which makes parsing wide files many times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams and fits repeat the same plans, whose compiled code should stay cached and shared.

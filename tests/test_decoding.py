@@ -59,6 +59,7 @@ def test_plain_bodies(spark):
         f'{{{MESSAGE},"usage":null}}': INVALID,
         f'{{{MESSAGE},"usage":{{"total_tokens":"9"}}}}': INVALID,
         f"{{{MESSAGE}}} trailing": INVALID,
+        f'{{{MESSAGE}}},"5be1c0a7e9"] trailing': INVALID,
         '{"choices":[{"message":{}}]}': INVALID,
         '{"choices":[]}': INVALID,
         "<html>": INVALID,
@@ -119,3 +120,10 @@ def test_payloads_can_be_listed_past_the_end_marker(spark):
     assert rows(decoding.sse_payloads(calls).select("payload")) == [("a ",)]
     everything = decoding.sse_payloads(calls, until_done=False).select("payload")
     assert rows(everything) == [("a ",), ("[DONE]",), ("",)]
+
+
+def test_a_repeated_member_keeps_its_chunk_in_any_session(spark):
+    body = TEXT.replace("{", '{"id":1,"id":2,', 1) + TEXT
+    for decode in (decoding.sse_answers, decoding.normalize_responses):
+        calls = responses(spark.newSession(), [{"body": body + USAGE, "stream": True}])
+        assert rows(decode(calls).select("answer", "tokens")) == [("aa", 9)]
