@@ -22,7 +22,7 @@ from scoreloom.plans.inference import batch_infer, read_prompts
 from scoreloom.plans.reports import write_eval_report
 from scoreloom.plans.validation import validate_workbook_folder
 from scoreloom.session import build_session
-from scoreloom.sources.endpoint import EchoEndpoint
+from scoreloom.sources.endpoint import EchoEndpoint, HttpEndpoint
 from scoreloom.sources.versions import current_folder, publish_table
 
 
@@ -69,7 +69,7 @@ def _infer(spark: SparkSession, args: argparse.Namespace) -> int:
     prompts = read_prompts(spark, args.prompts)
     # Echoes are kept apart, or a later real run would take them for replies and send nothing.
     output = f"{args.output}/dry_run" if args.dry_run else args.output
-    endpoint = EchoEndpoint() if args.dry_run else None
+    endpoint = EchoEndpoint() if args.dry_run else HttpEndpoint(keyless=args.no_key)
     pacing = Pacing(args.parallelism, 0 if args.dry_run else args.pause)
     results = batch_infer(prompts, args.model, output, endpoint, pacing, args.retry_failed)
     result_totals(results).show()
@@ -129,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     infer.add_argument("--parallelism", type=int, default=Pacing.parallelism)
     infer.add_argument("--pause", type=float, default=Pacing.pause, help="seconds after a call")
     infer.add_argument("--dry-run", action="store_true", help="echo the prompts, send nothing")
+    infer.add_argument("--no-key", action="store_true", help="the service needs no key")
     infer.add_argument("--retry-failed", action="store_true", help="resend earlier failures")
     infer.set_defaults(run=_infer)
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from scoreloom.functions.replies import DATA_PREFIX
 from scoreloom.functions.results import HTTP_OK
+from scoreloom.sources.masking import mask_body
 
 try:
     import requests
@@ -18,8 +19,6 @@ except ImportError:
 URL_VARIABLE = "SCORELOOM_BASE_URL"
 KEY_VARIABLE = "SCORELOOM_API_KEY"
 
-# A shorter key is a placeholder such as "anything", and masking it in answers would garble them.
-_SHORTEST_SECRET = 14
 _END_LINE = re.compile(rb"(?<![^\r\n])data: [ \t]*\[DONE\][ \t]*[\r\n]")
 
 
@@ -50,27 +49,32 @@ class HttpEndpoint(Endpoint):
     """The service that the executors' environment names, reached with a bearer key.
 
     The key is read only inside tasks, so it is in no plan or task closure, and it is masked in
-    replies and error messages. Missing settings fail the job instead of every single call.
+    replies and error messages. Missing settings fail the job instead of every single call. A
+    service that needs no key is reached ``keyless``, as a placeholder would be masked in answers.
     ``new_session`` can supply a ``requests`` session with proxies, certificates or adapters.
     """
 
-    def __init__(self, new_session: Callable[[], "requests.Session"] | None = None):
+    def __init__(
+        self, new_session: Callable[[], "requests.Session"] | None = None, keyless: bool = False
+    ):
         if requests is None:
             raise ImportError("calling a chat service needs the requests package")
-        self._new_session = new_session or requests.Session
+        self._new_session, self._keyless = new_session or requests.Session, keyless
 
-    def settings(self) -> tuple[str, str]:
+    def settings(self) -> tuple[str, str | None]:
         """The base URL and the key. Override this to take them from a secret store."""
-        unset = [name for name in (URL_VARIABLE, KEY_VARIABLE) if not os.getenv(name, "").strip()]
-        if unset:
+        needed = [URL_VARIABLE] if self._keyless else [URL_VARIABLE, KEY_VARIABLE]
+        values = {name: os.getenv(name, "").strip() for name in needed}
+        if unset := [name for name in needed if not values[name]]:
             raise RuntimeError(f"set {' and '.join(unset)} in the executors' environment")
-        return os.environ[URL_VARIABLE].strip(), os.environ[KEY_VARIABLE].strip()
+        return values[URL_VARIABLE], values.get(KEY_VARIABLE)
 
     def __enter__(self) -> "HttpEndpoint":
         base_url, self._key = self.settings()
         self._url = f"{base_url.rstrip('/')}/chat/completions"
         self._session = self._new_session()
-        self._session.headers["Authorization"] = f"Bearer {self._key}"
+        if self._key:
+            self._session.headers["Authorization"] = f"Bearer {self._key}"
         self._session.headers["Content-Type"] = "application/json"
         return self
 
@@ -99,12 +103,10 @@ class HttpEndpoint(Endpoint):
         except Exception as error:
             kind, detail = "unknown", str(error)
         body = None if status is None else received.decode(errors="replace")
-        if status != HTTP_OK or len(self._key) >= _SHORTEST_SECRET:
-            body = self._mask(body)
-        return Reply(status, body, kind, self._mask(detail))
+        return Reply(status, self._mask(body), kind, self._mask(detail))
 
     def _mask(self, text: str | None) -> str | None:
-        return text and text.replace(self._key, "***")
+        return mask_body(text, self._key) if text and self._key else text
 
 
 class EchoEndpoint(Endpoint):

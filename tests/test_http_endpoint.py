@@ -1,8 +1,11 @@
 """The address, key and replies here are made up for the tests. No socket is opened."""
 
 import io
+import json
 import sys
+import zipfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 
@@ -88,13 +91,11 @@ def test_http_failures_become_replies_without_retry_or_key(service_settings, out
     assert len(wire.seen) == 1
 
 
-@pytest.mark.parametrize(("key", "answer"), [(KEY, "***"), ("anything", "anything")])
-def test_a_secret_is_masked_in_answers_but_a_placeholder_is_not(
-    service_settings, monkeypatch, key, answer
-):
-    monkeypatch.setenv(KEY_VARIABLE, key)
-    with Wire((200, io.BytesIO(key.encode()))).endpoint() as endpoint:
-        assert endpoint.post("{}", False, 30).body == answer
+def test_a_keyless_service_gets_no_key_and_its_answers_stay_whole(service_settings):
+    wire = Wire((200, io.BytesIO(b"anything")))
+    with HttpEndpoint(wire.session, keyless=True) as endpoint:
+        assert endpoint.post("{}", False, 30).body == "anything"
+    assert "Authorization" not in wire.seen[0][0].headers
 
 
 def test_the_key_does_not_travel_with_the_job(service_settings):
@@ -121,3 +122,39 @@ def test_tasks_open_their_own_client_and_store_no_key(spark, tmp_path):
     assert rows(results.select("status", "http_status")) == [("error", 401)]
     stored = ReplyStore(spark, f"{tmp_path}/replies").read()
     assert rows(stored.select("body")) == [("bad key ***",)]
+
+
+class EchoedKey(HttpEndpoint):
+    """A service that answers with the key: escaped when plain, letter by letter when streamed."""
+
+    def __init__(self, key: str):
+        self.key, self.wire = key, Wire(None)
+        super().__init__(lambda: self.wire.session())
+
+    def settings(self):
+        return "https://chat.invalid/v1", self.key
+
+    def post(self, payload, streamed, timeout_seconds):
+        escaped = "".join(f"\\u{ord(letter):04x}" for letter in self.key)
+        body = f'{{"choices":[{{"message":{{"content":"<{escaped}>"}}}}],"id":"{self.key}"}}'
+        if streamed:
+            deltas = [[{"delta": {"content": it}} for it in (own, "-")] for own in f"<{self.key}>"]
+            body = "".join(f"data: {json.dumps({'choices': choices})}\n\n" for choices in deltas)
+        self.wire.outcome = 200, io.BytesIO(body.encode())
+        return super().post(payload, streamed, timeout_seconds)
+
+
+@pytest.mark.parametrize("key", [KEY, "k9Zq"])
+def test_an_echoed_key_reaches_no_file(spark, tmp_path, key):
+    asked = [(1, "q", False), (2, "q", True)]
+    prompts = frame(spark, "prompt_id long, question string, stream boolean", asked)
+    results = batch_infer(prompts, "m", str(tmp_path), EchoedKey(key), Pacing(pause=0))
+    assert rows(results.select("answer")) == [("<***>",)] * 2
+    for path in filter(lambda path: path.is_file(), tmp_path.rglob("*")):
+        content = path.read_bytes()
+        if path.suffix == ".parquet":
+            content = pq.read_table(path).to_pylist()
+        elif path.suffix == ".xlsx":
+            with zipfile.ZipFile(path) as archive:
+                content = [archive.read(part) for part in archive.namelist()]
+        assert key not in str(content)
