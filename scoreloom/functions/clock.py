@@ -29,3 +29,8 @@ def week_start(time: str | Column) -> Column:
     """The Monday of a time's week."""
     day = column(time).cast("date")
     return F.date_sub(day, F.weekday(day))
+
+
+def week_number(time: str | Column) -> Column:
+    """The number of the seven-day slot that a time lies in."""
+    return slot_number(time, 7 * 24 * 3600)

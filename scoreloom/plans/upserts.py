@@ -1,6 +1,6 @@
 """Tables that are kept current load by load.
 
-Each load reads and writes only the keys that it touches. The winner of a key is a maximum, so
+Each load reads and writes only the key buckets that it touches. A key's winner is a maximum, so
 loads may come in any order, overlap or be applied twice, and the table ends up the same.
 """
 
@@ -16,7 +16,7 @@ from scoreloom.operators.ordering import best_per_key
 from scoreloom.plans.inputs import stored_replies
 from scoreloom.plans.replies import DECODED_CALLS_SQL
 from scoreloom.schemas import INT, LONG, TABLES, TEXT, TIME, schema_of
-from scoreloom.sources.keyed_table import KeyedTable
+from scoreloom.sources.keyed_table import KeyedTable, id_ranges
 from scoreloom.sources.tables import read_table, split_by_range
 from scoreloom.sources.versions import output_location
 
@@ -30,15 +30,15 @@ class LatestScores:
     def __init__(self, spark: SparkSession, location: str):
         evals = TABLES["evals"]
         schema = StructType([evals[name] for name in ("model", "prompt_id", *self._VALUES)])
-        self.scores = KeyedTable(spark, f"{location}/scores", schema, self._KEY)
-        self.quarantine = KeyedTable(spark, f"{location}/quarantine", evals, ["row_id"])
+        prompts, rows = id_ranges("prompt_id", 4096), id_ranges("row_id", 1 << 24)
+        self.scores = KeyedTable(spark, f"{location}/scores", schema, self._KEY, prompts)
+        self.quarantine = KeyedTable(spark, f"{location}/quarantine", evals, ["row_id"], rows)
 
     def merge(self, load: DataFrame) -> None:
         """Apply rows shaped like ``evals``. A late, older row never replaces a newer one."""
-        self.quarantine.upsert(load.filter("model IS NULL OR prompt_id IS NULL").distinct())
+        self.quarantine.merge(load.filter("model IS NULL OR prompt_id IS NULL"))
         keyed = filter_present(load, *self._KEY).select(*self.scores.schema.names)
-        known = self.scores.read_matching(keyed.select(*self._KEY))
-        self.scores.upsert(best_per_key(keyed.union(known), self._KEY, ["scored_at", "row_id"]))
+        self.scores.merge(keyed, lambda rows: best_per_key(rows, self._KEY, ["scored_at", "row_id"]))
 
 
 UPSERT_LATEST_SCORES_SQL = """
@@ -72,12 +72,14 @@ class FinalResults:
 
     def __init__(self, spark: SparkSession, location: str):
         schema = StructType([*self._LEDGER, *self._KEPT])
-        self.results = KeyedTable(spark, f"{location}/results", schema, CALL_KEY)
-        self.ledger = KeyedTable(spark, f"{location}/ledger", self._LEDGER, self._LEDGER.names)
+        runs, calls = id_ranges("run_id", 1024), self._LEDGER
+        self.results = KeyedTable(spark, f"{location}/results", schema, CALL_KEY, runs)
+        self.ledger = KeyedTable(spark, f"{location}/ledger", calls, calls.names, runs)
 
     def merge(self, load: DataFrame) -> None:
         """Apply rows shaped like ``responses``. After a stop, apply the same load again."""
-        touched = self.ledger.upsert(load.select(*self._LEDGER.names).distinct()).select(*CALL_KEY)
+        self.ledger.merge(load.select(*self._LEDGER.names))
+        touched = load.select(*CALL_KEY)
         seen = self.ledger.read_matching(touched).groupBy(*CALL_KEY)
         attempts = seen.agg(F.count("*").alias("attempts"))
         known = self.results.read_matching(touched).drop("attempts")

@@ -1,93 +1,91 @@
-"""A Parquet table that takes upserts without being rewritten."""
+"""A Parquet table in key buckets, of which a change reads and rewrites only those it touches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreloom.operators.ordering import best_per_key
 from scoreloom.operators.salting import join_lookup
-from scoreloom.schemas import BOOLEAN, INT, schema_of
-from scoreloom.sources.storage import read_folders
-from scoreloom.sources.tables import conform, extremes
+from scoreloom.sources.storage import read_folders, scratch_tables
+from scoreloom.sources.tables import conform
 from scoreloom.sources.versions import publish, published_folders
 
+_BUCKET = "key_bucket"
 
-@dataclass(frozen=True)
+
+def id_ranges(name: str, width: int) -> Column:
+    """The number of the range of ``width`` consecutive values that an id lies in."""
+    return F.call_function("div", F.col(name).cast("long"), F.lit(width))
+
+
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """One row per key, stored as a series of change sets of which the latest wins.
+    """One row per key. A change is published in one step, so a stop leaves the earlier table.
 
-    An upsert writes only its own rows and publishes them in one step, so a stop leaves the
-    earlier table readable and applying the same rows twice changes nothing. Keys must not be
-    null. Files are sorted by key, so lead with a key that grows over time, such as an id.
+    ``key_range`` numbers ranges of the first key, which are dealt in turn to ``buckets`` buckets.
+    With a key that grows over time, a load thus touches a few buckets, and each late row at most one
+    more. Neither value may change once the table holds rows.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
     keys: Sequence[str]
-    max_change_sets: int = 32
+    key_range: Column
+    buckets: int = 4096
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(published_folders(self.spark, self.location))
+        """All rows."""
+        return self._read(None)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, whose columns are leading keys.
-
-        The range of the first key skips whole row groups, and other rows are dropped before the
-        change sets are merged.
-        """
-        return self._current(published_folders(self.spark, self.location), wanted)
-
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
-        """Insert or replace ``rows`` and remove the other keys in ``delete``, all at once.
-
-        Returns ``rows`` as stored, for further steps to use without computing them again.
-        """
-        change_no = len(published_folders(self.spark, self.location))
-        if change_no >= self.max_change_sets:
-            self.compact()
-            change_no = 1
-        changes = rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
-        if delete is not None:
-            removals = delete.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        return self._without_removals(self._write(changes, change_no))
-
-    def compact(self) -> None:
-        """Replace all change sets with a single one that holds the current rows."""
-        current = self.read().repartitionByRange(*self.keys)
-        self._write(current.withColumn("_deleted", F.lit(False)), change_no=0)
-
-    def _write(self, changes: DataFrame, change_no: int) -> DataFrame:
-        numbered = conform(changes, self.schema).withColumn("_change_no", F.lit(change_no))
-        with publish(self.spark, self.location, append=change_no > 0) as folder:
-            numbered.sortWithinPartitions(*self.keys).write.parquet(folder)
-        return self._scan([folder])
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        marks = schema_of(_deleted=BOOLEAN, _change_no=INT)
-        return read_folders(self.spark, folders, StructType([*self.schema, *marks]))
-
-    def _current(self, folders: list[str], wanted: DataFrame | None = None) -> DataFrame:
-        changes = self._scan(folders)
-        if wanted is not None and folders:
-            changes = self._matching(changes, wanted)
-        if len(folders) > 1:
-            changes = best_per_key(changes, self.keys, ["_change_no", ~F.col("_deleted")])
-        return self._without_removals(changes)
-
-    def _matching(self, changes: DataFrame, wanted: DataFrame) -> DataFrame:
-        in_range = changes.filter(F.col(self.keys[0]).between(*extremes(wanted, self.keys[0])))
+        """The rows that agree with a row of ``wanted``, whose columns are leading keys."""
+        stored = self._read(self._touched(wanted))
         if len(wanted.columns) == len(self.keys):
-            return in_range.join(wanted.distinct(), wanted.columns, "left_semi")
+            return stored.join(wanted.distinct(), wanted.columns, "semi").select(*self.schema.names)
         # Any number of rows may share a part of the key.
         prefix = F.struct(*wanted.columns).alias("_prefix")
-        rows, prefixes = in_range.select("*", prefix), wanted.distinct().select(prefix)
-        return join_lookup(rows, prefixes, "_prefix", "left_semi")
+        rows, prefixes = stored.select("*", prefix), wanted.distinct().select(prefix)
+        return join_lookup(rows, prefixes, "_prefix", "semi").drop("_prefix")
 
-    def _without_removals(self, changes: DataFrame) -> DataFrame:
-        return changes.filter(~F.col("_deleted")).select(*self.schema.names)
+    def merge(
+        self, load: DataFrame, combine: Callable[[DataFrame], DataFrame] = DataFrame.distinct
+    ) -> None:
+        """Replace the touched buckets by what ``combine`` makes of their rows and the load's.
+
+        It must leave keys as they are. The load is read twice, first for its keys alone.
+        """
+        if touched := self._touched(load):
+            both = self._read(touched).unionByName(load, allowMissingColumns=True)
+            self._replace(touched, combine(both))
+
+    def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
+        """Insert or replace ``rows`` and remove the other keys in ``delete``. No key may be null."""
+        with scratch_tables(self.spark) as store:
+            rows = store(rows.select(*self.schema.names))
+            keys = rows.select(*self.keys)
+            if delete is not None:
+                keys = keys.union(delete.select(*self.keys))
+            if touched := self._touched(keys):
+                others = self._read(touched).join(keys, list(self.keys), "anti")
+                self._replace(touched, others.unionByName(rows))
+
+    def _bucket(self) -> Column:
+        return F.pmod(self.key_range, F.lit(self.buckets)).alias(_BUCKET)
+
+    def _touched(self, rows: DataFrame) -> set[str]:
+        numbers = rows.select(self._bucket()).distinct().collect()
+        return {f"{_BUCKET}={number}" for (number,) in numbers}
+
+    def _read(self, buckets: set[str] | None) -> DataFrame:
+        folders = published_folders(self.spark, self.location, buckets)
+        return read_folders(self.spark, folders, self.schema)
+
+    def _replace(self, buckets: set[str], rows: DataFrame) -> None:
+        placed = conform(rows, self.schema).select(*self.schema.names, self._bucket())
+        # Rebalancing gives a small bucket one file, and shares a large one among many tasks.
+        files = placed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, self.keys[0])
+        with publish(self.spark, self.location, buckets) as folder:
+            files.write.partitionBy(_BUCKET).parquet(folder)

@@ -6,7 +6,7 @@ step, and a run that stops midway changes nothing. No file of an earlier run is
 superseded subfolders are left to the retention policy of the storage.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,24 +29,36 @@ def _latest(spark: SparkSession, location: str) -> tuple[int, list[str]]:
 
 
 @contextmanager
-def publish(spark: SparkSession, location: str, append: bool = False) -> Iterator[str]:
+def publish(
+    spark: SparkSession, location: str, partitions: Collection[str] | None = None
+) -> Iterator[str]:
     """Yield a fresh folder, which becomes the location's output if the block succeeds.
 
-    With ``append`` it joins the earlier folders instead of replacing them. A location takes one
-    writer at a time.
+    With ``partitions``, the output is a set of partition folders. Those named are replaced by what
+    the block writes, and the others stay where they are. A location takes one writer at a time.
     """
     number, earlier = _latest(spark, location)
     version = f"{number + 1:08d}"
     with storage.new_folder(spark, location, f"v{version}", keep=True) as folder:
         yield folder
-    name = folder.rpartition("/")[2]
-    names = [*earlier, name] if append else [name]
+    names = [_last_part(folder)]
+    if partitions is not None:
+        written = storage.list_names(spark, f"{folder}/*=*")
+        names = [f"{_last_part(folder)}/{partition}" for partition in written]
+        names += [name for name in earlier if _last_part(name) not in partitions]
     storage.create_text(spark, f"{location}/_versions/{version}", "\n".join(names) + "\n")
 
 
-def published_folders(spark: SparkSession, location: str) -> list[str]:
-    """The folders that make up the output now, oldest first; none before the first run."""
-    return [f"{location}/{name}" for name in _latest(spark, location)[1]]
+def _last_part(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def published_folders(
+    spark: SparkSession, location: str, partitions: Collection[str] | None = None
+) -> list[str]:
+    """The folders of the output, or of some of its partitions; none before the first run."""
+    _, names = _latest(spark, location)
+    return [f"{location}/{it}" for it in names if partitions is None or _last_part(it) in partitions]
 
 
 def current_folder(spark: SparkSession, location: str) -> str:
@@ -60,8 +72,12 @@ def current_folder(spark: SparkSession, location: str) -> str:
 def superseded_folders(spark: SparkSession, location: str) -> list[str]:
     """The folders of replaced or killed runs, for a retention job; never a running job's."""
     number, current = _latest(spark, location)
-    names = storage.list_names(spark, f"{location}/v{'[0-9]' * 8}-*")
-    stale = [name for name in names if name not in current and name < f"v{number + 1:08d}"]
+    versions = storage.list_names(spark, f"{location}/v{'[0-9]' * 8}-*")
+    in_use = {name.partition("/")[0] for name in current}
+    stale = [name for name in versions if name not in in_use and name < f"v{number + 1:08d}"]
+    for version in sorted(in_use - set(current)):
+        held = {f"{version}/{it}" for it in storage.list_names(spark, f"{location}/{version}/*=*")}
+        stale += sorted(held - set(current))
     return [f"{location}/{name}" for name in stale]
 
 

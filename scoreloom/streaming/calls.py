@@ -7,28 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from scoreloom.functions.clock import MICROS_PER_SECOND, micros_between, slot_number
+from scoreloom.functions.clock import MICROS_PER_SECOND, micros_between, slot_number, week_number
 from scoreloom.functions.results import call_failed, is_success
 from scoreloom.operators.checks import Expectations
 from scoreloom.operators.decoding import normalize_responses
 from scoreloom.operators.filters import filter_present
 from scoreloom.plans.replies import DECODED_CALLS_SQL
 from scoreloom.schemas import BOOLEAN, DOUBLE, LONG, RESULTS, TEXT, TIME, schema_of
+from scoreloom.sources.keyed_table import id_ranges
 from scoreloom.sources.storage import scratch_tables
 from scoreloom.sources.tables import extremes
 from scoreloom.streaming.job import StreamJob, on_changes
 
 
-def first_deliveries(calls: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Each call of a stream once. The state holds the id of every call ever seen.
-
-    Where no call can be later than a known ``horizon``, such as ``"60 days"``, passing it bounds
-    the state. A call that is later after all is then lost.
-    """
-    if horizon is None:
-        return calls.dropDuplicates(["call_id"])
-    timed = calls.withColumn("_sent", F.col("sent_at").cast("timestamp"))
-    return timed.withWatermark("_sent", horizon).dropDuplicates(["call_id", "_sent"]).drop("_sent")
+def first_deliveries(calls: DataFrame) -> DataFrame:
+    """Each call of a stream once, however late. The state, on disk, holds every id ever seen."""
+    return calls.dropDuplicates(["call_id"])
 
 
 class ResultStream(StreamJob):
@@ -37,15 +31,8 @@ class ResultStream(StreamJob):
     source_table = "responses"
     _SCHEMA = StructType([*schema_of(call_id=LONG, run_id=LONG), *RESULTS])
 
-    def __init__(
-        self, spark: SparkSession, location: str | None = None, horizon: str | None = None
-    ):
-        super().__init__(spark, location)
-        self.horizon = horizon
-
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        decoded = normalize_responses(rows).select(*self._SCHEMA.names, "sent_at")
-        results = first_deliveries(decoded, self.horizon).drop("sent_at")
+        results = first_deliveries(normalize_responses(rows).select(*self._SCHEMA.names))
         return results.writeStream.format("parquet").option("path", f"{self.location}/results")
 
     def read(self) -> DataFrame:
@@ -75,10 +62,9 @@ class SuccessRateStream(StreamJob):
         spark: SparkSession,
         location: str | None = None,
         minimum: float = Expectations.minimum_success_rate,
-        horizon: str | None = None,
     ):
         super().__init__(spark, location)
-        self.minimum, self.horizon = minimum, horizon
+        self.minimum = minimum
         schema = schema_of(
             model=TEXT,
             hour_start=TIME,
@@ -87,14 +73,15 @@ class SuccessRateStream(StreamJob):
             success_rate=DOUBLE,
             alert=BOOLEAN,
         )
-        self.hours = self.keyed_table("hours", schema, ["hour_start", "model"])
+        keys = ["hour_start", "model"]
+        self.hours = self.keyed_table("hours", schema, keys, week_number("hour_start"))
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         rate = F.col("successes") / F.col("calls")
         hours = (
             normalize_responses(filter_present(rows, "model"))
             .select("call_id", "model", "sent_at", is_success().alias("succeeded"))
-            .transform(first_deliveries, self.horizon)
+            .transform(first_deliveries)
             .groupBy("model", F.window("sent_at", "1 hour"))
             .agg(F.count("*").alias("calls"), F.count_if("succeeded").alias("successes"))
             .withColumn("hour_start", F.col("window.start"))
@@ -145,8 +132,9 @@ class ErrorBurstStream(StreamJob):
             timeouts=LONG,
             runs=LONG,
         )
-        self.failures = self.keyed_table("failures", failure, ["slot", "model", "call_id"])
-        self.bursts = self.keyed_table("bursts", burst, ["last_sent_at", "model"])
+        slots, weeks = id_ranges("slot", 2048), week_number("last_sent_at")
+        self.failures = self.keyed_table("failures", failure, ["slot", "model", "call_id"], slots)
+        self.bursts = self.keyed_table("bursts", burst, ["last_sent_at", "model"], weeks)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         failed = filter_present(rows, "model").filter(call_failed())
@@ -161,8 +149,9 @@ class ErrorBurstStream(StreamJob):
         return slot_number(time, self.gap_seconds)
 
     def _apply(self, batch: DataFrame) -> None:
-        arrived = self.failures.upsert(batch.distinct())
         with scratch_tables(self.spark) as store:
+            arrived = store(batch.distinct())
+            self.failures.merge(arrived)
             self._recount(store(self._touched_spans(arrived)))
 
     def _recount(self, spans: DataFrame) -> None:

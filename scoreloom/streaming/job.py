@@ -5,7 +5,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -64,9 +64,11 @@ class StreamJob(ABC):
         finish(self.start(self.watch(folder, max(files_per_batch, 1))))
         return self.read()
 
-    def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, schema: StructType, keys: Sequence[str], key_range: Column
+    ) -> KeyedTable:
         """One of the job's own tables."""
-        return KeyedTable(self.spark, f"{self.location}/{name}", schema, keys)
+        return KeyedTable(self.spark, f"{self.location}/{name}", schema, keys, key_range)
 
     def pin(self, **settings: int) -> None:
         """Record the settings that shape the stored tables, and refuse to go on under others."""

@@ -10,8 +10,12 @@ from scoreloom.functions.columns import bind, once
 from scoreloom.operators.prompts import STREAM_TIMEOUT_SECONDS
 from scoreloom.plans.replies import ASSEMBLED_REPLY_SQL, CHUNK_FACTS_SQL
 from scoreloom.schemas import BOOLEAN, INT, LONG, TEXT, TIME, schema_of
+from scoreloom.sources.keyed_table import id_ranges
+from scoreloom.sources.storage import scratch_tables
 from scoreloom.streaming.job import StreamJob, on_changes
 
+_REPLIES_PER_RANGE = 4096
+
 
 def _piece(place: Column, done: Column, chunks: Column, chunk: Column) -> Column:
     """A stretch of a reply: whether it ends the reply, and its chunks, counted and joined."""
@@ -51,43 +55,48 @@ def _join_pieces(place: Column, pieces: Column) -> Column:
 class AnswerStream(StreamJob):
     """Keeps every reply's answer as far as it has arrived, and corrects it when a line comes late.
 
-    Spark's state holds the parsed lines in blocks of bounded size, so a very long reply is
-    spread over many state keys. Each changed block is joined into one piece, and the answers of
-    the touched replies are joined from their pieces.
+    The stream itself has no state. Parsed lines are kept in a table, from which each batch joins
+    the replies that it touches: first in blocks of bounded size, so that a very long reply is
+    spread over many tasks, and then as a whole.
     """
 
     source_table = "stream_lines"
 
     def __init__(self, spark: SparkSession, location: str | None = None, block_lines: int = 1024):
         super().__init__(spark, location)
-        self.pin(block_lines=block_lines)
         self.block_lines = block_lines
         piece = schema_of(place=LONG, done=BOOLEAN, chunks=LONG, chunk=replies.CHUNK)
-        block = schema_of(stream_id=LONG, block=LONG, piece=piece)
+        line = schema_of(stream_id=LONG, piece=piece)
         answer = schema_of(
             stream_id=LONG, done=BOOLEAN, chunks=LONG, decodable=BOOLEAN, answer=TEXT, tokens=LONG
         )
-        self.blocks = self.keyed_table("blocks", block, ["stream_id", "block"])
-        self.answers = self.keyed_table("answers", answer, ["stream_id"])
+        ranges = id_ranges("stream_id", _REPLIES_PER_RANGE)
+        self.lines = self.keyed_table("lines", line, line.names, ranges)
+        self.answers = self.keyed_table("answers", answer, ["stream_id"], ranges)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        line_no = F.col("line_no")
-        blocks = (
-            rows.withColumn("piece", _line_piece(line_no, replies.line_payload(F.col("line"))))
-            .groupBy("stream_id", F.floor(line_no / self.block_lines).alias("block"))
-            .agg(F.collect_set("piece").alias("lines"))
-            .withColumn("piece", _join_pieces(F.col("block"), F.col("lines")))
-        )
-        return on_changes(blocks.drop("lines"), self._apply)
+        replies.accept_repeated_members(self.spark)
+        # All of a reply's lines without a payload come down to one row with a null piece.
+        piece = _line_piece(F.col("line_no").cast("long"), replies.line_payload(F.col("line")))
+        return on_changes(rows.select("stream_id", piece.alias("piece")), self._apply)
 
     def read(self) -> DataFrame:
         return self.answers.read()
 
-    def _apply(self, changed_blocks: DataFrame) -> None:
-        touched = self.blocks.upsert(changed_blocks).select("stream_id")
+    def _apply(self, batch: DataFrame) -> None:
+        with scratch_tables(self.spark) as store:
+            arrived = store(batch)
+            self.lines.merge(arrived)
+            touched = self.lines.read_matching(arrived.select("stream_id"))
+            self.answers.upsert(self._assemble(touched))
+
+    def _assemble(self, lines: DataFrame) -> DataFrame:
+        block = F.floor(F.zeroifnull("piece.place") / self.block_lines).alias("block")
         chunks = F.filter(F.array("whole.chunk"), lambda chunk: chunk.isNotNull())
-        answers = (
-            self.blocks.read_matching(touched)
+        return (
+            lines.groupBy("stream_id", block)
+            .agg(F.collect_list("piece").alias("pieces"))
+            .withColumn("piece", _join_pieces(F.col("block"), F.col("pieces")))
             .groupBy("stream_id")
             .agg(F.collect_list("piece").alias("pieces"))
             .withColumn("whole", once(_join_pieces(F.lit(0), F.col("pieces"))))
@@ -95,7 +104,6 @@ class AnswerStream(StreamJob):
             .withColumn("decodable", F.col("reply").isNotNull())
             .select("stream_id", "whole.done", "whole.chunks", "decodable", "reply.*")
         )
-        self.answers.upsert(answers)
 
 
 STREAM_ASSEMBLE_ANSWERS_SQL = rf"""
@@ -141,7 +149,8 @@ class StallStream(StreamJob):
         self.timeout_seconds = timeout_seconds
         first = schema_of(received_at=TIME, line_no=INT)
         schema = schema_of(stream_id=LONG, slot=LONG, first=first, last=TIME, silent_since=TIME)
-        self.slots = self.keyed_table("slots", schema, ["stream_id", "slot"])
+        ranges = id_ranges("stream_id", _REPLIES_PER_RANGE)
+        self.slots = self.keyed_table("slots", schema, ["stream_id", "slot"], ranges)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         signs = rows.select(
@@ -150,24 +159,21 @@ class StallStream(StreamJob):
             F.struct("received_at", "line_no").alias("first"),
             F.col("received_at").alias("last"),
         )
-        return on_changes(signs, self._apply)
+        return on_changes(signs, lambda batch: self.slots.merge(batch, self._with_stalls))
 
     def read(self) -> DataFrame:
         stalls = self.slots.read().filter(F.col("silent_since").isNotNull())
         silence = micros_between("silent_since", F.col("first.received_at")).alias("silent_micros")
         return stalls.select("stream_id", "first.line_no", "silent_since", silence)
 
-    def _apply(self, signs: DataFrame) -> None:
-        known = self.slots.read_matching(signs.select("stream_id")).drop("silent_since")
-        merged = (
-            known.unionByName(signs)
-            .groupBy("stream_id", "slot")
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    def _with_stalls(self, signs: DataFrame) -> DataFrame:
+        merged = signs.groupBy("stream_id", "slot").agg(
+            F.min("first").alias("first"), F.max("last").alias("last")
         )
         before = F.lag("last").over(Window.partitionBy("stream_id").orderBy("slot"))
         silence = micros_between(before, F.col("first.received_at"))
         stalled = silence > self.timeout_seconds * MICROS_PER_SECOND
-        self.slots.upsert(merged.withColumn("silent_since", F.when(stalled, before)))
+        return merged.withColumn("silent_since", F.when(stalled, before))
 
 
 STREAM_STALLED_REPLIES_SQL = """

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from scoreloom.functions.clock import week_number
 from scoreloom.functions.numbers import total
 from scoreloom.operators.aggregates import groups, spread_of
 from scoreloom.operators.filters import filter_present
@@ -75,7 +76,7 @@ class ModelStatsStream(StreamJob):
             passed_count=LONG,
             token_sum=LONG,
         )
-        self.totals = self.keyed_table("totals", schema, ["model", "category"])
+        self.totals = self.keyed_table("totals", schema, ["model", "category"], F.lit(0))
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         totals = groups(rows, self.totals.keys).agg(
@@ -114,7 +115,8 @@ class TokenUsageStream(StreamJob):
     def __init__(self, spark: SparkSession, location: str | None = None):
         super().__init__(spark, location)
         schema = schema_of(model=TEXT, window_start=TIME, answers=LONG, token_sum=LONG)
-        self.windows = self.keyed_table("windows", schema, ["window_start", "model"])
+        keys = ["window_start", "model"]
+        self.windows = self.keyed_table("windows", schema, keys, week_number("window_start"))
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         usage = (

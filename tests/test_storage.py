@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.schemas import LONG, TEXT, schema_of
 from scoreloom.sources import versions
-from scoreloom.sources.keyed_table import KeyedTable
+from scoreloom.sources.keyed_table import KeyedTable, id_ranges
 from scoreloom.sources.storage import work_folder
 from scoreloom.sources.tables import split_by_range
 from tests.support import assert_same_rows, frame, rows
@@ -23,6 +23,15 @@ def test_a_cluster_must_name_its_shared_folder():
         work_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
 
 
+def test_a_local_work_folder_does_not_become_the_checkpoint_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    settings, context = {}, SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    conf = SimpleNamespace(get=settings.get, set=settings.__setitem__)
+    session = SimpleNamespace(conf=conf, sparkContext=context)
+    first, second = (Path(work_folder(session, "job")).parent for _ in range(2))
+    assert first == second and first.parent == tmp_path
+
+
 def test_a_rerun_replaces_the_output_and_deletes_nothing(spark, tmp_path):
     location = str(tmp_path)
     (tmp_path / "notes.txt").write_text("keep")
@@ -48,10 +57,10 @@ def test_the_later_of_two_concurrent_writers_fails(spark, tmp_path):
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
     schema = schema_of(id=LONG, value=TEXT)
-    return KeyedTable(spark, str(tmp_path), schema, ["id"], max_change_sets=3)
+    return KeyedTable(spark, str(tmp_path), schema, ["id"], id_ranges("id", 2), buckets=3)
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, table):
+def test_a_keyed_table_behaves_like_a_dictionary(spark, table):
     expected = {}
     assert table.read().isEmpty()
     for step in range(7):
@@ -65,6 +74,28 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, table
         assert len(versions.published_folders(spark, table.location)) <= 3
 
 
+def test_far_apart_keys_read_and_rewrite_only_their_buckets(spark, tmp_path):
+    schema, location = schema_of(id=LONG, value=TEXT), str(tmp_path)
+    table = KeyedTable(spark, location, schema, ["id"], id_ranges("id", 100))
+    table.upsert(spark.range(1000).withColumn("value", F.lit("old")))
+    before = set(versions.published_folders(spark, location))
+    load = frame(spark, "id long, value string", [(0, "new"), (999, "new")])
+    assert len(table.read_matching(load.select("id")).inputFiles()) == 2
+
+    # Spoiled for the test: reading any other bucket would fail the upsert.
+    others = {path: path.read_bytes() for path in tmp_path.glob("v*/*=[1-8]/*.parquet")}
+    for path in others:
+        path.write_bytes(b"spoiled")
+    table.upsert(load)
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    after = set(versions.published_folders(spark, location))
+    assert len(others) == len(before & after) == 8
+    assert set(versions.superseded_folders(spark, location)) == before - after
+    assert_same_rows(table.read().groupBy("value").count(), [("old", 998), ("new", 2)])
+
+
 def test_a_failed_upsert_leaves_the_earlier_table(spark, table):
     table.upsert(frame(spark, "id long, value string", [(1, "old")]))
     value = F.when(F.col("id") < 99, "new").otherwise(F.raise_error("stopped"))
@@ -76,7 +107,8 @@ def test_a_failed_upsert_leaves_the_earlier_table(spark, table):
 
 def test_rows_that_share_part_of_a_key_are_matched_by_many_tasks(spark, tmp_path, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    ledger = KeyedTable(spark, str(tmp_path), schema_of(run=LONG, id=LONG), ["run", "id"])
+    schema = schema_of(run=LONG, id=LONG)
+    ledger = KeyedTable(spark, str(tmp_path), schema, schema.names, F.col("run"))
     ledger.upsert(spark.range(800_001).withColumn("run", F.least("id", F.lit(1))))
     matched = ledger.read_matching(frame(spark, "run long", [(1,)]))
     sizes = [size for _, size in rows(matched.groupBy(F.spark_partition_id()).count())]

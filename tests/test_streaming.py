@@ -52,17 +52,15 @@ def test_a_stop_after_writing_but_before_committing_doubles_nothing(spark, odd_d
 
 
 @pytest.mark.parametrize("kind", [calls.ResultStream, calls.SuccessRateStream])
-def test_a_horizon_bounds_the_state_and_still_drops_repeats(spark, tmp_path, kind):
+def test_a_call_that_is_weeks_late_appears_exactly_once(spark, tmp_path, kind):
     def call(day: int) -> dict:
         return {"call_id": day, "model": "m", "sent_at": NOON + timedelta(days=day)}
 
-    job = kind(spark, str(tmp_path), horizon="10 days")
-    assert len(deliver(job, [call(0), call(30)], [call(25), call(30)])) == 3
-    write_rows(tmp_path / "arrivals" / "again.parquet", "responses", [call(0), call(25)])
-    query = job.start(job.watch(f"{tmp_path}/arrivals"))
-    query.awaitTermination()
-    remembered = {it.operatorName: it.numRowsTotal for it in query.lastProgress.stateOperators}
-    assert (job.read().count(), remembered["dedupe"]) == (3, 2)
+    job = kind(spark, str(tmp_path))
+    once = deliver(job, [call(50), call(60)], [call(60)], [call(0)])
+    assert len(once) == 3 and deliver(job, [call(0), call(50)]) == once
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert "spark.sql.streaming.stateStore.providerClass" not in spark.conf.getAll
 
 
 def test_the_report_stream_quarantines_each_malformed_record_once(spark, tmp_path):
@@ -102,6 +100,15 @@ def test_late_lines_correct_an_answer(spark, tmp_path):
     assert deliver(job, [says(0, "a"), says(5, "c")]) == [(1, False, 2, True, "ac", 0)]
     assert deliver(job, [says(1, "b"), says(0, "a")]) == [(1, False, 3, True, "abc", 0)]
     assert deliver(job, [line(3, "data: [DONE]")]) == [(1, True, 2, True, "ab", 0)]
+    assert deliver(job, [says(2, "!")]) == [(1, True, 3, True, "ab!", 0)]
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_a_repeated_member_keeps_its_chunk_in_any_session(spark, tmp_path):
+    chunk = 'data: {{"id":1,"id":2,"choices":[{{"delta":{{"content":"{}"}}}}]}}'
+    job = lines.AnswerStream(spark.newSession(), str(tmp_path))
+    arrivals = [line(0, chunk.format("A")), line(1, chunk.format("B"))]
+    assert deliver(job, arrivals) == [(1, False, 2, True, "AB", 0)]
 
 
 def test_a_backfill_streams_a_table_of_many_files_in_place_and_only_once(spark, odd_dir, tmp_path):
@@ -124,11 +131,12 @@ def test_a_repeated_backfill_takes_in_just_the_new_files(spark, odd_dir, tmp_pat
     assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) > 3
 
 
-def test_a_partitioned_table_can_be_backfilled(spark, odd_dir, tmp_path):
+def test_a_partitioned_table_is_backfilled_in_place(spark, odd_dir, tmp_path):
     evals = read_table(spark, odd_dir, "evals").selectExpr("*", "pmod(row_id, 2) AS day")
-    evals.write.partitionBy("day").parquet(f"{tmp_path}/evals.parquet")
-    totals = scores.stream_model_stats(spark, str(tmp_path))
+    evals.repartition(2).write.partitionBy("day").parquet(f"{tmp_path}/evals.parquet")
+    totals = scores.stream_model_stats(spark, str(tmp_path), f"{tmp_path}/job")
     assert_matches_sql(totals, odd_dir, scores.STREAM_MODEL_STATS_SQL)
+    assert not (tmp_path / "job" / "inbox").exists()
 
 
 def test_a_file_written_long_ago_still_counts(spark, tmp_path):
