@@ -158,8 +158,10 @@ def deal_out(
     """Send the numbered pieces of each group to consecutive tasks, and give a window on a piece.
 
     Hashing so few and so large pieces would hand some tasks three of them and others none.
+    Without groups, piece 0 goes to the first task.
     """
-    task = F.pmod(F.hash(F.lit(0), *map(column, by)) + column(piece).cast("long"), F.lit(tasks))
+    first = F.hash(*map(column, by)) if by else F.lit(0)
+    task = F.pmod(first + column(piece).cast("long"), F.lit(tasks))
     dealt = df.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task")
     return dealt, Window.partitionBy("_task", *map(column, by), piece).orderBy(*map(column, order))
 

@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from scoreloom.plans import rankings, reports, selection
 from scoreloom.plans.replies import DECODED_CALLS_SQL
@@ -78,6 +79,18 @@ def test_without_metadata_both_reports_hold_the_rows_in_order(spark, odd_dir, tm
     assert csv_rows(f"{report.folder}/report_csv", SCORES.names) == as_text(expected)
 
 
+def test_both_reports_share_one_pass_over_the_joined_rows(spark, score_folder, tmp_path, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda score: computed.add(1) or score, "long")
+
+    def enrich(answers, *_):
+        return answers.withColumn("score", counted("score"))
+
+    monkeypatch.setattr(reports, "enrich_optional", enrich)
+    reports.write_eval_report(spark, score_folder, f"{tmp_path}/out")
+    assert computed.value == 3
+
+
 def test_unreadable_metadata_fails_and_leaves_the_earlier_report(spark, score_folder, tmp_path):
     output = f"{tmp_path}/out"
     earlier = reports.write_eval_report(spark, score_folder, output)
