@@ -2,12 +2,11 @@
 
 One-hot coefficients for that many levels would not fit on one machine. Each level gets its
 smoothed mean target instead, kept in a table and joined to the rows, and MLlib learns one weight
-per factor on top of those. The weights are learned on a tuning fifth of the rows from the means
-of the other rows, so that no row's own target leaks into its inputs.
+per factor on top of those. The weights are learned on all rows, each from the means of the folds
+that it is not in, so that no row's own target leaks into its inputs.
 """
 
 import json
-import logging
 import math
 import operator
 from collections.abc import Sequence
@@ -18,16 +17,16 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from scoreloom.functions.columns import column
 from scoreloom.operators.salting import join_lookup
 from scoreloom.schemas import DOUBLE, LONG, schema_of
 from scoreloom.sources import storage
 
-log = logging.getLogger(__name__)
-
 _TALLY = schema_of(rows=LONG, sum=DOUBLE)
-_LEVELS = schema_of(level=LONG, all_rows=_TALLY, without_tuning=_TALLY)
+_LEVELS = schema_of(level=LONG, all_rows=_TALLY, folds=ArrayType(_TALLY))
+_FOLDS = 5
 
 # A level's mean is pulled towards the overall mean as if by this many further rows.
 _SMOOTHING_ROWS = 5
@@ -59,25 +58,22 @@ class EffectModel:
         binary: bool = False,
     ) -> "EffectModel":
         """Fit and save a model. Null is a level like any other. Put the largest factor last."""
-        is_tuning = F.pmod(F.xxhash64(*map(column, training.columns)), F.lit(5)) == 0
-        rows = training.withColumns({"_target": target.cast("double"), "_tuning": is_tuning})
+        fold = F.pmod(F.xxhash64(*map(column, training.columns)), F.lit(_FOLDS)).cast("int")
+        rows = training.withColumns({"_target": target.cast("double"), "_fold": fold})
         _tally_levels(rows, factors).write.partitionBy("factor").parquet(f"{folder}/levels")
-        tuned = F.when(F.col("_tuning"), F.col("_target"))
         seen = rows.agg(
             F.count("*").alias("rows"),
             F.zeroifnull(F.avg("_target")).alias("mean"),
             F.array(F.zeroifnull(F.min("_target")), F.zeroifnull(F.max("_target"))).alias("range"),
-            F.when(F.min(tuned) < F.max(tuned), F.count(tuned)).alias("tuning_rows"),
         ).first()
         mean, centre, limits = seen.mean, seen.mean, seen.range
         if binary:
             mean = (seen.mean * seen.rows + 1) / (seen.rows + 2)
             centre, limits = math.log(mean / (1 - mean)), [-_MAX_LOG_ODDS, _MAX_LOG_ODDS]
-        model = cls(folder, list(factors), binary, mean, limits, [1.0] * len(factors), centre)
-        if seen.tuning_rows:
-            model = model._with_fitted_weights(rows.filter("_tuning"), seen.tuning_rows)
-        else:
-            log.warning("%d training rows are too few or too alike to fit weights", seen.rows)
+        model = cls(folder, list(factors), binary, mean, limits, [0.0] * len(factors), centre)
+        # A target that never varies is best fitted by no weights at all.
+        if seen.range[0] < seen.range[1]:
+            model = model._with_fitted_weights(rows, seen.rows)
         settings = {name: value for name, value in asdict(model).items() if name != "folder"}
         storage.create_text(training.sparkSession, f"{folder}/model.json", json.dumps(settings))
         return model
@@ -89,7 +85,7 @@ class EffectModel:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the expected target. An unseen level has no effect, and no chance is 0 or 1."""
-        joined, effects = self._effects(rows, "all_rows")
+        joined, effects = self._effects(rows)
         linear = sum(map(operator.mul, effects, self.weights), F.lit(self.intercept))
         lowest, highest = map(F.lit, self.limits)
         bounded = F.least(F.greatest(linear, lowest), highest)
@@ -99,23 +95,29 @@ class EffectModel:
     def _link(self, mean: Column) -> Column:
         return F.log(mean / (1 - mean)) if self.binary else mean
 
-    def _effects(self, rows: DataFrame, tally: str) -> tuple[DataFrame, list[Column]]:
-        """Join one of the two tallies of each factor's levels, and give each factor's effect."""
+    def _effects(
+        self, rows: DataFrame, left_out: Column | None = None
+    ) -> tuple[DataFrame, list[Column]]:
+        """Join each factor's levels and give its effect, measured without the fold ``left_out``."""
         spark, effects = rows.sparkSession, []
         for i, factor in enumerate(self.factors):
             # Read by its own folder, a small factor is known to be small and gets broadcast.
             folder, level, seen = f"{self.folder}/levels/factor={i}", f"_level{i}", f"_seen{i}"
             stored = [folder] if storage.exists(spark, folder) else []
-            known = storage.read_folders(spark, stored, _LEVELS).select("level", tally)
+            tallies = F.struct("all_rows") if left_out is None else F.struct("all_rows", "folds")
+            known = storage.read_folders(spark, stored, _LEVELS).select("level", tallies)
             keyed = rows.withColumn(level, _level(factor))
             rows = join_lookup(keyed, known.toDF(level, seen), level)
-            count, total = F.zeroifnull(f"{seen}.rows"), F.zeroifnull(f"{seen}.sum")
+            count, total = (F.zeroifnull(f"{seen}.all_rows.{name}") for name in _TALLY.names)
+            if left_out is not None:
+                own = F.col(f"{seen}.folds")[left_out]
+                count, total = count - own["rows"], total - F.zeroifnull(own["sum"])
             smoothed = (total + _SMOOTHING_ROWS * self.mean) / (count + _SMOOTHING_ROWS)
             effects.append(self._link(smoothed) - self._link(F.lit(self.mean)))
         return rows, effects
 
     def _with_fitted_weights(self, rows: DataFrame, count: int) -> "EffectModel":
-        joined, effects = self._effects(rows, "without_tuning")
+        joined, effects = self._effects(rows, left_out=F.col("_fold"))
         names = [f"effect{i}" for i in range(len(effects))]
         assembler = VectorAssembler(inputCols=names, outputCol="features")
         # Standardising would let an effect that barely varies take a huge weight unpenalised.
@@ -133,13 +135,11 @@ def _tally_levels(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
         return F.struct(F.count(target).alias("rows"), F.sum(target).alias("sum"))
 
     levels = F.posexplode(F.array(*map(_level, factors))).alias("factor", "level")
+    folds = [tally(F.when(F.col("_fold") == fold, F.col("_target"))) for fold in range(_FOLDS)]
     return (
-        rows.select(levels, "_target", "_tuning")
+        rows.select(levels, "_target", "_fold")
         .groupBy("factor", "level")
-        .agg(
-            tally(F.col("_target")).alias("all_rows"),
-            tally(F.when(~F.col("_tuning"), F.col("_target"))).alias("without_tuning"),
-        )
+        .agg(tally(F.col("_target")).alias("all_rows"), F.array(*folds).alias("folds"))
     )
 
 
