@@ -1,6 +1,6 @@
 """Collections of XLSX workbooks as typed tables. Each task opens its own share of the files."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from scoreloom.functions.sheet_cells import TEXT_MARK, cell_value
-from scoreloom.schemas import LONG, TEXT, schema_of
+from scoreloom.functions.sheet_cells import BOOLEAN_MARK, NUMBER_MARK, TEXT_MARK, cell_value
+from scoreloom.schemas import BOOLEAN, DOUBLE, LONG, TEXT, schema_of
 from scoreloom.sources.tables import read_files
 from scoreloom.sources.xlsx import first_sheet_rows
 
 _HEADER_INDEX = -1
 _ROWS_PER_BATCH = 4096
+_SHEET_COLUMNS = 16_384
 
 
 def read_workbooks(spark: SparkSession, location: str) -> DataFrame:
@@ -34,22 +35,25 @@ def open_workbooks(files: DataFrame, schema: T.StructType, verbatim: bool = Fals
     Columns are found by name, and absent ones are null. ``row_index`` is the sheet row number
     minus 2. Unless read ``verbatim``, empty text is null and rows without content are left out.
     The header row lists the names in ``header``; if the file is unreadable, it names the
-    ``problem`` and is the file's only row.
+    ``problem`` and is the file's only row. An empty schema gives header rows alone.
     """
-    names, texts = schema.names, T.ArrayType(TEXT)
-    key = files.schema["workbook_id"].dataType
+    cells = _map_files(files, lambda content: _sheet_rows(content, schema.names, verbatim))
+    values = [cell_value(F.get("cells", i), f.dataType).alias(f.name) for i, f in enumerate(schema)]
+    return cells.select("workbook_id", "row_index", *values, "header", "problem")
+
+
+def _map_files(files: DataFrame, read: Callable[[bytes], Iterable[tuple]]) -> DataFrame:
+    """The ``(row_index, problem, header, cells)`` that ``read`` finds in each file."""
+    key, texts = files.schema["workbook_id"].dataType, T.ArrayType(TEXT)
     opened = schema_of(workbook_id=key, row_index=LONG, problem=TEXT, header=texts, cells=texts)
     arrow_schema = to_arrow_schema(opened)
 
     def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for workbook_id, content in zip(batch[0].to_pylist(), batch[1]):
-                rows = _sheet_rows(content.as_py() or b"", names, verbatim)
-                yield from _all_or_problem(workbook_id, rows, arrow_schema)
+                yield from _all_or_problem(workbook_id, read(content.as_py() or b""), arrow_schema)
 
-    cells = files.select("workbook_id", "content").mapInArrow(open_files, opened)
-    values = [cell_value(F.get("cells", i), f.dataType).alias(f.name) for i, f in enumerate(schema)]
-    return cells.select("workbook_id", "row_index", *values, "header", "problem")
+    return files.select("workbook_id", "content").mapInArrow(open_files, opened)
 
 
 def _sheet_rows(content: bytes, names: Sequence[str], verbatim: bool) -> Iterator[tuple]:
@@ -62,7 +66,7 @@ def _sheet_rows(content: bytes, names: Sequence[str], verbatim: bool) -> Iterato
             header = {place: cell[1:] for place, cell in sorted(cells.items())}
             first_place = {name: place for place, name in reversed(header.items())}
             places = [first_place.get(name) for name in names]
-        elif cells or verbatim:
+        elif names and (cells or verbatim):
             yield number - 2, None, None, [cells.get(place) for place in places]
     yield _HEADER_INDEX, None, list(header.values()), None
 
@@ -92,6 +96,55 @@ def unreadable_workbooks(opened: DataFrame) -> DataFrame:
     return opened.filter(F.col("problem").isNotNull()).select("workbook_id", "problem")
 
 
-def scan_workbooks(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    """The sheet rows of all readable workbooks at a location. A missing location is an error."""
-    return sheet_rows(open_workbooks(read_workbooks(spark, location), schema))
+def infer_sheet_schema(files: DataFrame) -> T.StructType:
+    """The named columns of all readable workbooks, each typed by all of its cells.
+
+    Whole numbers among other numbers are doubles. Any other mix is an error, since a column's type
+    would then hide some cells; declare a schema to choose.
+    """
+    headers = _map_files(files, _column_types)
+    columns = headers.select(F.posexplode("header").alias("place", "name"), "cells")
+    seen = columns.withColumn("type", F.explode(F.split(F.col("cells")[F.col("place")], " ")))
+    found = seen.groupBy("name").agg(F.min("place").alias("place"), F.collect_set("type"))
+    listed = found.orderBy("place", "name").take(_SHEET_COLUMNS + 1)
+    if len(listed) > _SHEET_COLUMNS:
+        raise ValueError("the workbooks have more different columns than a sheet can hold")
+    schema = T.StructType()
+    for name, _, types in listed:
+        kinds = set(types) - {"", LONG.simpleString() if DOUBLE.simpleString() in types else ""}
+        if len(kinds) > 1:
+            raise ValueError(f"column {name!r} mixes the types {sorted(kinds)}")
+        schema.add(name, T.DataType.fromDDL(kinds.pop()) if kinds else TEXT)
+    return schema
+
+
+def _column_types(content: bytes) -> Iterator[tuple]:
+    """A header row whose cells name the types found below each heading."""
+    header, types = {}, {}
+    for number, row in first_sheet_rows(content):
+        cells = {place: cell for place, cell in sorted(row.items()) if cell != TEXT_MARK}
+        if number == 1:
+            header, types = cells, {place: set() for place in cells}
+        else:
+            for place in cells.keys() & types.keys():
+                types[place].add(_cell_type(cells[place]).simpleString())
+    names = [cell[1:] for cell in header.values()]
+    yield _HEADER_INDEX, None, names, [" ".join(found) for found in types.values()]
+
+
+def _cell_type(cell: str) -> T.DataType:
+    if cell[0] != NUMBER_MARK:
+        return BOOLEAN if cell[0] == BOOLEAN_MARK else TEXT
+    value = float(cell[1:])
+    return LONG if value.is_integer() and abs(value) < 2**63 else DOUBLE
+
+
+def scan_workbooks(
+    spark: SparkSession, location: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """The sheet rows of all readable workbooks at a location. A missing location is an error.
+
+    Without a schema, one more pass over the files infers it.
+    """
+    files = read_workbooks(spark, location)
+    return sheet_rows(open_workbooks(files, infer_sheet_schema(files) if schema is None else schema))

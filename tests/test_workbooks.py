@@ -14,10 +14,10 @@ from scoreloom.sources import workbook_sink
 from scoreloom.sources.versions import current_folder
 from scoreloom.sources.workbook_scan import scan_workbooks
 from scoreloom.sources.workbook_sink import read_back, sink_keyed_workbooks, sink_workbooks
-from scoreloom.sources.xlsx import write_workbook
+from scoreloom.sources.xlsx import CONTINUATION_SHEET, write_workbook
 from tests.brute_force import result_sheet
 from tests.support import assert_same_rows, frame, rows, stored_records
-from tests.workbook_files import read_sheet, zip_workbook
+from tests.workbook_files import build_workbook, read_sheet, zip_workbook
 
 AWKWARD = st.lists(
     st.sampled_from([*'a 答🙂&<>"=\r\n\t\x00\x1f_', "_x0041_", "_x005F", "]]>", chr(0xFFFF)]),
@@ -168,3 +168,23 @@ def test_a_task_that_dies_while_writing_leaves_no_partial_file(spark, tmp_path,
     left = sorted(path for path in (tmp_path / "out").iterdir() if path.name != "manifest")
     assert [path.name for path in left] == sorted(entry[2] for entry in manifest)
     assert [read_sheet(path.read_bytes()) for path in left] == [[["id"], [1]], [["id"], [2]]]
+
+
+def test_a_foreign_sheet_is_not_taken_for_continued_cells(spark, tmp_path):
+    cells = '<row><c t="str"><v>n</v></c></row><row><c><v>7</v></c></row>'
+    (tmp_path / "a.xlsx").write_bytes(zip_workbook(cells, second_tab=CONTINUATION_SHEET))
+    assert rows(scan_workbooks(spark, str(tmp_path), schema_of(n=LONG)).select("n")) == [(7,)]
+
+
+def test_a_schema_is_inferred_from_all_workbooks(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(build_workbook([["n", "x", "问.题"], [200.0, 1, "q"]]))
+    (tmp_path / "b.xlsx").write_bytes(build_workbook([["n", "x", "ok", "none"], ["", 1.5, True]]))
+    (tmp_path / "c.xlsx").write_text("not a workbook")
+    table = scan_workbooks(spark, str(tmp_path)).drop("workbook_id", "row_index")
+    assert table.columns == ["n", "x", "ok", "问.题", "none"]
+    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "boolean", "string", "string"]
+    assert_same_rows(table, [(200, 1.0, None, "q", None), (None, 1.5, True, None, None)])
+
+    (tmp_path / "d.xlsx").write_bytes(build_workbook([["ok"], ["yes"]]))
+    with pytest.raises(ValueError, match="'ok' mixes"):
+        scan_workbooks(spark, str(tmp_path))

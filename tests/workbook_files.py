@@ -20,15 +20,15 @@ def _links(*targets: tuple[str, str]) -> str:
     return f'<Relationships xmlns="{namespace}">{entries}</Relationships>'
 
 
-def zip_workbook(rows_xml: str, strings_xml: str = "") -> bytes:
+def zip_workbook(rows_xml: str, strings_xml: str = "", second_tab: str = "b") -> bytes:
     """A workbook whose first tab is stored as the second sheet file, behind a decoy."""
     decoy = '<row r="1"><c r="A1" t="inlineStr"><is><t>decoy</t></is></c></row>'
     parts = {
         "_rels/.rels": _links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": (
             f'<workbook xmlns="{_MAIN}" xmlns:r="{_ROLES}"><sheets>'
-            '<sheet name="结果" sheetId="2" r:id="id1"/><sheet name="b" sheetId="1" r:id="id0"/>'
-            "</sheets></workbook>"
+            '<sheet name="结果" sheetId="2" r:id="id1"/>'
+            f'<sheet name="{second_tab}" sheetId="1" r:id="id0"/></sheets></workbook>'
         ),
         "xl/_rels/workbook.xml.rels": _links(
             ("worksheet", "worksheets/sheet1.xml"),
