@@ -101,7 +101,7 @@ def check_success_tokens() -> Check:
 
 def check_total_tokens() -> Check:
     """The calls used some tokens."""
-    tokens = F.when(F.col(_IS_CALL), F.col("tokens").cast("double"))
+    tokens = F.when(F.col(_IS_CALL), F.col("tokens").cast("decimal(38,0)"))
     return Check("total_tokens", total(tokens), 0, operator.gt)
 
 

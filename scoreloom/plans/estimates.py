@@ -14,10 +14,14 @@ from scoreloom.sources.versions import output_location, publish_table
 TOKEN_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
-def approx_token_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 2_000) -> DataFrame:
-    """Quartiles and tail of each model's token use, at most ``1 / accuracy`` off in rank."""
+def approx_token_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 4_096) -> DataFrame:
+    """Quartiles and tail of each model's token use, from a sketch of its exact values.
+
+    The sketch is a KLL sample. In 99 cases of 100, a rank is less than ``3 / accuracy`` off.
+    """
     metered = filter_present(read_table(spark, data_dir, "evals"), "tokens")
-    estimates = F.percentile_approx("tokens", list(TOKEN_QUANTILES.values()), accuracy)
+    sketch = F.kll_sketch_agg_bigint("tokens", accuracy)
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(TOKEN_QUANTILES.values())))
     return groups(metered, ["model"]).agg(
         F.count("*").alias("value_count"),
         *[estimates[i].alias(name) for i, name in enumerate(TOKEN_QUANTILES)],

@@ -31,6 +31,11 @@ def test_quantiles_are_own_values_near_their_rank(spark, data_dir):
             assert first <= last and first - slack <= share * count <= last + slack
 
 
+def test_quantiles_keep_counts_that_no_double_can_hold(spark, tmp_path):
+    data_dir = write_tables(tmp_path, evals=[{"row_id": 1, "model": "m", "tokens": 2**53 + 1}])
+    assert rows(estimates.approx_token_quantiles(spark, data_dir)) == [("m", 1, *[2**53 + 1] * 4)]
+
+
 def test_prompt_coverage_is_within_five_percent(spark, data_dir):
     sql = """
         SELECT DISTINCT model, category, count(*) OVER cell, count(DISTINCT prompt_id) OVER cell,
