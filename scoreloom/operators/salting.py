@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from scoreloom.functions.columns import column
 from scoreloom.session import fits_broadcast, shuffle_partitions
 
-_MAX_SALTED_KEYS = 4096
+# A key is salted if it has more than this share of what one task would get of the whole work.
+_SHARE_OF_A_TASK = 1 / 16
 
 
 def join_many_to_many(
@@ -40,17 +41,17 @@ def _join_salted(
     left: DataFrame, right: DataFrame, on: str, how: str, sizes: DataFrame, rows_per_piece: int
 ) -> DataFrame:
     spark = left.sparkSession
-    heaviest = (
-        sizes.filter(F.greatest("left", "right") > rows_per_piece)
-        .orderBy(F.desc(F.col("left").cast("double") * F.col("right")))
-        .limit(_MAX_SALTED_KEYS)
-        .select(column(on).alias("_key"), F.struct("left", "right").alias("_rows"))
+    partitions, salted_key = shuffle_partitions(spark), [on, "_left", "_right"]
+    work = (F.col("left") + 1.0) * (F.col("right") + 1.0)
+    # At most partitions / _SHARE_OF_A_TASK keys can each hold so large a share.
+    is_heavy = work > sizes.agg(F.sum(work)).scalar() * (_SHARE_OF_A_TASK / partitions)
+    heaviest = sizes.filter(is_heavy & (F.greatest("left", "right") > rows_per_piece)).select(
+        column(on).alias("_key"), F.struct("left", "right").alias("_rows")
     )
     found = heaviest.toArrow()
     if not found.num_rows:
         return left.join(right, on, how)
     heavy = F.broadcast(spark.createDataFrame(found, heaviest.schema))
-    partitions, salted_key = shuffle_partitions(spark), [on, "_left", "_right"]
 
     def pieces(side: str) -> Column:
         needed = F.ceil(F.col("_rows")[side] / rows_per_piece)
