@@ -85,9 +85,14 @@ def filter_expr(df: DataFrame, text: str) -> DataFrame:
     return df.filter(parse_condition(df, text))
 
 
+def contains_pattern(name: str, pattern: str) -> Column:
+    """Whether a Java regular expression is found in a column's text. Case matters."""
+    return column(name).rlike(pattern)
+
+
 def filter_contains(df: DataFrame, name: str, pattern: str) -> DataFrame:
-    """The rows in whose text a Java regular expression is found. Case matters."""
-    return df.filter(column(name).rlike(pattern))
+    """The rows in whose text a pattern is found."""
+    return df.filter(contains_pattern(name, pattern))
 
 
 def match_conditions(df: DataFrame, conditions: Sequence[Column], name: str) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.columns import column
 from scoreloom.functions.text import replace_text
 from scoreloom.operators import aggregates, filters, ordering
 from scoreloom.operators.filters import HIGH_SCORE
@@ -75,7 +74,7 @@ def filter_by_pattern(
     ),
 ) -> DataFrame:
     """The answers that match each of several (column, regular expression) pairs, in one scan."""
-    searches = [column(name).rlike(pattern) for name, pattern in patterns]
+    searches = [filters.contains_pattern(name, pattern) for name, pattern in patterns]
     return filters.match_conditions(scored_answers(spark, data_dir), searches, "pattern_no")
 
 
