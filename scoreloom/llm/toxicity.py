@@ -15,23 +15,29 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm import ragged
 from scoreloom.llm.corpus import valid_text
+from scoreloom.llm.weighted_minhash import Shingles
 from scoreloom.llm.words import word_hashes
 from scoreloom.sources import storage
 
 _WINDOW_WORDS = 24
-_MAX_SAVING = 16
+_PASSAGE_WINDOWS = 16
+_MAX_SAVING = 12
+_SKETCH_SHINGLES = 9
 _MIN_ENRICHMENT = 8
 _CALIBRATION_ONE_IN = 3
 _RIDGE = 0.02
 _SLICE_BYTES = 2 << 20
 # Zeros around a window keep zstandard from storing it uncompressed and from skipping its end.
 _PADDING = bytes(32)
+# A text's windows; and for each threshold, the suspect ones in all and in its worst passage.
+_PROFILE = np.dtype([("windows", "i4"), ("suspect", "i4", _MAX_SAVING), ("peak", "i4", _MAX_SAVING)])
 
 
 @dataclass(frozen=True)
@@ -42,17 +48,26 @@ class Dictionaries:
     ordinary: bytes
 
     def profiles(self, batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
-        """A row per text: its windows, then those in which the toxic one saves 1, 2, ... bytes."""
+        """Per text, in how many windows the toxic dictionary saves 1, 2, ... bytes or more."""
         compressors = [_compressor(self.toxic), _compressor(self.ordinary)]
         for texts in ragged.in_slices(batches, _SLICE_BYTES):
-            windows, owner = _coded_windows(texts)
+            windows, counts = _coded_windows(texts)
             toxic, ordinary = (
                 np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
                 for compressor in compressors
             )
-            by_saving = np.zeros((len(texts), _MAX_SAVING + 1), np.int64)
-            np.add.at(by_saving, (owner, np.clip(ordinary - toxic, 0, _MAX_SAVING)), 1)
-            yield by_saving[:, ::-1].cumsum(axis=1)[:, ::-1]
+            yield _profiles(ordinary - toxic, counts)
+
+
+def _profiles(savings: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    bounds, ends = ragged.offsets_of(counts), np.arange(1, len(savings) + 1)
+    so_far = np.cumsum(np.append(0, savings)[:, None] > np.arange(_MAX_SAVING), axis=0)
+    starts = np.maximum(ends - _PASSAGE_WINDOWS, np.repeat(bounds[:-1], counts))
+    peaks = np.maximum.reduceat(so_far[ends] - so_far[starts], bounds[:-1][counts > 0])
+    profiles = np.zeros(len(counts), _PROFILE)
+    profiles["windows"], profiles["suspect"] = counts, np.diff(so_far[bounds], axis=0)
+    profiles["peak"][counts > 0] = peaks
+    return profiles
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -67,10 +82,9 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 def _coded_windows(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
     codes, bounds = word_hashes(texts, with_symbols=False)
     counts = -(-np.diff(bounds) // _WINDOW_WORDS)
-    owner = ragged.owners(counts)
-    starts = bounds[owner] + ragged.ranges(0, counts) * _WINDOW_WORDS
+    starts = np.repeat(bounds[:-1], counts) + ragged.ranges(0, counts) * _WINDOW_WORDS
     windows = ragged.pack(codes, np.append(starts, len(codes))).to_numpy(zero_copy_only=False)
-    return [_PADDING + window + _PADDING for window in windows], owner
+    return [_PADDING + window + _PADDING for window in windows], counts
 
 
 @dataclass(frozen=True)
@@ -107,7 +121,8 @@ def train_toxicity(
 
     ``docs`` has ``doc_id`` and ``text``, and ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Other
     columns, null ids and null labels are ignored. An id or a text that is repeated counts once, as
-    toxic if any label says so. Without toxic examples every text scores below 0.5.
+    toxic if any label says so, and one example stands for its near copies. Without toxic examples
+    every text scores below 0.5.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -116,7 +131,7 @@ def train_toxicity(
     examples = labelled.groupBy(valid_text().alias("text")).agg(F.max("toxic").alias("toxic"))
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_ONE_IN)) == 0
     with storage.scratch_tables(docs.sparkSession) as store:
-        examples = store(examples.withColumn("calibrates", calibrates))
+        examples = _without_near_copies(store(examples), store).withColumn("calibrates", calibrates)
         tallies = "word long, toxic boolean, calibrates boolean, texts long"
         words = store(examples.mapInArrow(_tally_words, tallies))
         # With more examples there are more words that lean one way by chance.
@@ -127,6 +142,27 @@ def train_toxicity(
     return ToxicityModel(final, min_saving, weights)
 
 
+def _without_near_copies(examples: DataFrame, store: storage.Store) -> DataFrame:
+    """The examples that are the first of their class to have most of their least shingle hashes.
+
+    Otherwise every word of one much-copied toxic text would look toxic.
+    """
+
+    @F.arrow_udf("array<long>")
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in ragged.in_slices(batches, _SLICE_BYTES):
+            shingles = Shingles.of(texts, width=5)
+            hashes = pa.ListArray.from_arrays(shingles.offsets, shingles.keys.view(np.int64))
+            yield pc.list_slice(hashes, 0, _SKETCH_SHINGLES)
+
+    named = examples.withColumn("name", F.xxhash64("text"))
+    sketched = named.select("name", "toxic", sketch("text").alias("hashes"))
+    held = sketched.select("*", F.size("hashes").alias("size"), F.explode("hashes").alias("hash"))
+    firsts = held.groupBy("toxic", "hash").agg(F.min(F.struct("name", "size")).alias("first"))
+    originals = firsts.groupBy("first").count().filter("2 * count > first.size").select("first.name")
+    return named.join(F.broadcast(store(originals)), "name", "semi").drop("name")
+
+
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each class and fold a word occurs, added up slice by slice."""
     for batch in batches:
@@ -178,12 +214,11 @@ def _calibrate(examples: DataFrame, dictionaries: Dictionaries) -> tuple[int, tu
     @F.arrow_udf("binary")
     def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in dictionaries.profiles(batches):
-            yield ragged.pack(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
+            yield ragged.pack(rows, np.arange(len(rows) + 1))
 
     measured = examples.select(profile("text").alias("profile"), "toxic").toArrow()
-    profiles = ragged.unpack(measured["profile"], np.int64)[0].reshape(-1, _MAX_SAVING + 1)
     # The empty text is always an ordinary example, so that there is at least one.
-    profiles = np.vstack([profiles, np.zeros(_MAX_SAVING + 1)])
+    profiles = np.append(ragged.unpack(measured["profile"], _PROFILE)[0], np.zeros(1, _PROFILE))
     toxic = np.append(measured["toxic"].to_numpy(), False).astype(float)
     fits = {n: _fit_curve(_features(profiles, n), toxic) for n in range(1, _MAX_SAVING + 1)}
     min_saving = min(fits, key=lambda n: fits[n][0])
@@ -191,9 +226,9 @@ def _calibrate(examples: DataFrame, dictionaries: Dictionaries) -> tuple[int, tu
 
 
 def _features(profiles: np.ndarray, min_saving: int) -> np.ndarray:
-    windows, suspect = profiles[:, 0], profiles[:, min_saving]
-    share = suspect / np.maximum(windows, 1)
-    return np.column_stack([np.ones(len(share)), np.log1p(suspect), np.sqrt(share)])
+    suspect, peak = (profiles[name][:, min_saving - 1] for name in ("suspect", "peak"))
+    share = suspect / np.maximum(profiles["windows"], 1)
+    return np.column_stack([np.ones(len(share)), np.log1p(peak), np.sqrt(share)])
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
