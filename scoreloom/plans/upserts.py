@@ -25,6 +25,7 @@ class LatestScores:
     """The current score per model and prompt, and a quarantine of the rows that lack either."""
 
     _KEY = ["prompt_id", "model"]
+    _RECENCY = ["scored_at", "row_id"]
     _VALUES = ["row_id", "category", "score", "passed", "tokens", "scored_at"]
 
     def __init__(self, spark: SparkSession, location: str):
@@ -38,7 +39,7 @@ class LatestScores:
         """Apply rows shaped like ``evals``. A late, older row never replaces a newer one."""
         self.quarantine.merge(load.filter("model IS NULL OR prompt_id IS NULL"))
         keyed = filter_present(load, *self._KEY).select(*self.scores.schema.names)
-        self.scores.merge(keyed, lambda rows: best_per_key(rows, self._KEY, ["scored_at", "row_id"]))
+        self.scores.merge(keyed, lambda rows: best_per_key(rows, self._KEY, self._RECENCY))
 
 
 UPSERT_LATEST_SCORES_SQL = """

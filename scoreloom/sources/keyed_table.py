@@ -25,8 +25,8 @@ class KeyedTable:
     """One row per key. A change is published in one step, so a stop leaves the earlier table.
 
     ``key_range`` numbers ranges of the first key, which are dealt in turn to ``buckets`` buckets.
-    With a key that grows over time, a load thus touches a few buckets, and each late row at most one
-    more. Neither value may change once the table holds rows.
+    With a key that grows over time, a load thus touches a few buckets, and each late row at most
+    one more. Neither value may change once the table holds rows.
     """
 
     spark: SparkSession
@@ -62,7 +62,7 @@ class KeyedTable:
             self._replace(touched, combine(both))
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` and remove the other keys in ``delete``. No key may be null."""
+        """Insert or replace ``rows`` and remove the other keys in ``delete``. No key is null."""
         with scratch_tables(self.spark) as store:
             rows = store(rows.select(*self.schema.names))
             keys = rows.select(*self.keys)

@@ -72,7 +72,7 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def empty_files(scan: DataFrame) -> DataFrame | None:
-    """The ``path`` of each file of no bytes, which a ``binaryFile`` scan lists but has no row for."""
+    """The ``path`` of each file of no bytes, which a ``binaryFile`` scan lists but skips."""
     spark, listed = scan.sparkSession, scan._jdf.inputFiles()
     if len(listed) == scan.count():
         return None

@@ -58,7 +58,8 @@ def published_folders(
 ) -> list[str]:
     """The folders of the output, or of some of its partitions; none before the first run."""
     _, names = _latest(spark, location)
-    return [f"{location}/{it}" for it in names if partitions is None or _last_part(it) in partitions]
+    wanted = [name for name in names if partitions is None or _last_part(name) in partitions]
+    return [f"{location}/{name}" for name in wanted]
 
 
 def current_folder(spark: SparkSession, location: str) -> str:

@@ -147,4 +147,6 @@ def scan_workbooks(
     Without a schema, one more pass over the files infers it.
     """
     files = read_workbooks(spark, location)
-    return sheet_rows(open_workbooks(files, infer_sheet_schema(files) if schema is None else schema))
+    if schema is None:
+        schema = infer_sheet_schema(files)
+    return sheet_rows(open_workbooks(files, schema))

@@ -79,7 +79,7 @@ def test_without_metadata_both_reports_hold_the_rows_in_order(spark, odd_dir, tm
     assert csv_rows(f"{report.folder}/report_csv", SCORES.names) == as_text(expected)
 
 
-def test_both_reports_share_one_pass_over_the_joined_rows(spark, score_folder, tmp_path, monkeypatch):
+def test_both_reports_share_one_pass_over_the_rows(spark, score_folder, tmp_path, monkeypatch):
     computed = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda score: computed.add(1) or score, "long")
 

@@ -1,4 +1,4 @@
-"""Jobs on a few made-up rows with ties, nulls and boundaries, against results worked out by hand."""
+"""Jobs on made-up rows with ties, nulls and boundaries, against results worked out by hand."""
 
 import json
 from datetime import date, datetime, timedelta
@@ -109,7 +109,8 @@ def test_call_error_breakdown(run):
 
 def test_token_spend(run):
     def body(tokens) -> str:
-        return json.dumps({"choices": [{"message": {"content": ""}}], "usage": {"total_tokens": tokens}})
+        choices = [{"message": {"content": ""}}]
+        return json.dumps({"choices": choices, "usage": {"total_tokens": tokens}})
 
     responses = table(
         "sent_at http_status body",
@@ -179,8 +180,8 @@ def test_reconcile_summary_rows(run):
 
 
 def test_answer_consistency(run):
-    said = [(1, "q", "z"), (1, "q", "Z"), (2, "q", "Z"), (2, "q", "z"), (3, "q", ""), (3, "q", None)]
-    said += [(1, "Q", "z"), (1, None, "z"), (1, None, "z")]
+    said = [(1, "q", "z"), (1, "q", "Z"), (2, "q", "Z"), (2, "q", "z")]
+    said += [(3, "q", ""), (3, "q", None), (1, "Q", "z"), (1, None, "z"), (1, None, "z")]
     results = table("batch_id question answer", *said, status="success")
     assert rows(run(batches.answer_consistency, call_results=results)) == [("q", 4, 2, 2, "z", 0.5)]
 
@@ -222,8 +223,8 @@ def test_top_models_per_category(run):
     scores = [("a", 100), ("a", 80), ("a", None), ("b", 90), ("c", 70), ("d", 70), ("e", 69)]
     evals = table("model score", *scores, (None, 100), category="")
     assert_same_rows(
-        run(rankings.top_models_per_category, evals=evals),
-        [("", "a", 1, 2, 90.0), ("", "b", 1, 1, 90.0), ("", "c", 3, 1, 70.0), ("", "d", 3, 1, 70.0)],
+        run(rankings.top_models_per_category, evals=evals).drop("category"),
+        [("a", 1, 2, 90.0), ("b", 1, 1, 90.0), ("c", 3, 1, 70.0), ("d", 3, 1, 70.0)],
     )
 
 
@@ -301,15 +302,14 @@ def test_baseline_comparison(run):
 
 
 def test_verdict_agreement(run):
-    graded = [("c", 80, True), ("c", 79, False), ("c", 79, True), ("c", 0, False), ("c", None, True)]
-    evals = table("category score passed", *graded, ("same", 90, True), (None, 90, True))
-    assert_same_rows(
-        run(reliability.verdict_agreement, evals=evals), [("c", 4, 0.75, 0.5), ("same", 1, 1.0, None)]
-    )
+    graded = [("c", 80, True), ("c", 79, False), ("c", 79, True), ("c", 0, False)]
+    graded += [("c", None, True), ("same", 90, True), (None, 90, True)]
+    found = run(reliability.verdict_agreement, evals=table("category score passed", *graded))
+    assert_same_rows(found, [("c", 4, 0.75, 0.5), ("same", 1, 1.0, None)])
 
 
 def test_prompt_discrimination(run):
-    scores = [(f"m{n}", *it) for n in range(5) for it in ((1, 20 * n), (2, 10 * n), (3, 4 - n), (4, 7))]
+    scores = [(f"m{n}", *it) for n in range(5) for it in enumerate([20 * n, 10 * n, 4 - n, 7], 1)]
     scores += [(f"rare{n}", prompt, n) for n in range(4) for prompt in (5, 6)]
     assert_same_rows(
         run(reliability.prompt_discrimination, evals=table("model prompt_id score", *scores)),
