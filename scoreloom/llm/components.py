@@ -14,18 +14,20 @@ from scoreloom.sources.storage import Store
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
-    """Each ``node`` of the links between ``a`` and ``b``, with a node that names its ``component``."""
+    """Each ``node`` of the links from ``a`` to ``b``, with a node that names its ``component``."""
     links, names = store(links.select("a", "b")), None
+    ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("near")) for x in "ab" for y in "ab"]
     for step in itertools.count():
         if links.isEmpty():
             break
-        pairs = [F.struct(F.col(x).alias("node"), F.col(y).alias("near")) for x in "ab" for y in "ab"]
-        around = links.select(F.inline(F.array(*pairs)))
-        least = F.min_by("near", F.struct(F.xxhash64(F.lit(step), "near"), "near")).alias("component")
+        around = links.select(F.inline(F.array(*ends)))
+        priority = F.struct(F.xxhash64(F.lit(step), "near"), "near")
+        least = F.min_by("near", priority).alias("component")
         one_away = store(around.groupBy("node").agg(least))
         two_away = store(rename(around, "near", one_away).groupBy("node").agg(least))
         names = two_away if names is None else store(rename(names, "component", two_away))
-        links = store(rename(rename(links, "a", two_away), "b", two_away).filter("a != b").distinct())
+        contracted = rename(rename(links, "a", two_away), "b", two_away)
+        links = store(contracted.filter("a != b").distinct())
     return links.toDF("node", "component") if names is None else names
 
 

@@ -10,6 +10,7 @@ suffix it induces follows (Bingmann, Fischer and Osipov, 2013).
 Everything proceeds in chunks, so memory does not grow with the shard.
 """
 
+import os
 import tempfile
 import weakref
 from collections.abc import Iterator, Sequence
@@ -45,6 +46,7 @@ class Workspace:
             weakref.finalize(array, self._release, size)
             return array
         self.spilled_bytes += size
+        os.makedirs(self._folder, exist_ok=True)
         with tempfile.TemporaryFile(dir=self._folder) as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=length))
 
@@ -100,7 +102,7 @@ class SuffixQueue:
 
 
 def suffix_array(text: np.ndarray, depth: int, space: Workspace) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes of some bytes in order, and what each shares with the one before, up to depth."""
+    """The suffixes of some bytes in order, and how much each shares with the last, up to depth."""
     if not len(text):
         return np.zeros(0, np.int64), np.zeros(0, np.int16)
     queue = _Level(text, 256, space).sort(_Prefixes(text, depth, space))
@@ -113,7 +115,8 @@ class _Prefixes:
 
     def __init__(self, text: np.ndarray, depth: int, space: Workspace):
         self._length, self._depth = len(text), depth
-        self._windows = sliding_window_view(space.join([text, np.zeros(depth, np.uint8)]), depth + 1)
+        padded = space.join([text, np.zeros(depth, np.uint8)])
+        self._windows = sliding_window_view(padded, depth + 1)
 
     def settle(self, queue: SuffixQueue, batch: slice) -> None:
         """Compare in the text where induction gave no value: valleys, and seams of the queue."""
@@ -199,7 +202,7 @@ class _Level:
         return downward
 
     def _sweep(self, queue: SuffixQueue, rising: bool, prefixes: _Prefixes | None) -> None:
-        """Take the suffixes in order, and queue each one's predecessor if it is of the given kind."""
+        """Take the suffixes in order, and queue those of their predecessors of the given kind."""
         for batch in queue.drain():
             before = queue.suffixes[batch] - 1
             keys = self._keys[before]

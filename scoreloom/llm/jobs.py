@@ -76,7 +76,9 @@ def pages_without_boilerplate(
     return drop_boilerplate(pages, max_ratio, min_pages)
 
 
-def plan_sequences(docs: DataFrame, capacity: int = 2048, tokenizer: str | None = None) -> DataFrame:
+def plan_sequences(
+    docs: DataFrame, capacity: int = 2048, tokenizer: str | None = None
+) -> DataFrame:
     """Pack documents by their token counts, keeping copies and documents of one source apart."""
     n_tokens = token_count("text", load_vocabulary(tokenizer)).alias("n_tokens")
     cluster = F.xxhash64(or_empty()).alias("cluster")
@@ -115,11 +117,11 @@ def url_verdicts(
     takes the label of the document that its page shows, where toxic or poor means blocked.
     """
     pages = read_corpus(spark, data_dir, "pages")
-    listed = from_records(spark, [dict(zip(LISTED_RULES.names, rule)) for rule in rules], LISTED_RULES)
+    listed = from_records(spark, [dict(zip(LISTED_RULES.names, it)) for it in rules], LISTED_RULES)
     with storage.scratch_tables(spark) as store:
         shown = store(pages.select("url", _longest_line(visible_lines("html"))))
-        by_content = shown.join(store(_labelled_lines(spark, data_dir)), "line")
-        labelled = listed_verdicts(shown, listed).join(by_content.drop("line").distinct(), "url", "full")
+        by_content = shown.join(store(_labelled_lines(spark, data_dir)), "line").drop("line")
+        labelled = listed_verdicts(shown, listed).join(by_content.distinct(), "url", "full")
         blocked = F.coalesce(F.col("verdict") == "block", "unwanted")
         mined = mine_rules(labelled.withColumn("blocked", blocked), mining)
     return judge_urls(pages, listed, mined)
@@ -140,8 +142,8 @@ LISTED_URL_VERDICTS_SQL = f"""
 
 def _longest_line(lines: Column) -> Column:
     """A hash of the longest line, by which a page is matched with the document that it shows."""
-    measured = F.transform(lines, lambda it: F.struct(F.octet_length(it), F.xxhash64(it).alias("hash")))
-    return F.array_max(measured)["hash"].alias("line")
+    measured = F.transform(lines, lambda line: F.struct(F.octet_length(line), line.alias("text")))
+    return F.xxhash64(F.array_max(measured)["text"]).alias("line")
 
 
 def _labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:

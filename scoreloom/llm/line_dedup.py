@@ -22,8 +22,8 @@ def drop_boilerplate(
 ) -> DataFrame:
     """Drop each line that is on more than ``max_ratio`` of its host's pages.
 
-    It must also be on ``min_pages`` pages, or a small site would lose all it has. Lines are compared
-    trimmed and count once per page; blank lines always stay.
+    It must also be on ``min_pages`` pages, or a small site would lose all it has. Lines are
+    compared trimmed and count once per page; blank lines always stay.
 
     ``pages`` has ``page_id``, ``url`` and ``text``; other columns are ignored. Every row counts as
     a page, whatever its id, and gives one row of ``page_id``, ``host``, ``text``, ``n_lines`` and

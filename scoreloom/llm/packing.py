@@ -65,7 +65,7 @@ def pack_documents(lengths: DataFrame, capacity: int = 2048, shard_pieces: int =
 
 
 def fill_sequences(plan: DataFrame, encoded: DataFrame) -> DataFrame:
-    """The planned sequences with their ``ids``, and the ``doc_ids`` and ``offsets`` of their pieces.
+    """The planned sequences with their ``ids``, and their pieces' ``doc_ids`` and ``offsets``.
 
     ``encoded`` has one row of ``doc_id`` and token ``ids`` per document.
     """
@@ -113,7 +113,7 @@ def _bits(values: pa.ChunkedArray) -> list[int]:
 
 
 def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[tuple[int, int]]:
-    """For each ``(size, source bit, cluster bit)`` in turn, its bin's number and its offset there."""
+    """For each ``(size, source bit, cluster bit)`` in turn, its bin and its offset there."""
     bins: list[_Bin] = []
     by_residual: list[tuple[int, int]] = []
     for size, source, cluster in pieces:

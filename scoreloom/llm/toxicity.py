@@ -24,6 +24,7 @@ from scoreloom.llm import ragged
 from scoreloom.llm.corpus import valid_text
 from scoreloom.llm.weighted_minhash import Shingles
 from scoreloom.llm.words import word_hashes
+from scoreloom.schemas import BOOLEAN, LONG, schema_of
 from scoreloom.sources import storage
 
 _WINDOW_WORDS = 24
@@ -37,7 +38,8 @@ _SLICE_BYTES = 2 << 20
 # Zeros around a window keep zstandard from storing it uncompressed and from skipping its end.
 _PADDING = bytes(32)
 # A text's windows; and for each threshold, the suspect ones in all and in its worst passage.
-_PROFILE = np.dtype([("windows", "i4"), ("suspect", "i4", _MAX_SAVING), ("peak", "i4", _MAX_SAVING)])
+_PROFILE = np.dtype([("windows", int), ("suspect", int, _MAX_SAVING), ("peak", int, _MAX_SAVING)])
+_TALLIES = schema_of(word=LONG, toxic=BOOLEAN, calibrates=BOOLEAN, texts=LONG)
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,9 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY, min_match=6, window_log=20, hash_log=17, search_log=3
     )
-    dictionary = zstandard.ZstdCompressionDict(b"\xff" * 8 + content, zstandard.DICT_TYPE_RAWCONTENT)
+    # zstandard ignores a dictionary of less than eight bytes.
+    padded = b"\xff" * 8 + content
+    dictionary = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary)
 
@@ -131,9 +135,9 @@ def train_toxicity(
     examples = labelled.groupBy(valid_text().alias("text")).agg(F.max("toxic").alias("toxic"))
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_ONE_IN)) == 0
     with storage.scratch_tables(docs.sparkSession) as store:
-        examples = _without_near_copies(store(examples), store).withColumn("calibrates", calibrates)
-        tallies = "word long, toxic boolean, calibrates boolean, texts long"
-        words = store(examples.mapInArrow(_tally_words, tallies))
+        examples = _without_near_copies(store(examples), store)
+        examples = store(examples.withColumn("calibrates", calibrates))
+        words = store(examples.mapInArrow(_tally_words, _TALLIES))
         # With more examples there are more words that lean one way by chance.
         min_evidence = math.log(examples.count() + 1)
         trial = _train_dictionaries(words.filter("NOT calibrates"), min_evidence, dictionary_words)
@@ -159,8 +163,8 @@ def _without_near_copies(examples: DataFrame, store: storage.Store) -> DataFrame
     sketched = named.select("name", "toxic", sketch("text").alias("hashes"))
     held = sketched.select("*", F.size("hashes").alias("size"), F.explode("hashes").alias("hash"))
     firsts = held.groupBy("toxic", "hash").agg(F.min(F.struct("name", "size")).alias("first"))
-    originals = firsts.groupBy("first").count().filter("2 * count > first.size").select("first.name")
-    return named.join(F.broadcast(store(originals)), "name", "semi").drop("name")
+    originals = firsts.groupBy("first").count().filter("2 * count > first.size")
+    return named.join(store(originals.select("first.name")), "name", "semi").drop("name")
 
 
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,12 +174,16 @@ def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for kind in np.unique(kinds, axis=0):
             chosen = batch["text"].filter((kinds == kind).all(axis=1))
             for texts in ragged.in_slices([chosen], _SLICE_BYTES):
-                codes, bounds = word_hashes(texts, with_symbols=False)
-                used = pa.table({"word": codes.view(np.int64), "text": ragged.owners(np.diff(bounds))})
-                distinct = used.group_by(["word", "text"], use_threads=False).aggregate([])
-                words, counts = np.unique(distinct["word"].to_numpy(), return_counts=True)
-                toxic, calibrates = (np.full(len(words), flag) for flag in kind)
-                yield pa.record_batch(dict(word=words, toxic=toxic, calibrates=calibrates, texts=counts))
+                words, counts = _texts_per_word(texts)
+                flags = [np.full(len(words), flag) for flag in kind]
+                yield pa.record_batch([words, *flags, counts], _TALLIES.names)
+
+
+def _texts_per_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    codes, bounds = word_hashes(texts, with_symbols=False)
+    used = pa.table({"word": codes.view(np.int64), "text": ragged.owners(np.diff(bounds))})
+    distinct = used.group_by(["word", "text"], use_threads=False).aggregate([])
+    return np.unique(distinct["word"].to_numpy(), return_counts=True)
 
 
 def _train_dictionaries(words: DataFrame, min_evidence: float, size: int) -> Dictionaries:
@@ -197,8 +205,8 @@ def _train_dictionaries(words: DataFrame, min_evidence: float, size: int) -> Dic
 
     def telling(own: str, other: str) -> DataFrame:
         enriched = F.col(own) / totals[own] > _MIN_ENRICHMENT * F.col(other) / totals[other]
-        ranked = counts.filter(enriched & (evidence >= min_evidence)).orderBy(evidence.desc(), "word")
-        return ranked.limit(size).select(F.lit(own).alias("side"), "word")
+        leaning = counts.filter(enriched & (evidence >= min_evidence))
+        return leaning.orderBy(evidence.desc(), "word").limit(size).select(F.lit(own), "word")
 
     chosen = telling("in_toxic", "in_ordinary").union(telling("in_ordinary", "in_toxic")).collect()
     toxic, ordinary = (
@@ -237,11 +245,11 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
 
 def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> tuple[float, np.ndarray]:
     """The log loss and the weights of a ridge logistic regression, by Newton's method."""
-    weights = np.zeros(features.shape[1])
+    weights, ridge = np.zeros(features.shape[1]), _RIDGE * np.eye(features.shape[1])
     for _ in range(30):
         chance = _logistic(features @ weights)
-        slope = features.T @ (chance - toxic) + _RIDGE * weights
-        curvature = (features.T * (chance * (1 - chance))) @ features + _RIDGE * np.eye(len(weights))
+        slope = features.T @ (chance - toxic) + ridge @ weights
+        curvature = (features.T * (chance * (1 - chance))) @ features + ridge
         weights -= np.linalg.solve(curvature, slope)
     margins = features @ weights
     return float(np.sum(np.logaddexp(0, margins) - toxic * margins)), weights

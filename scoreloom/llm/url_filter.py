@@ -56,8 +56,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """The ``tokens`` that together predict a block, with ``support`` and ``confidence``.
 
     ``labelled`` has ``url`` and the boolean ``blocked``; other columns and rows with a null in
-    either are ignored. Repeated rows count once, and a URL with both labels counts for both. Without
-    enough blocked URLs there are no rules. ``token`` is a rule's key in the inverted index.
+    either are ignored. Repeated rows count once, and a URL with both labels counts for both.
+    Too few blocked URLs give no rules. ``token`` is a rule's key in the inverted index.
     """
     spark = labelled.sparkSession
     with storage.scratch_tables(spark) as store:
@@ -135,7 +135,7 @@ def mined_matches(urls: DataFrame, mined: DataFrame) -> DataFrame:
     matching = candidates.filter(F.size(F.array_except("tokens", "held")) == 0)
     name = F.array_join("tokens", " ").alias("mined_rule")
     surest = F.max(F.struct("confidence", "support", name)).alias("surest")
-    return matching.groupBy("url").agg(surest).select("url", "surest.mined_rule", "surest.confidence")
+    return matching.groupBy("url").agg(surest).select("url", "surest.*").drop("support")
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in listed]
     merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32).reshape(-1, 3)
     if (np.diff(merges[:, 2]) <= 0).any() or (merges[:, :2] >= merges[:, 2:]).any():
-        raise ValueError(f"{file} has merges that do not each make the next token from earlier ones")
+        raise ValueError(f"{file} has a merge that does not make a new token from earlier ones")
 
     alphabet = _byte_alphabet()
     byte_of = {letter: byte for byte, letter in enumerate(alphabet)}
@@ -113,7 +113,7 @@ def _is_plain_byte_level(tokenizer: dict) -> bool:
         and split.get("use_regex", True)
         and not (tokenizer["normalizer"] or split["add_prefix_space"])
         and not any(map(model.get, model_options))
-        and not any(token[option] for token in tokenizer["added_tokens"] for option in token_options)
+        and not any(token[name] for token in tokenizer["added_tokens"] for name in token_options)
     )
 
 

@@ -23,7 +23,7 @@ def estimates(spark, minhash: Fingerprinter, pairs) -> list[float]:
 @pytest.mark.parametrize("minhash", [Fingerprinter(), Fingerprinter(bins=256, bits=1)])
 def test_estimates_are_unbiased_however_many_bins_are_empty(spark, minhash, words, changes):
     pairs = [(text := prose(seed, words), reworded(text, changes, seed)) for seed in range(60)]
-    errors = [found - jaccard(*pair) for found, pair in zip(estimates(spark, minhash, pairs), pairs)]
+    errors = [it - jaccard(*pair) for it, pair in zip(estimates(spark, minhash, pairs), pairs)]
     assert abs(mean(errors)) < 0.03 and max(map(abs, errors)) < 0.3
 
 
@@ -52,6 +52,7 @@ def test_a_missing_fingerprint_has_no_similarity(spark):
 
 
 def test_fingerprints_need_no_python_and_no_shuffle(spark):
-    prints = spark.range(0).selectExpr("string(id) text").select(Fingerprinter().fingerprint("text"))
+    docs = spark.range(0).selectExpr("string(id) AS text")
+    prints = docs.select(Fingerprinter().fingerprint("text"))
     assert prints.isEmpty()
     assert "Python" not in physical_plan(prints) and "Exchange" not in physical_plan(prints)

@@ -25,7 +25,7 @@ def classes_by_all_pairs(texts: dict[int, str]) -> list[tuple]:
             holders[shingle].append(doc_id)
     rarity = {shingle: 1 + math.log(len(texts) / len(ids)) for shingle, ids in holders.items()}
     weights = {
-        doc_id: Counter({shingle: (1 + math.log(n)) * rarity[shingle] for shingle, n in own.items()})
+        doc_id: Counter({it: (1 + math.log(n)) * rarity[it] for it, n in own.items()})
         for doc_id, own in counts.items()
     }
     names = {doc_id: doc_id for doc_id in texts}

@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, rows, stored_records
 
 def repeats_by_all_windows(texts, width: int) -> list[tuple]:
     """The rows of ``find_repeats``, from a dictionary of every window."""
-    docs = [(doc_id, np.inf if doc_id is None else doc_id, (it or "").encode()) for doc_id, it in texts]
+    docs = [(n, np.inf if n is None else n, (text or "").encode()) for n, text in texts]
     earliest, found = defaultdict(lambda: np.inf), []
     for _, rank, data in docs:
         for at in range(len(data) - width + 1):

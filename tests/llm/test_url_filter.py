@@ -15,13 +15,14 @@ def labelled(spark, values):
 
 def judge(spark, urls, listed, mined):
     pages = with_clashing_columns(frame(spark, "page_id long, url string", urls))
-    return judge_urls(pages, frame(spark, "host string, path string, verdict string", listed), mined)
+    rules = frame(spark, "host string, path string, verdict string", listed)
+    return judge_urls(pages, rules, mined)
 
 
 def test_the_longest_listed_rule_wins(spark):
     expected = {
         "http://a.example.net/de/1": ("a.example.net", "/de/1", "net/", "block"),
-        "x://WWW.Example.NET/en/?u=http://b/": ("www.example.net", "/en/", "example.net/en/", "allow"),
+        "x://W.Example.NET/en/?u=x://b/": ("w.example.net", "/en/", "example.net/en/", "allow"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://example.net?/en/": ("example.net", "", None, "allow"),
@@ -37,7 +38,7 @@ def test_the_longest_listed_rule_wins(spark):
 
 
 def test_odd_rules_and_no_pages(spark):
-    listed = [("A.b", None, "allow"), ("a.b", "", "block"), (None, "/", "allow"), ("a.b", "/", None)]
+    listed = [("A.b", None, "allow"), ("a.b", "", "block"), (None, "", "allow"), ("a.b", "/", None)]
     nothing = mine_rules(labelled(spark, [(None, True), ("x://a.b/", None)] * 9))
     found = judge(spark, [(1, "x://a.b/")], listed, nothing)
     assert rows(found.select("rule", "verdict")) == [("a.b", "block")]
@@ -60,7 +61,7 @@ def test_mined_rules_are_the_minimal_confident_ones_and_judge_unseen_urls(spark)
         labels = [is_spam(held) for held in sets[:600] if tokens <= held]
         if sum(labels) >= max(12, 0.95 * len(labels)) and not any(map(tokens.issuperset, expected)):
             expected[frozenset(tokens)] = sum(labels) / 600, sum(labels) / len(labels)
-    named = [(sorted(f"path:{it}" for it in tokens), *figures) for tokens, figures in expected.items()]
+    named = [(sorted(f"path:{it}" for it in tokens), *expected[tokens]) for tokens in expected]
     assert len(named) == 2
     assert_same_rows(mined.drop("token"), named)
 
@@ -72,13 +73,13 @@ def test_mined_rules_are_the_minimal_confident_ones_and_judge_unseen_urls(spark)
 
 def test_a_very_long_frequent_url_does_not_swamp_the_mining(spark):
     long = "http://spam/" + "/".join(f"w{n}" for n in range(3000))
-    examples = [(f"{long}?{n}", True) for n in range(9)] + [(f"x://ok/{n}", False) for n in range(9)]
+    examples = [(f"{url}?{n}", url == long) for url in (long, "x://ok/") for n in range(9)]
     found = judge(spark, [(1, long), (2, "x://ok/")], [], mine_rules(labelled(spark, examples)))
     assert_same_rows(found.select("page_id", "verdict"), [(1, "block"), (2, "allow")])
 
 
 def test_the_sample_matches_its_sql_wherever_a_rule_is_listed(spark, sample_dir):
     found = jobs.url_verdicts(spark, sample_dir)
-    listed = found.selectExpr("page_id", "host", "path", "rule", "if(rule = rule, verdict, NULL) verdict")
+    listed = found.selectExpr(*found.columns[:4], "nvl2(rule, verdict, NULL) AS verdict")
     assert_matches_sql(listed, sample_dir, jobs.LISTED_URL_VERDICTS_SQL)
     assert found.filter("mined_rule IS NOT NULL").count() > 0
