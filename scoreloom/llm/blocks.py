@@ -1,18 +1,13 @@
-"""Corpus-wide counts of keys as numerous as words, brought back to the documents that hold them.
+"""Documents in blocks of a few megabytes, and corpus-wide counts of keys as numerous as words.
 
-A row per key, and a join to return its count, would shuffle many times the size of the corpus.
-Instead the documents are dealt into blocks of a few megabytes. Each block adds up its own keys and
-sends one packed parcel to each bucket of the key space. The bucket answers every parcel with the
-totals in the same order, so no key travels with an address and none travels back. However frequent
-a key is, a block sends it once.
-
-Every step depends only on a block's content, so Spark can redo any lost part.
+Texts are shuffled into their blocks once, however many passes read them. Each pass depends only on
+a block's content and not on the order of its rows, so Spark can redo any part that is lost.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +16,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreloom.llm import ragged
+from scoreloom.llm.relay import Relay, answers_in, reply
 from scoreloom.session import task_slots
 
-BLOCK_BYTES = 4 << 20
-
 _ROW_BYTES = 64
-_BLOCKS_PER_BUCKET = 2
 # Within a bucket of about a million keys, five bytes tell all but one in a million apart.
 _SLOT_BITS = 40
-_SLOT = np.dtype([("low", np.uint32), ("high", np.uint8)])
+_PARCELS = "sender long, target long, keys binary, counts binary"
+
+
+@dataclass(frozen=True)
+class Sizing:
+    """The text bytes in a block, and the most targets that a block or a relay sends to.
+
+    With these values, up to 64 GiB of text take one hop and up to 512 TiB take two.
+    """
+
+    block_bytes: int = 4 << 20
+    max_fan_out: int = 8192
+
+    def __post_init__(self):
+        if self.block_bytes < 1 or self.max_fan_out < 2:
+            raise ValueError(f"invalid sizing: {self}")
 
 
 class Keyed(Protocol):
@@ -45,72 +53,98 @@ class Blocks:
     rows: DataFrame
     count: int
     documents: int
+    relay: Relay
 
     @classmethod
-    def of(cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
+    def of(cls, rows: DataFrame, sizing: Sizing = Sizing()) -> "Blocks":
         """Deal the rows by hash, which spreads every source and every group of copies."""
         documents, size = rows.agg(F.count("*"), F.sum(F.octet_length("text") + _ROW_BYTES)).first()
-        count = max(math.ceil((size or 0) / block_bytes), task_slots(rows.sparkSession))
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-        return cls(rows.withColumn("block", block), count, documents)
+        count = max(math.ceil((size or 0) / sizing.block_bytes), task_slots(rows.sparkSession))
+        dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
+        return cls(dealt, count, documents, Relay.for_blocks(count, sizing.max_fan_out))
 
     def map_with(
-        self,
-        replies: DataFrame,
-        use: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: StructType | str,
+        self, replies: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
     ) -> DataFrame:
-        """Apply a function to each block and the replies to it. All passes share one shuffle."""
-        paired = self.rows.groupBy("block").cogroup(replies.groupBy("block"))
+        """Apply a function to each block and the replies to it."""
+        paired = self.rows.groupBy("block").cogroup(replies.groupBy("sender"))
         return paired.applyInArrow(lambda block, own: use(_in_order(block), own), schema)
 
     def map_with_counts(
         self,
         find: Callable[[pa.Table], Keyed],
         use: Callable[[pa.Table, Keyed, np.ndarray], pa.Table],
-        schema: StructType | str,
+        schema: StructType,
     ) -> DataFrame:
         """Apply ``use`` to each block, what ``find`` finds in it, and its keys' corpus-wide counts.
 
         A count is never too low. Hash collisions raise about one in a million.
         """
-        buckets = min(math.ceil(self.count / _BLOCKS_PER_BUCKET), (1 << 64 - _SLOT_BITS) - 1)
-        key_space = np.uint64(buckets << _SLOT_BITS)
+        relay = self.relay
+
+        def shortened(found: Keyed) -> np.ndarray:
+            return found.keys % np.uint64(relay.buckets * _bucket_width(relay))
 
         def send(block: pa.Table) -> pa.Table:
-            slots, counts = np.unique(find(_in_order(block)).keys % key_space, return_counts=True)
-            short = np.empty(len(slots), _SLOT)
-            short["low"], short["high"] = slots, slots >> 32
-            addresses, offsets = address(block, "bucket", slots >> _SLOT_BITS)
-            counts = ragged.pack(counts.astype(np.uint32), offsets)
-            return pa.table({**addresses, "slots": ragged.pack(short, offsets), "counts": counts})
+            keys, counts = np.unique(shortened(find(_in_order(block))), return_counts=True)
+            return _post(relay, block["block"][0].as_py(), 0, keys, counts)
 
         def receive(block: pa.Table, replies: pa.Table) -> pa.Table:
             found = find(block)
-            _, slot = np.unique(found.keys % key_space, return_inverse=True)
-            totals, _ = ragged.unpack(replies.sort_by("bucket")["totals"], np.int64)
-            return use(block, found, totals[slot])
+            _, asked = np.unique(shortened(found), return_inverse=True)
+            return use(block, found, answers_in(replies, np.int64)[asked])
 
-        parcel = "block long, bucket long, slots binary, counts binary"
-        parcels = self.rows.groupBy("block").applyInArrow(send, parcel)
-        reply = "block long, bucket long, totals binary"
-        return self.map_with(parcels.groupBy("bucket").applyInArrow(_add_up, reply), receive, schema)
-
-
-def address(block: pa.Table, name: str, targets: np.ndarray) -> tuple[dict, np.ndarray]:
-    """For records sorted by target: a parcel's sender and target columns, and its offsets."""
-    starts, lengths = ragged.runs(targets)
-    sender = np.full(len(starts), block["block"][0].as_py(), np.int64)
-    return {"block": sender, name: targets[starts].astype(np.int64)}, ragged.offsets_of(lengths)
+        parcels = self.rows.groupBy("block").applyInArrow(send, _PARCELS)
+        return self.map_with(relay.ask(parcels, _pass_on, _answer, _pass_back), receive, schema)
 
 
 def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _add_up(parcels: pa.Table) -> pa.Table:
-    short, offsets = ragged.unpack(parcels["slots"], _SLOT)
-    _, slot = np.unique(short["high"].astype(np.uint64) << 32 | short["low"], return_inverse=True)
-    totals = np.bincount(slot, ragged.unpack(parcels["counts"], np.uint32)[0]).astype(np.int64)
-    replies = parcels.select(["block", "bucket"])
-    return replies.append_column("totals", ragged.pack(totals[slot], offsets))
+def _bucket_width(relay: Relay) -> int:
+    return min(1 << _SLOT_BITS, (2**64 - 1) // relay.buckets)
+
+
+def _post(relay: Relay, sender: int, hop: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Parcels of sorted keys, each cut to the bytes that its target does not imply."""
+    span = relay.beyond(hop) * _bucket_width(relay)
+    digits, rests = np.divmod(keys, np.uint64(span))
+    ends, offsets = relay.address(sender, hop, digits)
+    width = math.ceil((span - 1).bit_length() / 8)
+    short = rests.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :width].ravel()
+    packed = ragged.pack(short, offsets * width), ragged.pack(counts, offsets)
+    return pa.table([*ends, *packed], ["sender", "target", "keys", "counts"])
+
+
+class _Sums(NamedTuple):
+    """The distinct keys of some parcels and their totals, and which of them each parcel asked."""
+
+    keys: np.ndarray
+    totals: np.ndarray
+    asked: np.ndarray
+    offsets: np.ndarray
+
+
+def _add_up(parcels: pa.Table) -> _Sums:
+    counts, offsets = ragged.unpack(parcels["counts"], np.int64)
+    short = ragged.unpack(parcels["keys"])[0].reshape(len(counts), -1)
+    whole = np.zeros((len(counts), 8), np.uint8)
+    whole[:, : short.shape[1]] = short
+    keys, asked = np.unique(whole.view("<u8").ravel(), return_inverse=True)
+    return _Sums(keys, np.bincount(asked, counts).astype(np.int64), asked, offsets)
+
+
+def _pass_on(relay: Relay, hop: int, parcels: pa.Table) -> pa.Table:
+    sums = _add_up(parcels)
+    return _post(relay, parcels["target"][0].as_py(), hop, sums.keys, sums.totals)
+
+
+def _answer(parcels: pa.Table) -> pa.Table:
+    sums = _add_up(parcels)
+    return reply(parcels, sums.totals[sums.asked], sums.offsets)
+
+
+def _pass_back(parcels: pa.Table, replies: pa.Table) -> pa.Table:
+    sums = _add_up(parcels)
+    return reply(parcels, answers_in(replies, np.int64)[sums.asked], sums.offsets)

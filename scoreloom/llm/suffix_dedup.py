@@ -1,22 +1,20 @@
 """Removal of the passages that an earlier document has too, by suffix arrays over shards.
 
-A *window* is any ``min_bytes`` bytes of one document. Shards are cut by content, so that equal
-windows always meet and the result is that of one suffix array over the whole corpus:
-
-1. A window's *anchor* is the least hash of its substrings of a fixed length. Neighbouring windows
-   with one anchor form a *piece*. A piece whose anchor occurs only once can match nothing.
-2. Each block of documents sends its other pieces to their anchor's shard, equal ones only once.
-   Under an anchor that is too frequent for one shard, single windows are sent by their own hash.
-3. A shard folds equal pieces again, and sorts the suffixes of all those whose anchor also occurs in
-   a different piece. Suffixes that share ``min_bytes`` bytes are one window, which stays only in
-   its earliest document.
-4. The shard answers each piece with one bit per window, and the block cuts out what they cover.
+Shards are cut by content, so that equal windows always meet and the result is that of one suffix
+array over the whole corpus:
+
+1. Each block of documents is cut into pieces (see ``anchors``), and their anchors are counted over
+   the corpus. A piece whose anchor occurs only once can match nothing.
+2. The other pieces go to their anchor's shard. Under an anchor that is too frequent for one shard,
+   single windows go by their own hash instead.
+3. Each shard finds the windows that an earlier document has (see ``suffix_shards``).
+4. The blocks cut out what those windows cover.
 """
 
 import io
-import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
@@ -29,34 +27,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from scoreloom.functions.columns import column
 from scoreloom.llm import ragged
-from scoreloom.llm.blocks import BLOCK_BYTES, Blocks, address
+from scoreloom.llm import suffix_shards as shards
+from scoreloom.llm.anchors import PIECE_WINDOWS, Pieces, find_pieces
+from scoreloom.llm.blocks import Blocks, Sizing
 from scoreloom.llm.corpus import or_empty, whole_row
-from scoreloom.llm.induced_sort import MAX_DEPTH, Workspace, suffix_array
+from scoreloom.llm.induced_sort import MAX_DEPTH, Workspace
+from scoreloom.llm.relay import Relay, answers_in
 from scoreloom.sources import storage
 
-_ANCHOR_PLACES = 26
-_PIECE_WINDOWS = 32
-_ALL_WINDOWS = np.uint32(2**_PIECE_WINDOWS - 1)
-_BLOCKS_PER_SHARD = 2
-_HASHED_AT_ONCE = 1 << 16
-_FOLDED_AT_ONCE = 8 << 20
-_LAST_ID = np.iinfo(np.int64).max
-_BYTE_HASHES = ragged.scramble(np.arange(1, 257, dtype=np.uint64))
-
-# `anchored` counts the pieces under the same anchor, and `copies` those that this one stands for.
-_PIECE = np.dtype([("size", "u2"), ("doc_id", "i8"), ("copies", "u4"), ("anchored", "u4")])
-# A parcel without `facts` holds its block's layout, and comes back unopened.
-_PARCELS = pa.schema(dict(block=pa.int64(), shard=pa.int64(), content=pa.binary(), facts=pa.binary()))
-_REPLIES = pa.schema(dict(block=pa.int64(), shard=pa.int64(), content=pa.binary()))
-_SPAN = pa.struct(dict(start=pa.int64(), end=pa.int64()))
-_CUTS = pa.schema(dict(n_bytes=pa.int64(), spans=pa.list_(_SPAN), kept=pa.binary(), text=pa.string()))
+_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
+_CUTS = pa.schema(
+    {"n_bytes": pa.int64(), "spans": pa.list_(_SPAN), "kept": pa.binary(), "text": pa.string()}
+)
 
 
 @dataclass(frozen=True)
 class SuffixDedup:
-    """Only ``min_bytes`` affects the result.
+    """Windows are ``min_bytes`` long. No other value affects the result.
 
     A shard's sort uses ``sort_memory`` bytes and puts the rest in files under ``spill_dir``, a path
     that every executor can open. The default is the shared work folder if that is mounted. If it is
@@ -64,7 +52,7 @@ class SuffixDedup:
     """
 
     min_bytes: int = 50
-    block_bytes: int = BLOCK_BYTES
+    sizing: Sizing = Sizing()
     hot_pieces: int = 1 << 13
     sort_memory: int = 128 << 20
     spill_dir: str | None = None
@@ -82,7 +70,8 @@ def find_repeats(docs: DataFrame, settings: SuffixDedup = SuffixDedup()) -> Data
     within one id stay, so repeated rows get the same result. A null id is the largest, and a null
     text is empty. Other columns are ignored.
     """
-    return _cut(docs.select("doc_id", "text"), settings).select("row.doc_id", "n_bytes", "spans", "kept")
+    cut = _cut(docs.select("doc_id", "text"), settings)
+    return cut.select("row.doc_id", "n_bytes", "spans", "kept")
 
 
 def remove_repeats(docs: DataFrame, settings: SuffixDedup = SuffixDedup()) -> DataFrame:
@@ -91,33 +80,30 @@ def remove_repeats(docs: DataFrame, settings: SuffixDedup = SuffixDedup()) -> Da
     A character that a span cuts through goes as a whole. A null text stays null, and a document of
     which nothing is left stays with an empty text.
     """
-    text = F.when(~F.col("row.text"), F.coalesce("text", F.col("kept").cast("string")))
+    text = F.when(F.col("row.text"), F.coalesce("text", F.col("kept").cast("string")))
     cleaned = F.col("row").withField("text", text).alias("row")
     return _cut(docs, settings).select(cleaned).select("row.*")
 
 
 def _cut(docs: DataFrame, settings: SuffixDedup) -> DataFrame:
-    """The columns of ``_CUTS``, and the ``row`` whose ``text`` only tells whether it was null."""
-    row = whole_row(docs).withField("text", column("text").isNull()).alias("row")
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id")
+    """The columns of ``_CUTS``, and the ``row``, whose ``text`` only tells whether it had one."""
+    row = whole_row(docs).withField("text", F.col("text").isNotNull()).alias("row")
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(shards.LAST_ID)).alias("doc_id")
     rows = docs.select(row, doc_id, or_empty().cast("binary").alias("text"))
-    blocks, width = Blocks.of(rows, settings.block_bytes), settings.min_bytes
-    shards = -(-blocks.count // _BLOCKS_PER_SHARD)
+    blocks, width = Blocks.of(rows, settings.sizing), settings.min_bytes
     # Single windows are bulky, which pays only if each block has several copies to fold.
     hot = max(settings.hot_pieces, 4 * blocks.count)
     spill_dir = settings.spill_dir or _mounted_work_folder(docs.sparkSession)
 
-    def match(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if spill_dir:
-            os.makedirs(spill_dir, exist_ok=True)
-        return _match_shard(parcels, width, Workspace(spill_dir, settings.sort_memory))
+    def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return shards.search_shard(parcels, width, Workspace(spill_dir, settings.sort_memory))
 
     parcels = blocks.map_with_counts(
-        lambda block: _find_pieces(block, width),
-        lambda block, pieces, anchored: _send_pieces(block, pieces, anchored, width, shards, hot),
-        from_arrow_schema(_PARCELS),
+        lambda block: find_pieces(block["text"], width),
+        partial(_send_pieces, width=width, relay=blocks.relay, hot=hot),
+        from_arrow_schema(shards.PARCELS),
     )
-    replies = parcels.groupBy("shard").applyInArrow(match, from_arrow_schema(_REPLIES))
+    replies = blocks.relay.ask(parcels, shards.pass_on, search, shards.pass_back)
     schema = from_arrow_schema(_CUTS).add(rows.schema["row"])
     # Times arrive in the session's zone, but must go back in UTC.
     returned = to_arrow_schema(schema)
@@ -129,224 +115,91 @@ def _mounted_work_folder(spark: SparkSession) -> str | None:
     return unquote(folder.path) if folder.scheme == "file" else None
 
 
-class _Pieces(NamedTuple):
-    """Each piece's anchor, its start in the block's bytes, its number of windows and its row."""
-
-    keys: np.ndarray
-    starts: np.ndarray
-    windows: np.ndarray
-    rows: np.ndarray
-
-
-def _find_pieces(block: pa.Table, width: int) -> _Pieces:
-    data, bounds = ragged.unpack(block["text"])
-    changes, anchors = _anchor_runs(data, width)
-    past_last_window = np.maximum(bounds[1:] - width + 1, bounds[:-1])
-    cuts = np.sort(np.concatenate([changes, bounds, past_last_window]))
-    rows = np.searchsorted(bounds[:-1], cuts[:-1], "right") - 1
-    windows = np.diff(cuts) * (cuts[:-1] < past_last_window[rows])
-    # Only in periodic text does one anchor last for more windows than a piece may have.
-    parts = -(-windows // _PIECE_WINDOWS)
-    run, skipped = ragged.owners(parts), ragged.ranges(0, parts) * _PIECE_WINDOWS
-    keys = ragged.scramble(anchors[np.searchsorted(changes, cuts[run], "right") - 1])
-    windows = np.minimum(windows[run] - skipped, _PIECE_WINDOWS)
-    return _Pieces(keys, cuts[run] + skipped, windows, rows[run])
-
-
-def _anchor_runs(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at which the anchor changes, and the anchor from there on."""
-    places = min(_ANCHOR_PLACES, width // 2 + 1)
-    changes, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for start in range(0, len(data) - width + 1, _HASHED_AT_ONCE):
-        hashes = _BYTE_HASHES.take(data[start : start + _HASHED_AT_ONCE + width - 1])
-        hashes = _slide(hashes, width - places + 1, lambda a, b, n: a * (_BYTE_HASHES[n] | 1) + b)
-        least = _slide(hashes, places, lambda a, b, _: np.minimum(a, b))
-        firsts, _ = ragged.runs(least)
-        changes.append(start + firsts)
-        anchors.append(least[firsts])
-    firsts, _ = ragged.runs(np.concatenate(anchors))
-    return np.concatenate(changes)[firsts], np.concatenate(anchors)[firsts]
-
-
-def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """Combine every ``width`` consecutive values, in numbered steps that each double the reach."""
-    for step in range((width - 1).bit_length()):
-        shift = min(1 << step, width - (1 << step))
-        values = combine(values[:-shift], values[shift:], step)
-    return values
-
-
-def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    longest = int(sizes.max(initial=1))
-    rows = sliding_window_view(np.append(data, np.zeros(longest, np.uint8)), longest)[starts]
-    return ragged.pack(rows[np.arange(longest) < sizes[:, None]], ragged.offsets_of(sizes))
-
+class _Layout(NamedTuple):
+    """What a block needs to lead the answers back to its bytes.
 
-class _Folded(NamedTuple):
-    """The distinct pieces, each with the facts of its earliest document and one input row.
-
-    ``source`` gives for each input piece the distinct one whose answer holds for it, or -1 if it is
-    a copy from a later document, all of whose windows go.
+    Its shared pieces start ``steps`` apart and hold ``windows``. They were folded as
+    ``piece_source`` tells, split into ``parts``, and folded again as ``part_source`` tells.
     """
 
-    texts: pa.Array
-    facts: np.ndarray
-    rows: np.ndarray
-    source: np.ndarray
-
+    steps: np.ndarray
+    windows: np.ndarray
+    piece_source: np.ndarray
+    parts: np.ndarray
+    part_source: np.ndarray
 
-def _fold(texts: pa.Array, facts: np.ndarray) -> _Folded:
-    encoded = texts.dictionary_encode()
-    number = encoded.indices.to_numpy()
-    rows = np.zeros(len(encoded.dictionary), np.int64)
-    rows[number] = np.arange(len(number))
-    earliest = np.full(len(rows), _LAST_ID)
-    np.minimum.at(earliest, number, np.ascontiguousarray(facts["doc_id"]))
-    folded = facts.take(rows)
-    folded["doc_id"], folded["copies"] = earliest, np.bincount(number, facts["copies"])
-    source = np.where(facts["doc_id"] > earliest[number], -1, number)
-    return _Folded(encoded.dictionary, folded, rows, source)
+    def to_bytes(self) -> bytes:
+        np.savez(file := io.BytesIO(), *(values.astype(np.int32) for values in self))
+        return zstandard.compress(file.getvalue(), 1)
 
+    @classmethod
+    def from_bytes(cls, note: bytes) -> "_Layout":
+        return cls(*np.load(io.BytesIO(zstandard.decompress(note))).values())
 
-def _unfold(answers: np.ndarray, source: np.ndarray) -> np.ndarray:
-    return np.append(answers, _ALL_WINDOWS)[source]
+    def repeated_windows(self, answers: np.ndarray) -> np.ndarray:
+        """The ascending starts of the block's windows that an earlier document has."""
+        by_part = shards.unfold(answers, self.part_source)
+        by_part[np.repeat(self.parts > 1, self.parts)] &= 1
+        by_piece = np.bincount(ragged.owners(self.parts), by_part << ragged.ranges(0, self.parts))
+        bits = shards.unfold(by_piece.astype("<u4"), self.piece_source)
+        bits &= shards.ALL_WINDOWS >> (PIECE_WINDOWS - self.windows).astype(np.uint32)
+        found = np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool))
+        return np.cumsum(self.steps)[found // PIECE_WINDOWS] + found % PIECE_WINDOWS
 
 
 def _send_pieces(
-    block: pa.Table, found: _Pieces, anchored: np.ndarray, width: int, shards: int, hot: int
+    block: pa.Table, found: Pieces, anchored: np.ndarray, width: int, relay: Relay, hot: int
 ) -> pa.Table:
     shared = np.flatnonzero(anchored > 1)
-    keys, starts, windows, rows = (values[shared] for values in found)
-    facts = np.ones(len(shared), _PIECE)
-    facts["size"], facts["doc_id"] = windows + width - 1, block["doc_id"].to_numpy()[rows]
+    anchors, starts, windows, rows = (values[shared] for values in found)
+    facts = np.ones(len(shared), shards.FACTS)
+    facts["size"] = windows + width - 1
+    facts["doc_id"] = block["doc_id"].to_numpy()[rows]
     facts["anchored"] = np.minimum(anchored[shared], hot + 1)
-    pieces = _fold(_substrings(ragged.unpack(block["text"])[0], starts, facts["size"]), facts)
-
-    parts = np.where(pieces.facts["anchored"] > hot, windows[pieces.rows], 1)
-    sent, routes = _split_hot(pieces, keys[pieces.rows], parts, width, hot)
-    order = np.argsort(routes % shards, kind="stable")
-    addresses, offsets = address(block, "shard", routes[order] % shards)
-    content, bounds = ragged.unpack(sent.texts.take(order))
-    packed = ragged.pack(content, bounds[offsets]), ragged.pack(sent.facts.take(order), offsets)
-    parcels = pa.table([*addresses.values(), *map(_compress, packed)], _PARCELS)
-
-    # Answers come in the order of sending. Indexed by -1, this leaves a later copy marked as such.
-    place = np.append(np.argsort(order), -1)
-    layout = _pack_layout(np.diff(starts, prepend=0), windows, pieces.source, parts, place[sent.source])
+    facts["shard"] = anchors % relay.buckets
+    pieces = shards.fold(_substrings(ragged.unpack(block["text"])[0], starts, facts["size"]), facts)
+    parts, sent = _split_hot(pieces, width, relay.buckets, hot)
+
     number = block["block"][0].as_py()
-    own = dict(block=[number], shard=[number % shards], content=[layout], facts=[None])
-    return pa.concat_tables([parcels, pa.table(own, _PARCELS)])
+    layout = _Layout(np.diff(starts, prepend=0), windows, pieces.source, parts, sent.source)
+    note = shards.post_note(relay, number, layout.to_bytes())
+    return pa.concat_tables([shards.post(relay, number, 0, sent), note])
 
 
 def _split_hot(
-    pieces: _Folded, anchors: np.ndarray, parts: np.ndarray, width: int, hot: int
-) -> tuple[_Folded, np.ndarray]:
-    """What a block sends, with hot pieces as single windows, and the hash that routes each."""
-    data, bounds = ragged.unpack(pieces.texts)
+    pieces: shards.Folded, width: int, shard_count: int, hot: int
+) -> tuple[np.ndarray, shards.Folded]:
+    """Into how many parts each piece is split, which for a hot one are its windows; and those."""
+    parts = np.where(pieces.facts["anchored"] > hot, pieces.facts["size"] - width + 1, 1)
     facts = np.repeat(pieces.facts, parts)
     # Equal windows are then equal pieces, which folding settles without a sort.
-    is_hot = facts["anchored"] > hot
-    facts["size"][is_hot], facts["copies"][is_hot], facts["anchored"][is_hot] = width, 0, 0
-    sent = _fold(_substrings(data, ragged.ranges(bounds[:-1], parts), facts["size"]), facts)
-    routes, single = np.repeat(anchors, parts)[sent.rows], is_hot[sent.rows]
-    windows = sent.texts.filter(single).to_numpy(zero_copy_only=False)
-    routes[single] = np.fromiter(map(xxhash.xxh3_64_intdigest, windows), np.uint64)
-    return sent, routes
-
-
-def _compress(cells: pa.Array) -> pa.Array:
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array(map(compress, cells.to_numpy(zero_copy_only=False)), pa.binary())
-
-
-def _decompress(cells: pa.ChunkedArray) -> pa.Array:
-    return pa.array(map(zstandard.ZstdDecompressor().decompress, cells.to_numpy()), pa.binary())
-
-
-def _pack_layout(*arrays: np.ndarray) -> bytes:
-    np.savez(file := io.BytesIO(), *(values.astype(np.int32) for values in arrays))
-    return zstandard.compress(file.getvalue(), 1)
-
-
-def _unpack_layout(layout: bytes) -> list[np.ndarray]:
-    return list(np.load(io.BytesIO(zstandard.decompress(layout))).values())
-
-
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        if (size := size + batch.nbytes) >= _FOLDED_AT_ONCE:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _match_shard(
-    batches: Iterator[pa.RecordBatch], width: int, space: Workspace
-) -> Iterator[pa.RecordBatch]:
-    """Answer a shard's parcels. What outlasts one portion of them lies in the workspace."""
-    to_sort, waiting = [], []
-    for portion in _portions(batches):
-        layouts = portion.filter(portion["facts"].is_null())
-        returned = [layouts["block"], pa.nulls(len(layouts), pa.int64()), layouts["content"]]
-        yield from pa.table(returned, _REPLIES).to_batches()
-
-        parcels = portion.filter(portion["facts"].is_valid())
-        facts, offsets = ragged.unpack(_decompress(parcels["facts"]), _PIECE)
-        content, _ = ragged.unpack(_decompress(parcels["content"]))
-        pieces = _fold(ragged.pack(content, ragged.offsets_of(facts["size"])), facts)
-        contested = pieces.facts["copies"] < pieces.facts["anchored"]
-        text, _ = ragged.unpack(pieces.texts.filter(contested))
-        to_sort.append([space.join([values]) for values in (text, pieces.facts[contested])])
-        addresses = parcels["block"].to_numpy(), parcels["shard"].to_numpy()
-        waiting.append([space.join([it]) for it in (*addresses, offsets, contested, pieces.source)])
-
-    repeated = _repeated_windows(*map(space.join, zip(*to_sort)), width, space)
-    for block, shard, offsets, contested, source in waiting:
-        answers = np.zeros(len(contested), np.uint32)
-        answers[contested], repeated = np.split(repeated, [contested.sum()])
-        yield pa.record_batch([block, shard, ragged.pack(_unfold(answers, source), offsets)], _REPLIES)
-
-
-def _repeated_windows(text: np.ndarray, facts: np.ndarray, width: int, space: Workspace) -> np.ndarray:
-    """For each piece of a text, a bit for each window that a piece of an earlier document has."""
-    suffixes, common = suffix_array(text, width, space)
-    bounds = space.zeros(len(facts) + 1)
-    bounds[1:] = facts["size"]
-    np.cumsum(bounds, out=bounds)
-
-    def occurrences() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Of the windows that occur twice or more: their number, their piece and their place."""
-        numbered = 0
-        for part in space.chunks(len(suffixes)):
-            continues = common[part] >= width
-            numbers = numbered + np.cumsum(~continues)
-            numbered = numbers[-1]
-            chosen = np.flatnonzero(continues | np.append(continues[1:], True))
-            starts = suffixes[part][chosen]
-            piece = np.searchsorted(bounds, starts, "right") - 1
-            inside = starts + width <= bounds[piece + 1]
-            yield numbers[chosen][inside], piece[inside], (starts - bounds[piece])[inside]
-
-    earliest, repeated = space.zeros(len(suffixes) + 1), space.zeros(len(facts), np.uint32)
-    earliest[:] = _LAST_ID
-    for window, piece, _ in occurrences():
-        np.minimum.at(earliest, window, facts["doc_id"][piece])
-    for window, piece, place in occurrences():
-        later = facts["doc_id"][piece] > earliest[window]
-        np.add.at(repeated, piece[later], (1 << place[later]).astype(np.uint32))
-    return repeated
+    single = facts["anchored"] > hot
+    facts["size"][single], facts["copies"][single], facts["anchored"][single] = width, 0, 0
+    data, bounds = ragged.unpack(pieces.texts)
+    texts = _substrings(data, ragged.ranges(bounds[:-1], parts), facts["size"])
+    hashes = map(xxhash.xxh3_64_intdigest, texts.filter(single).to_numpy(zero_copy_only=False))
+    facts["shard"][single] = np.fromiter(hashes, np.uint64) % shard_count
+    return parts, shards.fold(texts, facts)
+
+
+def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    longest = int(sizes.max(initial=1))
+    rows = sliding_window_view(np.append(data, np.zeros(longest, np.uint8)), longest)[starts]
+    wanted = np.arange(longest, dtype=sizes.dtype) < sizes[:, None]
+    return ragged.pack(rows[wanted], ragged.offsets_of(sizes))
 
 
 def _cut_block(block: pa.Table, replies: pa.Table, width: int) -> pa.Table:
     """Cut the repeated windows out. ``text`` is null where nothing changes."""
+    (note,) = replies.filter(replies["target"].is_null())["answers"].to_pylist()
+    at = _Layout.from_bytes(note).repeated_windows(answers_in(replies.drop_null(), np.uint32))
     _, bounds = ragged.unpack(block["text"])
-    starts, ends = _covered(replies, width, bounds)
-    offsets = np.searchsorted(starts, bounds)
+    # A span ends at a gap between windows, and at the end of a document.
+    opens = np.diff(at, prepend=-width - 1, append=bounds[-1] + width) > width
+    opens[np.searchsorted(at, bounds)] = True
+    offsets = np.searchsorted(at[opens[:-1]], bounds)
     origins = np.repeat(bounds[:-1], np.diff(offsets))
-    starts, ends = starts - origins, ends - origins
+    starts, ends = at[opens[:-1]] - origins, at[opens[1:]] + width - origins
 
     kept, texts = block["text"].to_pylist(), [None] * len(block)
     for row in np.flatnonzero(np.diff(offsets)):
@@ -354,25 +207,6 @@ def _cut_block(block: pa.Table, replies: pa.Table, width: int) -> pa.Table:
         rests = [kept[row][a:b] for a, b in zip([0, *ends[own]], [*starts[own], None])]
         kept[row] = b"".join(rests)
         texts[row] = "".join(rest.decode(errors="ignore") for rest in rests)
-    spans = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([starts, ends], type=_SPAN))
-    return pa.table([np.diff(bounds), spans, kept, texts], _CUTS).append_column("row", block["row"])
-
-
-def _covered(replies: pa.Table, width: int, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The maximal runs of a block's bytes, each within one document, that repeated windows cover."""
-    # The layout comes without a shard, which sorts last.
-    content = replies.sort_by("shard")["content"]
-    steps, windows, piece_source, parts, sent_source = _unpack_layout(content[-1].as_py())
-    by_part = _unfold(ragged.unpack(content[:-1], np.uint32)[0], sent_source)
-    by_part[np.repeat(parts > 1, parts)] &= 1
-    by_piece = np.bincount(ragged.owners(parts), by_part << ragged.ranges(0, parts))
-    answers = _unfold(by_piece.astype(np.uint32), piece_source)
-    answers &= _ALL_WINDOWS >> (_PIECE_WINDOWS - windows).astype(np.uint32)
-
-    origins, repeated = np.cumsum(steps), np.zeros(bounds[-1] + 1, bool)
-    for place in range(_PIECE_WINDOWS):
-        repeated[origins[answers >> place & 1 > 0] + place] = True
-    at = np.flatnonzero(repeated)
-    opens = np.diff(at, prepend=-width - 1, append=bounds[-1] + width) > width
-    opens[np.searchsorted(at, bounds)] = True
-    return at[opens[:-1]], at[opens[1:]] + width
+    spans = pa.StructArray.from_arrays([starts, ends], type=_SPAN)
+    cuts = pa.table([np.diff(bounds), pa.ListArray.from_arrays(offsets, spans), kept, texts], _CUTS)
+    return cuts.append_column("row", block["row"])

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from scoreloom.llm import jobs
+from scoreloom.llm.blocks import Sizing
 from scoreloom.llm.components import connected_components
 from scoreloom.llm.near_dedup import NearDedup, drop_near_duplicates, near_duplicate_classes
 from scoreloom.llm.weighted_minhash import WeightedSampler
@@ -51,7 +52,7 @@ def test_links_between_members_that_are_unlike_their_leader_are_found(spark):
     expected = classes_by_all_pairs(texts)
     assert sum(size == 2 for _, _, size, _ in expected) == 50
     # Bands of no samples put all documents into the same bucket, where only tiles find the pairs.
-    settings = NearDedup(bands=1, band_rows=0, tile_shingles=3000, block_bytes=10_000)
+    settings = NearDedup(bands=1, band_rows=0, tile_shingles=3000, sizing=Sizing(10_000, 4))
     assert_same_rows(near_duplicate_classes(documents(spark, texts.items()), settings), expected)
 
 

@@ -8,7 +8,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from scoreloom.llm import jobs
+from scoreloom.llm import jobs, suffix_shards
+from scoreloom.llm.blocks import Sizing
 from scoreloom.llm.induced_sort import Workspace, suffix_array
 from scoreloom.llm.suffix_dedup import SuffixDedup, find_repeats, remove_repeats
 from tests.llm.corpora import documents, prose, reworded, with_clashing_columns
@@ -63,8 +64,8 @@ def test_a_shard_larger_than_memory_is_sorted_on_disk(tmp_path):
     "settings",
     [
         SuffixDedup(),
-        SuffixDedup(min_bytes=13, sort_memory=0, block_bytes=5000),
-        SuffixDedup(min_bytes=20, hot_pieces=2),
+        SuffixDedup(min_bytes=13, sort_memory=0, sizing=Sizing(2000, max_fan_out=3)),
+        SuffixDedup(min_bytes=20, hot_pieces=2, sizing=Sizing(max_fan_out=2)),
         SuffixDedup(min_bytes=1),
         SuffixDedup(min_bytes=300),
     ],
@@ -82,6 +83,13 @@ def test_every_repeated_window_is_found(spark, settings):
     assert_same_rows(find_repeats(documents(spark, docs), settings), expected)
 
 
+def test_a_shard_that_arrives_in_many_portions(spark, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    monkeypatch.setattr(suffix_shards, "_FOLDED_AT_ONCE", 1)
+    docs = [(n, reworded(prose(0, 100), n % 3, n)) for n in range(40)]
+    assert_same_rows(find_repeats(documents(spark, docs)), repeats_by_all_windows(docs, 50))
+
+
 def test_odd_rows(spark):
     long, text, own = prose(0, 40_000), prose(1, 30), prose(2, 30)
     docs = [(1, None), (2, ""), (3, text), (3, text), (3, text[5:]), (None, text), (4, own + own)]
