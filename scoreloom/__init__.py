@@ -1,4 +1,4 @@
-"""Batch inference, result validation and score analytics for language-model evaluations."""
+"""Batch inference, validation, score analytics and corpus preparation for language models."""
 
 import sys
 
