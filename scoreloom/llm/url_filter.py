@@ -67,7 +67,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         if blocked < min_urls:
             return from_records(spark, [], MINED_RULES)
 
-        postings = examples.withColumn("token", F.explode(url_tokens("url")))
+        tokens = F.explode(url_tokens("url")).alias("token")
+        postings = examples.withColumn("example", F.xxhash64("url")).select("*", tokens).drop("url")
         tallies = F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls")
         frequent = postings.groupBy("token").agg(*tallies).filter(F.col("blocked_urls") >= min_urls)
         frequent = store(frequent)
@@ -88,7 +89,7 @@ def _baskets(postings: DataFrame, max_tokens: int) -> DataFrame:
     ranked = F.sort_array(F.collect_list(F.when(share > 0, F.struct(share, "token"))), asc=False)
     label = F.when(F.col("blocked"), F.array(F.lit(_BLOCK_ITEM))).otherwise(F.array())
     items = F.concat(F.slice(ranked["token"], 1, max_tokens), label)
-    return postings.groupBy("url", "blocked").agg(items.alias("items")).select("items")
+    return postings.groupBy("example", "blocked").agg(items.alias("items")).select("items")
 
 
 def _minimal(rules: DataFrame) -> DataFrame:
