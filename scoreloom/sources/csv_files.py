@@ -63,7 +63,7 @@ def sink_csv(df: DataFrame, folder: str, bom: bool = True) -> None:
     table are in order by name.
     """
     cells = [
-        F.initcap(column(field.name).cast("string"))
+        F.when(column(field.name), "True").when(~column(field.name), "False")
         if isinstance(field.dataType, T.BooleanType)
         else column(field.name)
         for field in df.schema
