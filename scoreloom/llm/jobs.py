@@ -9,6 +9,7 @@ from scoreloom.functions.columns import once
 from scoreloom.llm import bpe
 from scoreloom.llm.corpus import or_empty, read_corpus
 from scoreloom.llm.exact_dedup import ExactDedupStream
+from scoreloom.llm.fingerprints import Fingerprinter
 from scoreloom.llm.line_dedup import MAX_RATIO, MIN_PAGES, drop_boilerplate
 from scoreloom.llm.near_dedup import NearDedup, near_duplicate_classes
 from scoreloom.llm.packing import pack_documents
@@ -35,6 +36,14 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus(spark, data_dir, "documents"), "doc_id").select("doc_id", "text")
 
 
+def document_fingerprints(
+    spark: SparkSession, data_dir: str, minhash: Fingerprinter = Fingerprinter()
+) -> DataFrame:
+    """Each document's fingerprint, by which it can be compared without its text."""
+    fingerprint = minhash.fingerprint("text").alias("fingerprint")
+    return _texts(spark, data_dir).select("doc_id", fingerprint)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """For each document, the copy of its text that stays. State at ``location`` is continued."""
     stream = ExactDedupStream(spark, table_path(data_dir, "documents"), location)
