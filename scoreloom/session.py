@@ -35,17 +35,17 @@ def build_session(
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings until the block ends."""
-    explicit = spark.conf.getAll
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
-        for name in settings:
-            if name in explicit:
-                spark.conf.set(name, explicit[name])
-            else:
+        for name, value in earlier.items():
+            if value is None:
                 spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def task_slots(spark: SparkSession) -> int:

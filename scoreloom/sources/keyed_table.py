@@ -36,6 +36,10 @@ class KeyedTable:
     key_range: Column
     buckets: int = 4096
 
+    def __post_init__(self) -> None:
+        if any(f"/{_BUCKET}=" not in it for it in published_folders(self.spark, self.location)):
+            raise ValueError(f"{self.location} holds a table without key buckets; load it anew")
+
     def read(self) -> DataFrame:
         """All rows."""
         return self._read(None)

@@ -43,10 +43,9 @@ def start_stream(
     State is kept in RocksDB, unless the session expressly chooses otherwise.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    chosen = spark.conf.getAll
-    defaults = {name: value for name, value in _STATE_ON_DISK.items() if name not in chosen}
+    settings = {name: spark.conf.get(name, default) for name, default in _STATE_ON_DISK.items()}
     # A query copies the session's settings as it starts.
-    with temporary_settings(spark, defaults):
+    with temporary_settings(spark, settings):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 

@@ -96,6 +96,12 @@ def test_far_apart_keys_read_and_rewrite_only_their_buckets(spark, tmp_path):
     assert_same_rows(table.read().groupBy("value").count(), [("old", 998), ("new", 2)])
 
 
+def test_a_table_of_another_layout_is_refused(spark, tmp_path):
+    stored = versions.publish_table(spark.range(3), str(tmp_path))
+    with pytest.raises(ValueError, match="without key buckets"):
+        KeyedTable(spark, str(tmp_path), stored.schema, ["id"], id_ranges("id", 2))
+
+
 def test_a_failed_upsert_leaves_the_earlier_table(spark, table):
     table.upsert(frame(spark, "id long, value string", [(1, "old")]))
     value = F.when(F.col("id") < 99, "new").otherwise(F.raise_error("stopped"))
