@@ -9,8 +9,7 @@ is entered twice and the time is linear.
 
 import math
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -24,10 +23,10 @@ from scoreloom.llm.corpus import valid_text
 from scoreloom.llm.vocabulary import Vocabulary
 
 _SLICE_BYTES = 2 << 20
-_SLICE_TOKENS = 1 << 19
-_CACHED_PAIRS = 1 << 18
-_CACHED_PIECES = 1 << 18
-_LONGEST_CACHED_PIECE = 64
+_SLICE_TOKENS = 1 << 15
+_CACHED_PAIRS = 1 << 19
+_CACHED_PIECES = 1 << 19
+_LONGEST_CACHED = 64
 
 
 def encode(text: str | Column, vocabulary: Vocabulary) -> Column:
@@ -66,6 +65,19 @@ def _decode_lists(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
+class _Table(dict):
+    """A function's values, worked out on first use and forgotten when they get too many."""
+
+    def __init__(self, function: Callable, capacity: int):
+        self._function, self._capacity = function, capacity
+
+    def __missing__(self, key):
+        if len(self) >= self._capacity:
+            self.clear()
+        value = self[key] = self._function(key)
+        return value
+
+
 class BacktrackingEncoder:
     """One task's automaton of all tokens, with bounded tables of the pairs and pieces it met."""
 
@@ -79,20 +91,22 @@ class BacktrackingEncoder:
         self._rank = ranks.tolist()
 
         content, offsets = vocabulary.content.tobytes().decode("latin-1"), vocabulary.offsets
-        spellings = {token: content[offsets[token] : offsets[token + 1]] for token in self._usable()}
+        spellings = {n: content[offsets[n] : offsets[n + 1]] for n in self._usable()}
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token, spelling in spellings.items():
             self._automaton.add_word(spelling, token)
         self._automaton.make_automaton()
-        self._shorter = {token: self._longest_prefix(text) for token, text in spellings.items()}
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
-        self._encode_cached = lru_cache(_CACHED_PIECES)(self._encode_piece)
+        self._shorter = [self._longest_prefix(spellings.get(n, "")) for n in range(len(ranks))]
+        self._compatible = _Table(
+            lambda pair: self._stay_apart(*divmod(pair, len(self._sizes))), _CACHED_PAIRS
+        )
+        self._encoded = _Table(self._encode_piece, _CACHED_PIECES)
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A pre-token is encoded once however often it occurs."""
         pieces, sequence, bounds = self._vocabulary.pre_tokens(texts)
         encoded = [
-            (self._encode_cached if len(piece) <= _LONGEST_CACHED_PIECE else self._encode_piece)(piece)
+            self._encoded[piece] if len(piece) <= _LONGEST_CACHED else self._encode_piece(piece)
             for piece in pieces.to_numpy(zero_copy_only=False)
         ]
         ids, offsets = ragged.unpack(pa.array(encoded, pa.large_binary()), np.int32)
@@ -112,10 +126,10 @@ class BacktrackingEncoder:
         for last, token in self._automaton.iter(piece.decode("latin-1")):
             longest[last + 1 - sizes[token]] = token
 
-        tokens, dead_ends, at, token = [], set(), 0, longest[0]
+        tokens, dead_ends, at, token, width = [], set(), 0, longest[0], len(sizes)
         while True:
             end = at + sizes[token]
-            if end not in dead_ends and (not tokens or compatible(tokens[-1], token)):
+            if end not in dead_ends and (not tokens or compatible[tokens[-1] * width + token]):
                 tokens.append(token)
                 if end == len(piece):
                     return tokens
