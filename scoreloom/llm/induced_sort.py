@@ -167,7 +167,7 @@ class _Level:
         names, distinct = self._name_stretches(self._induce(self._valleys).suffixes[::-1])
         ordered = self._space.zeros(len(names))
         if distinct < len(names):
-            numbers = _Level(names, distinct, self._space).sort().suffixes[::-1]
+            numbers = _sort_names(names, distinct, self._space)
             for part in self._space.chunks(len(names)):
                 ordered[part] = self._valleys[numbers[part]]
         else:
@@ -240,3 +240,19 @@ class _Level:
             equal[undecided[~same]] = False
             undecided, step = undecided[same & (spans[undecided] > step)], step + 1
         return equal
+
+
+def _sort_names(names: np.ndarray, distinct: int, space: Workspace) -> np.ndarray:
+    """The suffix array of a reduced text. The recursion ends once that fits into one chunk.
+
+    Sweeps over a short text of nearly unique names advance by only a few suffixes at a time, so it
+    is finished by doubling the sorted prefix instead.
+    """
+    if len(names) > space.chunk:
+        return _Level(names, distinct, space).sort().suffixes[::-1]
+    ranks, reach = names, 1
+    while ranks.max() < len(names) - 1:
+        following = np.append(ranks[reach:] + 1, np.zeros(reach, np.int64))
+        _, ranks = np.unique(ranks * (len(names) + 1) + following, return_inverse=True)
+        reach *= 2
+    return ranks.argsort()
