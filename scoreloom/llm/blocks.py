@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreloom.llm import ragged
-from scoreloom.llm.relay import Relay, answers_in, reply
+from scoreloom.llm.relay import Relay, answers_in, deal, reply
 from scoreloom.session import task_slots
 
 _ROW_BYTES = 64
 # Within a bucket of about a million keys, five bytes tell all but one in a million apart.
 _SLOT_BITS = 40
-_PARCELS = "sender long, target long, keys binary, counts binary"
+_PARCELS = "sender int, target int, keys binary, counts binary"
 
 
 @dataclass(frozen=True)
@@ -60,14 +60,15 @@ class Blocks:
         """Deal the rows by hash, which spreads every source and every group of copies."""
         documents, size = rows.agg(F.count("*"), F.sum(F.octet_length("text") + _ROW_BYTES)).first()
         count = max(math.ceil((size or 0) / sizing.block_bytes), task_slots(rows.sparkSession))
-        dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
-        return cls(dealt, count, documents, Relay.for_blocks(count, sizing.max_fan_out))
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+        relay = Relay.for_blocks(count, sizing.max_fan_out)
+        return cls(rows.withColumn("block", block), count, documents, relay)
 
     def map_with(
         self, replies: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
     ) -> DataFrame:
         """Apply a function to each block and the replies to it."""
-        paired = self.rows.groupBy("block").cogroup(replies.groupBy("sender"))
+        paired = deal(self.rows, "block", self.count).cogroup(deal(replies, "sender", self.count))
         return paired.applyInArrow(lambda block, own: use(_in_order(block), own), schema)
 
     def map_with_counts(
@@ -94,7 +95,7 @@ class Blocks:
             _, asked = np.unique(shortened(found), return_inverse=True)
             return use(block, found, answers_in(replies, np.int64)[asked])
 
-        parcels = self.rows.groupBy("block").applyInArrow(send, _PARCELS)
+        parcels = deal(self.rows, "block", self.count).applyInArrow(send, _PARCELS)
         return self.map_with(relay.ask(parcels, _pass_on, _answer, _pass_back), receive, schema)
 
 

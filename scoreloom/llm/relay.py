@@ -16,14 +16,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from scoreloom.llm import ragged
+from scoreloom.session import shuffle_partitions
 
-REPLIES = pa.schema({"sender": pa.int64(), "target": pa.int64(), "answers": pa.binary()})
+REPLIES = pa.schema({"sender": pa.int32(), "target": pa.int32(), "answers": pa.binary()})
 
 _BLOCKS_PER_BUCKET = 2
+_MAX_GROUPS_PER_TASK = 128
+
+
+def deal(df: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a number below ``groups``. Tasks take groups in turn, as hashing would be uneven."""
+    tasks = max(shuffle_partitions(df.sparkSession), math.ceil(groups / _MAX_GROUPS_PER_TASK))
+    return df.repartitionById(min(tasks, groups), number).groupBy(number)
 
 
 @dataclass(frozen=True)
@@ -55,7 +63,7 @@ class Relay:
         starts, lengths = ragged.runs(digits)
         place, weight = sender if hop else sender // _BLOCKS_PER_BUCKET, self.fan_out**hop
         targets = place + (digits[starts].astype(int) - place // weight % self.fan_out) * weight
-        return [np.full(len(starts), sender), targets], ragged.offsets_of(lengths)
+        return [*np.int32([np.full(len(starts), sender), targets])], ragged.offsets_of(lengths)
 
     def ask(
         self,
@@ -71,16 +79,16 @@ class Relay:
         """
 
         def forward(sent: DataFrame, hop: int) -> DataFrame:
-            targets = sent.groupBy("target")
+            targets = deal(sent, "target", self.buckets)
             return targets.applyInArrow(lambda own: pass_on(self, hop, own), sent.schema)
 
         by_hop, schema = [parcels], from_arrow_schema(REPLIES)
         for hop in range(1, self.hops):
             by_hop.append(forward(by_hop[-1], hop))
-        replies = by_hop.pop().groupBy("target").applyInArrow(answer, schema)
+        replies = deal(by_hop.pop(), "target", self.buckets).applyInArrow(answer, schema)
         for sent in reversed(by_hop):
-            paired = sent.groupBy("target").cogroup(replies.groupBy("sender"))
-            replies = paired.applyInArrow(pass_back, schema)
+            asked, told = deal(sent, "target", self.buckets), deal(replies, "sender", self.buckets)
+            replies = asked.cogroup(told).applyInArrow(pass_back, schema)
         return replies
 
 

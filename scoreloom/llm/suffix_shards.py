@@ -25,7 +25,7 @@ FACTS = np.dtype(
 )
 # A parcel without `facts` is a note from a block to itself, and comes back unopened.
 PARCELS = pa.schema(
-    {"sender": pa.int64(), "target": pa.int64(), "content": pa.binary(), "facts": pa.binary()}
+    {"sender": pa.int32(), "target": pa.int32(), "content": pa.binary(), "facts": pa.binary()}
 )
 
 _FOLDED_AT_ONCE = 8 << 20
