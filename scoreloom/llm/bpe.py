@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.columns import column
 from scoreloom.llm import ragged
-from scoreloom.llm.corpus import valid_text
+from scoreloom.llm.corpus import batch_udf, valid_text
 from scoreloom.llm.vocabulary import Vocabulary
 
 _SLICE_BYTES = 2 << 20
@@ -32,7 +32,7 @@ _LONGEST_CACHED = 64
 def encode(text: str | Column, vocabulary: Vocabulary) -> Column:
     """The token ids of a whole text, with none added around it. Null counts as empty."""
 
-    @F.arrow_udf("array<int>")
+    @batch_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = BacktrackingEncoder(vocabulary)
         yield from map(encoder.encode_texts, ragged.in_slices(batches, _SLICE_BYTES))
@@ -46,7 +46,7 @@ def decode(ids: str | Column, vocabulary: Vocabulary) -> Column:
     A null array is empty, null and unknown ids are skipped, and a cut character becomes U+FFFD.
     """
 
-    @F.arrow_udf("string")
+    @batch_udf("string")
     def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in ragged.in_slices(batches, _SLICE_TOKENS):
             yield _decode_lists(lists, vocabulary)

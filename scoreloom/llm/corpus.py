@@ -1,11 +1,15 @@
 """The tables of a corpus, and the column expressions that all its operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.columns import column
 from scoreloom.sources.tables import table_path
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents``, ``pages`` or ``labels``, with whatever columns it was stored."""
@@ -25,3 +29,14 @@ def valid_text(text: str | Column = "text") -> Column:
 def whole_row(df: DataFrame) -> Column:
     """All columns in the struct ``row``, where their names clash with no working column."""
     return F.struct(*map(column, df.columns)).alias("row")
+
+
+def batch_udf(return_type: str) -> Callable:
+    """``arrow_udf`` for bulky values, in batches of 4 MiB unless the session names another size.
+
+    A task holds several copies of a batch outside the heap. Spark offers the size only as a session
+    setting, which has to outlast the lazy plans that need it.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, "4m"))
+    return F.arrow_udf(return_type)

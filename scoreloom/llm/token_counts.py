@@ -12,10 +12,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from scoreloom.llm import ragged
-from scoreloom.llm.corpus import valid_text
+from scoreloom.llm.corpus import batch_udf, valid_text
 from scoreloom.llm.vocabulary import Vocabulary
 
 _SLICE_BYTES = 4 << 20
@@ -25,7 +24,7 @@ _NO_MERGE = np.iinfo(np.uint32).max
 def token_count(text: str | Column, vocabulary: Vocabulary) -> Column:
     """The number of tokens in a whole text. Null counts as empty, which has none."""
 
-    @F.arrow_udf("long")
+    @batch_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merger = ArrayMerger(vocabulary)
         yield from map(merger.count_texts, ragged.in_slices(batches, _SLICE_BYTES))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm import ragged
-from scoreloom.llm.corpus import valid_text
+from scoreloom.llm.corpus import batch_udf, valid_text
 from scoreloom.llm.weighted_minhash import Shingles
 from scoreloom.llm.words import word_hashes
 from scoreloom.schemas import BOOLEAN, LONG, schema_of
@@ -34,7 +34,7 @@ _SKETCH_SHINGLES = 9
 _MIN_ENRICHMENT = 8
 _CALIBRATION_ONE_IN = 3
 _RIDGE = 0.02
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 # Zeros around a window keep zstandard from storing it uncompressed and from skipping its end.
 _PADDING = bytes(32)
 # A text's windows; and for each threshold, the suspect ones in all and in its worst passage.
@@ -105,7 +105,7 @@ class ToxicityModel:
         Null counts as empty, which scores like any short text without a suspect window.
         """
 
-        @F.arrow_udf("double")
+        @batch_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for profiles in self.dictionaries.profiles(batches):
                 yield pa.array(_logistic(_features(profiles, self.min_saving) @ self.weights))
@@ -152,7 +152,7 @@ def _without_near_copies(examples: DataFrame, store: storage.Store) -> DataFrame
     Otherwise every word of one much-copied toxic text would look toxic.
     """
 
-    @F.arrow_udf("array<long>")
+    @batch_udf("array<long>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in ragged.in_slices(batches, _SLICE_BYTES):
             shingles = Shingles.of(texts, width=5)
@@ -219,7 +219,7 @@ def _train_dictionaries(words: DataFrame, min_evidence: float, size: int) -> Dic
 def _calibrate(examples: DataFrame, dictionaries: Dictionaries) -> tuple[int, tuple[float, ...]]:
     """The window threshold and the logistic curve that explain the examples' labels best."""
 
-    @F.arrow_udf("binary")
+    @batch_udf("binary")
     def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in dictionaries.profiles(batches):
             yield ragged.pack(rows, np.arange(len(rows) + 1))
