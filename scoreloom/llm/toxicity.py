@@ -20,6 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.functions.columns import once
 from scoreloom.llm import ragged
 from scoreloom.llm.corpus import batch_udf, valid_text
 from scoreloom.llm.weighted_minhash import Shingles
@@ -160,7 +161,7 @@ def _without_near_copies(examples: DataFrame, store: storage.Store) -> DataFrame
             yield pc.list_slice(hashes, 0, _SKETCH_SHINGLES)
 
     named = examples.withColumn("name", F.xxhash64("text"))
-    sketched = named.select("name", "toxic", sketch("text").alias("hashes"))
+    sketched = named.select("name", "toxic", once(sketch("text")).alias("hashes"))
     held = sketched.select("*", F.size("hashes").alias("size"), F.explode("hashes").alias("hash"))
     firsts = held.groupBy("toxic", "hash").agg(F.min(F.struct("name", "size")).alias("first"))
     originals = firsts.groupBy("first").count().filter("2 * count > first.size")
