@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from scoreloom.llm.corpus import or_empty
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_UNSHOWN = r"(?is)<(?:(script|style|title)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z))"
+_HIDDEN = r"(script|style|title)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)"
 # The tags that stay within a line. Every other tag breaks it.
-_INLINE_TAG = r"(?i)</?(?:a|abbr|b|cite|code|em|font|i|mark|s|small|span|strong|sub|sup|u)\b[^<>]*>"
-_TAG = r"<[A-Za-z/!?][^<>]*>"
+_INLINE = r"/?(?:a|abbr|b|cite|code|em|font|i|mark|s|small|span|strong|sub|sup|u)\b[^<>]*>"
+_UNSHOWN = rf"<(?is:{_HIDDEN}|{_INLINE})"
+_LINE_BREAK = r"<[A-Za-z/!?][^<>]*>|\r"
 # The references that stand for markup characters and for a space. The ampersand must come last.
 _ESCAPES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}
 
@@ -32,12 +33,16 @@ def url_path(url: str | Column) -> Column:
 
 def visible_lines(html: str | Column) -> Column:
     """The trimmed, non-empty lines of text that a page shows. Null has none."""
-    text = or_empty(html)
-    for pattern, replacement in ((_UNSHOWN, ""), (_INLINE_TAG, ""), (_TAG, "\n")):
-        text = F.regexp_replace(text, pattern, replacement)
-    for written, meant in {"\r": "\n", **_ESCAPES}.items():
-        text = F.replace(text, F.lit(written), F.lit(meant))
-    return F.array_remove(F.transform(F.split(text, "\n"), trimmed), "")
+    text = F.regexp_replace(F.regexp_replace(or_empty(html), _UNSHOWN, ""), _LINE_BREAK, "\n")
+    lines = F.transform(F.split(text, "\n"), lambda line: trimmed(_unescaped(line)))
+    return F.array_remove(lines, "")
+
+
+def _unescaped(line: Column) -> Column:
+    plain = line
+    for written, meant in _ESCAPES.items():
+        plain = F.replace(plain, F.lit(written), F.lit(meant))
+    return F.when(line.contains("&"), plain).otherwise(line)
 
 
 def trimmed(line: Column) -> Column:
