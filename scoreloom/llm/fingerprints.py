@@ -45,26 +45,30 @@ class Fingerprinter:
         Different minima agree in their stored bits by chance, which is taken out of the estimate.
         """
 
-        def differing_bins(word: Column) -> Column:
-            changed = _stored_word(left, word).bitwiseXOR(_stored_word(right, word))
+        def changed_bits(word: Column) -> Column:
+            return _stored_word(left, word).bitwiseXOR(_stored_word(right, word))
+
+        def add_changed_bins(count: Column, changed: Column) -> Column:
             for step in range(self.bits.bit_length() - 1):
                 changed = changed.bitwiseOR(F.shiftright(changed, 1 << step))
             lowest_bits = sum(1 << at for at in range(0, _WORD_BITS, self.bits))
-            return F.bit_count(changed.bitwiseAND(lowest_bits))
+            return count + F.bit_count(changed.bitwiseAND(lowest_bits))
 
-        differing = F.aggregate(self._words(), F.lit(0), lambda n, word: n + differing_bins(word))
+        changes = F.transform(self._words(), changed_bits)
+        differing = F.aggregate(changes, F.lit(0), add_changed_bins)
         estimate = 1 - differing / (self.bins * (1 - 0.5**self.bits))
         return bind(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
     def _shingle_hashes(self, text: str | Column) -> Column:
-        def hashes(words: Column) -> Column:
-            last = F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1))
-            return F.transform(
-                F.sequence(F.lit(1), last),
-                lambda at: _positive_hash(F.slice(words, at, self.shingle_words)),
-            )
+        def shingles(words: Column) -> Column:
+            def shingle(at: Column) -> Column:
+                return _positive_hash(*[F.get(words, at + n) for n in range(self.shingle_words)])
+
+            last = F.greatest(F.size(words) - self.shingle_words, F.lit(0))
+            return F.transform(F.sequence(F.lit(0), last), shingle)
 
-        return bind(F.array_remove(F.split(F.lower(or_empty(text)), r"(?U)\s+"), ""), hashes)
+        words = F.array_remove(F.split(F.lower(or_empty(text)), r"(?U)\s+"), "")
+        return bind(F.transform(words, lambda word: F.xxhash64(word)), shingles)
 
     def _bin(self, hashed: Column) -> Column:
         return F.shiftright(hashed, 64 - self.bins.bit_length()).cast("int")
