@@ -30,7 +30,7 @@ def join_many_to_many(
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: str, how: str = "left", rows_per_piece: int = 100_000
 ) -> DataFrame:
-    """A left or semi join to a table with one row per key: broadcast if small, else salted."""
+    """A left, inner or semi join to a table with unique keys: broadcast if small, else salted."""
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), on, how)
     sizes = facts.groupBy(on).agg(F.count("*").alias("left"), F.lit(1).alias("right"))
