@@ -1,4 +1,6 @@
-"""How the chat service behaved: errors, latency, spend, outages and pacing."""
+"""How the chat service behaved: errors, latency, spend, outages, pacing and peak load."""
+
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from scoreloom.functions.columns import is_true
 from scoreloom.functions.numbers import total
 from scoreloom.functions.results import HTTP_RATE_LIMITED, call_failed, is_success
 from scoreloom.operators.aggregates import groups
+from scoreloom.operators.call_load import load_when_sending
 from scoreloom.operators.filters import filter_present, filter_threshold
 from scoreloom.operators.inference import Pacing
 from scoreloom.operators.ordering import previous, running_count, with_ordered_columns
@@ -174,3 +177,48 @@ def pacing_audit(spark: SparkSession, data_dir: str, pause: float = Pacing.pause
         F.count_if("limited").alias("rate_limited"),
         F.count_if(F.col("limited") & hasty).alias("limited_after_short"),
     )
+
+
+PEAK_CALL_LOAD_SQL = """
+WITH calls AS (
+    SELECT DISTINCT call_id, model, sent_at, ended_at, http_status = 429 AS limited
+    FROM responses WHERE model IS NOT NULL
+), loads AS (
+    SELECT *, 1 + (
+        SELECT count(*) FROM calls o
+        WHERE o.model = c.model AND o.call_id <> c.call_id
+          AND o.sent_at <= c.sent_at AND o.ended_at > c.sent_at
+    ) AS concurrency, (
+        SELECT count(*) FROM calls o
+        WHERE o.model = c.model
+          AND o.sent_at <= c.sent_at AND o.sent_at > c.sent_at - INTERVAL 60 SECOND
+    ) AS rate
+    FROM calls c
+)
+SELECT model, sent_at::DATE AS call_date, count(*) AS calls, max(concurrency) AS peak_concurrency,
+       max(rate) AS peak_rate, first(sent_at ORDER BY rate DESC, sent_at) AS peak_rate_at,
+       count(*) FILTER (limited) AS rate_limited, avg(rate) FILTER (limited) AS limited_rate_mean
+FROM loads GROUP BY ALL
+"""
+
+
+def peak_call_load(spark: SparkSession, data_dir: str, window_seconds: float = 60) -> DataFrame:
+    """Each model's daily peaks of simultaneous calls and of calls a minute, across all runs.
+
+    ``limited_rate_mean`` is the mean rate at which the service answered with a rate limit, and so
+    hints at where that limit lies. Calls before midnight count towards the peaks after it.
+    """
+    limited = (F.col("http_status") == HTTP_RATE_LIMITED).alias("limited")
+    calls = _distinct_calls(spark, data_dir, "model", "sent_at", "ended_at", limited)
+    named, window = filter_present(calls, "model"), timedelta(seconds=window_seconds)
+    load = load_when_sending(named, ["model"], window, refused=F.col("limited"))
+    rate, refused = F.col("rate"), F.col("refused")
+    rate_when_refused = F.try_divide(F.sum(rate.cast("double") * refused), F.sum(refused))
+    return load.groupBy("model", F.col("sent_at").cast("date").alias("call_date")).agg(
+        F.sum("calls").alias("calls"),
+        F.max("concurrency").alias("peak_concurrency"),
+        F.max(rate).alias("peak_rate"),
+        F.min(F.struct(-rate, "sent_at"))["sent_at"].alias("peak_rate_at"),
+        F.sum(refused).alias("rate_limited"),
+        rate_when_refused.alias("limited_rate_mean"),
+    )
