@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators.summaries import data_rows, union_rows
 from scoreloom.schemas import RESULTS, SCORES
-from scoreloom.sources import deliveries, workbook_scan
+from scoreloom.sources import deliveries, workbook_scan, workbook_types
 from scoreloom.sources.storage import save_table
 from scoreloom.sources.tables import read_table, table_path
 from scoreloom.sources.versions import output_location, publish, publish_table
@@ -118,6 +118,22 @@ def scan_workbooks(spark: SparkSession, data_dir: str, output: str | None = None
     return workbook_scan.sheet_rows(opened)
 
 
+def infer_workbook_types(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The columns and types of each saved workbook, to show drift without declaring a schema.
+
+    The output holds them as ``columns``, and lists the ``unreadable`` files. To read a workbook's
+    rows under these types, use ``workbook_types.load_workbook``.
+    """
+    files = workbook_scan.read_workbooks(spark, table_path(data_dir, "result_workbooks"))
+    with publish(spark, output_location(spark, output, "infer_workbook_types")) as folder:
+        columns = save_table(workbook_types.infer_column_types(files), f"{folder}/columns")
+        workbook_scan.unreadable_workbooks(columns).write.parquet(f"{folder}/unreadable")
+    readable = columns.filter("problem IS NULL")
+    return readable.select("workbook_id", "position", "column_name", "inferred_type", "non_null")
+
+
 def union_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One table of all known calls: the result history and the rows of the saved workbooks."""
     history = read_table(spark, data_dir, "call_results")

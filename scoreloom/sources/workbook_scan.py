@@ -1,6 +1,8 @@
 """Collections of XLSX workbooks as typed tables. Each task opens its own share of the files."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from decimal import Decimal, InvalidOperation
 from itertools import batched
 
 import pyarrow as pa
@@ -10,13 +12,16 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from scoreloom.functions.sheet_cells import BOOLEAN_MARK, NUMBER_MARK, TEXT_MARK, cell_value
-from scoreloom.schemas import BOOLEAN, DOUBLE, LONG, TEXT, schema_of
+from scoreloom.schemas import INT, LONG, TEXT, schema_of
 from scoreloom.sources.tables import read_files
 from scoreloom.sources.xlsx import first_sheet_rows
 
 _HEADER_INDEX = -1
 _ROWS_PER_BATCH = 4096
 _SHEET_COLUMNS = 16_384
+_TEXTS = T.ArrayType(TEXT)
+_ROWS = schema_of(row_index=LONG, header=_TEXTS, cells=_TEXTS)
+_COLUMNS = schema_of(position=INT, column_name=TEXT, cell_types=_TEXTS, non_null=LONG)
 
 
 def read_workbooks(spark: SparkSession, location: str) -> DataFrame:
@@ -37,15 +42,18 @@ def open_workbooks(files: DataFrame, schema: T.StructType, verbatim: bool = Fals
     The header row lists the names in ``header``; if the file is unreadable, it names the
     ``problem`` and is the file's only row. An empty schema gives header rows alone.
     """
-    cells = _map_files(files, lambda content: _sheet_rows(content, schema.names, verbatim))
+    cells = map_files(files, lambda content: _sheet_rows(content, schema.names, verbatim), _ROWS)
     values = [cell_value(F.get("cells", i), f.dataType).alias(f.name) for i, f in enumerate(schema)]
-    return cells.select("workbook_id", "row_index", *values, "header", "problem")
+    row_index = F.coalesce("row_index", F.lit(_HEADER_INDEX)).alias("row_index")
+    return cells.select("workbook_id", row_index, *values, "header", "problem")
 
 
-def _map_files(files: DataFrame, read: Callable[[bytes], Iterable[tuple]]) -> DataFrame:
-    """The ``(row_index, problem, header, cells)`` that ``read`` finds in each file."""
-    key, texts = files.schema["workbook_id"].dataType, T.ArrayType(TEXT)
-    opened = schema_of(workbook_id=key, row_index=LONG, problem=TEXT, header=texts, cells=texts)
+def map_files(
+    files: DataFrame, read: Callable[[bytes], Iterable[tuple]], found: T.StructType
+) -> DataFrame:
+    """The rows that ``read`` finds in each file, or else one row that names its ``problem``."""
+    key = files.schema["workbook_id"].dataType
+    opened = T.StructType([*schema_of(workbook_id=key, problem=TEXT), *found])
     arrow_schema = to_arrow_schema(opened)
 
     def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +65,7 @@ def _map_files(files: DataFrame, read: Callable[[bytes], Iterable[tuple]]) -> Da
 
 
 def _sheet_rows(content: bytes, names: Sequence[str], verbatim: bool) -> Iterator[tuple]:
-    """``(row_index, problem, header, cells)`` for one file's rows, and then for its header."""
+    """``(row_index, header, cells)`` for one file's rows, and then for its header."""
     header, places = {}, [None] * len(names)
     for number, cells in first_sheet_rows(content):
         if number == 1 or not verbatim:
@@ -67,15 +75,16 @@ def _sheet_rows(content: bytes, names: Sequence[str], verbatim: bool) -> Iterato
             first_place = {name: place for place, name in reversed(header.items())}
             places = [first_place.get(name) for name in names]
         elif names and (cells or verbatim):
-            yield number - 2, None, None, [cells.get(place) for place in places]
-    yield _HEADER_INDEX, None, list(header.values()), None
+            yield number - 2, None, [cells.get(place) for place in places]
+    yield _HEADER_INDEX, list(header.values()), None
 
 
 def _all_or_problem(workbook_id, rows: Iterable[tuple], schema: pa.Schema) -> list[pa.RecordBatch]:
     """A file's rows, held back in compact form until its end, as a fault there voids them all."""
 
     def pack(chunk: Sequence[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([[workbook_id] * len(chunk), *zip(*chunk)], schema=schema)
+        size = len(chunk)
+        return pa.record_batch([[workbook_id] * size, [None] * size, *zip(*chunk)], schema=schema)
 
     try:
         return [pack(chunk) for chunk in batched(rows, _ROWS_PER_BATCH)]
@@ -83,7 +92,8 @@ def _all_or_problem(workbook_id, rows: Iterable[tuple], schema: pa.Schema) -> li
         raise
     except Exception as error:
         # Damage shows up as any of a dozen ZIP, XML, lookup and number errors.
-        return [pack([(_HEADER_INDEX, f"{type(error).__name__}: {error}", None, None)])]
+        failure = {"workbook_id": workbook_id, "problem": f"{type(error).__name__}: {error}"}
+        return [pa.RecordBatch.from_pylist([failure], schema)]
 
 
 def sheet_rows(opened: DataFrame) -> DataFrame:
@@ -102,41 +112,53 @@ def infer_sheet_schema(files: DataFrame) -> T.StructType:
     Whole numbers among other numbers are doubles. Any other mix is an error, since a column's type
     would then hide some cells; declare a schema to choose.
     """
-    headers = _map_files(files, _column_types)
-    columns = headers.select(F.posexplode("header").alias("place", "name"), "cells")
-    seen = columns.withColumn("type", F.explode(F.split(F.col("cells")[F.col("place")], " ")))
-    found = seen.groupBy("name").agg(F.min("place").alias("place"), F.collect_set("type"))
-    listed = found.orderBy("place", "name").take(_SHEET_COLUMNS + 1)
+    columns = sheet_columns(files).filter(F.col("problem").isNull())
+    seen = columns.withColumn("type", F.explode_outer("cell_types"))
+    found = seen.groupBy("column_name").agg(F.min("position").alias("first"), F.collect_set("type"))
+    listed = found.orderBy("first", "column_name").take(_SHEET_COLUMNS + 1)
     if len(listed) > _SHEET_COLUMNS:
         raise ValueError("the workbooks have more different columns than a sheet can hold")
     schema = T.StructType()
     for name, _, types in listed:
-        kinds = set(types) - {"", LONG.simpleString() if DOUBLE.simpleString() in types else ""}
+        kinds = set(types) - {"bigint"} if "double" in types else set(types)
         if len(kinds) > 1:
             raise ValueError(f"column {name!r} mixes the types {sorted(kinds)}")
         schema.add(name, T.DataType.fromDDL(kinds.pop()) if kinds else TEXT)
     return schema
 
 
-def _column_types(content: bytes) -> Iterator[tuple]:
-    """A header row whose cells name the types found below each heading."""
-    header, types = {}, {}
+def sheet_columns(files: DataFrame) -> DataFrame:
+    """A row per file and heading, or one that names the ``problem`` of an unreadable file.
+
+    ``position`` is 1 for column A, and repeated names all stay. ``non_null`` counts the cells below
+    that are neither absent nor empty text, and ``cell_types`` lists their types. Cells are tallied
+    as their file is read, so none leaves its task.
+    """
+    return map_files(files, _tally_columns, _COLUMNS)
+
+
+def _tally_columns(content: bytes) -> Iterator[tuple]:
+    header, tallies = {}, {}
     for number, row in first_sheet_rows(content):
-        cells = {place: cell for place, cell in sorted(row.items()) if cell != TEXT_MARK}
+        cells = {place: cell for place, cell in row.items() if cell != TEXT_MARK}
         if number == 1:
-            header, types = cells, {place: set() for place in cells}
+            header, tallies = cells, {place: Counter() for place in cells}
         else:
-            for place in cells.keys() & types.keys():
-                types[place].add(_cell_type(cells[place]).simpleString())
-    names = [cell[1:] for cell in header.values()]
-    yield _HEADER_INDEX, None, names, [" ".join(found) for found in types.values()]
+            for place in cells.keys() & tallies.keys():
+                tallies[place][_cell_type(cells[place])] += 1
+    for place, tally in tallies.items():
+        yield place, header[place][1:], sorted(tally), tally.total()
 
 
-def _cell_type(cell: str) -> T.DataType:
+def _cell_type(cell: str) -> str:
     if cell[0] != NUMBER_MARK:
-        return BOOLEAN if cell[0] == BOOLEAN_MARK else TEXT
-    value = float(cell[1:])
-    return LONG if value.is_integer() and abs(value) < 2**63 else DOUBLE
+        return "boolean" if cell[0] == BOOLEAN_MARK else "string"
+    try:
+        value = Decimal(cell[1:])
+    except InvalidOperation:
+        return "string"
+    is_whole = value.is_finite() and value == value.to_integral_value()
+    return "bigint" if is_whole and -(2**63) <= value < 2**63 else "double"
 
 
 def scan_workbooks(
