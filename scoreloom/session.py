@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -34,18 +35,38 @@ def build_session(
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings until the block ends."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Change session settings until the block ends.
+
+    The blocks of jobs that run side by side may end in any order. A setting has the value of the
+    latest block that is still open, and gets its own back when the last one ends.
+    """
+    with ExitStack() as changes:
         for name, value in settings.items():
-            spark.conf.set(name, value)
+            changes.enter_context(_temporary_setting(spark, name, value))
+        yield
+
+
+@contextmanager
+def _temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    # Kept on the session, because module state travels with task functions and a lock cannot.
+    lock, claims = vars(spark).setdefault("_scoreloom_settings", (Lock(), {}))
+    block = object()
+    with lock:
+        values = claims.get(name) or {"own": spark.conf.get(name, None)}
+        spark.conf.set(name, value)
+        claims[name] = values | {block: value}
+    try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
+        with lock:
+            del claims[name][block]
+            *earlier, latest = claims[name].values()
+            if not earlier:
+                del claims[name]
+            if latest is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, latest)
 
 
 def task_slots(spark: SparkSession) -> int:
