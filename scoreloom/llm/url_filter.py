@@ -3,6 +3,10 @@
 FP-growth finds the combinations of URL tokens that go with the label "block". Rules with too little
 support or confidence are pruned, and so are those that merely extend another. The rest are indexed
 by their rarest token, so a URL meets only rules that it shares that token with.
+
+Tokens that occur in exactly the same labelled URLs can stand for each other in any rule, so they
+are mined as one item. That loses no rule, and a long stretch that many URLs share is one item
+instead of all the combinations of its tokens.
 """
 
 from dataclasses import dataclass
@@ -21,7 +25,9 @@ from scoreloom.sources import storage
 from scoreloom.sources.literals import from_records
 
 LISTED_RULES = schema_of(host=TEXT, path=TEXT, verdict=TEXT)
-MINED_RULES = schema_of(token=TEXT, tokens=ArrayType(TEXT), support=DOUBLE, confidence=DOUBLE)
+MINED_RULES = schema_of(
+    token=TEXT, others=ArrayType(ArrayType(TEXT)), support=DOUBLE, confidence=DOUBLE
+)
 
 _BLOCK_ITEM = "label:block"
 
@@ -30,14 +36,13 @@ _BLOCK_ITEM = "label:block"
 class Mining:
     """A rule must hold for ``min_support`` of the labelled URLs, and for ``min_urls`` of them.
 
-    A URL of ``n`` tokens has ``2 ** n`` combinations. So in mining, though never in matching, each
-    URL is represented by the ``max_tokens`` of its frequent tokens that are most often blocked.
+    Mining visits every combination of items that so many URLs share, which for ``n`` common items
+    is ``2 ** n``. Raise ``min_support`` if large families of URLs have dozens in common.
     """
 
     min_support: float = 0.002
     min_urls: int = 5
     min_confidence: float = 0.9
-    max_tokens: int = 12
 
 
 def url_tokens(url: str | Column) -> Column:
@@ -53,11 +58,13 @@ def url_tokens(url: str | Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """The ``tokens`` that together predict a block, with ``support`` and ``confidence``.
+    """The inverted index of the rules that predict a block, with ``support`` and ``confidence``.
+
+    A rule fits a URL that has its ``token``, and any one token of each list in ``others``.
 
     ``labelled`` has ``url`` and the boolean ``blocked``; other columns and rows with a null in
     either are ignored. Repeated rows count once, and a URL with both labels counts for both.
-    Too few blocked URLs give no rules. ``token`` is a rule's key in the inverted index.
+    Too few blocked URLs give no rules.
     """
     spark = labelled.sparkSession
     with storage.scratch_tables(spark) as store:
@@ -68,11 +75,14 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
             return from_records(spark, [], MINED_RULES)
 
         tokens = F.explode(url_tokens("url")).alias("token")
-        postings = examples.withColumn("example", F.xxhash64("url")).select("*", tokens).drop("url")
-        tallies = F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls")
-        frequent = postings.groupBy("token").agg(*tallies).filter(F.col("blocked_urls") >= min_urls)
-        frequent = store(frequent)
-        baskets = store(_baskets(postings.join(frequent, "token", "left"), mining.max_tokens))
+        postings = examples.select(F.xxhash64("url", "blocked").alias("example"), "blocked", tokens)
+        tallies = postings.groupBy("token").agg(
+            F.count("*").alias("urls"),
+            F.count_if("blocked").alias("blocked_urls"),
+            F.hex(F.bit_xor("example")).alias("item"),
+        )
+        frequent = store(tallies.filter(F.col("blocked_urls") >= min_urls))
+        baskets = store(_baskets(postings.join(frequent, "token", "left")))
         miner = FPGrowth(
             # Spark rounds the count up again, so a rounding error must fall below it.
             minSupport=min_urls / total * (1 - 1e-12),
@@ -80,30 +90,36 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
             numPartitions=shuffle_partitions(spark),
         )
         mined = miner.fit(baskets).associationRules.filter(F.col("consequent")[0] == _BLOCK_ITEM)
-        rules = mined.select(F.sort_array("antecedent").alias("tokens"), "support", "confidence")
+        rules = mined.select(F.sort_array("antecedent").alias("items"), "support", "confidence")
         return storage.materialize(_index(_minimal(store(rules)), frequent), "url_rules")
 
 
-def _baskets(postings: DataFrame, max_tokens: int) -> DataFrame:
-    share = F.col("blocked_urls") / F.col("urls")
-    ranked = F.sort_array(F.collect_list(F.when(share > 0, F.struct(share, "token"))), asc=False)
+def _baskets(postings: DataFrame) -> DataFrame:
     label = F.when(F.col("blocked"), F.array(F.lit(_BLOCK_ITEM))).otherwise(F.array())
-    items = F.concat(F.slice(ranked["token"], 1, max_tokens), label)
+    items = F.concat(F.collect_set("item"), label)
     return postings.groupBy("example", "blocked").agg(items.alias("items")).select("items")
 
 
 def _minimal(rules: DataFrame) -> DataFrame:
-    """Without the rules that are still a rule when one of their tokens is left out."""
-    shortened = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-    parents = rules.select("tokens", F.explode(shortened).alias("parent"))
-    implied = parents.join(rules.select(F.col("tokens").alias("parent")), "parent", "semi")
-    return rules.join(implied, "tokens", "anti")
+    """Without the rules that are still a rule when one of their items is left out."""
+    shortened = F.transform("items", lambda item: F.array_remove("items", item))
+    parents = rules.select("items", F.explode(shortened).alias("parent"))
+    implied = parents.join(rules.select(F.col("items").alias("parent")), "parent", "semi")
+    return rules.join(implied, "items", "anti")
 
 
 def _index(rules: DataFrame, frequent: DataFrame) -> DataFrame:
-    entries = rules.withColumn("token", F.explode("tokens")).join(frequent, "token")
-    rarest = F.min(F.struct("urls", "token"))["token"].alias("token")
-    return entries.groupBy(*rules.columns).agg(rarest).select(*MINED_RULES.names)
+    """Each rule under every token of its rarest item. One URL holds all the tokens of a rule."""
+    spelled = F.sort_array(F.collect_list("token")).alias("tokens")
+    items = frequent.groupBy("item", "urls").agg(spelled)
+    entries = rules.withColumn("item", F.explode("items")).join(items, "item")
+    by_rarity = F.sort_array(F.collect_list(F.struct("urls", "tokens")))["tokens"].alias("lists")
+    return entries.groupBy(*rules.columns).agg(by_rarity).select(
+        F.explode(F.col("lists")[0]).alias("token"),
+        F.slice("lists", 2, F.size("lists")).alias("others"),
+        "support",
+        "confidence",
+    )
 
 
 def listed_verdicts(urls: DataFrame, listed: DataFrame) -> DataFrame:
@@ -130,11 +146,12 @@ def _domains(host: Column) -> Column:
 
 
 def mined_matches(urls: DataFrame, mined: DataFrame) -> DataFrame:
-    """For each distinct ``url`` with all tokens of a rule, the surest such ``mined_rule``."""
+    """For each distinct ``url`` that a rule fits, its tokens in the surest ``mined_rule``."""
     postings = urls.select("url", url_tokens("url").alias("held"))
     candidates = postings.withColumn("token", F.explode("held")).join(mined, "token")
-    matching = candidates.filter(F.size(F.array_except("tokens", "held")) == 0)
-    name = F.array_join("tokens", " ").alias("mined_rule")
+    matching = candidates.filter(F.forall("others", lambda it: F.arrays_overlap(it, "held")))
+    found = F.transform("others", lambda it: F.array_min(F.array_intersect(it, "held")))
+    name = F.array_join(F.sort_array(F.concat(F.array("token"), found)), " ").alias("mined_rule")
     surest = F.max(F.struct("confidence", "support", name)).alias("surest")
     return matching.groupBy("url").agg(surest).select("url", "surest.*").drop("support")
 

@@ -63,7 +63,8 @@ def test_mined_rules_are_the_minimal_confident_ones_and_judge_unseen_urls(spark)
             expected[frozenset(tokens)] = sum(labels) / 600, sum(labels) / len(labels)
     named = [(sorted(f"path:{it}" for it in tokens), *expected[tokens]) for tokens in expected]
     assert len(named) == 2
-    assert_same_rows(mined.drop("token"), named)
+    tokens = "sort_array(array_append(flatten(others), token))"
+    assert_same_rows(mined.selectExpr(tokens, "support", "confidence"), named)
 
     unseen = list(enumerate(urls))[600:]
     verdicts = [(n, "block" if is_spam(sets[n]) else "allow") for n, _ in unseen]
@@ -78,6 +79,17 @@ def test_a_very_long_frequent_url_does_not_swamp_the_mining(spark):
     assert_same_rows(found.select("page_id", "verdict"), [(1, "block"), (2, "allow")])
 
 
+def test_a_rule_is_found_behind_any_number_of_more_suspect_tokens(spark):
+    tracking = "&".join(f"p{n}" for n in range(40))
+    kinds = [(f"free-gratis-spins?{tracking}", 20, True), (f"news?{tracking}", 10, False)]
+    kinds += [("free-gratis", 40, False), ("spins", 30, False)]
+    examples = [(f"x://a/{rest}#{n}", spam) for rest, times, spam in kinds for n in range(times)]
+    urls = enumerate(["x://b/spins/free", "x://b/gratis/spins", "x://b/free/gratis", "x://b/spins"])
+    found = judge(spark, urls, [], mine_rules(labelled(spark, examples)))
+    named = ["path:free path:spins", "path:gratis path:spins", None, None]
+    assert_same_rows(found.select("page_id", "mined_rule"), list(enumerate(named)))
+
+
 def test_the_sample_matches_its_sql_wherever_a_rule_is_listed(spark, sample_dir):
     found = jobs.url_verdicts(spark, sample_dir)
     listed = found.selectExpr(*found.columns[:4], "nvl2(rule, verdict, NULL) AS verdict")
