@@ -1,8 +1,9 @@
 """Toxicity by compression distance: which of two zstandard dictionaries makes a text shorter?
 
-Each word is first replaced by a code of eight bytes. A dictionary match is then a whole word, and a
-short insult saves as much as a long one. Each dictionary is trained on what sets its class apart,
-as the vocabulary that both share would only add noise to the difference.
+Each word is first replaced by codes of eight bytes for its terms, which are the word and its stems.
+A dictionary match is then a whole term, so that a short insult counts and so does a new form of a
+known one. Each dictionary is trained on what sets its class apart, as the vocabulary that both
+share would only add noise to the difference.
 
 A text is compressed window by window under both dictionaries. A window is suspect if the toxic one
 saves enough bytes over the ordinary one. That threshold, and the curve from suspect windows to a
@@ -24,7 +25,7 @@ from scoreloom.functions.columns import once
 from scoreloom.llm import ragged
 from scoreloom.llm.corpus import batch_udf, valid_text
 from scoreloom.llm.weighted_minhash import Shingles
-from scoreloom.llm.words import word_hashes
+from scoreloom.llm.words import term_hashes
 from scoreloom.schemas import BOOLEAN, LONG, schema_of
 from scoreloom.sources import storage
 
@@ -33,6 +34,7 @@ _PASSAGE_WINDOWS = 16
 _MAX_SAVING = 12
 _SKETCH_SHINGLES = 9
 _MIN_ENRICHMENT = 8
+_MIN_STEM_USES = 3
 _CALIBRATION_ONE_IN = 3
 _RIDGE = 0.02
 _SLICE_BYTES = 1 << 20
@@ -40,7 +42,7 @@ _SLICE_BYTES = 1 << 20
 _PADDING = bytes(32)
 # A text's windows; and for each threshold, the suspect ones in all and in its worst passage.
 _PROFILE = np.dtype([("windows", int), ("suspect", int, _MAX_SAVING), ("peak", int, _MAX_SAVING)])
-_TALLIES = schema_of(word=LONG, toxic=BOOLEAN, calibrates=BOOLEAN, texts=LONG)
+_TALLIES = schema_of(term=LONG, toxic=BOOLEAN, calibrates=BOOLEAN, texts=LONG)
 
 
 @dataclass(frozen=True)
@@ -85,10 +87,11 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _coded_windows(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
-    codes, bounds = word_hashes(texts, with_symbols=False)
+    codes, word_offsets, bounds = term_hashes(texts)
     counts = -(-np.diff(bounds) // _WINDOW_WORDS)
     starts = np.repeat(bounds[:-1], counts) + ragged.ranges(0, counts) * _WINDOW_WORDS
-    windows = ragged.pack(codes, np.append(starts, len(codes))).to_numpy(zero_copy_only=False)
+    cuts = np.append(word_offsets[starts], len(codes))
+    windows = ragged.pack(codes, cuts).to_numpy(zero_copy_only=False)
     return [_PADDING + window + _PADDING for window in windows], counts
 
 
@@ -120,7 +123,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, dictionary_words: int = 4096
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, dictionary_terms: int = 4096
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` labelled ids, chosen by their hash.
 
@@ -138,12 +141,12 @@ def train_toxicity(
     with storage.scratch_tables(docs.sparkSession) as store:
         examples = _without_near_copies(store(examples), store)
         examples = store(examples.withColumn("calibrates", calibrates))
-        words = store(examples.mapInArrow(_tally_words, _TALLIES))
-        # With more examples there are more words that lean one way by chance.
+        terms = store(examples.mapInArrow(_tally_terms, _TALLIES))
+        # With more examples there are more terms that lean one way by chance.
         min_evidence = math.log(examples.count() + 1)
-        trial = _train_dictionaries(words.filter("NOT calibrates"), min_evidence, dictionary_words)
+        trial = _train_dictionaries(terms.filter("NOT calibrates"), min_evidence, dictionary_terms)
         min_saving, weights = _calibrate(examples.filter("calibrates"), trial)
-        final = _train_dictionaries(words, min_evidence, dictionary_words)
+        final = _train_dictionaries(terms, min_evidence, dictionary_terms)
     return ToxicityModel(final, min_saving, weights)
 
 
@@ -168,35 +171,40 @@ def _without_near_copies(examples: DataFrame, store: storage.Store) -> DataFrame
     return named.join(store(originals.select("first.name")), "name", "semi").drop("name")
 
 
-def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each class and fold a word occurs, added up slice by slice."""
+def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of each class and fold a term occurs, added up slice by slice."""
     for batch in batches:
         kinds = np.column_stack([batch["toxic"], batch["calibrates"]])
         for kind in np.unique(kinds, axis=0):
             chosen = batch["text"].filter((kinds == kind).all(axis=1))
             for texts in ragged.in_slices([chosen], _SLICE_BYTES):
-                words, counts = _texts_per_word(texts)
-                flags = [np.full(len(words), flag) for flag in kind]
-                yield pa.record_batch([words, *flags, counts], _TALLIES.names)
+                terms, counts = _texts_per_term(texts)
+                flags = [np.full(len(terms), flag) for flag in kind]
+                yield pa.record_batch([terms, *flags, counts], _TALLIES.names)
 
 
-def _texts_per_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    codes, bounds = word_hashes(texts, with_symbols=False)
-    used = pa.table({"word": codes.view(np.int64), "text": ragged.owners(np.diff(bounds))})
-    distinct = used.group_by(["word", "text"], use_threads=False).aggregate([])
-    return np.unique(distinct["word"].to_numpy(), return_counts=True)
+def _texts_per_term(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A stem counts only for the texts that keep using it, as many words share one by chance."""
+    codes, word_offsets, bounds = term_hashes(texts)
+    weights = np.ones(len(codes), np.int8)
+    weights[word_offsets[:-1]] = _MIN_STEM_USES
+    holders = ragged.owners(np.diff(word_offsets[bounds]))
+    uses = pa.table({"term": codes.view(np.int64), "text": holders, "weight": weights})
+    held = uses.group_by(["term", "text"], use_threads=False).aggregate([("weight", "sum")])
+    counted = held["weight_sum"].to_numpy() >= _MIN_STEM_USES
+    return np.unique(held["term"].to_numpy()[counted], return_counts=True)
 
 
-def _train_dictionaries(words: DataFrame, min_evidence: float, size: int) -> Dictionaries:
-    """Each class gets the words that it uses far more than the other, by log-likelihood ratio."""
+def _train_dictionaries(terms: DataFrame, min_evidence: float, size: int) -> Dictionaries:
+    """Each class gets the terms that it uses far more than the other, by log-likelihood ratio."""
     by_class = [
         F.sum(F.when(F.col("toxic") == label, F.col("texts")).otherwise(0)).alias(name)
         for name, label in (("in_toxic", True), ("in_ordinary", False))
     ]
-    totals = words.agg(*by_class).first()
+    totals = terms.agg(*by_class).first()
     if not all(totals):
         return Dictionaries(b"", b"")
-    counts = words.groupBy("word").agg(*by_class)
+    counts = terms.groupBy("term").agg(*by_class)
 
     def surprise(name: str) -> Column:
         expected = (F.col("in_toxic") + F.col("in_ordinary")) * (totals[name] / sum(totals))
@@ -207,11 +215,11 @@ def _train_dictionaries(words: DataFrame, min_evidence: float, size: int) -> Dic
     def telling(own: str, other: str) -> DataFrame:
         enriched = F.col(own) / totals[own] > _MIN_ENRICHMENT * F.col(other) / totals[other]
         leaning = counts.filter(enriched & (evidence >= min_evidence))
-        return leaning.orderBy(evidence.desc(), "word").limit(size).select(F.lit(own), "word")
+        return leaning.orderBy(evidence.desc(), "term").limit(size).select(F.lit(own), "term")
 
     chosen = telling("in_toxic", "in_ordinary").union(telling("in_ordinary", "in_toxic")).collect()
     toxic, ordinary = (
-        np.array(sorted(word for side, word in chosen if side == name), np.int64).tobytes()
+        np.array(sorted(term for side, term in chosen if side == name), np.int64).tobytes()
         for name in ("in_toxic", "in_ordinary")
     )
     return Dictionaries(toxic, ordinary)

@@ -4,11 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 
 from scoreloom.llm import ragged
 
 LETTER, NUMBER, SYMBOL, SPACE = range(4)
 
+_STEM_BYTES = np.arange(4, 9)
+
 
 def _classify(characters: pa.Array) -> np.ndarray:
     tests = (pc.utf8_is_alpha, pc.utf8_is_numeric, pc.utf8_is_space)
@@ -38,6 +41,30 @@ def word_hashes(
 
     White space separates words. So does punctuation, unless words are taken ``with_symbols``.
     """
+    words, bounds = _words(texts, with_symbols)
+    return _hashes(words.dictionary)[words.indices.to_numpy()], bounds
+
+
+def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of each word's terms, the offsets of those, and the offsets of each text's words.
+
+    A word's terms are the word itself and then its stems: its first four to eight bytes, provided
+    that something follows them. The inflected forms of a word thus share a term.
+    """
+    words, bounds = _words(texts, with_symbols=False)
+    data, cuts = ragged.unpack(words.dictionary)
+    heads = sliding_window_view(np.append(data, np.zeros(8, np.uint8)), 8)[cuts[:-1]].view("<u8")
+    stems = ragged.scramble(heads << (64 - 8 * _STEM_BYTES).astype(np.uint64))
+    terms = np.column_stack([_hashes(words.dictionary), stems])
+    used = words.indices.to_numpy().astype(np.int64)
+    counts = 1 + np.searchsorted(_STEM_BYTES, np.diff(cuts))[used]
+    hashes = terms.ravel()[ragged.ranges(used * terms.shape[1], counts)]
+    return hashes, ragged.offsets_of(counts), bounds
+
+
+def _words(
+    texts: pa.Array | pa.ChunkedArray, with_symbols: bool
+) -> tuple[pa.DictionaryArray, np.ndarray]:
     data, bounds = ragged.unpack(pc.utf8_lower(texts))
     in_word = byte_classes(data) <= (SYMBOL if with_symbols else NUMBER)
     edges = np.zeros(len(data) + 1, bool)
@@ -46,6 +73,9 @@ def word_hashes(
     cuts = np.flatnonzero(edges)
     is_word = in_word[cuts[:-1]]
     words = ragged.pack(data, cuts).filter(is_word).dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[words.indices.to_numpy()], np.searchsorted(cuts[:-1][is_word], bounds)
+    return words, np.searchsorted(cuts[:-1][is_word], bounds)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    spellings = words.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
