@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 
 from scoreloom.llm import ragged
@@ -20,6 +21,7 @@ ALL_WINDOWS = np.uint32(2**PIECE_WINDOWS - 1)
 LAST_ID = np.iinfo(np.int64).max
 
 # `copies` counts the pieces that this one stands for, and `anchored` all those under its anchor.
+# Both are 0 for a single window that went to its shard by its own hash.
 FACTS = np.dtype(
     [("size", "u2"), ("doc_id", "i8"), ("copies", "u4"), ("anchored", "u4"), ("shard", "u4")]
 )
@@ -97,24 +99,49 @@ def search_shard(
     batches: Iterator[pa.RecordBatch], width: int, space: Workspace
 ) -> Iterator[pa.RecordBatch]:
     """Answer a shard's parcels. What outlasts one portion of them lies in the workspace."""
-    to_sort, waiting = [], []
+    to_sort, to_fold, waiting = [], [], []
     for portion in _portions(batches):
         yield from _notes(portion).to_batches()
         parcels, pieces, offsets = _open(portion)
         # A piece that stands for everything under its anchor has nothing left to meet.
         contested = pieces.facts["copies"] < pieces.facts["anchored"]
-        text, _ = ragged.unpack(pieces.texts.filter(contested))
-        to_sort.append([space.join([values]) for values in (text, pieces.facts[contested])])
-        kept = [space.join([values]) for values in (offsets, contested, pieces.source)]
+        # A single window may have copies in any other portion.
+        single = pieces.facts["anchored"] == 0
+        for chosen, held in ((contested, to_sort), (single, to_fold)):
+            text, _ = ragged.unpack(pieces.texts.filter(chosen))
+            held.append([space.join([values]) for values in (text, pieces.facts[chosen])])
+        kept = [space.join([values]) for values in (offsets, contested, single, pieces.source)]
         waiting.append([parcels.select(["sender", "target"]), *kept])
 
     repeated = _repeated_windows(*map(space.join, zip(*to_sort)), width, space)
-    for parcels, offsets, contested, source in waiting:
+    copied = _repeated_singles(*map(space.join, zip(*to_fold)), width, len(to_fold), space)
+    for parcels, offsets, contested, single, source in waiting:
         answers = np.zeros(len(contested), np.uint32)
         answers[contested], repeated = np.split(repeated, [contested.sum()])
+        answers[single], copied = np.split(copied, [single.sum()])
         yield from reply(parcels, unfold(answers, source), offsets).to_batches()
 
 
+def _repeated_singles(
+    text: np.ndarray, facts: np.ndarray, width: int, portions: int, space: Workspace
+) -> np.ndarray:
+    """The answers for the single windows that are left of all portions.
+
+    They are dealt by hash into as many groups and folded again, so that equal windows meet while
+    only about one portion is in memory. The hash differs from the one that chose their shard.
+    """
+    windows = text.view(f"V{width}")
+    groups, repeated = space.zeros(len(facts), np.uint32), space.zeros(len(facts), np.uint32)
+    for part in space.chunks(len(facts)):
+        hashes = map(xxhash.xxh32_intdigest, windows[part].tolist())
+        groups[part] = np.fromiter(hashes, np.uint32) % portions
+    for group in range(portions):
+        own = np.flatnonzero(groups == group)
+        texts = ragged.pack(windows[own], np.arange(len(own) + 1))
+        repeated[own] = fold(texts, facts[own]).source < 0
+    return repeated
+
+
 def _repeated_windows(
     text: np.ndarray, facts: np.ndarray, width: int, space: Workspace
 ) -> np.ndarray:

@@ -90,6 +90,15 @@ def test_a_shard_that_arrives_in_many_portions(spark, configure, monkeypatch):
     assert_same_rows(find_repeats(documents(spark, docs)), repeats_by_all_windows(docs, 50))
 
 
+@pytest.mark.parametrize("memory", [SuffixDedup.sort_memory, 0], ids=["in memory", "on disk"])
+def test_hot_windows_meet_across_the_portions_of_a_shard(spark, configure, monkeypatch, memory):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    monkeypatch.setattr(suffix_shards, "_FOLDED_AT_ONCE", 1)
+    docs = [(n, f"{prose(n, 10)} {prose(0, 30)} {prose(n + 500, 3)}") for n in range(1, 301)]
+    found = find_repeats(documents(spark, docs), SuffixDedup(hot_pieces=2, sort_memory=memory))
+    assert_same_rows(found, repeats_by_all_windows(docs, 50))
+
+
 def test_odd_rows(spark):
     long, text, own = prose(0, 40_000), prose(1, 30), prose(2, 30)
     docs = [(1, None), (2, ""), (3, text), (3, text), (3, text[5:]), (None, text), (4, own + own)]
