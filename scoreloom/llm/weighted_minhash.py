@@ -4,6 +4,7 @@ Improved consistent weighted sampling (Ioffe, 2010) draws a shingle and a step o
 that two vectors give the same sample with a chance equal to their weighted Jaccard similarity.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,6 +53,15 @@ class Shingles:
         return ((1 + np.log(self.repeats)) * rarity).astype(np.float32)
 
 
+def level_of(weights: np.ndarray, share: float) -> np.float32:
+    """The greatest weight among the lightest ``share`` of a document's shingles.
+
+    A copy that keeps this share of its original has its edits above the level, however rare.
+    """
+    place = math.ceil(share * len(weights)) - 1
+    return np.partition(weights, place)[place]
+
+
 class WeightedSampler:
     """Draws ``bands * rows`` samples. Its random numbers depend only on shingle and sample."""
 

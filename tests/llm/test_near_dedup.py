@@ -29,10 +29,18 @@ def classes_by_all_pairs(texts: dict[int, str]) -> list[tuple]:
         doc_id: Counter({it: (1 + math.log(n)) * rarity[it] for it, n in own.items()})
         for doc_id, own in counts.items()
     }
+    levelled = {}
+    for doc_id, own in weights.items():
+        level = sorted(own.values())[math.ceil(4 * len(own) / 5) - 1]
+        levelled[doc_id] = Counter({it: min(weight, level) for it, weight in own.items()})
+
+    def similar(left: Counter, right: Counter) -> bool:
+        overlap = sum(min(left[it], right[it]) for it in left.keys() & right)
+        return overlap >= 0.8 * (left.total() + right.total() - overlap)
+
     names = {doc_id: doc_id for doc_id in texts}
     for a, b in {pair for ids in holders.values() for pair in combinations(ids, 2)}:
-        overlap = sum(min(weights[a][it], weights[b][it]) for it in weights[a].keys() & weights[b])
-        if overlap >= 0.8 * (weights[a].total() + weights[b].total() - overlap):
+        if similar(weights[a], weights[b]) or similar(levelled[a], levelled[b]):
             low, high = sorted((names[a], names[b]))
             names = {doc_id: low if name == high else name for doc_id, name in names.items()}
     sizes = Counter(names.values())
@@ -50,12 +58,39 @@ def test_links_between_members_that_are_unlike_their_leader_are_found(spark):
     texts = [base] * 30 + [reworded(text, 1, n) for n, text in enumerate(cousins * 2, 100)]
     texts = dict(enumerate(texts + [prose(seed, 20) for seed in range(1, 200)]))
     expected = classes_by_all_pairs(texts)
-    assert sum(size == 2 for _, _, size, _ in expected) == 50
+    assert sum(size == 2 for _, _, size, _ in expected) == 30
+    assert sum(name == 0 for _, name, _, _ in expected) == 50
     # Bands of no samples put all documents into the same bucket, where only tiles find the pairs.
     settings = NearDedup(bands=1, band_rows=0, tile_shingles=3000, sizing=Sizing(10_000, 4))
     assert_same_rows(near_duplicate_classes(documents(spark, texts.items()), settings), expected)
 
 
+@pytest.mark.parametrize("copies", [3, 600])
+def test_near_copies_are_found_however_many_there_are(spark, copies):
+    base = prose(0, 300)
+    near = [base] + [reworded(base, 6, seed) for seed in range(copies)]
+    far = [reworded(base, 30, seed) for seed in range(1000, 1010)]
+    texts = near + far + [prose(seed, 20) for seed in range(1, 200)]
+    expected = [(n, 0, len(near), n == 0) for n in range(len(near))]
+    expected += [(n, n, 1, True) for n in range(len(near), len(texts))]
+    assert_same_rows(near_duplicate_classes(documents(spark, enumerate(texts))), expected)
+
+
+def test_large_groups_of_near_copies_are_found_without_their_leader(spark):
+    bases = [prose(seed, 300) for seed in range(3)]
+    texts = bases + [reworded(bases[n % 3], 6, n) for n in range(150)]
+    settings = NearDedup(bands=1, band_rows=0, tile_shingles=3000)
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), settings)
+    assert_same_rows(found, [(n, n % 3, 51, n < 3) for n in range(len(texts))])
+
+
+def test_a_common_footer_neither_joins_nor_parts_texts(spark):
+    footer, articles = prose(0, 60), [prose(seed, 100) for seed in range(1, 300)]
+    texts = articles[:1] + [f"{article} {footer}" for article in articles]
+    expected = [(0, 0, 2, True), (1, 0, 2, False), *((n, n, 1, True) for n in range(2, 300))]
+    assert_same_rows(near_duplicate_classes(documents(spark, enumerate(texts))), expected)
+
+
 def test_odd_rows(spark):
     long = prose(0, 100_000)
     texts = [(1, None), (2, ""), (3, " "), (4, "a b"), (4, "a b"), (None, "A  b"), (4, "other")]
