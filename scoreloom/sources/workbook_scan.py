@@ -1,9 +1,15 @@
 """Collections of XLSX workbooks as typed tables. Each task opens its own share of the files."""
 
+import io
+import shutil
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from decimal import Decimal, InvalidOperation
 from itertools import batched
+from tempfile import SpooledTemporaryFile
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +19,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from scoreloom.functions.sheet_cells import BOOLEAN_MARK, NUMBER_MARK, TEXT_MARK, cell_value
 from scoreloom.schemas import INT, LONG, TEXT, schema_of
+from scoreloom.sources.storage import open_file_system
 from scoreloom.sources.tables import read_files
 from scoreloom.sources.xlsx import first_sheet_rows
 
 _HEADER_INDEX = -1
 _ROWS_PER_BATCH = 4096
 _SHEET_COLUMNS = 16_384
+# Beyond this size, a fetched file and the rows held back from it go to the task's temporary folder.
+_SPOOL_BYTES = 1 << 20
 _TEXTS = T.ArrayType(TEXT)
 _ROWS = schema_of(row_index=LONG, header=_TEXTS, cells=_TEXTS)
 _COLUMNS = schema_of(position=INT, column_name=TEXT, cell_types=_TEXTS, non_null=LONG)
@@ -49,22 +58,38 @@ def open_workbooks(files: DataFrame, schema: T.StructType, verbatim: bool = Fals
 
 
 def map_files(
-    files: DataFrame, read: Callable[[bytes], Iterable[tuple]], found: T.StructType
+    files: DataFrame, read: Callable[[BinaryIO], Iterable[tuple]], found: T.StructType
 ) -> DataFrame:
-    """The rows that ``read`` finds in each file, or else one row that names its ``problem``."""
+    """The rows that ``read`` finds in each file, or else one row that names its ``problem``.
+
+    Files come as their ``content``, or else as a ``path`` that tasks open through ``pyarrow.fs``.
+    """
+    source = "content" if "content" in files.columns else "path"
     key = files.schema["workbook_id"].dataType
     opened = T.StructType([*schema_of(workbook_id=key, problem=TEXT), *found])
     arrow_schema = to_arrow_schema(opened)
 
     def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for workbook_id, content in zip(batch[0].to_pylist(), batch[1]):
-                yield from _all_or_problem(workbook_id, read(content.as_py() or b""), arrow_schema)
+            for workbook_id, file in zip(batch[0].to_pylist(), batch[1]):
+                with (_fetch if source == "path" else io.BytesIO)(file.as_py()) as content:
+                    yield from _all_or_problem(workbook_id, read(content), arrow_schema)
+
+    return files.select("workbook_id", source).mapInArrow(open_files, opened)
 
-    return files.select("workbook_id", "content").mapInArrow(open_files, opened)
 
+@contextmanager
+def _fetch(path: str) -> Iterator[BinaryIO]:
+    """A copy of a stored file, so that a failed transfer is never taken for a damaged workbook."""
+    files, name = open_file_system(quote(path, safe="/:@"))
+    with SpooledTemporaryFile(_SPOOL_BYTES) as copy:
+        with files.open_input_stream(name) as stream:
+            shutil.copyfileobj(stream, copy, _SPOOL_BYTES)
+        copy.seek(0)
+        yield copy
 
-def _sheet_rows(content: bytes, names: Sequence[str], verbatim: bool) -> Iterator[tuple]:
+
+def _sheet_rows(content: BinaryIO, names: Sequence[str], verbatim: bool) -> Iterator[tuple]:
     """``(row_index, header, cells)`` for one file's rows, and then for its header."""
     header, places = {}, [None] * len(names)
     for number, cells in first_sheet_rows(content):
@@ -79,21 +104,35 @@ def _sheet_rows(content: bytes, names: Sequence[str], verbatim: bool) -> Iterato
     yield _HEADER_INDEX, list(header.values()), None
 
 
-def _all_or_problem(workbook_id, rows: Iterable[tuple], schema: pa.Schema) -> list[pa.RecordBatch]:
-    """A file's rows, held back in compact form until its end, as a fault there voids them all."""
-
-    def pack(chunk: Sequence[tuple]) -> pa.RecordBatch:
-        size = len(chunk)
-        return pa.record_batch([[workbook_id] * size, [None] * size, *zip(*chunk)], schema=schema)
-
+def _all_or_problem(
+    workbook_id, rows: Iterable[tuple], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """A file's rows, held back in a spool until its end, as a fault there voids them all."""
+    compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with SpooledTemporaryFile(_SPOOL_BYTES) as spool:
+        with pa.ipc.new_stream(spool, schema, options=compressed) as held_back:
+            for batch in _until_problem(workbook_id, rows, schema):
+                if batch["problem"][0].is_valid:
+                    yield batch
+                    return
+                held_back.write_batch(batch)
+        spool.seek(0)
+        yield from pa.ipc.open_stream(spool, options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
+def _until_problem(
+    workbook_id, rows: Iterable[tuple], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     try:
-        return [pack(chunk) for chunk in batched(rows, _ROWS_PER_BATCH)]
+        for chunk in batched(rows, _ROWS_PER_BATCH):
+            labels = [workbook_id] * len(chunk), [None] * len(chunk)
+            yield pa.record_batch([*labels, *zip(*chunk)], schema=schema)
     except MemoryError:
         raise
     except Exception as error:
         # Damage shows up as any of a dozen ZIP, XML, lookup and number errors.
         failure = {"workbook_id": workbook_id, "problem": f"{type(error).__name__}: {error}"}
-        return [pa.RecordBatch.from_pylist([failure], schema)]
+        yield pa.RecordBatch.from_pylist([failure], schema)
 
 
 def sheet_rows(opened: DataFrame) -> DataFrame:
@@ -137,7 +176,7 @@ def sheet_columns(files: DataFrame) -> DataFrame:
     return map_files(files, _tally_columns, _COLUMNS)
 
 
-def _tally_columns(content: bytes) -> Iterator[tuple]:
+def _tally_columns(content: BinaryIO) -> Iterator[tuple]:
     header, tallies = {}, {}
     for number, row in first_sheet_rows(content):
         cells = {place: cell for place, cell in row.items() if cell != TEXT_MARK}

@@ -1,6 +1,7 @@
 """Workbooks without a declared schema: each one's own column types, and its rows under them."""
 
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def load_workbook(files: DataFrame, workbook_id: int | str) -> DataFrame:
     return cells.select("row_index", *values)
 
 
-def _cells_at(content: bytes, positions: Sequence[int]) -> Iterator[tuple]:
+def _cells_at(content: BinaryIO, positions: Sequence[int]) -> Iterator[tuple]:
     for number, row in first_sheet_rows(content):
         cells = [None if cell == TEXT_MARK else cell for cell in map(row.get, positions)]
         if number > 1 and any(cells):

@@ -2,6 +2,7 @@ import zipfile
 from pathlib import Path
 from xml.dom import minidom
 
+import pyarrow as pa
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
@@ -10,13 +11,13 @@ from pyspark import TaskContext
 from scoreloom.functions.sheet_cells import CELL_LIMIT
 from scoreloom.plans import exports, ingest
 from scoreloom.schemas import LONG, RESULTS, TEXT, schema_of
-from scoreloom.sources import workbook_sink
+from scoreloom.sources import workbook_scan, workbook_sink
 from scoreloom.sources.versions import current_folder
 from scoreloom.sources.workbook_scan import scan_workbooks
 from scoreloom.sources.workbook_sink import read_back, sink_keyed_workbooks, sink_workbooks
 from scoreloom.sources.xlsx import CONTINUATION_SHEET, write_workbook
 from tests.brute_force import result_sheet
-from tests.support import assert_same_rows, frame, rows, stored_records
+from tests.support import assert_same_rows, frame, physical_plan, rows, stored_records
 from tests.workbook_files import build_workbook, read_sheet, zip_workbook
 
 AWKWARD = st.lists(
@@ -43,6 +44,32 @@ def test_scan_reads_every_sheet_row_and_lists_the_unreadable_files(spark, data_d
     assert {row[0] for row in rows(unreadable)} == {i for i, sheet in sheets.items() if not sheet}
 
 
+def test_a_long_sheet_is_held_back_outside_memory_and_voided_by_a_late_fault():
+    schema = pa.schema({"workbook_id": pa.int64(), "problem": pa.string(), "cell": pa.string()})
+
+    def cells(damaged: bool):
+        yield from ((f"{n:0200}",) for n in range(200_000))
+        if damaged:
+            raise ValueError("cut short")
+
+    before, count = pa.total_allocated_bytes(), 0
+    for batch in workbook_scan._all_or_problem(1, cells(damaged=False), schema):
+        assert pa.total_allocated_bytes() - before < 5_000_000
+        assert list(map(int, batch["cell"].to_pylist())) == list(range(count, count + len(batch)))
+        count += len(batch)
+    assert count == 200_000
+    (only,) = workbook_scan._all_or_problem(1, cells(damaged=True), schema)
+    assert only.to_pylist() == [dict(workbook_id=1, problem="ValueError: cut short", cell=None)]
+
+
+def test_reading_back_hands_no_whole_files_to_python(spark, tmp_path):
+    folder, values = f"{tmp_path}/答 100%25 #1", [(1,), (2,), (3,)]
+    sink_workbooks(frame(spark, "n long", values), folder, ["n"], ["n"], max_rows=2)
+    written = read_back(spark, folder, schema_of(n=LONG))
+    assert "content#" not in physical_plan(written)
+    assert_same_rows(written.select("n"), values)
+
+
 def test_union_keeps_every_call_of_both_sources(spark, data_dir):
     calls = stored_records(data_dir, "call_results") + [
         {"workbook_id": workbook_id, **row}
