@@ -58,8 +58,9 @@ class EffectModel:
         binary: bool = False,
     ) -> "EffectModel":
         """Fit and save a model. Null is a level like any other. Put the largest factor last."""
-        fold = F.pmod(F.xxhash64(*map(column, training.columns)), F.lit(_FOLDS)).cast("int")
-        rows = training.withColumns({"_target": target.cast("double"), "_fold": fold})
+        row = F.xxhash64(*map(column, training.columns))
+        fold = F.pmod(row, F.lit(_FOLDS)).cast("int")
+        rows = training.withColumns({"_row": row, "_target": target.cast("double"), "_fold": fold})
         _tally_levels(rows, factors).write.partitionBy("factor").parquet(f"{folder}/levels")
         seen = rows.agg(
             F.count("*").alias("rows"),
@@ -85,7 +86,7 @@ class EffectModel:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the expected target. An unseen level has no effect, and no chance is 0 or 1."""
-        joined, effects = self._effects(rows)
+        joined, effects = self._effects(rows, rows.columns)
         linear = sum(map(operator.mul, effects, self.weights), F.lit(self.intercept))
         lowest, highest = map(F.lit, self.limits)
         bounded = F.least(F.greatest(linear, lowest), highest)
@@ -96,9 +97,13 @@ class EffectModel:
         return F.log(mean / (1 - mean)) if self.binary else mean
 
     def _effects(
-        self, rows: DataFrame, left_out: Column | None = None
+        self, rows: DataFrame, kept: Sequence[str], left_out: Column | None = None
     ) -> tuple[DataFrame, list[Column]]:
-        """Join each factor's levels and give its effect, measured without the fold ``left_out``."""
+        """Join each factor's levels and give its effect, measured without the fold ``left_out``.
+
+        A factor's tallies give way to its effect at once, so that no later join shuffles them.
+        Of the rows' own columns, only those to be ``kept`` outlast their use.
+        """
         spark, effects = rows.sparkSession, []
         for i, factor in enumerate(self.factors):
             # Read by its own folder, a small factor is known to be small and gets broadcast.
@@ -106,18 +111,22 @@ class EffectModel:
             stored = [folder] if storage.exists(spark, folder) else []
             tallies = F.struct("all_rows") if left_out is None else F.struct("all_rows", "folds")
             known = storage.read_folders(spark, stored, _LEVELS).select("level", tallies)
-            keyed = rows.withColumn(level, _level(factor))
+            needed = map(column, dict.fromkeys([*kept, *self.factors[i + 1 :]]))
+            keyed = rows.select(*needed, *effects, _level(factor).alias(level))
             rows = join_lookup(keyed, known.toDF(level, seen), level)
             count, total = (F.zeroifnull(f"{seen}.all_rows.{name}") for name in _TALLY.names)
             if left_out is not None:
                 own = F.col(f"{seen}.folds")[left_out]
                 count, total = count - own["rows"], total - F.zeroifnull(own["sum"])
             smoothed = (total + _SMOOTHING_ROWS * self.mean) / (count + _SMOOTHING_ROWS)
-            effects.append(self._link(smoothed) - self._link(F.lit(self.mean)))
+            effect = self._link(smoothed) - self._link(F.lit(self.mean))
+            rows = rows.withColumn(f"_effect{i}", effect)
+            effects.append(F.col(f"_effect{i}"))
         return rows, effects
 
     def _with_fitted_weights(self, rows: DataFrame, count: int) -> "EffectModel":
-        joined, effects = self._effects(rows, left_out=F.col("_fold"))
+        # The hash of the whole row lets a join spread the rows of a hot level.
+        joined, effects = self._effects(rows, ["_row", "_target", "_fold"], F.col("_fold"))
         names = [f"effect{i}" for i in range(len(effects))]
         assembler = VectorAssembler(inputCols=names, outputCol="features")
         # Standardising would let an effect that barely varies take a huge weight unpenalised.
