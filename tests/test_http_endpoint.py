@@ -3,7 +3,9 @@
 import io
 import json
 import sys
+import time
 import zipfile
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -98,6 +100,28 @@ def test_a_keyless_service_gets_no_key_and_its_answers_stay_whole(service_settin
     assert "Authorization" not in wire.seen[0][0].headers
 
 
+class TaggingSession(requests.Session):
+    def request(self, *arguments, **options):
+        return super().request(*arguments, **options, headers={"X-Tag": "own"})
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+@pytest.mark.parametrize("new_session", [requests.Session, TaggingSession])
+def test_preparing_sends_nothing_and_changes_no_request(service_settings, new_session, streamed):
+    wire, session = Wire(requests.ConnectionError("down")), new_session()
+    session.mount("https://", wire)
+    session.proxies, session.cert = {"https": "https://proxy.invalid"}, "client.pem"
+    with HttpEndpoint(lambda: session) as endpoint:
+        for visit in "12":
+            session.cookies["visit"], wire.seen = visit, []
+            endpoint.prepare('{"q":"问"}', streamed)
+            assert not wire.seen
+            for _ in range(2):
+                endpoint.post('{"q":"问"}', streamed, 60)
+            ahead, direct = ((it.method, it.url, it.headers, it.body, how) for it, how in wire.seen)
+            assert ahead == direct
+
+
 def test_the_key_does_not_travel_with_the_job(service_settings):
     assert KEY.encode() not in cloudpickle.dumps(HttpEndpoint())
 
@@ -124,6 +148,43 @@ def test_tasks_open_their_own_client_and_store_no_key(spark, tmp_path):
     assert rows(stored.select("body")) == [("bad key ***",)]
 
 
+class Signing(HttpEndpoint):
+    """A client that signs each request, for a service that is down."""
+
+    def __init__(self, sign):
+        def new_session():
+            session = Wire(requests.ConnectionError("down")).session()
+            session.auth = sign
+            return session
+
+        super().__init__(new_session)
+
+    def settings(self):
+        return "https://chat.invalid/v1", KEY
+
+
+def test_requests_are_built_during_the_pause_which_stays_whole(spark, tmp_path):
+    asked = [(i, "q", False) for i in range(6)]
+    prompts = frame(spark, "prompt_id long, question string, stream boolean", asked)
+    endpoint = Signing(lambda request: time.sleep(0.3) or request)
+    batch_infer(prompts, "m", str(tmp_path), endpoint, Pacing(pause=0.5, calls_per_chunk=2))
+    stored = ReplyStore(spark, f"{tmp_path}/replies").read().orderBy("prompt_id").collect()
+    assert [reply.error_detail for reply in stored] == ["down"] * 6
+    for earlier, later in pairwise(stored):
+        assert (later.sent_at - earlier.ended_at).total_seconds() >= 0.5
+    assert (stored[-1].ended_at - stored[0].ended_at).total_seconds() < 5 * (0.5 + 0.3)
+
+
+def test_a_request_that_cannot_be_built_fails_alone_and_shows_no_key(spark, tmp_path):
+    def refuse(request):
+        raise ValueError(f"cannot sign {KEY}")
+
+    prompts = frame(spark, "prompt_id long, question string, stream boolean", [(1, "q", False)])
+    batch_infer(prompts, "m", str(tmp_path), Signing(refuse), Pacing(pause=0))
+    stored = ReplyStore(spark, f"{tmp_path}/replies").read()
+    assert rows(stored.select("error_kind", "error_detail")) == [("unknown", "cannot sign ***")]
+
+
 class EchoedKey(HttpEndpoint):
     """A service that answers with the key: escaped when plain, letter by letter when streamed."""
 
