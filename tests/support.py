@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -102,3 +103,11 @@ def _canonical_json(table: pa.Table) -> pa.Table:
 def physical_plan(df: DataFrame) -> str:
     """The text of the plan that Spark starts from."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """The names of the columns that go through each shuffle of the plan."""
+    sql_utils = df.sparkSession._jvm.PythonSQLUtils
+    plan = sql_utils.explainString(df._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput .*", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]

@@ -12,12 +12,20 @@ from scoreloom.functions.sheet_cells import CELL_LIMIT
 from scoreloom.plans import exports, ingest
 from scoreloom.schemas import LONG, RESULTS, TEXT, schema_of
 from scoreloom.sources import workbook_scan, workbook_sink
+from scoreloom.sources.storage import save_table
 from scoreloom.sources.versions import current_folder
 from scoreloom.sources.workbook_scan import scan_workbooks
 from scoreloom.sources.workbook_sink import read_back, sink_keyed_workbooks, sink_workbooks
 from scoreloom.sources.xlsx import CONTINUATION_SHEET, write_workbook
 from tests.brute_force import result_sheet
-from tests.support import assert_same_rows, frame, physical_plan, rows, stored_records
+from tests.support import (
+    assert_same_rows,
+    frame,
+    physical_plan,
+    rows,
+    shuffled_columns,
+    stored_records,
+)
 from tests.workbook_files import build_workbook, read_sheet, zip_workbook
 
 AWKWARD = st.lists(
@@ -174,6 +182,24 @@ def test_odd_groups_get_distinct_files_that_continue_at_the_row_limit(spark, tmp
         assert row_count == len(body)
 
 
+def test_only_the_tables_own_columns_are_shuffled_to_the_workbooks(spark, tmp_path):
+    values = [("a", 2), (None, 1), ("", None), ("a", 2), ("a", None), (None, 0)]
+    table = save_table(frame(spark, "name string, id long", values), f"{tmp_path}/table")
+    workbooks = workbook_sink.split_into_workbooks(table, ["id"], ["name"])
+    rendered = workbook_sink._render(workbooks.rows, workbooks.window, ["id"], ["name"])
+    assert shuffled_columns(rendered) == [{"name", "id"}]
+
+    manifest = workbooks.write(f"{tmp_path}/out", ["id"])
+    written = read_back(spark, f"{tmp_path}/out", schema_of(id=LONG)).join(manifest, "file_name")
+    assert_same_rows(
+        written.select("name", "part", "row_index", "id"),
+        [
+            *[("a", 1, 0, None), ("a", 1, 1, 2), ("a", 1, 2, 2)],
+            *[(None, 1, 0, 0), (None, 1, 1, 1), ("", 1, 0, None)],
+        ],
+    )
+
+
 def test_control_totals_cover_all_of_a_models_workbooks(spark, odd_dir, tmp_path):
     whole = exports.export_model_workbooks(spark, odd_dir, str(tmp_path))
     split = exports.export_model_workbooks(spark, odd_dir, str(tmp_path), max_rows=100)
