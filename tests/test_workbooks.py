@@ -200,6 +200,26 @@ def test_only_the_tables_own_columns_are_shuffled_to_the_workbooks(spark, tmp_pa
     )
 
 
+def assert_cut_in_order(workbooks, ids: dict, max_rows: int) -> None:
+    expected = [(name, i, n // max_rows) for name in ids for n, i in enumerate(ids[name])]
+    assert_same_rows(workbooks.rows.select("name", "id", "_part"), expected)
+
+
+@pytest.mark.parametrize("max_rows", [1, 50])
+def test_rows_are_shuffled_once_when_groups_fill_several_workbooks(spark, max_rows):
+    ids = {None: [None, *range(70)], "": [9], "a": range(-99, 999, 3), "b": range(100), "c": [1, 2]}
+    table = frame(spark, "name string, id long", [(n, i) for n in ids for i in reversed(ids[n])])
+    workbooks = workbook_sink.split_into_workbooks(table, ["id"], ["name"], max_rows)
+    assert len(shuffled_columns(workbooks.rows)) == 1
+    assert_cut_in_order(workbooks, ids, max_rows)
+
+
+def test_repeated_ids_do_not_overfill_a_workbook(spark):
+    ids = {None: [None] * 7, "a": [1, 2, 3, 3, 3, 4], "b": [5, 5]}
+    table = frame(spark, "name string, id long", [(n, i) for n in ids for i in reversed(ids[n])])
+    assert_cut_in_order(workbook_sink.split_into_workbooks(table, ["id"], ["name"], 3), ids, 3)
+
+
 def test_control_totals_cover_all_of_a_models_workbooks(spark, odd_dir, tmp_path):
     whole = exports.export_model_workbooks(spark, odd_dir, str(tmp_path))
     split = exports.export_model_workbooks(spark, odd_dir, str(tmp_path), max_rows=100)
