head_to_head: average and tally after one shuffle

Symptom: Comparing the models on 3 million answers (0.04 GB) wrote and read 84 MB of shuffle.
Evidence: Averaging per prompt and model shuffled 43 MB and still left 1.8 million rows, which took another 41 MB to reach their buckets.
Fix: Answers go straight to their bucket and are averaged there; hot prompts are averaged first, and tables of mostly repeats or of several model blocks keep both steps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 335 -> 286 s, shuffle 0.80 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.47 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 1107 -> 940 s, shuffle 5.04 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 2.83 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 504 -> 302 MB; with hot keys, at 1 GB of input CPU 301 -> 325 s, shuffle 0.69 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.45 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 235 -> 93 MB.

@@ -5,26 +5,29 @@ each task holds a bounded prompt-by-model matrix and emits only its totals per p
 """
 
 import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.filters import filter_present
-from scoreloom.session import task_slots
+from scoreloom.session import shuffle_partitions, task_slots
 
 _TALLY = (
     "model_a string, model_b string, shared_prompts long, wins_a long, wins_b long, "
     "sum_a double, sum_b double"
 )
+# A sketch of this size finds every prompt that holds more than about a thousandth of the answers.
+_TRACKED_PROMPTS = 3_000
 
 
-def prompt_results(scores: DataFrame) -> DataFrame:
+def prompt_results(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each model's ``result`` on each prompt: its mean score there, repeats included."""
     scored = filter_present(scores, "model", "prompt_id", "score")
-    return scored.groupBy("prompt_id", "model").agg(F.avg("score").alias("result"))
+    return scored.groupBy(*by, "prompt_id", "model").agg(F.avg("score").alias("result"))
 
 
 def head_to_head(
@@ -33,19 +36,24 @@ def head_to_head(
     """One row per two models with a shared prompt: wins, ties and mean results on those prompts.
 
     Prompts are hashed into buckets and models into blocks, and one matrix covers a bucket and
-    two blocks. While there are few models they form one block, and no result is copied.
+    two blocks. While there are few models they form one block, and no result is copied. Answers
+    then go straight to their bucket, unless so many are repeats that averaging first moves less.
     """
-    models, prompts = scores.agg(*map(F.approx_count_distinct, ["model", "prompt_id"])).first()
+    scored = filter_present(scores, "model", "prompt_id", "score")
+    models, prompts, results, answers, frequent = scored.agg(
+        *map(F.approx_count_distinct, ["model", "prompt_id", F.xxhash64("model", "prompt_id")]),
+        F.count("*"),
+        F.expr(f"approx_top_k(prompt_id, {_TRACKED_PROMPTS}, {_TRACKED_PROMPTS})"),
+    ).first()
     blocks = max(1, math.ceil(models / models_per_block))
     buckets = max(4 * task_slots(scores.sparkSession), math.ceil(prompts / prompts_per_bucket))
-    results = (
-        prompt_results(scores)
-        .withColumn("bucket", F.pmod(F.xxhash64("prompt_id"), F.lit(buckets)))
-        .withColumn("block", F.pmod(F.xxhash64("model"), F.lit(blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    )
-    tallies = results.groupBy("bucket", "low", "high").applyInArrow(_tally, _TALLY)
+    fair_share = answers / max(buckets, shuffle_partitions(scores.sparkSession))
+    hot = {prompt: count for prompt, count in frequent if count > fair_share}
+    # Averaging first shuffles every result at least twice.
+    if blocks == 1 and answers - sum(hot.values()) <= 2 * results:
+        tallies = _tally_answers(scored, buckets, list(hot))
+    else:
+        tallies = _tally_results(prompt_results(scored), buckets, blocks)
     shared, wins_a, wins_b = F.sum("shared_prompts"), F.sum("wins_a"), F.sum("wins_b")
     return tallies.groupBy("model_a", "model_b").agg(
         shared.alias("shared_prompts"),
@@ -57,6 +65,36 @@ def head_to_head(
     )
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("prompt_id"), F.lit(buckets))
+
+
+def _tally_answers(scored: DataFrame, buckets: int, hot_prompts: Sequence) -> DataFrame:
+    """Average and tally each bucket in one task. Hot prompts come averaged, so they swamp none."""
+    answers = scored.select("prompt_id", "model", "score")
+    is_hot = F.col("prompt_id").isin(*hot_prompts)
+    thinned = answers.filter(~is_hot).union(prompt_results(answers.filter(is_hot)))
+    bucket = _bucket(buckets).cast("int")
+    dealt = thinned.repartitionById(buckets, bucket).withColumn("bucket", bucket)
+    return prompt_results(dealt, ["bucket"]).drop("bucket").mapInArrow(_tally_partition, _TALLY)
+
+
+def _tally_results(results: DataFrame, buckets: int, blocks: int) -> DataFrame:
+    """Send each result to the matrices of its bucket and block, and tally those."""
+    placed = (
+        results.withColumn("bucket", _bucket(buckets))
+        .withColumn("block", F.pmod(F.xxhash64("model"), F.lit(blocks)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
+    return placed.groupBy("bucket", "low", "high").applyInArrow(_tally, _TALLY)
+
+
+def _tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if bucket := list(batches):
+        yield from _tally(pa.Table.from_batches(bucket)).to_batches()
+
+
 def _tally(rows: pa.Table) -> pa.Table:
     names = rows["model"].unique().sort()
     model = pc.index_in(rows["model"], names).to_numpy()
@@ -73,7 +111,7 @@ def _tally(rows: pa.Table) -> pa.Table:
         wins[index] = (contested[:, [index]] > contested).sum(axis=0)
 
     wanted = np.triu(shared > 0, k=1)
-    if rows["low"][0] != rows["high"][0]:
+    if "block" in rows.column_names and rows["low"][0] != rows["high"][0]:
         # Two models of the same block meet in that block's own matrix.
         block = np.empty(len(names), np.int64)
         block[model] = rows["block"].to_numpy()
