op2_exact_dedup: shuffle only the texts that have a copy

Symptom: Finding the exact copies in 0.51 GB of documents wrote and read 709 MB of shuffle.
Evidence: One stage shuffled all 256,410 texts, 568 MB, to pick out the 32,468 whose digest occurs more than once.
Fix: The locators of those hits go to the scan, at most 300,000 at a time, and each fetched text is shuffled once for the byte comparison; the pipeline shares this step.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 398 -> 387 s, shuffle 0.86 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.50 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 838 -> 800 s, shuffle 8.94 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 15.05 -> 15.13 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 136 -> 169 MB; with hot keys, at 0.6 GB of input CPU 326 -> 331 s, shuffle 0.23 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,7 +7,8 @@ is a hit. Only for hits are the texts fetched by their locators and compared byt
 texts never enter the state and a digest collision never costs a document.
 
 Each task reduces its copies of a digest to one row before the state sees them. The joins on a
-digest are between stored tables, where adaptive execution splits a hot one.
+digest are between stored tables, where adaptive execution splits a hot one. The locators of hits
+are sent to the scan in bounded portions, so other texts are shuffled only after a collision.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.llm.corpus import or_empty, whole_row
-from scoreloom.schemas import LONG, TEXT, schema_of
+from scoreloom.operators.ordering import number_rows
+from scoreloom.schemas import BOOLEAN, LONG, TEXT, schema_of
 from scoreloom.sources import storage
 from scoreloom.sources.streams import MAX_FILES_PER_BATCH, finish, start_stream, watch_table
 from scoreloom.sources.versions import output_location
@@ -25,6 +27,10 @@ _DOCUMENTS = schema_of(doc_id=LONG, text=TEXT)
 _ENTRY = schema_of(doc_id=LONG, file=TEXT, row=LONG)
 _ENTRIES = schema_of(digest=TEXT, entry=_ENTRY)
 _HITS = schema_of(digest=TEXT, keeper=_ENTRY, group_size=LONG)
+_FETCHED = schema_of(tag=LONG, is_keeper=BOOLEAN, text=TEXT)
+
+# At most this many locators are broadcast at a time, whatever the size of the corpus.
+_HITS_PER_FETCH = 300_000
 
 
 def sha256(text: Column) -> Column:
@@ -103,17 +109,15 @@ class ExactDedupStream:
 
             docs = self.spark.read.schema(_DOCUMENTS).parquet(self.source)
             located = docs.select(_entry(docs), or_empty().alias("text"))
-            texts = store(located.join(claims.filter("group_size > 1"), "entry"))
-            kept = texts.filter("entry = keeper").select("digest", F.col("text").alias("kept_text"))
-            unequal = texts.join(kept, "digest").filter("text != kept_text")
-            collided = store(unequal.select("digest"))
+            collided = _collisions(located, claims.filter("group_size > 1"), store)
             if collided.isEmpty():
                 return claims
 
-            collided = store(collided.distinct())
-            mixed = texts.join(collided, "digest", "semi").select("digest", "entry", "text")
+            collided, same_tag = store(collided.distinct()), _tag() == F.col("tag")
+            doubtful = claims.join(collided, same_tag, "semi").select("digest", "entry")
+            mixed = store(located.join(doubtful, "entry"))
             regrouped = mixed.join(store(_groups(mixed, "text")), "text").drop("text")
-            confirmed = claims.join(collided, "digest", "anti")
+            confirmed = claims.join(collided, same_tag, "anti")
             return storage.materialize(confirmed.unionByName(regrouped), "copies")
 
 
@@ -132,6 +136,49 @@ def _groups(entries: DataFrame, by: str) -> DataFrame:
     return entries.groupBy(by).agg(F.max("entry").alias("keeper"), F.count("*").alias("group_size"))
 
 
+def _tag() -> Column:
+    """A short stand-in for the digest. Digests that share one are merely regrouped by text."""
+    return F.xxhash64("digest")
+
+
+def _collisions(located: DataFrame, hits: DataFrame, store: storage.Store) -> DataFrame:
+    """The ``tag`` of each hit whose bytes differ from those of its keeper."""
+    spark = located.sparkSession
+    with storage.scratch_folder(spark, storage.work_folder(spark, "hits")) as folder:
+        texts = _fetch(located, hits, folder)
+        kept = texts.filter("is_keeper").select("tag", F.col("text").alias("kept_text"))
+        unequal = texts.filter("NOT is_keeper").join(kept, "tag").filter("text != kept_text")
+        return store(unequal.select("tag"))
+
+
+def _fetch(located: DataFrame, hits: DataFrame, folder: str) -> DataFrame:
+    """Store each hit's ``text``, ``tag`` and whether it ``is_keeper``, without shuffling a text.
+
+    A portion of hits covers consecutive files, and its scan skips all others. Locators are matched
+    by hash; a text that matches by accident can only cause a needless regrouping.
+    """
+    is_keeper = (F.col("entry") == F.col("keeper")).alias("is_keeper")
+    slim = hits.select("entry.file", "entry.row", _tag().alias("tag"), is_keeper)
+    wanted = storage.save_table(_in_portions(slim), f"{folder}/locators", ["portion"])
+    spans = wanted.groupBy("portion").agg(F.min("file"), F.max("file")).collect()
+
+    wanted = wanted.withColumn("locator", F.xxhash64("file", "row"))
+    located = located.withColumn("locator", F.xxhash64("entry.file", "entry.row"))
+    for portion, first_file, last_file in spans:
+        scanned = located.filter(F.col("entry.file").between(first_file, last_file))
+        found = scanned.join(F.broadcast(wanted.filter(F.col("portion") == portion)), "locator")
+        found.select(*_FETCHED.names).write.parquet(f"{folder}/{portion}")
+    written = [f"{folder}/{span.portion}" for span in spans]
+    return storage.read_folders(hits.sparkSession, written, _FETCHED)
+
+
+def _in_portions(locators: DataFrame) -> DataFrame:
+    if locators.count() <= _HITS_PER_FETCH:
+        return locators.withColumn("portion", F.lit(0))
+    numbered = number_rows(locators, ["file", "row"], name="portion")
+    return numbered.withColumn("portion", F.floor(F.col("portion") / _HITS_PER_FETCH))
+
+
 def _stored_at(docs: DataFrame) -> str:
     """The Parquet table that holds just these rows. It is written first if there is none."""
     spark, plan = docs.sparkSession, docs._jdf.queryExecution().analyzed()
